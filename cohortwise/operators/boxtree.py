@@ -1,22 +1,21 @@
 """A balanced k-d tree over NumPy arrays, used by the neighbour search at two levels.
 
 Built on a sample, its leaves are the cells that Spark shuffles by. Built inside a task, they keep
-the task from comparing every pair of its points.
+the task from comparing every pair of its points. Arrays of points have one row per axis.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-LEAF_POINTS = 16
+LEAF_POINTS = 24
 
 _RANKS_PER_UNIT = 1e6
-_PAIRS_AT_A_TIME = 16_384
+_PAIRS_AT_A_TIME = 4_096
+_MATCHES_BEFORE_PRUNING = 2_000_000
 
-
-def squared_length(differences: np.ndarray, divisor: int) -> np.ndarray:
-    """The sum of squares along the last axis, always added in the same order, over ``divisor``."""
-    return sum(differences[..., axis] ** 2 for axis in range(differences.shape[-1])) / divisor
+# Probe positions, candidate positions and squared distances.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def rank_of(squared: np.ndarray) -> np.ndarray:
@@ -24,6 +23,15 @@ def rank_of(squared: np.ndarray) -> np.ndarray:
     return np.floor(squared * _RANKS_PER_UNIT + 0.5)
 
 
+def bound_for(squared: np.ndarray) -> np.ndarray:
+    """A squared distance that no other of the same rank exceeds."""
+    return squared * (1 + 1e-12) + 1 / _RANKS_PER_UNIT
+
+
+def _squared_length(differences: Iterable[np.ndarray], divisor: int) -> np.ndarray:
+    return sum(np.square(difference, out=difference) for difference in differences) / divisor
+
+
 class BoxTree:
     """Halves the points along their widest axis while the halves keep ``leaf_points`` points.
 
@@ -32,25 +40,25 @@ class BoxTree:
     """
 
     def __init__(self, points: np.ndarray, ties: np.ndarray, leaf_points: int):
-        self.size = len(points)
+        n_axes, self.size = points.shape
         self.depth = max(self.size // leaf_points, 1).bit_length() - 1
         self.leaves = 1 << self.depth
         self.axis = np.zeros(self.leaves, np.intp)
         self.cut = np.zeros(self.leaves)
         self.tie_cut = np.zeros(self.leaves, np.int64)
-        self.low = np.full((2 * self.leaves, points.shape[1]), np.inf)
+        self.low = np.full((n_axes, 2 * self.leaves), np.inf)
         self.high = -self.low
         order = np.arange(self.size)
         for level in range(self.depth):
-            starts, placed = self.starts(level), points[order]
-            high, low = (f.reduceat(placed, starts[:-1]) for f in (np.maximum, np.minimum))
-            axis = (high - low).argmax(axis=1)
+            starts, placed = self.starts(level), points.take(order, axis=1)
+            high, low = (f.reduceat(placed, starts[:-1], axis=1) for f in (np.maximum, np.minimum))
+            axis = (high - low).argmax(axis=0)
             node = np.repeat(np.arange(1 << level), np.diff(starts))
-            order = order[np.lexsort((ties[order], points[order, axis[node]], node))]
+            order = order[np.lexsort((ties[order], points[axis[node], order], node))]
             first_right = order[self.starts(level + 1)[1::2]]
             nodes = slice(1 << level, 2 << level)
             self.axis[nodes] = axis
-            self.cut[nodes] = points[first_right, axis]
+            self.cut[nodes] = points[axis, first_right]
             self.tie_cut[nodes] = ties[first_right]
 
     def starts(self, level: int) -> np.ndarray:
@@ -59,79 +67,82 @@ class BoxTree:
 
     def leaf_of(self, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """The leaf, counted from 0, into which each point falls."""
-        node, row = np.ones(len(points), np.intp), np.arange(len(points))
+        node, position = np.ones(len(ties), np.intp), np.arange(len(ties))
         for _ in range(self.depth):
-            value, cut = points[row, self.axis[node]], self.cut[node]
+            value, cut = points[self.axis[node], position], self.cut[node]
             node = 2 * node + ((value > cut) | ((value == cut) & (ties >= self.tie_cut[node])))
         return node - self.leaves
 
     def enclose(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
         """Set the bounding boxes of the given leaves, and from them those of all inner nodes."""
-        self.low[self.leaves + leaves], self.high[self.leaves + leaves] = low, high
+        self.low[:, self.leaves + leaves], self.high[:, self.leaves + leaves] = low, high
         for level in reversed(range(self.depth)):
             nodes = np.arange(1 << level, 2 << level)
-            self.low[nodes] = np.minimum(self.low[2 * nodes], self.low[2 * nodes + 1])
-            self.high[nodes] = np.maximum(self.high[2 * nodes], self.high[2 * nodes + 1])
+            self.low[:, nodes] = np.minimum(self.low[:, 2 * nodes], self.low[:, 2 * nodes + 1])
+            self.high[:, nodes] = np.maximum(self.high[:, 2 * nodes], self.high[:, 2 * nodes + 1])
 
     def leaves_within(
         self, points: np.ndarray, bounds: np.ndarray, divisor: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the (point, leaf) pairs in which the leaf's box is within the point's bound."""
-        pending = [(np.arange(len(points)), np.ones(len(points), np.intp))]
+        """Batches of points and leaves, where the leaf's box is within the point's bound."""
+        pending = [(np.arange(len(bounds)), np.ones(len(bounds), np.intp))]
         while pending:
-            row, node = pending.pop()
-            if len(row) > _PAIRS_AT_A_TIME:
-                pending += zip(np.array_split(row, 2), np.array_split(node, 2))
+            point, node = pending.pop()
+            if len(point) > _PAIRS_AT_A_TIME:
+                pending += zip(np.array_split(point, 2), np.array_split(node, 2))
                 continue
-            at = points[row]
-            gaps = at - np.clip(at, self.low[node], self.high[node])
-            near = rank_of(squared_length(gaps, divisor)) <= bounds[row]
-            row, node = row[near], node[near]
+            at = points.take(point, axis=1)
+            gaps = at - np.clip(at, self.low.take(node, axis=1), self.high.take(node, axis=1))
+            near = _squared_length(gaps, divisor) <= bounds.take(point)
+            point, node = point[near], node[near]
             if len(node) and node[0] >= self.leaves:
-                yield row, node - self.leaves
+                yield point, node - self.leaves
             elif len(node):
-                pending.append((np.repeat(row, 2), (2 * node[:, None] + (0, 1)).ravel()))
+                pending.append((np.repeat(point, 2), (2 * node[:, None] + (0, 1)).ravel()))
 
 
-def _first_per_probe(
-    probe: np.ndarray, candidate: np.ndarray, squared: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best_per_probe(found: list[Matches], k: int) -> Matches:
+    probe, candidate, squared = map(np.concatenate, zip(*found))
     order = np.lexsort((candidate, rank_of(squared), probe))
     ordered = probe[order]
-    first = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
-    return probe[first], candidate[first], squared[first]
+    best = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+    return probe[best], candidate[best], squared[best]
 
 
 def nearest(
     probes: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, k: int, divisor: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each probe's ``k`` nearest candidates within its bound, ties going to the earlier candidate.
+) -> Matches:
+    """Each probe's ``k`` nearest candidates within its bound, by probe and nearest first.
 
-    Returns probe positions, candidate positions and squared distances, by probe and nearest first.
+    Ties go to the earlier candidate.
     """
-    positions = np.arange(len(candidates))
+    size = candidates.shape[1]
+    positions = np.arange(size)
     tree = BoxTree(candidates, positions, max(LEAF_POINTS, k))
-    by_leaf = np.argsort(tree.leaf_of(candidates, positions))
     starts = tree.starts(tree.depth)
     slots = starts[:-1, None] + np.arange(np.diff(starts).max())
-    members = by_leaf[np.minimum(slots, len(candidates) - 1)]
+    members = np.argsort(tree.leaf_of(candidates, positions))[np.minimum(slots, size - 1)]
     # Short leaves are padded with NaN, which sorts last and is within no bound.
-    blocks = np.where((slots < starts[1:, None])[..., None], candidates[members], np.nan)
-    tree.enclose(np.arange(tree.leaves), np.nanmin(blocks, axis=1), np.nanmax(blocks, axis=1))
-
-    def squared_distances(probe: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-        return squared_length(probes[probe, None, :] - blocks[leaf], divisor)
-
-    bounds = bounds.copy()
-    if len(candidates) >= k:
-        for probe in np.array_split(np.arange(len(probes)), len(probes) // _PAIRS_AT_A_TIME + 1):
-            at_home = squared_distances(probe, tree.leaf_of(probes[probe], probe % len(candidates)))
-            bounds[probe] = np.minimum(bounds[probe], rank_of(np.sort(at_home)[:, k - 1]))
-
-    found = [(positions[:0], positions[:0], np.empty(0))]
-    for probe, leaf in tree.leaves_within(probes, bounds, divisor):
-        squared = squared_distances(probe, leaf)
-        pair, slot = np.nonzero(rank_of(squared) <= bounds[probe, None])
-        candidate = members[leaf[pair], slot]
-        found.append(_first_per_probe(probe[pair], candidate, squared[pair, slot], k))
-    return _first_per_probe(*map(np.concatenate, zip(*found)), k)
+    blocks = np.where(slots < starts[1:, None], candidates.take(members, axis=1), np.nan)
+    tree.enclose(np.arange(tree.leaves), np.nanmin(blocks, axis=2), np.nanmax(blocks, axis=2))
+
+    def distances(probe: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        differences = (x.take(probe)[:, None] - y.take(leaf, 0) for x, y in zip(probes, blocks))
+        return _squared_length(differences, divisor)
+
+    def search_batch(batch: np.ndarray) -> Matches:
+        points, limits = probes.take(batch, axis=1), bounds[batch]
+        if size >= k:
+            at_home = distances(batch, tree.leaf_of(points, batch % size))
+            limits = np.minimum(limits, bound_for(np.sort(at_home)[:, k - 1]))
+        found = [(positions[:0], positions[:0], np.empty(0))]
+        for point, leaf in tree.leaves_within(points, limits, divisor):
+            squared = distances(batch[point], leaf)
+            pair, slot = np.divmod(np.flatnonzero(squared <= limits[point, None]), slots.shape[1])
+            found.append((batch[point[pair]], members[leaf[pair], slot], squared[pair, slot]))
+            if sum(len(part[0]) for part in found) > _MATCHES_BEFORE_PRUNING:
+                found = [_best_per_probe(found, k)]
+        return _best_per_probe(found, k)
+
+    batches = np.array_split(np.arange(len(bounds)), len(bounds) // _PAIRS_AT_A_TIME + 1)
+    return tuple(map(np.concatenate, zip(*map(search_batch, batches))))

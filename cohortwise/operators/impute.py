@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import finite
-from cohortwise.operators.neighbours import with_donors
+from cohortwise.operators.donors import with_donors
 from cohortwise.operators.quantiles import DEFAULT_RANK_ERROR, approx_quantile, medians
 from cohortwise.runtime import concurrently
 from cohortwise.stage import Stage, param
@@ -87,7 +87,7 @@ def knn_impute(
 
     Donors come from ``donors``, by default the table itself, and ``keys`` identify them. Distances
     use ``distance_columns``, by default the filled ones, and only ever original values. The column
-    ``donors`` of :func:`~cohortwise.operators.neighbours.with_donors` records who gave what.
+    ``donors`` of :func:`~cohortwise.operators.donors.with_donors` records who gave what.
     """
     donors = df if donors is None else donors
     matched, means = concurrently(

@@ -1,7 +1,7 @@
-"""Nearest-neighbour joins: among complete rows, and from rows with gaps to their donors.
+"""Nearest neighbours among the rows of one table, by unscaled Euclidean distance.
 
-Distances are unscaled. Neighbours are ranked by squared distance to six decimals, then by key.
-Each distinct point is searched once, however many rows share it, and the answer is joined back.
+The features must be finite. Neighbours are ranked by squared distance to six decimals, then by
+key. Another row at the same point is a neighbour at distance 0.
 """
 
 from collections.abc import Sequence
@@ -9,154 +9,89 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.gaps import finite, null_to_nan
-from cohortwise.operators.search import Space, first_per_point, nearest_matches, search
-from cohortwise.runtime import collect_bounded, concurrently, materialise, small_table
-
-# Every pattern of gaps among the recipients is paired with every pattern among the donors.
-MAX_GAP_PATTERNS = 256
+from cohortwise.operators.search import Space, nearest_matches, search, shortlist
+from cohortwise.runtime import materialise
 
 # Half the reach visits far fewer cells and still finds nearly all true neighbours.
 APPROXIMATE_REACH = 0.5
 
 
-def _coordinates(columns: Sequence[str]) -> dict[str, Column]:
-    """The columns as doubles under names of their own. A gap is NaN, which joins with itself.
-
-    Adding zero turns a negative zero into the plain one.
-    """
-    return {f"_{name}": null_to_nan(finite(F.col(name))) + 0.0 for name in columns}
+def key_of(row: Column, keys: Sequence[str]) -> Column:
+    """The keys of a row that is held in a struct."""
+    return F.struct(*(row[key].alias(key) for key in keys))
 
 
-def with_neighbours(
-    df: DataFrame, keys: Sequence[str], features: Sequence[str], k: int, reach: float = 1.0
-) -> DataFrame:
-    """Add ``neighbours``: each row's ``k`` nearest other rows by Euclidean distance, in order.
-
-    The features must be finite. An entry holds the ``neighbour`` with all columns of ``df``, and
-    its ``distance``. Another row at the same point is a neighbour at distance 0.
-    """
-    coordinates = _coordinates(features)
-    point = list(coordinates)
-    located = df.withColumns(coordinates)
-    # One more than k, because a row finds itself among the nearest rows to its own point.
-    candidates = materialise(first_per_point(located, point, keys, k + 1)).withColumn("space", F.lit(0))
-    probes = candidates.select("space", *point).distinct()
-    lists = materialise(
-        search(probes, candidates, point, keys, [Space(tuple(point))], k + 1, reach)
-        .groupBy(*point)
-        .agg(nearest_matches(k + 1).alias("_matches"))
-    )
+def _candidates(df: DataFrame, keys: Sequence[str], features: Sequence[str], k: int) -> DataFrame:
+    doubles = df.withColumns({name: F.col(name).cast("double") for name in features})
+    return shortlist(doubles, features, keys, k).withColumn("space", F.lit(0))
 
-    def is_other(match: Column) -> Column:
-        return F.struct(*(match["neighbour"][key].alias(key) for key in keys)) != F.struct(*keys)
 
-    def entry(match: Column) -> Column:
-        row = F.struct(*(match["neighbour"][name].alias(name) for name in df.columns))
-        return F.struct(row.alias("neighbour"), F.sqrt(match["squared"]).alias("distance"))
+class NeighbourIndex:
+    """The nearest rows to each distinct point of a table.
 
-    neighbours = F.transform(F.slice(F.filter("_matches", is_other), 1, k), entry)
-    return located.join(lists, point).select(*df.columns, neighbours.alias("neighbours"))
+    A point is searched once, however many rows share it.
+    """
 
+    def __init__(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        features: Sequence[str],
+        k: int,
+        reach: float = 1.0,
+    ):
+        self.keys, self.features, self.k = keys, features, k
+        # One more than k, because a row finds itself among the nearest rows to its own point.
+        candidates = _candidates(df, keys, features, k + 1)
+        points = candidates.where(F.col("_place") == 1).select("space", *features)
+        self.lists = materialise(
+            search(points, candidates, features, keys, [Space(tuple(features))], k + 1, reach)
+            .select("probe.*", "match")
+            .groupBy(*features)
+            .agg(nearest_matches(k + 1).alias("_matches"))
+        )
 
-def _observed_bits(point: Sequence[str]) -> Column:
-    return sum((~F.isnan(name)).cast("bigint") * (1 << bit) for bit, name in enumerate(point))
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add ``neighbours`` to rows of the indexed table: the ``k`` nearest others, in order.
 
+        An entry holds the whole ``neighbour`` and its ``distance``. The join has one row per point
+        on its right side, so adaptive execution can split a common point's rows on the left.
+        """
 
-def _patterns(df: DataFrame) -> list[int]:
-    found = collect_bounded(df.select("_pattern").distinct(), MAX_GAP_PATTERNS, "patterns of gaps")
-    return sorted(pattern for (pattern,) in found)
+        def is_other(match: Column) -> Column:
+            return key_of(match["neighbour"], self.keys) != F.struct(*self.keys)
 
+        def entry(match: Column) -> Column:
+            distance = F.sqrt(match["squared"]).alias("distance")
+            return F.struct(match["neighbour"].alias("neighbour"), distance)
 
-def _into_spaces(df: DataFrame, routes: set[tuple[int, int]]) -> DataFrame:
-    table = small_table(df.sparkSession, sorted(routes), "_pattern bigint, space int")
-    return df.join(F.broadcast(table), "_pattern").drop("_pattern")
+        neighbours = F.transform(F.slice(F.filter("_matches", is_other), 1, self.k), entry)
+        matched = rows.join(self.lists, list(self.features), "left")
+        return matched.select(*rows.columns, neighbours.alias("neighbours"))
 
 
-def with_donors(
-    recipients: DataFrame,
-    donors: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    targets: Sequence[str],
-    k: int,
-    reach: float = 1.0,
+def with_neighbours(
+    df: DataFrame, keys: Sequence[str], features: Sequence[str], k: int, reach: float = 1.0
 ) -> DataFrame:
-    """Add ``donors``: a map from each of a row's gaps in ``targets`` to its ``k`` nearest donors.
+    """Add each row's ``k`` nearest other rows, as :meth:`NeighbourIndex.look_up` does."""
+    return NeighbourIndex(df, keys, features, k, reach).look_up(df)
 
-    A donor has the missing column and shares at least one observed value of ``columns`` with the
-    recipient. Distance is the mean squared difference over the columns that both have. An entry
-    holds the donor's ``keys`` as ``donor``, its ``value`` and the ``mean_square``. A gap without
-    donors is not in the map, and a row that has no entries gets a null map.
 
-    Among donors with the same gaps, compared on the same columns, that distance is Euclidean. Each
-    such combination is one space of the search, and a recipient looks in all that can help it.
-    """
-    if outside := [name for name in targets if name not in columns]:
-        raise ValueError(f"not among the distance columns: {', '.join(outside)}")
-    coordinates = _coordinates(columns)
-    point = list(coordinates)
-    target_bits = sum(1 << columns.index(name) for name in targets)
-    pattern = _observed_bits(point)
-    has_gap = pattern.bitwiseAND(target_bits) != target_bits
-
-    located = recipients.withColumns(coordinates)
-    needs = located.where(has_gap).select(*point).distinct()
-    offers = first_per_point(donors.withColumns(coordinates).select(*keys, *point), point, keys, k)
-
-    def with_patterns(df: DataFrame) -> tuple[DataFrame, list[int]]:
-        stored = materialise(df.withColumn("_pattern", pattern))
-        return stored, _patterns(stored)
-
-    (needs, need_patterns), (offers, offer_patterns) = concurrently(
-        recipients.sparkSession, lambda: with_patterns(needs), lambda: with_patterns(offers)
-    )
+def mutual_neighbours(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The pairs of rows that are each other's nearest neighbour, with their ``distance``.
 
-    numbers: dict[tuple[int, int], int] = {}
-    need_routes, offer_routes = set(), set()
-    for need in need_patterns:
-        for offer in offer_patterns:
-            if need & offer and offer & ~need & target_bits:
-                number = numbers.setdefault((offer, need & offer), len(numbers))
-                need_routes.add((need, number))
-                offer_routes.add((offer, number))
-    spaces = [
-        Space(tuple(name for bit, name in enumerate(point) if shared >> bit & 1), shared.bit_count())
-        for _, shared in numbers
-    ]
-    probes, candidates = _into_spaces(needs, need_routes), _into_spaces(offers, offer_routes)
-    matches = search(probes, candidates, point, keys, spaces, k, reach)
-
-    lists = materialise(_donor_lists(matches, point, keys, targets, k))
-    helped = located.where(has_gap).join(lists, point, "left")
-    return helped.unionByName(located.where(~has_gap), allowMissingColumns=True).drop(*point)
-
-
-def _donor_lists(
-    matches: DataFrame, point: Sequence[str], keys: Sequence[str], targets: Sequence[str], k: int
-) -> DataFrame:
-    """Merge a point's matches from all spaces into the best ``k`` for each of its gaps."""
-    donor = F.col("match.neighbour")
-    gifts = [
-        F.when(
-            F.isnan(f"_{name}") & ~F.isnan(donor[f"_{name}"]),
-            F.struct(F.lit(name).alias("target"), donor[f"_{name}"].alias("value")),
-        )
-        for name in targets
-    ]
-    entry = F.struct(
-        "match.rank",
-        F.struct(*(donor[key].alias(key) for key in keys)).alias("donor"),
-        "value",
-        F.col("match.squared").alias("mean_square"),
-    )
+    The rows are the structs ``first`` and ``second``, in the order of their keys.
+    """
+    # A third row at one point is nobody's nearest neighbour, so it need not even be a probe.
+    rows = _candidates(df.select(*keys, *df.drop(*keys).columns), keys, features, 2)
+    own, other = F.col("probe"), F.col("match.neighbour")
     return (
-        matches.select("*", F.inline(F.array(*gifts)))
-        .where(F.col("target").isNotNull())
-        .select(*point, "target", entry.alias("match"))
-        .repartition(*point)
-        .groupBy(*point, "target")
-        .agg(nearest_matches(k).alias("best"))
-        .groupBy(*point)
-        .agg(F.map_from_entries(F.collect_list(F.struct("target", "best"))).alias("donors"))
+        search(rows, rows, features, keys, [Space(tuple(features))], 2)
+        .where(key_of(own, keys) != key_of(other, keys))
+        .groupBy("probe")
+        .agg(F.min("match").alias("match"))
+        .groupBy(F.least(own, other).alias("first"), F.greatest(own, other).alias("second"))
+        .agg(F.count("*").alias("ends"), F.sqrt(F.max("match.squared")).alias("distance"))
+        .where(F.col("ends") == 2)
+        .drop("ends")
     )

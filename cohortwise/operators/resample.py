@@ -6,14 +6,13 @@ The input has unique ``keys``, finite ``features`` and a ``label`` of 0 or 1.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.draws import random_below, random_fraction
-from cohortwise.operators.neighbours import with_neighbours
+from cohortwise.operators.neighbours import NeighbourIndex, key_of, mutual_neighbours
 from cohortwise.operators.ranking import with_row_index
-from cohortwise.operators.search import first_per_point
-from cohortwise.runtime import materialise, parallelism
+from cohortwise.runtime import concurrently, materialise, parallelism
 
 NEIGHBOURS = 5
 SEED = 139
@@ -53,7 +52,11 @@ def synthetic_rows(
         raise ValueError(f"SMOTE with {k} neighbours needs over {k} minority rows, not {size}")
     rows = df.select(*keys, *(F.col(name).cast("double") for name in features), label)
     parents = rows.where(F.col(label) == minority if deficit else F.lit(False))
-    parents = with_row_index(with_neighbours(parents, keys, features, k), keys, "_parent")
+    index, numbered = concurrently(
+        df.sparkSession,
+        lambda: NeighbourIndex(parents.drop(label), keys, features, k),
+        lambda: with_row_index(parents, keys, "_parent"),
+    )
 
     tasks = max(parallelism(df), deficit // _DRAWS_PER_TASK)
     draws = df.sparkSession.range(1, deficit + 1, numPartitions=tasks).select(
@@ -63,10 +66,10 @@ def synthetic_rows(
         random_fraction("fraction", seed, "id").alias("fraction"),
     )
     other = F.get("neighbours", "_choice")["neighbour"]
-    return draws.join(parents, "_parent").select(
+    return index.look_up(draws.join(numbered, "_parent")).select(
         "draw_no",
         *keys,
-        F.struct(*(other[key].alias(key) for key in keys)).alias("toward"),
+        key_of(other, keys).alias("toward"),
         "fraction",
         *((F.col(x) + F.col("fraction") * (other[x] - F.col(x))).alias(x) for x in features),
         label,
@@ -94,23 +97,14 @@ def tomek_links(
 
     A link has the keys of its ends as ``negative`` and ``positive``, and their ``distance``.
     """
-    # A third row at one point is nobody's nearest neighbour, so it can be in no link.
-    contenders = first_per_point(df.select(*keys, *features, label), features, keys, 2)
-    nearest = F.get("neighbours", 0)
-    own = F.struct(*keys)
-    other = F.struct(*(nearest["neighbour"][key].alias(key) for key in keys))
-    is_negative = F.col(label) == 0
-    return (
-        with_neighbours(contenders, keys, features, 1)
-        .where(nearest["neighbour"][label] != F.col(label))
-        .groupBy(
-            F.when(is_negative, own).otherwise(other).alias("negative"),
-            F.when(is_negative, other).otherwise(own).alias("positive"),
-        )
-        .agg(F.count("*").alias("_ends"), F.max(nearest["distance"]).alias("distance"))
-        .where(F.col("_ends") == 2)
-        .drop("_ends")
-    )
+    first, second = F.col("first"), F.col("second")
+
+    def end_with_label(value: int) -> Column:
+        return key_of(F.when(first[label] == value, first).otherwise(second), keys)
+
+    ends = end_with_label(0).alias("negative"), end_with_label(1).alias("positive")
+    pairs = mutual_neighbours(df.select(*keys, *features, label), keys, features)
+    return pairs.where(first[label] != second[label]).select(*ends, "distance")
 
 
 def flag_tomek_links(

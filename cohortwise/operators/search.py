@@ -6,28 +6,28 @@
 3. Each probe is answered within its own cell. That bounds how far its true neighbours can be.
 4. The probe then visits only those other cells whose bounding box lies within that bound.
 
-Tasks have a fixed maximum size. A cell with too many probes is served in several lanes, and one with
-too many candidates in several shards.
+Tasks have a fixed maximum size. A cell with too many probes is served in several lanes, and one
+with too many candidates in several shards.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.draws import random_below, random_long
-from cohortwise.operators.boxtree import BoxTree, nearest, rank_of
+from cohortwise.operators.boxtree import BoxTree, bound_for, nearest, rank_of
 from cohortwise.runtime import materialise, parallelism, small_table
 
 MIN_CELL_ROWS = 2_048
 MAX_CELL_ROWS = 32_768
-PROBES_PER_TASK = 65_536
+PROBES_PER_TASK = 100_000
 CANDIDATES_PER_TASK = 500_000
 
 # These two bound the sample, the trees that tasks receive, and the table of cells.
@@ -44,12 +44,15 @@ class Space(NamedTuple):
     divisor: int = 1
 
 
-def first_per_point(
+def shortlist(
     df: DataFrame, point: Sequence[Column | str], keys: Sequence[str], k: int
 ) -> DataFrame:
-    """The ``k`` rows with the lowest keys at each point. Spark cuts before it shuffles."""
+    """Store the ``k`` rows with the lowest keys at each point, with their ``_place`` from 1.
+
+    Spark applies such a limit in each partition before it shuffles.
+    """
     place = F.row_number().over(Window.partitionBy(*point).orderBy(*keys))
-    return df.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
+    return materialise(df.withColumn("_place", place).where(F.col("_place") <= k))
 
 
 def nearest_matches(k: int) -> Column:
@@ -60,39 +63,38 @@ def nearest_matches(k: int) -> Column:
     return F.slice(F.sort_array(F.collect_list("match")), 1, k)
 
 
-def _points(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in axes])
+def _points(rows: pa.StructArray, axes: Sequence[str]) -> np.ndarray:
+    return np.stack([rows.field(name) for name in axes])
 
 
-def _cut_into_cells(
-    candidates: DataFrame, columns: Sequence[str], spaces: Sequence[Space], k: int
-) -> list[BoxTree]:
+def _cut_into_cells(candidates: DataFrame, spaces: Sequence[Space], k: int) -> list[BoxTree]:
     """One tree per space. Every leaf holds ``k`` sampled candidates or more, unless it is alone."""
     total = candidates.count()
     per_core = min(max(total // (2 * parallelism(candidates)), MIN_CELL_ROWS), MAX_CELL_ROWS)
     leaf_points = max(SAMPLE_PER_CELL, k)
     stride = math.ceil(max(per_core, total / MAX_CELLS) / leaf_points)
-    sampled = candidates.where(random_below(stride, "sample", 0, "tie") == 0)
-    sample = sampled.select("space", "tie", *columns).toArrow()
-    parts = (sample.filter(pc.field("space") == number) for number in range(len(spaces)))
-    return [
-        BoxTree(_points(part, space.axes), part["tie"].to_numpy(), leaf_points)
-        for part, space in zip(parts, spaces)
-    ]
+    sample = candidates.where(random_below(stride, "sample", 0, "tie") == 0).toArrow()
+    trees = []
+    for number, space in enumerate(spaces):
+        part = sample.filter(pc.field("space") == number)
+        points = _points(part["neighbour"].combine_chunks(), space.axes)
+        trees.append(BoxTree(points, part["tie"].to_numpy(), leaf_points))
+    return trees
 
 
 def _home_cell(columns: Sequence[str], spaces: Sequence[Space], trees: Sequence[BoxTree]) -> Column:
     @F.arrow_udf("int")
-    def locate(space: pa.Array, tie: pa.Array, *values: pa.Array) -> pa.Array:
-        numbers, table = space.to_numpy(), pa.table(list(values), names=list(columns))
+    def locate(space: pa.Array, tie: pa.Array, point: pa.Array) -> pa.Array:
+        numbers, ties = space.to_numpy(), tie.to_numpy()
         cells = np.zeros(len(numbers), np.int32)
         for number in np.unique(numbers):
             rows = np.flatnonzero(numbers == number)
-            points = _points(table.take(rows), spaces[number].axes)
-            cells[rows] = trees[number].leaf_of(points, tie.to_numpy()[rows])
+            points = _points(point.take(rows), spaces[number].axes)
+            cells[rows] = trees[number].leaf_of(points, ties[rows])
         return pa.array(cells)
 
-    return locate("space", "tie", *columns)
+    either = (F.coalesce(F.col("probe")[x], F.col("neighbour")[x]).alias(x) for x in columns)
+    return locate("space", "tie", F.struct(*either))
 
 
 def _measure_cells(
@@ -103,7 +105,7 @@ def _measure_cells(
     cells = (
         placed.groupBy("space", "cell")
         .agg(
-            F.count("bound").alias("probes"),
+            F.count("probe").alias("probes"),
             F.count("neighbour").alias("candidates"),
             F.array(*map(F.min, values)).alias("low"),
             F.array(*map(F.max, values)).alias("high"),
@@ -117,11 +119,11 @@ def _measure_cells(
     for number, boxes in by_space.items():
         leaves, low, high = map(np.array, zip(*boxes))
         axes = [columns.index(name) for name in spaces[number].axes]
-        trees[number].enclose(leaves, low[:, axes], high[:, axes])
+        trees[number].enclose(leaves, low.T[axes], high.T[axes])
     return cells
 
 
-def _into_tasks(rows: DataFrame, loads: Sequence[tuple[int, int, int, int]]):
+def _into_tasks(rows: DataFrame, loads: Sequence[tuple[int, int, int, int]]) -> GroupedData:
     """Group probes and candidates so that each probe meets each candidate of its cell once.
 
     ``loads`` lists the cells that have work: space, cell, probes and candidates.
@@ -131,7 +133,7 @@ def _into_tasks(rows: DataFrame, loads: Sequence[tuple[int, int, int, int]]):
         for space, cell, probes, size in loads
     ]
     cells = small_table(rows.sparkSession, grid, "space int, cell int, lanes int, shards int")
-    is_probe = F.isnull("neighbour")
+    is_probe = F.isnotnull("probe")
 
     def slots(count: str, takes_one: Column) -> Column:
         one = F.array(F.pmod("tie", count).cast("int"))
@@ -154,7 +156,7 @@ def _cell_search(
     k: int,
     trees: Sequence[BoxTree] | None = None,
     reach: float = 1.0,
-):
+) -> Callable:
     """The work of one task. It returns copies of its probe rows, of two kinds.
 
     A match has a ``neighbour``, its ``rank`` and its ``squared`` distance. If ``trees`` are given,
@@ -170,19 +172,19 @@ def _cell_search(
     def run(task: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         number, cell, _, shard = (part.as_py() for part in task)
         axes, divisor = spaces[number]
-        probes = rows.filter(rows["neighbour"].is_null())
-        candidates = rows.filter(rows["neighbour"].is_valid())
-        by_key = [(f"neighbour.{key}", "ascending") for key in keys]
-        candidates = candidates.take(pc.sort_indices(candidates.flatten(), by_key))
+        probes = rows.filter(rows["probe"].is_valid())
+        candidates = rows["neighbour"].drop_null().combine_chunks()
+        candidates = candidates.take(pc.sort_indices(candidates, [(x, "ascending") for x in keys]))
 
-        points, bounds = _points(probes, axes), probes["bound"].to_numpy().copy()
+        points = _points(probes["probe"].combine_chunks(), axes)
+        bounds = probes["bound"].to_numpy().copy()
         probe, candidate, squared = nearest(points, bounds, _points(candidates, axes), k, divisor)
-        ranks, neighbours = rank_of(squared), candidates["neighbour"].take(candidate)
+        ranks, neighbours = rank_of(squared), candidates.take(candidate)
         parts = [copies(probes, probe, neighbour=neighbours, rank=ranks, squared=squared)]
 
         if trees is not None and shard == 0:
             is_last = np.arange(len(probe)) - np.searchsorted(probe, probe) == k - 1
-            bounds[probe[is_last]] = ranks[is_last]
+            bounds[probe[is_last]] = bound_for(squared[is_last])
             for probe, other in trees[number].leaves_within(points, bounds * reach**2, divisor):
                 probe, other = probe[other != cell], other[other != cell].astype(np.int32)
                 parts.append(copies(probes, probe, cell=other, bound=bounds[probe]))
@@ -191,6 +193,13 @@ def _cell_search(
     return run
 
 
+def _packed(df: DataFrame, name: str, first: Sequence[str] = ()) -> DataFrame:
+    """``space``, a hash that breaks ties, and the row's other columns as the struct ``name``."""
+    fields = [*first, *(x for x in df.columns if x not in ("space", "_place", *first))]
+    row = F.struct(*fields).cast(df.select(fields).schema.toNullable())
+    return df.select("space", random_long("tie", 0, "space", *fields).alias("tie"), row.alias(name))
+
+
 def search(
     probes: DataFrame,
     candidates: DataFrame,
@@ -203,9 +212,9 @@ def search(
     """Find matches that include each probe's ``k`` nearest candidates in the same space.
 
     Both inputs have ``space``, a position in ``spaces``, and the double ``columns``, which are
-    finite on that space's axes. Candidates also have unique ``keys`` and may carry more columns.
+    finite on that space's axes. Candidates come from :func:`shortlist` and have unique ``keys``.
 
-    The result has the probe's ``columns`` and a ``match``: the ``rank`` of the distance, the whole
+    A result row has the whole ``probe`` and a ``match``: the ``rank`` of the distance, the whole
     candidate as ``neighbour``, and the ``squared`` distance. Matches sort by squared distance to
     six decimals and then by key; :func:`nearest_matches` picks the best.
 
@@ -214,28 +223,9 @@ def search(
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError("k must be at least 1, and reach above 0 and at most 1")
-
-    def where_compared(name: str) -> Column:
-        numbers = [number for number, space in enumerate(spaces) if name in space.axes]
-        return F.when(F.col("space").isin(numbers), F.col(name))
-
-    carried = [*keys, *(name for name in candidates.columns if name not in ("space", *keys))]
-    neighbour = F.struct(*carried).cast(candidates.select(carried).schema.toNullable())
-    candidates = materialise(
-        first_per_point(candidates, ["space", *map(where_compared, columns)], keys, k).select(
-            "space",
-            *columns,
-            random_long("tie", 0, "space", *keys).alias("tie"),
-            neighbour.alias("neighbour"),
-        )
-    )
-    probes = probes.select(
-        "space",
-        *columns,
-        random_long("tie", 0, *columns).alias("tie"),
-        F.lit(math.inf).alias("bound"),
-    )
-    trees = _cut_into_cells(candidates, columns, spaces, k)
+    candidates = _packed(candidates, "neighbour", keys)
+    probes = _packed(probes, "probe").withColumn("bound", F.lit(math.inf))
+    trees = _cut_into_cells(candidates, spaces, k)
     everything = candidates.unionByName(probes, allowMissingColumns=True)
     placed = materialise(everything.withColumn("cell", _home_cell(columns, spaces, trees)))
     cells = _measure_cells(placed, columns, spaces, trees)
@@ -244,11 +234,11 @@ def search(
     at_home = _into_tasks(placed, [cell[:4] for cell in cells if cell.probes])
     found = materialise(at_home.applyInArrow(_cell_search(spaces, keys, k, trees, reach), schema))
 
-    is_match = F.col("neighbour").isNotNull()
-    visits, matches = found.where(~is_match).select(placed.columns), found.where(is_match)
+    has_neighbour = F.isnotnull("neighbour")
+    visits, matches = found.where(~has_neighbour).select(placed.columns), found.where(has_neighbour)
     sizes = {cell[:2]: cell.candidates for cell in cells}
     loads = [(*row, sizes[row[:2]]) for row in visits.groupBy("space", "cell").count().collect()]
     if loads:
-        away = _into_tasks(placed.where(is_match).union(visits), loads)
+        away = _into_tasks(placed.where(has_neighbour).union(visits), loads)
         matches = matches.union(away.applyInArrow(_cell_search(spaces, keys, k), schema))
-    return matches.select(*columns, F.struct("rank", "neighbour", "squared").alias("match"))
+    return matches.select("probe", F.struct("rank", "neighbour", "squared").alias("match"))

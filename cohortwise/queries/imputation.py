@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import gap_count
 from cohortwise.operators.columns import labelled, mark_gaps
+from cohortwise.operators.donors import with_donors
 from cohortwise.operators.impute import DONORS, StatImputer, imputation_errors, impute, knn_impute
-from cohortwise.operators.neighbours import APPROXIMATE_REACH, with_donors
+from cohortwise.operators.neighbours import APPROXIMATE_REACH
 from cohortwise.operators.split import with_holdout
 from cohortwise.plans.train import REBALANCED_SPLIT_SEED
 from cohortwise.queries.inputs import SCREENING_KEY, marked_screenings, new_records

@@ -1,9 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import importlib
+import io
 import math
 import pkgutil
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -84,3 +85,16 @@ def settings(spark, **values):
     finally:
         for key, value in previous.items():
             spark.conf.set(key, value)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan after adaptive execution has run it."""
+    df.toArrow()
+    return plan_of(df)
