@@ -1,5 +1,6 @@
 """The JSON that the scoring service reads and writes."""
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -14,12 +15,15 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A key that no caller knows, so that no body can imitate the envelope around it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def parse_body(body: Column, fields: Mapping[str, str]) -> Column:
     """Parse a request body once, for :func:`sole_object` to take apart.
 
     ``from_json`` stops after the first value and ignores what follows it. The body is therefore
-    parsed inside an envelope whose last key is reached only if nothing trails the body.
+    parsed as the start of a list, in which a seal comes second only if nothing trails the body.
 
     Decimals are read as text, since they may come quoted. Integers are read as variants, since
     ``44.7`` is an acceptable integer and ``"44.7"`` is not.
@@ -28,15 +32,15 @@ def parse_body(body: Column, fields: Mapping[str, str]) -> Column:
         f"`{name}` {'variant' if type_name == 'int' else 'string'}"
         for name, type_name in fields.items()
     )
-    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
-    schema = f"bodies array<struct<{members}>>, closed boolean, corrupt string"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{members}, {_SEAL} boolean>>, corrupt string"
     return F.from_json(envelope, schema, _STANDARD_JSON)
 
 
 def sole_object(parsed: Column) -> Column:
     """The fields of a parsed body, or null unless the body is exactly one standard JSON object."""
-    intact = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["bodies"]) == 1)
-    return F.when(intact, F.get(parsed["bodies"], 0))
+    items = parsed[_SEAL]
+    return F.when(parsed["corrupt"].isNull() & F.get(items, 1)[_SEAL], F.get(items, 0))
 
 
 def integer_text(member: Column) -> Column:

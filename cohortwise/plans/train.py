@@ -146,7 +146,8 @@ def compare_after_neighbour_fill(spark: SparkSession, source: str, output: str)
     """Fill raw files from nearest neighbours, and compare five classifiers on the written table."""
     out = Output(spark, output)
     raw = valid_lines(ingest_measurements(spark, source, output))
-    cleaned = usable(out.csv("cleaned", fill_from_neighbours(raw)))
+    written = out.csv("cleaned", fill_from_neighbours(raw))
+    cleaned = usable(written).withColumn(LABEL, F.col(LABEL).cast("int"))
     train, test = train_test_split(cleaned, LINE_KEY, REBALANCED_SPLIT_SEED)
     classifiers = rebalanced_classifiers(forest_trees=200)
     models = fit_all(classifiers, rebalance_and_count(out, train, LINE_KEY))

@@ -20,6 +20,13 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs hundreds of short Python tasks, and these sockets halve the cost of each.
     "spark.python.unix.domain.socket.enabled": "true",
+    # The JVM never compiles longer methods, so wide projections are better generated in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # These two let the stages of a job and the batches of a stream share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
