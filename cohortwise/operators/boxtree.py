@@ -1,10 +1,11 @@
 """A balanced k-d tree over NumPy arrays, used by the neighbour search at two levels.
 
 Built on a sample, its leaves are the cells that Spark shuffles by. Built inside a task, they keep
-the task from comparing every pair of its points. Arrays of points have one row per axis.
+the task from comparing every pair of its points. Arrays of points have one row per axis. A probe
+may have NaN on some axes, and is then compared on the others alone.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -16,6 +17,7 @@ _MATCHES_BEFORE_PRUNING = 2_000_000
 
 # Probe positions, candidate positions and squared distances.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_MATCHES = (np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))
 
 
 def rank_of(squared: np.ndarray) -> np.ndarray:
@@ -25,64 +27,57 @@ def rank_of(squared: np.ndarray) -> np.ndarray:
 
 def bound_for(squared: np.ndarray) -> np.ndarray:
     """A squared distance that no other of the same rank exceeds."""
-    return squared * (1 + 1e-12) + 1 / _RANKS_PER_UNIT
-
-
-def _squared_length(differences: Iterable[np.ndarray], divisor: int) -> np.ndarray:
-    return sum(np.square(difference, out=difference) for difference in differences) / divisor
+    return squared * (1 + 1e-12) + 2 / _RANKS_PER_UNIT
 
 
 class BoxTree:
     """Halves the points along their widest axis while the halves keep ``leaf_points`` points.
 
-    Node 1 is the root and node ``i`` has the children ``2i`` and ``2i + 1``. Points that are equal
-    on a splitting axis are divided by ``ties``, so a very common value cannot unbalance the tree.
+    Node 1 is the root and node ``i`` has the children ``2i`` and ``2i + 1``. ``low`` and ``high``
+    are the corners of each node's bounding box. ``members`` lists the points of each leaf; short
+    leaves are padded with positions past the end.
+
+    Points that are equal on a splitting axis are divided by ``ties``, so a very common value cannot
+    unbalance the tree. A value and its tie form a complex number, which NumPy orders in that way.
     """
 
     def __init__(self, points: np.ndarray, ties: np.ndarray, leaf_points: int):
-        n_axes, self.size = points.shape
-        self.depth = max(self.size // leaf_points, 1).bit_length() - 1
+        n_axes, size = points.shape
+        self.depth = max(size // leaf_points, 1).bit_length() - 1
         self.leaves = 1 << self.depth
         self.axis = np.zeros(self.leaves, np.intp)
-        self.cut = np.zeros(self.leaves)
-        self.tie_cut = np.zeros(self.leaves, np.int64)
+        self.cut = np.zeros(self.leaves, complex)
         self.low = np.full((n_axes, 2 * self.leaves), np.inf)
         self.high = -self.low
-        order = np.arange(self.size)
+        self.members = np.arange(size + -size % self.leaves)[None, :]
         for level in range(self.depth):
-            starts, placed = self.starts(level), points.take(order, axis=1)
-            high, low = (f.reduceat(placed, starts[:-1], axis=1) for f in (np.maximum, np.minimum))
-            axis = (high - low).argmax(axis=0)
-            node = np.repeat(np.arange(1 << level), np.diff(starts))
-            order = order[np.lexsort((ties[order], points[axis[node], order], node))]
-            first_right = order[self.starts(level + 1)[1::2]]
-            nodes = slice(1 << level, 2 << level)
-            self.axis[nodes] = axis
-            self.cut[nodes] = points[axis, first_right]
-            self.tie_cut[nodes] = ties[first_right]
-
-    def starts(self, level: int) -> np.ndarray:
-        """Where the nodes of a level begin and end, among the points sorted by leaf."""
-        return (np.arange((1 << level) + 1) * self.size) >> level
+            nodes, half = slice(1 << level, 2 << level), self.members.shape[1] // 2
+            held = self.members % size
+            self.axis[nodes] = np.ptp(points.take(held, axis=1), axis=2).argmax(axis=0)
+            values = points[self.axis[nodes, None], held] + 1j * ties[held]
+            order = values.argpartition(half)
+            self.cut[nodes] = values[np.arange(len(order)), order[:, half]]
+            self.members = np.take_along_axis(self.members, order, axis=1).reshape(-1, half)
 
     def leaf_of(self, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        """The leaf, counted from 0, into which each point falls."""
+        """The leaf, counted from 0, into which each point falls. A gap lies on every cut."""
         node, position = np.ones(len(ties), np.intp), np.arange(len(ties))
         for _ in range(self.depth):
             value, cut = points[self.axis[node], position], self.cut[node]
-            node = 2 * node + ((value > cut) | ((value == cut) & (ties >= self.tie_cut[node])))
+            on_cut = np.isnan(value) | (value == cut.real)
+            node = 2 * node + np.where(on_cut, ties >= cut.imag, value > cut.real)
         return node - self.leaves
 
-    def enclose(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-        """Set the bounding boxes of the given leaves, and from them those of all inner nodes."""
-        self.low[:, self.leaves + leaves], self.high[:, self.leaves + leaves] = low, high
+    def enclose(self, low: np.ndarray, high: np.ndarray) -> None:
+        """Set the bounding boxes of the leaves, and from them those of all inner nodes."""
+        self.low[:, self.leaves :], self.high[:, self.leaves :] = low, high
         for level in reversed(range(self.depth)):
             nodes = np.arange(1 << level, 2 << level)
             self.low[:, nodes] = np.minimum(self.low[:, 2 * nodes], self.low[:, 2 * nodes + 1])
             self.high[:, nodes] = np.maximum(self.high[:, 2 * nodes], self.high[:, 2 * nodes + 1])
 
     def leaves_within(
-        self, points: np.ndarray, bounds: np.ndarray, divisor: int
+        self, points: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of points and leaves, where the leaf's box is within the point's bound."""
         pending = [(np.arange(len(bounds)), np.ones(len(bounds), np.intp))]
@@ -92,12 +87,12 @@ class BoxTree:
                 pending += zip(np.array_split(point, 2), np.array_split(node, 2))
                 continue
             at = points.take(point, axis=1)
-            gaps = at - np.clip(at, self.low.take(node, axis=1), self.high.take(node, axis=1))
-            near = _squared_length(gaps, divisor) <= bounds.take(point)
+            outside = np.fmax(self.low.take(node, axis=1) - at, at - self.high.take(node, axis=1))
+            near = np.square(np.fmax(outside, 0)).sum(axis=0) <= bounds.take(point)
             point, node = point[near], node[near]
-            if len(node) and node[0] >= self.leaves:
+            if not len(node) or node[0] >= self.leaves:
                 yield point, node - self.leaves
-            elif len(node):
+            else:
                 pending.append((np.repeat(point, 2), (2 * node[:, None] + (0, 1)).ravel()))
 
 
@@ -109,40 +104,65 @@ def _best_per_probe(found: list[Matches], k: int) -> Matches:
     return probe[best], candidate[best], squared[best]
 
 
-def nearest(
-    probes: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, k: int, divisor: int
-) -> Matches:
-    """Each probe's ``k`` nearest candidates within its bound, by probe and nearest first.
+def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
+    """The positions of all points that are among the first ``k`` of their value."""
+    order = np.lexsort(points)
+    is_surplus = (points[:, order[k:]] == points[:, order[:-k]]).all(axis=0)
+    return np.delete(np.arange(len(order)), order[k:][is_surplus])
 
-    Ties go to the earlier candidate.
-    """
+
+def _nearest_without_gaps(
+    probes: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, k: int, divisor: int
+) -> Iterator[Matches]:
     size = candidates.shape[1]
-    positions = np.arange(size)
-    tree = BoxTree(candidates, positions, max(LEAF_POINTS, k))
-    starts = tree.starts(tree.depth)
-    slots = starts[:-1, None] + np.arange(np.diff(starts).max())
-    members = np.argsort(tree.leaf_of(candidates, positions))[np.minimum(slots, size - 1)]
-    # Short leaves are padded with NaN, which sorts last and is within no bound.
-    blocks = np.where(slots < starts[1:, None], candidates.take(members, axis=1), np.nan)
-    tree.enclose(np.arange(tree.leaves), np.nanmin(blocks, axis=2), np.nanmax(blocks, axis=2))
+    tree = BoxTree(candidates, np.arange(size), max(LEAF_POINTS, 2 * k))
+    blocks = candidates.take(tree.members % size, axis=1)
+    tree.enclose(blocks.min(axis=2), blocks.max(axis=2))
+    # Padding becomes NaN, which sorts last and is within no bound.
+    blocks[:, tree.members >= size] = np.nan
 
     def distances(probe: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         differences = (x.take(probe)[:, None] - y.take(leaf, 0) for x, y in zip(probes, blocks))
-        return _squared_length(differences, divisor)
+        return sum(np.square(difference, out=difference) for difference in differences) / divisor
 
-    def search_batch(batch: np.ndarray) -> Matches:
+    for batch in np.array_split(np.arange(len(bounds)), len(bounds) // _PAIRS_AT_A_TIME + 1):
         points, limits = probes.take(batch, axis=1), bounds[batch]
         if size >= k:
             at_home = distances(batch, tree.leaf_of(points, batch % size))
-            limits = np.minimum(limits, bound_for(np.sort(at_home)[:, k - 1]))
-        found = [(positions[:0], positions[:0], np.empty(0))]
-        for point, leaf in tree.leaves_within(points, limits, divisor):
+            limits = np.fmin(limits, bound_for(np.sort(at_home)[:, k - 1]))
+        found = []
+        for point, leaf in tree.leaves_within(points, limits * divisor):
             squared = distances(batch[point], leaf)
-            pair, slot = np.divmod(np.flatnonzero(squared <= limits[point, None]), slots.shape[1])
-            found.append((batch[point[pair]], members[leaf[pair], slot], squared[pair, slot]))
+            pair, slot = np.divmod(np.flatnonzero(squared <= limits[point, None]), blocks.shape[2])
+            found.append((batch[point[pair]], tree.members[leaf[pair], slot], squared[pair, slot]))
             if sum(len(part[0]) for part in found) > _MATCHES_BEFORE_PRUNING:
                 found = [_best_per_probe(found, k)]
-        return _best_per_probe(found, k)
+        yield _best_per_probe(found, k)
+
+
+def nearest(
+    probes: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, k: int, averaged: bool
+) -> Matches:
+    """Each probe's ``k`` nearest candidates within its bound, by probe and nearest first.
 
-    batches = np.array_split(np.arange(len(bounds)), len(bounds) // _PAIRS_AT_A_TIME + 1)
-    return tuple(map(np.concatenate, zip(*map(search_batch, batches))))
+    Squared differences are summed, or ``averaged``. Ties go to the earlier candidate.
+    """
+    if not probes.size or not candidates.size:
+        return _NO_MATCHES
+    patterns = (1 << np.arange(len(probes))) @ np.isnan(probes)
+    found = []
+    for pattern in np.unique(patterns):
+        alike = np.flatnonzero(patterns == pattern)
+        axes = np.flatnonzero(~np.isnan(probes[:, alike[0]]))
+        useful = _first_copies(candidates[axes], k)
+        batches = _nearest_without_gaps(
+            probes[np.ix_(axes, alike)],
+            bounds[alike],
+            candidates[np.ix_(axes, useful)],
+            k,
+            len(axes) if averaged else 1,
+        )
+        found += [(alike[probe], useful[other], squared) for probe, other, squared in batches]
+    probe, candidate, squared = map(np.concatenate, zip(*found))
+    order = np.argsort(probe, kind="stable")
+    return probe[order], candidate[order], squared[order]

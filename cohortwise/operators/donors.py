@@ -1,93 +1,97 @@
 """The nearest donors for the gaps in a row, measured on the values that both rows have.
 
-Among donors with the same gaps, compared on the same columns, that distance is Euclidean. Each such
-combination is one space of the neighbour search, and a recipient looks in all that can help it.
+Among donors with the same gaps that distance is Euclidean, so each pattern of gaps among the donors
+is searched by itself, and a recipient looks in all that can help it.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import finite, null_to_nan
+from cohortwise.operators import cells
 from cohortwise.operators.neighbours import key_of
-from cohortwise.operators.search import Space, nearest_matches, search, shortlist
-from cohortwise.runtime import collect_bounded, concurrently, materialise, small_table, spread
+from cohortwise.operators.search import NeighbourSearch, shortlist
+from cohortwise.runtime import collect_bounded, concurrently, materialise
 
 # Every pattern of gaps among the recipients is paired with every pattern among the donors. This
 # covers all patterns of eight columns.
 MAX_GAP_PATTERNS = 256
 
-# A pattern is a bit mask of the observed columns. A route sends a pattern's rows to a space.
-Routes = set[tuple[int, int]]
 
+class DonorGroup(NamedTuple):
+    """The donors with the pattern ``offer``, laid out along ``axes`` for recipients with ``needs``.
 
-def _pattern(point: Sequence[str]) -> Column:
-    return sum((~F.isnan(name)).cast("bigint") * (1 << bit) for bit, name in enumerate(point))
+    All of these are bit masks of observed columns.
+    """
 
+    offer: int
+    axes: int
+    needs: list[int]
 
-def _patterns_in(df: DataFrame, point: Sequence[str]) -> list[int]:
-    distinct = df.select(_pattern(point)).distinct()
-    return sorted(row[0] for row in collect_bounded(distinct, MAX_GAP_PATTERNS, "patterns of gaps"))
 
+def _pattern(point: Sequence[str]) -> Column:
+    return sum((~F.isnan(name)).cast("bigint") * (1 << bit) for bit, name in enumerate(point))
 
-def _plan_spaces(
-    point: Sequence[str], needs: Sequence[int], offers: Sequence[int], target_bits: int
-) -> tuple[list[Space], Routes, Routes]:
-    """The spaces in which some donors can help some recipients, and each side's routes there."""
-    numbers: dict[tuple[int, int], int] = {}
-    need_routes, offer_routes = set(), set()
-    for need in needs:
-        for offer in offers:
-            if need & offer and offer & ~need & target_bits:
-                number = numbers.setdefault((offer, need & offer), len(numbers))
-                need_routes.add((need, number))
-                offer_routes.add((offer, number))
-    axes = [tuple(x for bit, x in enumerate(point) if shared >> bit & 1) for _, shared in numbers]
-    return [Space(names, len(names)) for names in axes], need_routes, offer_routes
 
+def _pattern_sizes(df: DataFrame, point: Sequence[str]) -> dict[int, int]:
+    sizes = df.groupBy(_pattern(point)).count()
+    return dict(sorted(collect_bounded(sizes, MAX_GAP_PATTERNS, "patterns of gaps")))
 
-def _routed(df: DataFrame, point: Sequence[str], routes: Routes) -> DataFrame:
-    table = small_table(df.sparkSession, sorted(routes), "pattern bigint, space int")
-    rows = spread(df, *point).withColumn("pattern", _pattern(point))
-    return rows.join(F.broadcast(table), "pattern").drop("pattern")
 
+def donor_groups(
+    needs: Mapping[int, int], offers: Mapping[int, int], target_bits: int
+) -> Iterator[DonorGroup]:
+    """Decide how to lay out the donors, given the number of rows with each pattern.
 
-def _compared(name: str, spaces: Sequence[Space]) -> Column:
+    A recipient that lacks one of the axes must visit every cell along it. Where those visits would
+    outnumber the donors, it is cheaper to lay the donors out once more, along the shared axes only.
+    """
+    for offer, n_donors in offers.items():
+        helped = [need for need in needs if need & offer and offer & ~need & target_bits]
+        sharing = Counter()
+        for need in helped:
+            sharing[need & offer] += needs[need]
+        n_cells = min(max(n_donors / cells.MIN_CELL_ROWS, 1), cells.MAX_CELLS)
+        layouts: dict[int, list[int]] = {}
+        for need in helped:
+            shared = need & offer
+            visits = sharing[shared] * n_cells ** (1 - shared.bit_count() / offer.bit_count())
+            layouts.setdefault(shared if visits > n_donors else offer, []).append(need)
+        yield from (DonorGroup(offer, axes, served) for axes, served in layouts.items())
+
+
+def _into_spaces(df: DataFrame, point: Sequence[str], members: Sequence[list[int]]) -> DataFrame:
+    """A copy of each row for every ``space`` that has the row's pattern among its ``members``."""
+    pattern, spaces = _pattern(point), F.when(F.lit(False), F.lit([0]))
+    for value in sorted(set().union(*members)):
+        numbers = ", ".join(str(i) for i, patterns in enumerate(members) if value in patterns)
+        spaces = spaces.when(pattern == value, F.expr(f"array({numbers})"))
+    return df.withColumn("space", F.explode(spaces))
+
+
+def _compared(name: str, spaces: Sequence[cells.Space]) -> Column:
     """A coordinate, or null in the spaces that ignore it."""
-    numbers = [number for number, space in enumerate(spaces) if name in space.axes]
+    numbers = [number for number, axes in enumerate(spaces) if name in axes]
     return F.when(F.col("space").isin(numbers), F.col(name))
 
 
-def _donor_lists(
-    matches: DataFrame, point: Sequence[str], keys: Sequence[str], targets: Sequence[str], k: int
-) -> DataFrame:
-    """Merge a point's matches from all spaces into the best ``k`` for each of its gaps."""
-    donor = F.col("match.neighbour")
-    gifts = [
-        F.when(
-            F.isnan(f"_{name}") & ~F.isnan(donor[f"_{name}"]),
-            F.struct(F.lit(name).alias("target"), donor[f"_{name}"].alias("value")),
+def _best_donors(target: str, keys: Sequence[str], k: int) -> Column:
+    """From a point's ``matches``, the first ``k`` that have ``target``, if the point lacks it."""
+    coordinate = f"_{target}"
+
+    def entry(match: Column) -> Column:
+        return F.struct(
+            key_of(match["neighbour"], keys).alias("donor"),
+            match["neighbour"][coordinate].alias("value"),
+            match["squared"].alias("mean_square"),
         )
-        for name in targets
-    ]
-    entry = F.struct(
-        "match.rank",
-        key_of(donor, keys).alias("donor"),
-        "value",
-        F.col("match.squared").alias("mean_square"),
-    )
-    return (
-        matches.select("probe.*", "match")
-        .select("*", F.inline(F.array(*gifts)))
-        .where(F.isnotnull("target"))
-        .select(*point, "target", entry.alias("match"))
-        .repartition(*point)
-        .groupBy(*point, "target")
-        .agg(nearest_matches(k).alias("best"))
-        .groupBy(*point)
-        .agg(F.map_from_entries(F.collect_list(F.struct("target", "best"))).alias("donors"))
-    )
+
+    able = F.filter("matches", lambda match: ~F.isnan(match["neighbour"][coordinate]))
+    return F.when(F.isnan(coordinate), F.transform(F.slice(able, 1, k), entry))
 
 
 def with_donors(
@@ -118,23 +122,30 @@ def with_donors(
     target_bits = sum(1 << columns.index(name) for name in targets)
     has_gap = _pattern(point).bitwiseAND(target_bits) != target_bits
     located = recipients.withColumns(coordinates)
+    offers = donors.withColumns(coordinates).select(*keys, *point)
 
-    def distinct_needs() -> tuple[DataFrame, list[int]]:
+    def distinct_needs() -> tuple[DataFrame, dict[int, int]]:
         rows = materialise(located.where(has_gap).select(*point).distinct())
-        return rows, _patterns_in(rows, point)
+        return rows, _pattern_sizes(rows, point)
 
-    def distinct_offers() -> tuple[DataFrame, list[int]]:
-        rows = shortlist(donors.withColumns(coordinates).select(*keys, *point), point, keys, k)
-        return rows, _patterns_in(rows, point)
-
-    (needs, need_patterns), (offers, offer_patterns) = concurrently(
-        recipients.sparkSession, distinct_needs, distinct_offers
+    (needs, need_sizes), offer_sizes = concurrently(
+        recipients.sparkSession, distinct_needs, lambda: _pattern_sizes(offers, point)
+    )
+    groups = list(donor_groups(need_sizes, offer_sizes, target_bits))
+    spaces = [[x for bit, x in enumerate(point) if group.axes >> bit & 1] for group in groups]
+    probes = _into_spaces(needs, point, [group.needs for group in groups])
+    candidates = shortlist(
+        _into_spaces(offers, point, [[group.offer] for group in groups]),
+        ["space", *(_compared(name, spaces) for name in point)],
+        keys,
+        k,
     )
-    spaces, to_seek, to_give = _plan_spaces(point, need_patterns, offer_patterns, target_bits)
-    projection = ["space", *(_compared(name, spaces) for name in point)]
-    candidates = shortlist(_routed(offers, point, to_give), projection, keys, k)
-    matches = search(_routed(needs, point, to_seek), candidates, point, keys, spaces, k, reach)
 
-    lists = materialise(_donor_lists(matches, point, keys, targets, k))
-    helped = located.where(has_gap).join(lists, point, "left")
+    search = NeighbourSearch(point, keys, spaces, k, averaged=True, reach=reach)
+    lists = F.array(*(_best_donors(name, keys, k) for name in targets))
+    by_target = F.map_from_arrays(F.lit(list(targets)), lists)
+    found = search.run(probes, candidates).select(
+        *point, F.map_filter(by_target, lambda _, best: F.size(best) > 0).alias("donors")
+    )
+    helped = located.where(has_gap).join(found, point, "left")
     return helped.unionByName(located.where(~has_gap), allowMissingColumns=True).drop(*point)

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.operators.search import Space, nearest_matches, search, shortlist
-from cohortwise.runtime import materialise
+from cohortwise.operators.search import NeighbourSearch, shortlist
 
 # Half the reach visits far fewer cells and still finds nearly all true neighbours.
 APPROXIMATE_REACH = 0.5
@@ -26,6 +25,10 @@ def _candidates(df: DataFrame, keys: Sequence[str], features: Sequence[str], k:
     return shortlist(doubles, features, keys, k).withColumn("space", F.lit(0))
 
 
+def _without_own_row(matches: str, keys: Sequence[str]) -> Column:
+    return F.filter(matches, lambda match: key_of(match["neighbour"], keys) != F.struct(*keys))
+
+
 class NeighbourIndex:
     """The nearest rows to each distinct point of a table.
 
@@ -42,13 +45,11 @@ class NeighbourIndex:
     ):
         self.keys, self.features, self.k = keys, features, k
         # One more than k, because a row finds itself among the nearest rows to its own point.
-        candidates = _candidates(df, keys, features, k + 1)
+        search = NeighbourSearch(features, keys, [features], k + 1, reach=reach)
+        candidates = _candidates(df, keys, features, search.k)
         points = candidates.where(F.col("_place") == 1).select("space", *features)
-        self.lists = materialise(
-            search(points, candidates, features, keys, [Space(tuple(features))], k + 1, reach)
-            .select("probe.*", "match")
-            .groupBy(*features)
-            .agg(nearest_matches(k + 1).alias("_matches"))
+        self.lists = search.run(points, candidates).select(
+            *features, F.slice("matches", 1, search.k).alias("_matches")
         )
 
     def look_up(self, rows: DataFrame) -> DataFrame:
@@ -58,16 +59,13 @@ class NeighbourIndex:
         on its right side, so adaptive execution can split a common point's rows on the left.
         """
 
-        def is_other(match: Column) -> Column:
-            return key_of(match["neighbour"], self.keys) != F.struct(*self.keys)
-
         def entry(match: Column) -> Column:
             distance = F.sqrt(match["squared"]).alias("distance")
             return F.struct(match["neighbour"].alias("neighbour"), distance)
 
-        neighbours = F.transform(F.slice(F.filter("_matches", is_other), 1, self.k), entry)
+        others = F.slice(_without_own_row("_matches", self.keys), 1, self.k)
         matched = rows.join(self.lists, list(self.features), "left")
-        return matched.select(*rows.columns, neighbours.alias("neighbours"))
+        return matched.select(*rows.columns, F.transform(others, entry).alias("neighbours"))
 
 
 def with_neighbours(
@@ -83,15 +81,15 @@ def mutual_neighbours(df: DataFrame, keys: Sequence[str], features: Sequence[str
     The rows are the structs ``first`` and ``second``, in the order of their keys.
     """
     # A third row at one point is nobody's nearest neighbour, so it need not even be a probe.
-    rows = _candidates(df.select(*keys, *df.drop(*keys).columns), keys, features, 2)
-    own, other = F.col("probe"), F.col("match.neighbour")
+    rows = _candidates(df, keys, features, 2).drop("_place")
+    closest = F.get(_without_own_row("matches", keys), 0)
+    own, other = F.struct(*keys, *df.drop(*keys).columns), F.col("_closest.neighbour")
     return (
-        search(rows, rows, features, keys, [Space(tuple(features))], 2)
-        .where(key_of(own, keys) != key_of(other, keys))
-        .groupBy("probe")
-        .agg(F.min("match").alias("match"))
+        NeighbourSearch(features, keys, [features], 2)
+        .run(rows, rows)
+        .withColumn("_closest", closest)
         .groupBy(F.least(own, other).alias("first"), F.greatest(own, other).alias("second"))
-        .agg(F.count("*").alias("ends"), F.sqrt(F.max("match.squared")).alias("distance"))
+        .agg(F.count("*").alias("ends"), F.sqrt(F.max("_closest.squared")).alias("distance"))
         .where(F.col("ends") == 2)
         .drop("ends")
     )

@@ -107,14 +107,17 @@ def tomek_links(
     return pairs.where(first[label] != second[label]).select(*ends, "distance")
 
 
+def _linked_keys(
+    df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
+) -> DataFrame:
+    return tomek_links(df, keys, features, label).select(F.inline(F.array("negative", "positive")))
+
+
 def flag_tomek_links(
     df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
 ) -> DataFrame:
     """Add ``kept``, which is false at both ends of every Tomek link."""
-    links = tomek_links(df, keys, features, label)
-    ends = materialise(
-        links.select(F.inline(F.array("negative", "positive")), F.lit(False).alias("kept"))
-    )
+    ends = _linked_keys(df, keys, features, label).withColumn("kept", F.lit(False))
     return df.join(ends, list(keys), "left").fillna(True, "kept").select(*df.columns, "kept")
 
 
@@ -122,7 +125,8 @@ def remove_tomek_links(
     df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
 ) -> DataFrame:
     """Drop both ends of every Tomek link, in a single pass."""
-    return flag_tomek_links(df, keys, features, label).where("kept").drop("kept")
+    ends = _linked_keys(df, keys, features, label)
+    return df.join(ends, list(keys), "left_anti").select(df.columns)
 
 
 def smote_tomek(
@@ -138,7 +142,7 @@ def smote_tomek(
     Real rows win ties in distance. The ``kept`` rows of the two classes are equally many.
     """
     balanced = oversample(df, keys, features, label, k, seed)
-    return flag_tomek_links(balanced, ["draw_no", *keys], features, label)
+    return materialise(flag_tomek_links(balanced, ["draw_no", *keys], features, label))
 
 
 def restore_types(resampled: DataFrame, original: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -158,4 +162,4 @@ def rebalance(
     """The training table that :func:`smote_tomek` leaves: features, label and ``is_synthetic``."""
     kept = smote_tomek(df, keys, features, label, k, seed).where("kept")
     is_synthetic = (F.col("draw_no") > 0).alias("is_synthetic")
-    return materialise(restore_types(kept, df, features).select(*features, label, is_synthetic))
+    return restore_types(kept, df, features).select(*features, label, is_synthetic)

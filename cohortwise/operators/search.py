@@ -11,37 +11,25 @@ with too many candidates in several shards.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from cohortwise.functions.draws import random_below, random_long
-from cohortwise.operators.boxtree import BoxTree, bound_for, nearest, rank_of
-from cohortwise.runtime import materialise, parallelism, small_table
+from cohortwise.functions.draws import random_long
+from cohortwise.operators.boxtree import bound_for, nearest, rank_of
+from cohortwise.operators.cells import Cells, Space, as_points
+from cohortwise.runtime import concurrently, materialise, parallelism, small_table
 
-MIN_CELL_ROWS = 2_048
-MAX_CELL_ROWS = 32_768
-PROBES_PER_TASK = 100_000
-CANDIDATES_PER_TASK = 500_000
+PROBES_PER_TASK = 250_000
+CANDIDATES_PER_TASK = 1_000_000
 
-# These two bound the sample, the trees that tasks receive, and the table of cells.
-MAX_CELLS = 131_072
-SAMPLE_PER_CELL = 32
-
-_TASK = ("space", "cell", "lane", "shard")
-
-
-class Space(NamedTuple):
-    """One search: the columns that it compares, and what the sum of squares is divided by."""
-
-    axes: tuple[str, ...]
-    divisor: int = 1
+# The columns that steer a row to its tasks, and that are no part of the result.
+_STEERING = ("space", "_tie", "_cell", "_bound", "_task")
 
 
 def shortlist(
@@ -51,194 +39,155 @@ def shortlist(
 
     Spark applies such a limit in each partition before it shuffles.
     """
-    place = F.row_number().over(Window.partitionBy(*point).orderBy(*keys))
-    return materialise(df.withColumn("_place", place).where(F.col("_place") <= k))
+    # Sorting by a hash first spares most comparisons of the coordinates.
+    at_point = Window.partitionBy(F.xxhash64(*point), *point).orderBy(*keys)
+    placed = df.withColumn("_place", F.row_number().over(at_point))
+    return materialise(placed.where(F.col("_place") <= k))
 
 
-def nearest_matches(k: int) -> Column:
-    """An aggregate over the output of :func:`search`: the list of the ``k`` best matches.
+def _tasks_by_cell(probes: DataFrame, shards: int) -> tuple[DataFrame, int]:
+    """A row for each cell with probes: its ``_lanes`` and ``_first`` task. And the task count."""
+    rows, n_tasks = [], 0
+    for cell, size in probes.groupBy("_cell").count().collect():
+        lanes = math.ceil(size / PROBES_PER_TASK)
+        rows.append((cell, lanes, n_tasks))
+        n_tasks += lanes * shards
+    return small_table(probes.sparkSession, rows, "_cell int, _lanes int, _first int"), n_tasks
 
-    A probe has at most ``k`` matches from each task that it visited.
-    """
-    return F.slice(F.sort_array(F.collect_list("match")), 1, k)
-
-
-def _points(rows: pa.StructArray, axes: Sequence[str]) -> np.ndarray:
-    return np.stack([rows.field(name) for name in axes])
-
-
-def _cut_into_cells(candidates: DataFrame, spaces: Sequence[Space], k: int) -> list[BoxTree]:
-    """One tree per space. Every leaf holds ``k`` sampled candidates or more, unless it is alone."""
-    total = candidates.count()
-    per_core = min(max(total // (2 * parallelism(candidates)), MIN_CELL_ROWS), MAX_CELL_ROWS)
-    leaf_points = max(SAMPLE_PER_CELL, k)
-    stride = math.ceil(max(per_core, total / MAX_CELLS) / leaf_points)
-    sample = candidates.where(random_below(stride, "sample", 0, "tie") == 0).toArrow()
-    trees = []
-    for number, space in enumerate(spaces):
-        part = sample.filter(pc.field("space") == number)
-        points = _points(part["neighbour"].combine_chunks(), space.axes)
-        trees.append(BoxTree(points, part["tie"].to_numpy(), leaf_points))
-    return trees
-
-
-def _home_cell(columns: Sequence[str], spaces: Sequence[Space], trees: Sequence[BoxTree]) -> Column:
-    @F.arrow_udf("int")
-    def locate(space: pa.Array, tie: pa.Array, point: pa.Array) -> pa.Array:
-        numbers, ties = space.to_numpy(), tie.to_numpy()
-        cells = np.zeros(len(numbers), np.int32)
-        for number in np.unique(numbers):
-            rows = np.flatnonzero(numbers == number)
-            points = _points(point.take(rows), spaces[number].axes)
-            cells[rows] = trees[number].leaf_of(points, ties[rows])
-        return pa.array(cells)
-
-    either = (F.coalesce(F.col("probe")[x], F.col("neighbour")[x]).alias(x) for x in columns)
-    return locate("space", "tie", F.struct(*either))
-
-
-def _measure_cells(
-    placed: DataFrame, columns: Sequence[str], spaces: Sequence[Space], trees: Sequence[BoxTree]
-) -> list[Row]:
-    """Count the probes and candidates of each cell, and give the trees the cells' true boxes."""
-    values = [F.col("neighbour")[name] for name in columns]
-    cells = (
-        placed.groupBy("space", "cell")
-        .agg(
-            F.count("probe").alias("probes"),
-            F.count("neighbour").alias("candidates"),
-            F.array(*map(F.min, values)).alias("low"),
-            F.array(*map(F.max, values)).alias("high"),
-        )
-        .where(F.col("candidates") > 0)
-        .collect()
-    )
-    by_space = defaultdict(list)
-    for cell in cells:
-        by_space[cell.space].append((cell.cell, cell.low, cell.high))
-    for number, boxes in by_space.items():
-        leaves, low, high = map(np.array, zip(*boxes))
-        axes = [columns.index(name) for name in spaces[number].axes]
-        trees[number].enclose(leaves, low.T[axes], high.T[axes])
-    return cells
-
-
-def _into_tasks(rows: DataFrame, loads: Sequence[tuple[int, int, int, int]]) -> GroupedData:
-    """Group probes and candidates so that each probe meets each candidate of its cell once.
-
-    ``loads`` lists the cells that have work: space, cell, probes and candidates.
-    """
-    grid = [
-        (space, cell, math.ceil(probes / PROBES_PER_TASK), math.ceil(size / CANDIDATES_PER_TASK))
-        for space, cell, probes, size in loads
-    ]
-    cells = small_table(rows.sparkSession, grid, "space int, cell int, lanes int, shards int")
-    is_probe = F.isnotnull("probe")
-
-    def slots(count: str, takes_one: Column) -> Column:
-        one = F.array(F.pmod("tie", count).cast("int"))
-        return F.explode(F.when(takes_one, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
-    work = sum(probes + size for _, _, probes, size in loads)
-    return (
-        rows.join(F.broadcast(cells), ["space", "cell"])
-        .withColumn("lane", slots("lanes", is_probe))
-        .withColumn("shard", slots("shards", ~is_probe))
-        .drop("lanes", "shards")
-        .repartition(max(parallelism(rows), work // CANDIDATES_PER_TASK), *_TASK)
-        .groupBy(*_TASK)
-    )
-
-
-def _cell_search(
-    spaces: Sequence[Space],
-    keys: Sequence[str],
-    k: int,
-    trees: Sequence[BoxTree] | None = None,
-    reach: float = 1.0,
-) -> Callable:
-    """The work of one task. It returns copies of its probe rows, of two kinds.
-
-    A match has a ``neighbour``, its ``rank`` and its ``squared`` distance. If ``trees`` are given,
-    a visit has none of these, but another ``cell`` to look in and the ``bound`` to beat there.
+
+def _into_tasks(
+    probes: DataFrame, candidates: DataFrame, shards: int, crowded: bool
+) -> tuple[GroupedData, GroupedData]:
+    """Group both sides by ``_task``, so that each probe meets each candidate of its cell once.
+
+    Unless cells can be ``crowded``, each is one task and its probes need not be counted.
     """
+    cells, n_tasks = _tasks_by_cell(probes, shards) if crowded else (None, 0)
+
+    def grouped(rows: DataFrame, own_tasks: Column) -> GroupedData:
+        if crowded:
+            steered = rows.join(F.broadcast(cells), "_cell", "left")
+            rows = steered.select(*rows.columns, F.explode(own_tasks).alias("_task"))
+        else:
+            rows = rows.withColumn("_task", F.col("_cell"))
+        # Both sides may stem from one table, and renaming keeps their columns apart.
+        rows = rows.toDF(*rows.columns)
+        return rows.repartitionById(max(parallelism(rows), n_tasks // 4), "_task").groupBy("_task")
+
+    first, lanes, tie = F.col("_first"), F.col("_lanes"), F.col("_tie")
+    own_lane = first + F.pmod(tie, lanes).cast("int") * shards
+    own_shard = first + F.pmod(tie, F.lit(shards)).cast("int")
+    every_shard = F.sequence(own_lane, own_lane + shards - 1)
+    every_lane = F.sequence(own_shard, first + lanes * shards - 1, F.lit(shards))
+    return grouped(probes, every_shard), grouped(candidates, every_lane)
 
-    def copies(probes: pa.Table, positions: np.ndarray, **changes) -> pa.Table:
-        taken = probes.drop_columns(["lane", "shard"]).take(positions)
-        blank = pa.nulls(len(positions), pa.float64())
-        columns = dict(zip(taken.column_names, taken.columns), rank=blank, squared=blank)
-        return pa.table(columns | changes)
-
-    def run(task: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        number, cell, _, shard = (part.as_py() for part in task)
-        axes, divisor = spaces[number]
-        probes = rows.filter(rows["probe"].is_valid())
-        candidates = rows["neighbour"].drop_null().combine_chunks()
-        candidates = candidates.take(pc.sort_indices(candidates, [(x, "ascending") for x in keys]))
-
-        points = _points(probes["probe"].combine_chunks(), axes)
-        bounds = probes["bound"].to_numpy().copy()
-        probe, candidate, squared = nearest(points, bounds, _points(candidates, axes), k, divisor)
-        ranks, neighbours = rank_of(squared), candidates.take(candidate)
-        parts = [copies(probes, probe, neighbour=neighbours, rank=ranks, squared=squared)]
-
-        if trees is not None and shard == 0:
-            is_last = np.arange(len(probe)) - np.searchsorted(probe, probe) == k - 1
-            bounds[probe[is_last]] = bound_for(squared[is_last])
-            for probe, other in trees[number].leaves_within(points, bounds * reach**2, divisor):
-                probe, other = probe[other != cell], other[other != cell].astype(np.int32)
-                parts.append(copies(probes, probe, cell=other, bound=bounds[probe]))
-        return pa.concat_tables(parts).combine_chunks()
-
-    return run
-
-
-def _packed(df: DataFrame, name: str, first: Sequence[str] = ()) -> DataFrame:
-    """``space``, a hash that breaks ties, and the row's other columns as the struct ``name``."""
-    fields = [*first, *(x for x in df.columns if x not in ("space", "_place", *first))]
-    row = F.struct(*fields).cast(df.select(fields).schema.toNullable())
-    return df.select("space", random_long("tie", 0, "space", *fields).alias("tie"), row.alias(name))
-
-
-def search(
-    probes: DataFrame,
-    candidates: DataFrame,
-    columns: Sequence[str],
-    keys: Sequence[str],
-    spaces: Sequence[Space],
-    k: int,
-    reach: float = 1.0,
-) -> DataFrame:
-    """Find matches that include each probe's ``k`` nearest candidates in the same space.
 
-    Both inputs have ``space``, a position in ``spaces``, and the double ``columns``, which are
-    finite on that space's axes. Candidates come from :func:`shortlist` and have unique ``keys``.
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """Finds each probe's ``k`` nearest candidates, in one or several ``spaces``.
 
-    A result row has the whole ``probe`` and a ``match``: the ``rank`` of the distance, the whole
-    candidate as ``neighbour``, and the ``squared`` distance. Matches sort by squared distance to
-    six decimals and then by key; :func:`nearest_matches` picks the best.
+    Distances are sums of squared differences, or their means if ``averaged``. They are ranked to
+    six decimals, and ties go by the candidates' unique ``keys``.
 
     A ``reach`` below 1 visits only the cells within that fraction of the bound. It saves work, and
     no neighbour is then more than ``1 / reach`` times as far away as the true one in its place.
     """
-    if k < 1 or not 0 < reach <= 1:
-        raise ValueError("k must be at least 1, and reach above 0 and at most 1")
-    candidates = _packed(candidates, "neighbour", keys)
-    probes = _packed(probes, "probe").withColumn("bound", F.lit(math.inf))
-    trees = _cut_into_cells(candidates, spaces, k)
-    everything = candidates.unionByName(probes, allowMissingColumns=True)
-    placed = materialise(everything.withColumn("cell", _home_cell(columns, spaces, trees)))
-    cells = _measure_cells(placed, columns, spaces, trees)
-    schema = placed.schema.toNullable().add("rank", "double").add("squared", "double")
-
-    at_home = _into_tasks(placed, [cell[:4] for cell in cells if cell.probes])
-    found = materialise(at_home.applyInArrow(_cell_search(spaces, keys, k, trees, reach), schema))
-
-    has_neighbour = F.isnotnull("neighbour")
-    visits, matches = found.where(~has_neighbour).select(placed.columns), found.where(has_neighbour)
-    sizes = {cell[:2]: cell.candidates for cell in cells}
-    loads = [(*row, sizes[row[:2]]) for row in visits.groupBy("space", "cell").count().collect()]
-    if loads:
-        away = _into_tasks(placed.where(has_neighbour).union(visits), loads)
-        matches = matches.union(away.applyInArrow(_cell_search(spaces, keys, k), schema))
-    return matches.select("probe", F.struct("rank", "neighbour", "squared").alias("match"))
+
+    columns: Sequence[str]
+    keys: Sequence[str]
+    spaces: Sequence[Space]
+    k: int
+    averaged: bool = False
+    reach: float = 1.0
+
+    def __post_init__(self):
+        if self.k < 1 or not 0 < self.reach <= 1:
+            raise ValueError("k must be at least 1, and reach above 0 and at most 1")
+
+    def run(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
+        """One row per probe, with the ``matches`` from all of its spaces, best first.
+
+        Both inputs are read several times and should be stored. They have ``space``, a position in
+        ``spaces``, and the double ``columns``. Probes are distinct within a space and may be NaN on
+        some of its axes. Candidates come from :func:`shortlist` and are finite on all of them.
+
+        A match has the ``rank`` of the distance, the whole candidate as ``neighbour``, and the
+        ``squared`` distance.
+        """
+        identity = probes.drop("space").columns
+        others = candidates.drop("_place", *self.keys).columns
+        probes = probes.withColumn("_tie", random_long("tie", 0, *identity))
+        candidates = candidates.select(*self.keys, *others).withColumn(
+            "_tie", random_long("tie", 0, *self.keys)
+        )
+        most_probes, n_candidates = self._sizes(probes, candidates)
+        cells = Cells(candidates, n_candidates, self.columns, self.spaces)
+        shards = math.ceil(cells.cell_rows / CANDIDATES_PER_TASK)
+        crowded = most_probes > PROBES_PER_TASK or n_candidates > CANDIDATES_PER_TASK
+
+        candidates = candidates.withColumn("_cell", cells.home())
+        probes = probes.withColumns({"_cell": cells.home(), "_bound": F.lit(math.inf)})
+        at_home, _ = concurrently(
+            probes.sparkSession,
+            lambda: materialise(self._meet(probes, candidates, shards, crowded)),
+            lambda: cells.measure(candidates),
+        )
+
+        # Every shard has answered the probe, and the first one's bound stands for all.
+        answered = at_home.where(F.pmod("_task", F.lit(shards)) == 0).select(probes.columns)
+        reachable = F.array_remove(cells.within(self._radius()), F.col("_cell"))
+        visits = answered.withColumn("_cell", F.explode(reachable))
+        away = self._meet(visits, candidates, shards, crowded).where(F.size("matches") > 0)
+
+        # A probe has at most k matches from each task that it visited.
+        best_first = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
+        return at_home.union(away).groupBy("_tie", *identity).agg(best_first).drop("_tie")
+
+    def _sizes(self, probes: DataFrame, candidates: DataFrame) -> tuple[int, int]:
+        """The most probes that one space has, and the number of all candidates."""
+        spaces = probes.select("space").union(candidates.select(F.lit(-1)))
+        sizes = dict(spaces.groupBy("space").count().collect())
+        n_candidates = sizes.pop(-1, 0)
+        return max(sizes.values(), default=0), n_candidates
+
+    def _radius(self) -> Column:
+        """The sum of squares within which a probe has to look."""
+        radius = F.col("_bound") * self.reach**2
+        if not self.averaged:
+            return radius
+        compared = (
+            F.col("space").isin([i for i, axes in enumerate(self.spaces) if name in axes])
+            & ~F.isnan(name)
+            for name in self.columns
+        )
+        return radius * sum(flag.cast("int") for flag in compared)
+
+    def _meet(
+        self, probes: DataFrame, candidates: DataFrame, shards: int, crowded: bool
+    ) -> DataFrame:
+        """Give each probe its ``matches`` within ``_bound`` in its ``_cell``, once per shard."""
+        neighbour = candidates.drop(*_STEERING).schema.toNullable()
+        match = StructType().add("rank", "double").add("neighbour", neighbour)
+        schema = probes.schema.toNullable().add("_task", "integer")
+        schema.add("matches", ArrayType(match.add("squared", "double")))
+        left, right = _into_tasks(probes, candidates, shards, crowded)
+        return left.cogroup(right).applyInArrow(lambda a, b: self._search_cell(a, b), schema)
+
+    def _search_cell(self, probes: pa.Table, candidates: pa.Table) -> pa.Table:
+        """The work of one task. A probe that finds ``k`` matches also gets a tighter bound."""
+        axes = self.spaces[(probes if len(probes) else candidates)["space"][0].as_py()]
+        neighbours = candidates.select([x for x in candidates.column_names if x not in _STEERING])
+        neighbours = neighbours.sort_by([(key, "ascending") for key in self.keys])
+        bounds = probes["_bound"].to_numpy().copy()
+        probe, candidate, squared = nearest(
+            as_points(probes, axes), bounds, as_points(neighbours, axes), self.k, self.averaged
+        )
+        offsets = np.searchsorted(probe, np.arange(len(probes) + 1))
+        is_full = np.diff(offsets) == self.k
+        bounds[is_full] = bound_for(squared[offsets[1:][is_full] - 1])
+
+        found = [column.combine_chunks() for column in neighbours.take(candidate)]
+        fields = [rank_of(squared), pa.StructArray.from_arrays(found, neighbours.column_names)]
+        matches = pa.StructArray.from_arrays([*fields, squared], ["rank", "neighbour", "squared"])
+        answers = {"_bound": bounds, "matches": pa.ListArray.from_arrays(offsets, matches)}
+        return pa.table(dict(zip(probes.column_names, probes.combine_chunks())) | answers)

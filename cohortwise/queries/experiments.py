@@ -17,7 +17,7 @@ from cohortwise.operators.split import train_test_split
 from cohortwise.plans import train
 from cohortwise.plans.end_to_end import clean_train_and_answer
 from cohortwise.queries.inputs import PATIENT_KEY, SCREENING_KEY, marked_screenings, usable_patients
-from cohortwise.runtime import concurrently, new_folder, small_table
+from cohortwise.runtime import concurrently, materialise, new_folder, small_table
 from cohortwise.schema import FEATURES, LABEL, PREDICTORS, WEAK_COLUMNS
 from cohortwise.sources.tables import table_path
 
@@ -106,7 +106,7 @@ def rebalancing_comparison(spark: SparkSession, tables: str) -> DataFrame:
     oversampled, unlinked = concurrently(
         spark,
         lambda: resample.smote_tomek(rows, PATIENT_KEY, FEATURES, LABEL),
-        lambda: resample.remove_tomek_links(rows, PATIENT_KEY, FEATURES, LABEL),
+        lambda: materialise(resample.remove_tomek_links(rows, PATIENT_KEY, FEATURES, LABEL)),
     )
     oversampled = resample.restore_types(oversampled, rows, FEATURES)
     variants = {

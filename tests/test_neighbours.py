@@ -9,7 +9,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortwise.operators import boxtree, search
+from cohortwise.operators import boxtree, cells, search
 from cohortwise.operators.donors import with_donors
 from cohortwise.operators.impute import knn_impute
 from cohortwise.operators.neighbours import APPROXIMATE_REACH, with_neighbours
@@ -23,9 +23,9 @@ SCHEMA = "id bigint, a double, b double, c double"
 @pytest.fixture
 def tiny_tasks(monkeypatch):
     """Task limits so low that a few hundred rows need everything that billions would."""
-    monkeypatch.setattr(search, "MIN_CELL_ROWS", 32)
-    monkeypatch.setattr(search, "MAX_CELL_ROWS", 32)
-    monkeypatch.setattr(search, "SAMPLE_PER_CELL", 8)
+    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 32)
+    monkeypatch.setattr(cells, "MAX_CELL_ROWS", 32)
+    monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 8)
     monkeypatch.setattr(search, "PROBES_PER_TASK", 20)
     monkeypatch.setattr(search, "CANDIDATES_PER_TASK", 25)
 
@@ -54,8 +54,9 @@ def test_search_within_a_task_equals_brute_force(seed, size, n_axes, k):
     random = np.random.default_rng(seed)
     candidates = random.integers(0, 9, (n_axes, size)) / 10
     probes = random.integers(-3, 12, (n_axes, 40)) / 10
-    probe, candidate, _ = boxtree.nearest(probes, np.full(40, np.inf), candidates, k, n_axes)
-    squared = ((probes[:, :, None] - candidates[:, None, :]) ** 2).mean(axis=0)
+    probes[1:][random.random((n_axes - 1, 40)) < 0.3] = np.nan
+    probe, candidate, _ = boxtree.nearest(probes, np.full(40, np.inf), candidates, k, averaged=True)
+    squared = np.nanmean((probes[:, :, None] - candidates[:, None, :]) ** 2, axis=0)
     expected = np.argsort(squared.round(6), axis=1, kind="stable")[:, :k]
     assert candidate.tolist() == expected.ravel().tolist()
     assert probe.tolist() == np.repeat(np.arange(40), expected.shape[1]).tolist()
