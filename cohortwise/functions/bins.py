@@ -16,14 +16,7 @@ def equal_width_edges(low: float, high: float, bins: int) -> list[float]:
     return [low + i * width for i in range(bins)] + [high]
 
 
-def bin_number(value: Column, edges: Sequence[float]) -> Column:
-    """How many inner edges are at or below the value, found by bisection. Null stays null."""
-
-    def among(first: int, last: int) -> Column:
-        if first == last:
-            return F.lit(first)
-        middle = (first + last + 1) // 2
-        below = among(first, middle - 1)
-        return F.when(value < edges[middle], below).otherwise(among(middle, last))
-
-    return F.when(value.isNotNull(), among(0, len(edges) - 2))
+def bin_number(name: str, edges: Sequence[float]) -> Column:
+    """How many inner edges are at or below the column's value. Null stays null."""
+    reached = (f"int(`{name}` >= double('{edge!r}'))" for edge in edges[1:-1])
+    return F.when(F.isnotnull(name), F.expr(" + ".join(["0", *reached])))

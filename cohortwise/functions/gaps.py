@@ -36,7 +36,8 @@ def null_to_nan(value: Column) -> Column:
 
 def all_finite(columns: Sequence[str]) -> Column:
     """True if every column holds a finite number; otherwise false or null."""
-    return reduce(operator.and_, (is_finite(F.col(name)) for name in columns))
+    tests = (f"`{name}` > double('-inf') AND `{name}` < double('inf')" for name in columns)
+    return F.expr(" AND ".join(tests))
 
 
 def gap_count(columns: Sequence[str]) -> Column:

@@ -15,6 +15,7 @@ _GRID_LIMIT = 5.0
 _PANELS = 64
 _QUADRATURE_POINTS = 8
 _BISECTIONS = 36
+_NEGLIGIBLE_EXPONENT = -200
 
 
 def _normal_masses(edges: np.ndarray) -> np.ndarray:
@@ -35,35 +36,30 @@ def phik_value(chi2: float, n: int, rows: int, columns: int) -> float | None:
     x, y = xs[:, None, None], ys[None, :, None]
     points, weights = np.polynomial.legendre.leggauss(_QUADRATURE_POINTS)
 
-    def growth(start: float, stop: float) -> np.ndarray:
-        """The change in each cell's probability from correlation sin(start) to sin(stop)."""
-        angle = start + (points + 1) * (stop - start) / 2
-        density = np.exp(-((x - y) ** 2) / (2 * np.cos(angle) ** 2) - x * y / (1 + np.sin(angle)))
-        corners = density @ weights * (stop - start) / (4 * math.pi)
-        return np.diff(np.diff(corners, axis=0), axis=1)
-
-    def dependence(excess: np.ndarray) -> float:
-        return float((excess**2 / independent).sum())
-
-    angles = np.linspace(0, math.pi / 2, _PANELS + 1)
-    panels = list(zip(angles, angles[1:]))
-    full = dependence(sum(growth(*panel) for panel in panels))
-    target = full * min((chi2 - noise) / (maximum - noise), 1.0)
-
-    excess = np.zeros_like(independent)
-    for start, high in panels:
-        reached = excess + growth(start, high)
-        if dependence(reached) >= target:
-            break
-        excess = reached
-    low = start
+    def growth(starts: np.ndarray, length: float) -> np.ndarray:
+        """Per start, how each cell's probability changes as the correlation's arcsine grows."""
+        angle = starts[:, None, None, None] + (points + 1) * length / 2
+        exponent = -((x - y) ** 2) / (2 * np.cos(angle) ** 2) - x * y / (1 + np.sin(angle))
+        corners = np.exp(np.maximum(exponent, _NEGLIGIBLE_EXPONENT)) @ weights
+        return np.diff(np.diff(corners, axis=1), axis=2) * length / (4 * math.pi)
+
+    def dependence(excess: np.ndarray) -> np.ndarray:
+        return (excess**2 / independent).sum(axis=(1, 2))
+
+    starts, width = np.linspace(0, math.pi / 2, _PANELS, endpoint=False, retstep=True)
+    steps = growth(starts, width)
+    reached = dependence(steps.cumsum(axis=0))
+    target = reached[-1] * min((chi2 - noise) / (maximum - noise), 1.0)
+
+    panel = int(np.argmax(reached >= target))
+    before, low, high = steps[:panel].sum(axis=0), 0.0, width
     for _ in range(_BISECTIONS):
         middle = (low + high) / 2
-        if dependence(excess + growth(start, middle)) >= target:
+        if dependence(before + growth(starts[[panel]], middle))[0] >= target:
             high = middle
         else:
             low = middle
-    return math.sin(high)
+    return math.sin(starts[panel] + high)
 
 
 def phik(chi2: str, n: str, rows: str, columns: str) -> Column:

@@ -29,7 +29,7 @@ def _binned(df: DataFrame, names: Sequence[str], bins: int, categorical: Sequenc
     ranges = value_ranges(df, numeric)
     edges = {name: equal_width_edges(*ranges.get(name, (0.0, 0.0)), bins) for name in numeric}
     binned = finite_only(df, numeric).withColumns(
-        {name: bin_number(F.col(name), edges[name]) for name in numeric}
+        {name: bin_number(name, edges[name]) for name in numeric}
     )
     bin_type = "int" if len(numeric) == len(names) else "string"
     return binned.select(*(F.col(name).cast(bin_type) for name in names))

@@ -1,4 +1,8 @@
-"""Column statistics, gap counts, class counts and histograms."""
+"""Column statistics, gap counts, class counts and histograms.
+
+Summaries come from one scan into value frequencies. Those are ranked in slices, so that quartiles
+are exact although no column or group has to fit in a task.
+"""
 
 from collections.abc import Sequence
 
@@ -8,13 +12,36 @@ from pyspark.sql import functions as F
 from cohortwise.functions.bins import bin_number, equal_width_edges
 from cohortwise.functions.gaps import finite, gap_count
 from cohortwise.operators.columns import finite_only, name_positions, to_long
-from cohortwise.operators.quantiles import quantile, value_counts
 from cohortwise.operators.ranking import with_cumulative_counts
 from cohortwise.runtime import small_table
 
 SUMMARY_COLUMNS = ("n", "mean", "std", "min_value", "q25", "q50", "q75", "max_value")
 
 
+def _value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often (``n``) each ``value`` occurs per ``column_name``. Gaps count under null.
+
+    Without ``by``, every column appears even if the table is empty.
+    """
+    cells = to_long(df, columns, by).select(
+        *by, "position", finite(F.col("value")).alias("value"), F.lit(1).alias("n")
+    )
+    if not by:
+        blanks = [(position, None, 0) for position in range(len(columns))]
+        cells = cells.union(small_table(df.sparkSession, blanks, "p int, value double, n int"))
+    counts = cells.groupBy(*by, "position", "value").agg(F.sum("n").alias("n"))
+    return name_positions(counts, columns)
+
+
+def _quantile(fraction: float) -> Column:
+    """An aggregate over cumulative counts: the value interpolated at ``fraction * (total - 1)``."""
+    position = (F.col("total") - 1) * fraction
+    lower = F.max(F.when(F.col("below") <= F.floor(position), F.col("value")))
+    upper = F.max(F.when(F.col("below") <= F.ceil(position), F.col("value")))
+    weight = F.max(position - F.floor(position))
+    return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
+
+
 def _summarise(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     value, n = F.col("value"), F.max("total")
     deviation = value - F.col("mean")
@@ -30,9 +57,9 @@ def _summarise(counts: DataFrame, by: Sequence[str]) -> DataFrame:
             F.max("mean").alias("mean"),
             F.when(n > 1, F.sqrt(squares / (n - 1))).alias("std"),
             F.min(value).alias("min_value"),
-            quantile(0.25).alias("q25"),
-            quantile(0.5).alias("q50"),
-            quantile(0.75).alias("q75"),
+            _quantile(0.25).alias("q25"),
+            _quantile(0.5).alias("q50"),
+            _quantile(0.75).alias("q75"),
             F.max(value).alias("max_value"),
             F.when(F.min(value) < F.max(value), skew).alias("skew"),
         )
@@ -44,7 +71,7 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
 
     ``std`` is the sample standard deviation. The quartiles are exact and linearly interpolated.
     """
-    return _summarise(value_counts(df, columns, by), [*by, "column_name"])
+    return _summarise(_value_counts(df, columns, by), [*by, "column_name"])
 
 
 def describe_marking(df: DataFrame, columns: Sequence[str], zero_coded: Sequence[str]) -> DataFrame:
@@ -52,7 +79,7 @@ def describe_marking(df: DataFrame, columns: Sequence[str], zero_coded: Sequence
     value = F.col("value")
     is_gap = (F.col("stage") == "marked") & F.col("column_name").isin(*zero_coded) & (value == 0)
     counts = (
-        value_counts(df, columns)
+        _value_counts(df, columns)
         .withColumn("stage", F.explode(F.lit(["raw", "marked"])))
         .withColumn("value", F.when(~is_gap, value))
     )
@@ -161,7 +188,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
     )
     if not edges:
         return frame.withColumn("n", F.lit(0).cast("bigint"))
-    numbers = F.array(*(bin_number(F.col(name), edges[name]) for name in edges))
+    numbers = F.array(*(bin_number(name, edges[name]) for name in edges))
     counts = (
         finite_only(df, columns)
         .select(F.posexplode(numbers).alias("position", "bin"))

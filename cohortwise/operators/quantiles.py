@@ -1,71 +1,93 @@
-"""Exact and approximate quantiles.
+"""Quantiles of whole columns, for fitting: exact medians, cuts for binning, and sketches.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here the table is scanned
-once into value frequencies, which are ranked in slices, so no column or group has to fit anywhere.
+Spark's ``percentile`` holds all distinct values of a column in one task. Here values are counted in
+narrow buckets on a logarithmic scale, and only a bucket that matters and holds different values is
+counted again in finer ones. No rows are shuffled. Measurements with about three significant digits
+need one scan, and no column needs more than five.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.gaps import finite
-from cohortwise.operators.columns import name_positions, to_long
-from cohortwise.operators.ranking import with_cumulative_counts
+from cohortwise.functions.gaps import finite, is_finite
+from cohortwise.operators.columns import to_long
 from cohortwise.runtime import small_table
 
 DEFAULT_RANK_ERROR = 0.001
 
+# The buckets per unit of the natural logarithm, scan by scan. The last scan counts single values.
+# A column thus starts with at most 2,358 buckets for each power of ten that it spans.
+_RESOLUTIONS = (2**10, 2**20, 2**30, 2**40, None)
+_LOG_OF_SMALLEST_DOUBLE = -745
 
-def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often (``n``) each ``value`` occurs per ``column_name``. Gaps count under null.
 
-    Without ``by``, every column appears even if the table is empty.
-    """
-    cells = to_long(df, columns, by).select(
-        *by, "position", finite(F.col("value")).alias("value"), F.lit(1).alias("n")
-    )
-    if not by:
-        blanks = [(position, None, 0) for position in range(len(columns))]
-        cells = cells.union(small_table(df.sparkSession, blanks, "p int, value double, n int"))
-    counts = cells.groupBy(*by, "position", "value").agg(F.sum("n").alias("n"))
-    return name_positions(counts, columns)
+def _bucket(value: Column, resolution: int | None) -> Column:
+    """A number that rises with the value. Each bucket lies within one of every coarser scan."""
+    if resolution is None:
+        return value
+    size = F.floor((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * resolution)
+    return F.coalesce(F.signum(value) * size, F.lit(0.0))
 
 
-def quantile(fraction: float) -> Column:
-    """An aggregate over cumulative counts: the value interpolated at ``fraction * (total - 1)``."""
-    position = (F.col("total") - 1) * fraction
-    lower = F.max(F.when(F.col("below") <= F.floor(position), F.col("value")))
-    upper = F.max(F.when(F.col("below") <= F.ceil(position), F.col("value")))
-    weight = F.max(position - F.floor(position))
-    return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
+def _ordered_buckets(
+    df: DataFrame, columns: Sequence[str], matters: Callable[[pd.DataFrame], pd.Series]
+) -> pd.DataFrame:
+    """The buckets of all columns in order, refined until those that matter hold one value each.
 
-
-def _ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return with_cumulative_counts(value_counts(df, columns), ["column_name"])
+    A bucket has its column's ``position`` and ``total``, its ``low`` and ``high`` value, its count
+    ``n``, and the number of values ``below`` it.
+    """
+    value, settled = F.col("value"), []
+    cells = to_long(df, columns).where(is_finite(value))
+    for resolution in _RESOLUTIONS:
+        cells = cells.withColumn("bucket", _bucket(value, resolution))
+        counted = cells.groupBy("position", "bucket").agg(
+            F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n")
+        )
+        buckets = pd.concat([*settled, counted.toArrow().to_pandas()])
+        buckets = buckets.sort_values(["position", "low"], ignore_index=True)
+        counts = buckets.groupby("position").n
+        buckets = buckets.assign(below=counts.cumsum() - buckets.n, total=counts.transform("sum"))
+        is_open = (buckets.low < buckets.high) & matters(buckets)
+        if not is_open.any():
+            break
+        settled = [buckets[~is_open]]
+        wanted = zip(buckets.position[is_open], buckets.bucket[is_open])
+        open_buckets = small_table(df.sparkSession, wanted, "position int, bucket double")
+        cells = cells.join(F.broadcast(open_buckets), ["position", "bucket"], "left_semi")
+    return buckets
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's exact median, or None if it has no values."""
-    return dict(_ranked_values(df, columns).groupBy("column_name").agg(quantile(0.5)).collect())
+
+    def holds_middle(buckets: pd.DataFrame) -> pd.Series:
+        starts_in_time = buckets.below <= buckets.total // 2
+        return starts_in_time & (buckets.below + buckets.n > (buckets.total - 1) // 2)
+
+    buckets = _ordered_buckets(df, columns, holds_middle)
+    middles = buckets[holds_middle(buckets)].groupby("position").low.mean().to_dict()
+    return {name: middles.get(position) for position, name in enumerate(columns)}
 
 
 def quantile_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
-    """Per column, the values that cut it into at most ``parts`` parts of about equal size.
+    """Per column, observed values that cut it into at most ``parts`` parts of about equal size.
 
-    A value starts a new part if a multiple of ``total / parts`` falls among its repeats. Being
-    exact, the cuts do not depend on how the table is partitioned.
+    A bucket starts a new part if a multiple of ``total / parts`` falls within it. Since the counts
+    are exact, the cuts do not depend on how the table is partitioned.
     """
+    buckets = _ordered_buckets(df, columns, lambda found: found.n * parts > found.total)
 
-    def part_at(rank: Column) -> Column:
-        return F.floor(rank * parts / F.col("total"))
+    def part_at(rank: pd.Series) -> pd.Series:
+        return rank * parts // buckets.total
 
-    below = F.col("below")
-    starts_part = (below > 0) & (part_at(below + F.col("n") - 1) > part_at(below - 1))
-    cuts = _ranked_values(df, columns).where(F.col("value").isNotNull() & starts_part)
-    found = sorted(cuts.select("column_name", "value").collect())
-    return {name: [value for column, value in found if column == name] for name in columns}
+    starts_part = part_at(buckets.below + buckets.n - 1) > part_at(buckets.below - 1)
+    cuts = buckets[starts_part & (buckets.below > 0)]
+    return {name: cuts.low[cuts.position == i].tolist() for i, name in enumerate(columns)}
 
 
 def approx_quantile(name: str, fractions: float | list[float], rank_error: float) -> Column:
