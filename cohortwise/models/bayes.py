@@ -1,9 +1,9 @@
 """Gaussian and complement naive Bayes. A fit is one aggregation and a model is one expression."""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ VARIANCE_SMOOTHING = 1e-9
 # Values are capped at this size, so that their squares stay finite.
 _FARTHEST = 1e100
 
+# A model with more terms, one per class and feature, is too large for the JVM to compile well.
+_MAX_SQL_TERMS = 100
+
 
 def _best_class(classes: Sequence, scores: Column) -> Column:
     """The class with the highest of the listed scores, or the first such class on a tie."""
@@ -75,16 +78,33 @@ class GaussianModel(Model, HasFeatures):
         schema = f"`{label}` int, feature string, n bigint, prior double, mean double, variance double"
         return small_table(spark, rows, schema)
 
-    def _log_joint(self, count: int, means: Sequence[float], variances: Sequence[float]) -> Column:
-        """One class's log of prior times likelihood, up to a constant that all classes share.
+    def _log_joints(self, values: Sequence[str]) -> Column:
+        """Per class the log of prior times likelihood, up to a constant that all classes share.
 
-        It is built as SQL text, because wide models have thousands of terms. A variance is 0 only if
-        no feature varies at all, and then the prior decides.
+        ``values`` are the features as SQL text. A variance is 0 only if no feature varies at all,
+        and then the priors decide.
         """
-        varying = [(i, m, v) for i, (m, v) in enumerate(zip(means, variances)) if v > 0]
-        constant = math.log(count) - sum(math.log(v) for _, _, v in varying) / 2
-        squares = (f"(_x{i} - {m!r}D) * (_x{i} - {m!r}D) * {0.5 / v!r}D" for i, m, v in varying)
-        return F.expr(" - ".join([f"{constant!r}D", *squares]))
+        means, variances = np.array(self["means"]), np.array(self["variances"])
+        weights = np.divide(0.5, variances, out=np.zeros_like(variances), where=variances > 0)
+        spreads = np.log(variances, out=np.zeros_like(variances), where=variances > 0)
+        constants = np.log(self["counts"]) - spreads.sum(axis=1) / 2
+
+        if means.size > _MAX_SQL_TERMS:
+
+            @F.arrow_udf("array<double>")
+            def log_joints(rows: pa.Array) -> pa.Array:
+                x = rows.flatten().to_numpy().reshape(len(rows), -1)
+                squares = [np.einsum("ij,j", (x - m) ** 2, w) for m, w in zip(means, weights)]
+                scores = (constants - np.column_stack(squares)).ravel()
+                return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(means), scores)
+
+            return log_joints(F.expr(f"array({', '.join(values)})"))
+
+        joints = []
+        for constant, *terms in zip(constants.tolist(), means.tolist(), weights.tolist()):
+            squares = (f"pow({x} - {m!r}D, 2) * {w!r}D" for x, m, w in zip(values, *terms))
+            joints.append(F.expr(" - ".join([f"{constant!r}D", *squares])))
+        return F.array(*joints)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features, classes = self["features"], list(self["classes"])
@@ -93,11 +113,7 @@ class GaussianModel(Model, HasFeatures):
             return dataset.withColumns(
                 {"probability": nothing.cast("double"), "prediction": nothing.cast("int")}
             )
-        capped = {
-            f"_x{i}": F.greatest(F.least(F.col(name), F.lit(_FARTHEST)), F.lit(-_FARTHEST))
-            for i, name in enumerate(features)
-        }
-        joints = F.array(*map(self._log_joint, self["counts"], self["means"], self["variances"]))
+        capped = [f"greatest(least(`{name}`, {_FARTHEST}D), -{_FARTHEST}D)" for name in features]
         scores = F.col("_scores")
         if 1 in classes:
             own = scores[classes.index(1)]
@@ -105,10 +121,9 @@ class GaussianModel(Model, HasFeatures):
         else:
             probability = F.when(scores.isNotNull(), 0.0)
         return (
-            dataset.withColumns(capped)
-            .withColumn("_scores", F.when(all_finite(features), joints))
+            dataset.withColumn("_scores", F.when(all_finite(features), self._log_joints(capped)))
             .withColumns({"probability": probability, "prediction": _best_class(classes, scores)})
-            .drop("_scores", *capped)
+            .drop("_scores")
         )
 
 

@@ -104,17 +104,19 @@ class TrainingBlocks:
     def total(self, statistic: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum of ``statistic`` over all blocks, of which there must be at least one."""
         depth = math.ceil(math.log(self.tasks, _MERGES_PER_TASK))
-        result = self._blocks.map(statistic).treeReduce(operator.add, depth)
+        parts = self._blocks.map(statistic)
+        result = parts.treeReduce(operator.add, depth) if depth > 1 else parts.reduce(operator.add)
         self._release()
         return result
 
     def total_by_key(
         self,
         statistics: Callable[[Block], Iterator[tuple[int, np.ndarray]]],
+        add: Callable[[np.ndarray, np.ndarray], np.ndarray],
         condense: Callable[[np.ndarray], object],
     ) -> dict:
         """Sum keyed statistics on the executors, and gather only ``condense`` of each sum."""
-        sums = self._blocks.flatMap(statistics).reduceByKey(operator.add, self.tasks)
+        sums = self._blocks.flatMap(statistics).reduceByKey(add, self.tasks)
         return sums.mapValues(condense).collectAsMap()
 
     def update(self, change: Callable[[Block], Block]) -> None:

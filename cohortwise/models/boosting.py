@@ -1,8 +1,8 @@
 """Second-order boosting of logistic loss with regularised trees (Chen and Guestrin, 2016).
 
-MLlib's ``GBTClassifier`` has no split penalty, no leaf penalties and no missing values, so it cannot
-stand in. A tree grows one level per pass: the executors sum gradients per node and bin, and only
-those histograms are gathered to choose the splits.
+MLlib's ``GBTClassifier`` has no split penalty, no leaf penalties and no missing values, so it
+cannot stand in. A tree grows one level per pass: the executors sum gradients per node and bin, and
+only those histograms are gathered to choose the splits.
 """
 
 import math
@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 
 from cohortwise.models.blocks import Block, TrainingBlocks
 from cohortwise.models.growth import (
+    UNSPLIT,
     Bins,
     GrowingTree,
     Routes,
-    Split,
+    Splits,
     check_histogram_size,
     place_among,
     walk,
+    with_rest,
 )
 from cohortwise.models.trees import Node, TreeEnsembleModel
 from cohortwise.stage import HasLabel, param
@@ -48,7 +50,7 @@ def _histograms(
     base_margin: float,
     unstored: Finished,
     routes: Routes,
-    leaves: Sequence[int],
+    leaves: np.ndarray,
     width: int,
     block: Block,
 ) -> np.ndarray:
@@ -110,40 +112,36 @@ class BoostedTrees(Estimator, HasLabel):
             base = math.log(share / (1 - share))
             patience = min(_MAX_UNSTORED_TREES, _MAX_REPLAYED_ROWS // blocks.rows_per_task)
 
-            def measure(routes: Routes, leaves: list[int]) -> np.ndarray:
-                return blocks.total(partial(_histograms, base, unstored, routes, leaves, bins.width))
+            def measure(routes: Routes, leaves: np.ndarray) -> np.ndarray:
+                statistic = partial(_histograms, base, unstored, routes, leaves, bins.width)
+                return blocks.total(statistic)
 
             while len(trees) < self["n_trees"]:
                 tree = self._grow(measure, bins)
-                sums = np.transpose(tree.sums)
-                values = 0.0 - self["rate"] * self._weight(sums)
+                values = 0.0 - self["rate"] * self._weight(tree.sums.T)
                 # A tree that changes no margin would be grown again and again.
                 repeats = 1 if values.any() else self["n_trees"] - len(trees)
-                trees += [tree.finish(bins, values.tolist(), sums[ROWS])] * repeats
-                unstored.append((tree.routes(), values))
+                trees += [tree.finish(bins, values, tree.sums[:, ROWS])] * repeats
+                unstored.append((tree.routes, values))
                 if len(unstored) >= patience:
                     blocks.update(partial(_advance, tuple(unstored)))
                     unstored.clear()
         return TreeEnsembleModel(features=features, trees=trees, base_margin=base)
 
-    def _grow(self, measure: Callable[[Routes, list[int]], np.ndarray], bins: Bins) -> GrowingTree:
+    def _grow(self, measure: Callable[[Routes, np.ndarray], np.ndarray], bins: Bins) -> GrowingTree:
         """Only left children are measured, since a right child is the rest of its parent."""
-        tree = GrowingTree()
-        level = {0: measure(tree.routes(), [0])[0]}
-        tree.sums[0] = level[0][:, 0].sum(axis=-1)
+        level = np.array([0])
+        histograms = measure(UNSPLIT, level)
+        tree = GrowingTree(histograms[0, :, 0].sum(axis=-1))
         for depth in range(1, self["max_depth"] + 1):
-            parents = {}
-            for node, histogram in level.items():
-                split, left_sums = self._best_split(histogram, tree.sums[node], bins)
-                if split.gain > self["min_gain"]:
-                    parents[tree.divide(node, split, left_sums)] = histogram
-            if not parents or depth == self["max_depth"]:
+            splits = self._best_splits(histograms, tree.sums[level], bins)
+            chosen = splits.gain > self["min_gain"]
+            level = tree.divide(level[chosen], splits.where(chosen))
+            if not chosen.any() or depth == self["max_depth"]:
                 break
-            level = {}
-            measured = measure(tree.routes(), [left for left, _ in parents])
-            for ((left, right), whole), part in zip(parents.items(), measured):
-                rest = whole - part
-                level[left], level[right] = part, rest * (rest[ROWS] > 0)
+            histograms = with_rest(measure(tree.routes, level[::2]), histograms[chosen])
+            # Subtracting leaves rounding noise in bins without rows.
+            histograms *= histograms[:, [ROWS]] > 0
         return tree
 
     def _shrunk_gradient(self, sums: np.ndarray) -> np.ndarray:
@@ -158,16 +156,17 @@ class BoostedTrees(Estimator, HasLabel):
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return self._shrunk_gradient(sums) ** 2 / self._curvature(sums)
 
-    def _best_split(
-        self, histogram: np.ndarray, total: np.ndarray, bins: Bins
-    ) -> tuple[Split, np.ndarray]:
-        """The split with the highest gain, and its left child's sums. On a tie gaps go right."""
-        present = np.cumsum(histogram[..., 1:-1], axis=-1)
-        left = np.stack([present, present + histogram[..., :1]], axis=1)
-        right = total[:, None, None, None] - left
+    def _best_splits(self, histograms: np.ndarray, totals: np.ndarray, bins: Bins) -> Splits:
+        """For each node, the split with the highest gain. On a tie gaps go right."""
+        sums = histograms.swapaxes(0, 1)
+        gaps, values = sums[..., :1], np.cumsum(sums[..., 1:-1], axis=-1)
+        # From here on the axes are sum, node, side of the gaps, feature and cut.
+        left = np.stack([values, values + gaps] if gaps.any() else [values], axis=2)
+        right = totals.T[..., None, None, None] - left
         smaller = np.minimum(left, right)
         allowed = bins.is_cut & (smaller[HESSIAN] >= self["min_hessian"]) & (smaller[ROWS] > 0)
-        gains = np.where(allowed, self._score(left) + self._score(right), -np.inf)
-        side, feature, cut = map(int, np.unravel_index(gains.argmax(), gains.shape))
-        gain = float(gains[side, feature, cut] - self._score(total))
-        return Split(feature, cut, bool(side), gain), left[:, side, feature, cut].copy()
+        scores = np.where(allowed, self._score(left) + self._score(right), -np.inf)
+        node, best = np.arange(len(scores)), scores.reshape(len(scores), -1).argmax(axis=1)
+        side, feature, cut = np.unravel_index(best, scores.shape[1:])
+        gain = scores[node, side, feature, cut] - self._score(totals.T)
+        return Splits(feature, cut, side, gain, left[:, node, side, feature, cut].T)

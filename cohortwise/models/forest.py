@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 
 from cohortwise.models.blocks import Block, TrainingBlocks
 from cohortwise.models.growth import (
+    UNSPLIT,
     Bins,
     GrowingTree,
     Routes,
-    Split,
+    Splits,
     check_histogram_size,
     place_among,
 )
@@ -65,21 +66,35 @@ def _class_counts(
             (group + slot) * width + block.values[tried[place, slot], rows]
             for slot in range(tried.shape[1])
         ]
-        counts = np.bincount(np.concatenate(cells), np.tile(draws[rows], len(cells)), math.prod(shape))
-        yield number, counts.reshape(shape)
+        repeats = np.tile(draws[rows], len(cells))
+        counts = np.bincount(np.concatenate(cells), repeats, math.prod(shape))
+        yield number, _compact(counts.reshape(shape))
+
+
+def _compact(counts: np.ndarray) -> np.ndarray:
+    """Counts in the narrowest type that holds them, since they are about to be shuffled."""
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
+def _add_counts(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return _compact(np.add(some, others, dtype=np.uint64))
 
 
 def _best_splits(impurity: str, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per leaf: the tried feature and cut that gain most, the gain, and the leaf's and left counts."""
-    measure, total = IMPURITIES[impurity], counts[:, :, 0].sum(axis=-1)
-    left = np.cumsum(counts[..., 1:-1], axis=-1)
-    right = total[:, :, None, None] - left
-    values_right = counts[..., 1:].sum(axis=(0, -1))[..., None] - left.sum(axis=0)
-    allowed = (left.sum(axis=0) > 0) & (values_right > 0)
-    remaining = np.where(allowed, measure(left) + measure(right), np.inf)
+    """Per leaf: its class counts, and its best split's tried feature, cut, gain and left counts."""
+    measure, total = IMPURITIES[impurity], counts[:, :, 0].sum(axis=-1, dtype=float)
+    so_far = np.cumsum(counts[..., 1:], axis=-1, dtype=float)
+    sizes = so_far[0] + so_far[1]
+    # Only a cut that follows an occupied bin and leaves values on its right is worth scoring.
+    worthwhile = counts[..., 1:].any(axis=0) & (sizes < sizes[..., -1:])
+    left = so_far[:, worthwhile]
+    right = np.repeat(total, worthwhile.sum(axis=(1, 2)), axis=1) - left
+    remaining = np.full(worthwhile.shape, np.inf)
+    remaining[worthwhile] = measure(left) + measure(right)
     leaf = np.arange(len(remaining))
     slot, cut = np.divmod(remaining.reshape(len(leaf), -1).argmin(axis=1), remaining.shape[-1])
-    return slot, cut, measure(total) - remaining[leaf, slot, cut], total.T, left[:, leaf, slot, cut].T
+    gain = measure(total) - remaining[leaf, slot, cut]
+    return total.T, slot, cut, gain, so_far[:, leaf, slot, cut].T
 
 
 class RandomForest(Estimator, HasLabel):
@@ -111,48 +126,38 @@ class RandomForest(Estimator, HasLabel):
 
         trees = []
         for tree in grown:
-            negatives, positives = np.transpose(tree.sums)
+            negatives, positives = tree.sums.T
             sizes = negatives + positives
             # The sample of a tiny table can be empty, and then the whole table's share stands in.
             overall = blocks.positives / blocks.rows
             shares = np.where(sizes > 0, positives / np.maximum(sizes, 1), overall)
-            trees.append(tree.finish(bins, shares.tolist(), sizes.tolist()))
+            trees.append(tree.finish(bins, shares, sizes))
         return TreeEnsembleModel(features=features, trees=trees, averaged=True)
 
     def _grow(self, blocks: TrainingBlocks, bins: Bins) -> list[GrowingTree]:
         random, n_features = np.random.default_rng(self["seed"]), len(bins.features)
-        trees = [GrowingTree() for _ in range(self["n_trees"])]
-        open_leaves = {number: [0] for number in range(len(trees))}
+
+        def to_search(routes: Routes, leaves: np.ndarray) -> tuple[Routes, np.ndarray, np.ndarray]:
+            shuffled = random.random((len(leaves), n_features)).argsort().astype(np.int32)
+            return routes, leaves.astype(np.int32), shuffled[:, : math.isqrt(n_features)]
+
+        trees: dict[int, GrowingTree] = {}
+        frontier = {number: to_search(UNSPLIT, np.array([0])) for number in range(self["n_trees"])}
         for _ in range(self["max_depth"]):
-            frontier = {
-                number: (
-                    trees[number].routes(),
-                    np.array(leaves, np.int32),
-                    random.random((len(leaves), n_features)).argsort()[:, : math.isqrt(n_features)],
-                )
-                for number, leaves in open_leaves.items()
-                if leaves
-            }
-            if not frontier:
-                break
             best = blocks.total_by_key(
                 partial(_class_counts, self["seed"], bins.width, frontier),
+                _add_counts,
                 partial(_best_splits, self["impurity"]),
             )
-            open_leaves = {
-                number: _extend(trees[number], leaves, tried, *best[number])
-                for number, (_, leaves, tried) in frontier.items()
-            }
-        return trees
-
-
-def _extend(tree: GrowingTree, leaves, tried, slots, cuts, gains, totals, lefts) -> list[int]:
-    """Apply one level's :func:`_best_splits`, and return the new leaves that are not yet pure."""
-    features = tried[np.arange(len(leaves)), slots]
-    splits = map(Split, features.tolist(), cuts.tolist(), [False] * len(leaves), gains.tolist())
-    impure = []
-    for leaf, split, total, left in zip(leaves.tolist(), splits, totals, lefts):
-        tree.sums[leaf] = total
-        if math.isfinite(split.gain):
-            impure += [child for child in tree.divide(leaf, split, left) if all(tree.sums[child])]
-    return impure
+            searched, frontier = frontier, {}
+            for number, (_, leaves, tried) in searched.items():
+                totals, slot, cut, gain, left_counts = best[number]
+                tree = trees.setdefault(number, GrowingTree(totals[0]))
+                feature, chosen = tried[np.arange(len(leaves)), slot], np.isfinite(gain)
+                splits = Splits(feature, cut, np.zeros_like(cut), gain, left_counts)
+                children = tree.divide(leaves[chosen], splits.where(chosen))
+                if len(impure := children[tree.sums[children].all(axis=1)]):
+                    frontier[number] = to_search(tree.routes, impure)
+            if not frontier:
+                break
+        return list(trees.values())

@@ -22,7 +22,7 @@ MAX_HISTOGRAM_SIZE = 50_000_000
 
 
 class Bins:
-    """The quantile cuts of the features. Bin 0 holds the gaps, and bin ``i + 1`` ends below cut ``i``.
+    """The features' quantile cuts. Bin 0 holds the gaps, and bin ``i + 1`` ends below cut ``i``.
 
     ``width`` is the most bins that a feature has. ``is_cut`` says, by feature, which of the
     ``width - 2`` places between bins of values exist.
@@ -60,60 +60,70 @@ def check_histogram_size(max_depth: int, n_features: int, max_bins: int) -> None
         raise ValueError("the histograms would be too large; lower max_depth or max_bins")
 
 
-class Split(NamedTuple):
-    """A node's rule: values below the feature's ``cut`` go left, and gaps if ``missing_left``."""
+class Splits(NamedTuple):
+    """Rules for several nodes, as one array per field.
 
-    feature: int
-    cut: int
-    missing_left: bool
-    gain: float
+    Values below the ``feature``'s ``cut`` go left, and so do gaps if ``missing_left``.
+    ``left_sums`` are the statistics of the rows that go left.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    missing_left: np.ndarray
+    gain: np.ndarray
+    left_sums: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Splits":
+        """The rules of the chosen nodes."""
+        return Splits(*(field[chosen] for field in self))
 
 
 # A tree as tasks receive it: its depth, and a row for each split with the node, its left child, the
 # feature, the cut and whether gaps go left.
 Routes = tuple[int, np.ndarray]
+UNSPLIT: Routes = (0, np.empty((0, 5), np.int32))
 
 
 class GrowingTree:
     """A tree whose nodes are numbered as they appear. ``sums`` holds each node's statistics."""
 
-    def __init__(self):
-        self.sums: list = [None]
-        self.depths = [0]
-        self.splits: dict[int, tuple[int, Split]] = {}
-
-    def divide(self, node: int, split: Split, left_sums: np.ndarray) -> tuple[int, int]:
-        """Split a leaf, and return its two children."""
-        left = len(self.sums)
-        self.splits[node] = left, split
-        self.sums += [left_sums, self.sums[node] - left_sums]
-        self.depths += [self.depths[node] + 1] * 2
-        return left, left + 1
-
-    def routes(self) -> Routes:
-        """The splits so far, for :func:`walk`."""
-        rows = [(node, left, *split[:3]) for node, (left, split) in self.splits.items()]
-        return self.depths[-1], np.array(rows, np.int32).reshape(-1, 5)
-
-    def finish(self, bins: Bins, values: Sequence[float], n_rows: Sequence[float]) -> list[Node]:
-        """The tree in terms of feature names and thresholds, given a value and size for each node."""
-        nodes = []
-        for node, (value, size) in enumerate(zip(values, map(round, n_rows))):
-            if node in self.splits:
-                left, (feature, cut, missing_left, gain) = self.splits[node]
-                children = left, left + 1, left if missing_left else left + 1
-                rule = bins.features[feature], bins.cuts[feature][cut]
-                nodes.append(Node(*rule, *children, None, size, gain))
-            else:
-                nodes.append(Node(leaf_value=value, n_rows=size))
+    def __init__(self, root_sums: np.ndarray):
+        self.sums = root_sums[None, :]
+        self.routes = UNSPLIT
+        self.gains: list[float] = []
+
+    def divide(self, leaves: np.ndarray, splits: Splits) -> np.ndarray:
+        """Split leaves of the deepest level, and return their children: left, right, left..."""
+        children = len(self.sums) + np.arange(2 * len(leaves))
+        rules = np.column_stack([leaves, children[::2], *splits[:3]]).astype(np.int32)
+        depth, earlier = self.routes
+        self.routes = depth + bool(len(leaves)), np.vstack([earlier, rules])
+        self.sums = np.vstack([self.sums, with_rest(splits.left_sums, self.sums[leaves])])
+        self.gains += splits.gain.tolist()
+        return children
+
+    def finish(self, bins: Bins, values: np.ndarray, n_rows: np.ndarray) -> list[Node]:
+        """The tree in terms of feature names and thresholds, given each node's value and size."""
+        sizes = n_rows.round().astype(int).tolist()
+        nodes = [Node(leaf_value=value, n_rows=size) for value, size in zip(values.tolist(), sizes)]
+        for rule, gain in zip(self.routes[1].tolist(), self.gains):
+            node, left, feature, cut, missing_left = rule
+            test = bins.features[feature], bins.cuts[feature][cut]
+            children = left, left + 1, left if missing_left else left + 1
+            nodes[node] = Node(*test, *children, None, sizes[node], gain)
         return nodes
 
 
+def with_rest(left: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """The statistics of each left child, followed by what they leave of the parent's."""
+    return np.stack([left, parents - left], axis=1).reshape(-1, *left.shape[1:])
+
+
 def walk(routes: Routes, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches. ``bins`` has a row per feature and a column per data row."""
-    depth, splits = routes
-    parent, left, feature, cut, missing_left = splits.T
-    size, width, n_nodes = bins.shape[1], int(bins.max(initial=0)) + 1, 2 * len(splits) + 1
+    depth, rules = routes
+    parent, left, feature, cut, missing_left = rules.T
+    size, width, n_nodes = bins.shape[1], int(bins.max(initial=0)) + 1, 2 * len(rules) + 1
     goes_right = np.arange(width) > cut[:, None] + 1
     goes_right[:, 0] = missing_left == 0
     successors = np.repeat(np.arange(n_nodes), width).reshape(n_nodes, width)
@@ -126,7 +136,7 @@ def walk(routes: Routes, bins: np.ndarray) -> np.ndarray:
     return node
 
 
-def place_among(routes: Routes, leaves: Sequence[int], bins: np.ndarray) -> np.ndarray:
+def place_among(routes: Routes, leaves: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """For each row, the position in ``leaves`` of the leaf that it reaches, or -1."""
     places = np.full(2 * len(routes[1]) + 1, -1)
     places[leaves] = np.arange(len(leaves))

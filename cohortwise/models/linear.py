@@ -54,7 +54,9 @@ def _derivatives(basis: Basis, loss: Loss, weights: np.ndarray, block: Block) ->
         pull = 0.5 + 0.5 * np.tanh(shortfall / 2)
         value += loss.softness * (count @ np.logaddexp(0, shortfall))
         gradient -= x @ (count * pull * sign)
-        hessian += (x * (count * pull * (1 - pull) / loss.softness)) @ x.T
+        curvature = count * pull * (1 - pull) / loss.softness
+        curved = x.compress(curvature > 0, axis=1) * np.sqrt(curvature[curvature > 0])
+        hessian += curved @ curved.T
     return np.concatenate([[value], gradient, hessian.ravel()])
 
 

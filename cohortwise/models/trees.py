@@ -3,13 +3,13 @@
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import null_to_nan
+from cohortwise.models.leaves import leaf_tables, reached_values
 from cohortwise.runtime import small_table
 from cohortwise.stage import HasFeatures, param
 
@@ -38,68 +38,36 @@ def _numbered(tree: Sequence[Node]) -> Iterator[tuple[int, Node]]:
         number, node = pending.pop()
         yield number, node
         if node.feature is not None:
-            pending += [(2 * number, tree[node.if_below]), (2 * number + 1, tree[node.if_not_below])]
-
-
-def _as_arrays(tree: Sequence[Node], features: Sequence[str]) -> tuple:
-    """A tree as lookup arrays in which a leaf leads to itself, and the steps that reach any leaf."""
-    rows = [
-        (0, 0.0, (at, at, at), node.leaf_value)
-        if node.feature is None
-        else (features.index(node.feature), node.threshold, node[2:5], 0.0)
-        for at, node in enumerate(tree)
-    ]
-    feature, threshold, successors, value = map(np.array, zip(*rows))
-    depth, level = 0, {0}
-    while level := {to for at in level if tree[at].feature is not None for to in tree[at][2:5]}:
-        depth += 1
-        if depth > len(tree):
-            raise ValueError("a tree contains a cycle")
-    return feature, threshold, successors.ravel(), value, depth
-
-
-def _leaf_sum(trees: Sequence[tuple], records: np.ndarray) -> np.ndarray:
-    cells, row_starts = records.ravel(), np.arange(len(records)) * records.shape[1]
-    total = np.zeros(len(records))
-    for feature, threshold, successors, value, depth in trees:
-        at = np.zeros(len(records), np.intp)
-        for _ in range(depth):
-            x = cells.take(row_starts + feature.take(at))
-            branch = (x >= threshold.take(at)).view(np.int8) + 2 * np.isnan(x).view(np.int8)
-            at = successors.take(3 * at + branch)
-        total += value.take(at)
-    return total
+            children = tree[node.if_below], tree[node.if_not_below]
+            pending += enumerate(children, 2 * number)
 
 
 class TreeEnsembleModel(Model, HasFeatures):
     """Adds ``probability`` and ``prediction``, which is 1 only above a probability of 0.5.
 
-    A null or NaN feature follows a node's ``if_missing``. The trees are broadcast once and whole
-    Arrow batches move through them level by level, since a SQL expression for thousands of nodes is
-    too large for the JVM to compile well.
+    A null or NaN feature follows a node's ``if_missing``. The leaves are broadcast as lookup tables
+    and applied to whole Arrow batches, since a SQL expression for thousands of nodes is too large
+    for the JVM to compile well.
     """
 
     trees = param("trees", "the trees, each a list of nodes")
-    averaged = param("averaged", "whether the mean leaf is the probability, not the sum its log-odds")
+    averaged = param("averaged", "whether the probability is the mean leaf, not a sum of log-odds")
     base_margin = param("base_margin", "the log-odds before the first tree")
     DEFAULTS = {"averaged": False, "base_margin": 0.0}
 
-    def _trees(self) -> list[list[Node]]:
-        return [[Node(*node) for node in tree] for tree in self["trees"]]
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = list(self["features"])
-        arrays = [_as_arrays(tree, features) for tree in self._trees()]
-        shared = dataset.sparkSession.sparkContext.broadcast(arrays)
+        features, trees = list(self["features"]), self["trees"]
+        tables = dataset.sparkSession.sparkContext.broadcast(leaf_tables(trees, features))
 
         @F.arrow_udf("double")
         def leaf_sum(*columns: pa.Array) -> pa.Array:
-            return pa.array(_leaf_sum(shared.value, np.column_stack(columns)))
+            values = [column.to_numpy() for column in columns]
+            return pa.array(sum(reached_values(*table, values) for table in tables.value))
 
         # Trees that are all lone leaves read no feature, but the function needs an input.
         total = leaf_sum(*([null_to_nan(F.col(name)) for name in features] or [F.lit(0.0)]))
         if self["averaged"]:
-            probability = total / len(arrays)
+            probability = total / len(trees)
         else:
             probability = 1 / (1 + F.exp(-(total + self["base_margin"])))
         scored = dataset.withColumn("probability", probability)
@@ -118,8 +86,8 @@ class TreeEnsembleModel(Model, HasFeatures):
                 node.gain,
                 node.leaf_value,
             )
-            for tree_no, tree in enumerate(self._trees(), 1)
-            for node_no, node in _numbered(tree)
+            for tree_no, tree in enumerate(self["trees"], 1)
+            for node_no, node in _numbered([Node(*node) for node in tree])
         ]
         return small_table(
             spark,
