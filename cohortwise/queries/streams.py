@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwise.runtime import new_folder
+from cohortwise.runtime import new_folder, spread
 from cohortwise.schema import LABEL
 from cohortwise.sources.tables import read_table, table_path
 from cohortwise.streaming import requests, statistics, uploads
@@ -25,7 +25,7 @@ def _backfill(table: DataFrame, job: Job, order: str | None = None) -> str:
 
 def _backfill_requests(spark: SparkSession, tables: str, job: Job) -> str:
     with_model = partial(job, model=table_path(tables, "model_trees"))
-    return _backfill(read_table(spark, tables, "score_requests"), with_model)
+    return _backfill(spread(read_table(spark, tables, "score_requests")), with_model)
 
 
 def score_request_stream(spark: SparkSession, tables: str) -> DataFrame:

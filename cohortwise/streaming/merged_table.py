@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from cohortwise.runtime import materialise
 from cohortwise.sources.files import exists, touch
 
+BUCKETS = 1_024
+
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table partitioned by ``bucket``, of which a batch rewrites only the buckets it touches.
 
-    A row's bucket follows from its ``key``. With a ``span``, that many consecutive integer keys
-    share a bucket, so a batch of recent keys touches few. Without one, keys are hashed.
+    ``key`` is an integer column. Each run of ``span`` consecutive keys goes to one bucket, so where
+    keys rise with time, a batch touches few buckets however large the table has grown.
     """
 
     path: str
     schema: str
     key: str
-    buckets: int
-    span: int | None = None
+    span: int
+    buckets: int = BUCKETS
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, with their ``bucket``."""
@@ -61,12 +63,11 @@ class MergedTable:
         )
 
     def _bucket(self) -> Column:
-        group = F.expr(f"`{self.key}` div {self.span}") if self.span else F.xxhash64(self.key)
-        return F.pmod(group, F.lit(self.buckets)).cast("int")
+        return F.pmod(F.expr(f"`{self.key}` div {self.span}"), F.lit(self.buckets)).cast("int")
 
     def _claim(self, spark: SparkSession) -> None:
         """Refuse a folder that holds anything else, or the same keys in other buckets."""
-        layout = f"{self.path}/_layout_{self.key}_{self.buckets}_{self.span or 'hashed'}"
+        layout = f"{self.path}/_layout_{self.key}_{self.buckets}_{self.span}"
         if exists(spark, self.path) and not exists(spark, layout):
             raise FileExistsError(f"{self.path} is not a table with this bucket layout")
         touch(spark, layout)

@@ -14,13 +14,12 @@ from cohortwise.schema import REQUEST_FIELDS
 from cohortwise.sources.model_store import load_model
 from cohortwise.sources.output import Output
 from cohortwise.streaming.control import LARGE_STATE, read_arrivals, start
-from cohortwise.streaming.merged_table import MergedTable
+from cohortwise.streaming.merged_table import BUCKETS, MergedTable
 
 REJECTED_STATUS = "Rejected"
 
 # Request ids rise with time, so a batch falls into few runs of consecutive ids.
-ANSWER_BUCKETS = 1_024
-IDS_PER_RUN = 100_000
+IDS_PER_RUN = 1_000_000
 
 _RESPONSES_SCHEMA = "request_id bigint, site_id bigint, response string, error string"
 _ANSWERS_SCHEMA = "request_id bigint, site_id bigint, status string, deliveries bigint"
@@ -51,8 +50,8 @@ def read_responses(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(_RESPONSES_SCHEMA).parquet(f"{output}/responses")
 
 
-def _answer_table(output: str, buckets: int = ANSWER_BUCKETS) -> MergedTable:
-    return MergedTable(f"{output}/answers", _ANSWERS_SCHEMA, "request_id", buckets, IDS_PER_RUN)
+def _answer_table(output: str, buckets: int = BUCKETS) -> MergedTable:
+    return MergedTable(f"{output}/answers", _ANSWERS_SCHEMA, "request_id", IDS_PER_RUN, buckets)
 
 
 def _add_deliveries(current: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def upsert_answers(
     output: str,
     progress: str,
     continuous: bool = False,
-    buckets: int = ANSWER_BUCKETS,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep a table with one answer per request and the number of times that it was delivered."""
     served, table = load_model(spark, model), _answer_table(output, buckets)

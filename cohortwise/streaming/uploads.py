@@ -13,17 +13,16 @@ from cohortwise.schema import MEASURED_TYPES
 from cohortwise.sources.csv_lines import upload_lines
 from cohortwise.sources.tables import MEASURED_SCHEMA
 from cohortwise.streaming.control import read_arrivals, start
-from cohortwise.streaming.merged_table import MergedTable
+from cohortwise.streaming.merged_table import BUCKETS, MergedTable
 
-FILE_BUCKETS = 16
+# File ids rise in order of arrival, so new files do not disturb the buckets of old ones.
+FILES_PER_RUN = 10_000
 
 _LINES_SCHEMA = (
     "file_id bigint, line_no int, glucose int, insulin int, bmi double, age int, outcome int, "
     "complete boolean, error string, file_name string, text string, verdict string"
 )
-_CURRENT_SCHEMA = (
-    f"file_name string, line_no int, file_id bigint, written_at timestamp_ntz, {MEASURED_SCHEMA}"
-)
+_CURRENT_SCHEMA = f"file_name string, line_no int, file_id bigint, {MEASURED_SCHEMA}"
 
 
 def ingest_uploads(
@@ -46,29 +45,39 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return valid_lines(spark.read.schema(_LINES_SCHEMA).parquet(f"{output}/lines"))
 
 
-def _current_table(output: str, buckets: int = FILE_BUCKETS) -> MergedTable:
-    """Each file has its valid lines here, and one row without ``line_no`` that names its version.
+def _current_table(output: str, buckets: int = BUCKETS) -> MergedTable:
+    """The lines of the current versions. Every version seen also has a row without ``line_no``."""
+    return MergedTable(f"{output}/measurements", _CURRENT_SCHEMA, "file_id", FILES_PER_RUN, buckets)
+
+
+def _log_versions(uploads: DataFrame, log: str) -> DataFrame:
+    """Log a batch's versions, and return all known versions of its names with ``is_newest``.
 
-    That row keeps an empty version in force when an older one arrives after it.
+    The log has one small row per upload. Logging a version twice does no harm.
     """
-    return MergedTable(f"{output}/measurements", _CURRENT_SCHEMA, "file_name", buckets)
+    arrived = uploads.select("file_name", "written_at", "file_id")
+    arrived.write.parquet(log, mode="append")
+    logged = uploads.sparkSession.read.schema(arrived.schema).parquet(log)
+    rivals = logged.join(arrived.select("file_name").distinct(), "file_name", "left_semi")
+    latest = F.max(F.struct("written_at", "file_id"))["file_id"].alias("file_id")
+    newest = rivals.groupBy("file_name").agg(latest, F.lit(True).alias("is_newest"))
+    both = newest.unionByName(rivals, allowMissingColumns=True)
+    return materialise(both.groupBy("file_id").agg(F.bool_or("is_newest").alias("is_newest")))
 
 
-def _version_rows(uploads: DataFrame) -> DataFrame:
-    uploads = uploads.where(F.isnotnull("csv_text"))
-    lines = parse_typed_lines(upload_lines(uploads), MEASURED_TYPES).drop("indexed", "text")
-    return lines.unionByName(uploads.drop("csv_text"), allowMissingColumns=True)
+def _changes(uploads: DataFrame, versions: DataFrame) -> DataFrame:
+    """The new rows of every version that a batch brings or replaces."""
+    newest = versions.where("is_newest").select("file_id")
+    lines = parse_typed_lines(upload_lines(uploads), MEASURED_TYPES).where(F.isnull("error"))
+    current = lines.join(newest, "file_id", "left_semi").drop("written_at", "indexed", "text")
+    affected = versions.where(F.isnull("is_newest")).select("file_id")
+    affected = affected.union(uploads.select("file_id"))
+    return current.drop("error").unionByName(affected, allowMissingColumns=True).distinct()
 
 
-def _keep_newest(current: DataFrame, arrived: DataFrame) -> DataFrame:
-    rows = current.unionByName(arrived.where(F.isnull("error")).drop("error"))
-    newest = (
-        rows.where(F.isnull("line_no"))
-        .groupBy("file_name")
-        .agg(F.max(F.struct("written_at", "file_id"))["file_id"].alias("file_id"))
-    )
-    # A version that is delivered again brings the very rows that the table has.
-    return rows.join(materialise(newest), "file_id", "left_semi").distinct()
+def _replace_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
+    affected = changes.where(F.isnull("line_no")).select("file_id")
+    return current.join(affected, "file_id", "left_anti").unionByName(changes)
 
 
 def merge_uploads(
@@ -77,13 +86,15 @@ def merge_uploads(
     output: str,
     progress: str,
     continuous: bool = False,
-    buckets: int = FILE_BUCKETS,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Keep a table of the valid lines of each file's newest version, in whatever order they come."""
+    """Keep a table of the valid lines of each file's newest version, whenever the versions come."""
     table = _current_table(output, buckets)
 
     def merge(uploads: DataFrame, batch_id: int) -> None:
-        table.merge(_version_rows(uploads), batch_id, progress, _keep_newest)
+        uploads = uploads.where(F.isnotnull("csv_text"))
+        changes = _changes(uploads, _log_versions(uploads, f"{output}/versions"))
+        table.merge(changes, batch_id, progress, _replace_versions)
 
     writer = read_arrivals(spark, source, "raw_files").writeStream.foreachBatch(merge)
     return start(spark, writer, progress, continuous)
