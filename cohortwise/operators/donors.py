@@ -15,7 +15,7 @@ from cohortwise.functions.gaps import finite, null_to_nan
 from cohortwise.operators import cells
 from cohortwise.operators.neighbours import key_of
 from cohortwise.operators.search import NeighbourSearch, shortlist
-from cohortwise.runtime import collect_bounded, concurrently, materialise
+from cohortwise.runtime import collect_bounded, concurrently, materialise, spread
 
 # Every pattern of gaps among the recipients is paired with every pattern among the donors. This
 # covers all patterns of eight columns.
@@ -34,7 +34,8 @@ class DonorGroup(NamedTuple):
 
 
 def _pattern(point: Sequence[str]) -> Column:
-    return sum((~F.isnan(name)).cast("bigint") * (1 << bit) for bit, name in enumerate(point))
+    bits = (f"if(isnan(`{name}`), 0L, {1 << bit}L)" for bit, name in enumerate(point))
+    return F.expr(" + ".join(bits))
 
 
 def _pattern_sizes(df: DataFrame, point: Sequence[str]) -> dict[int, int]:
@@ -66,11 +67,13 @@ def donor_groups(
 
 def _into_spaces(df: DataFrame, point: Sequence[str], members: Sequence[list[int]]) -> DataFrame:
     """A copy of each row for every ``space`` that has the row's pattern among its ``members``."""
-    pattern, spaces = _pattern(point), F.when(F.lit(False), F.lit([0]))
-    for value in sorted(set().union(*members)):
-        numbers = ", ".join(str(i) for i, patterns in enumerate(members) if value in patterns)
-        spaces = spaces.when(pattern == value, F.expr(f"array({numbers})"))
-    return df.withColumn("space", F.explode(spaces))
+    routes = {0: []}
+    for space, patterns in enumerate(members):
+        for pattern in patterns:
+            routes.setdefault(pattern, []).append(str(space))
+    entries = (f"{pattern}L, array({', '.join(spaces)})" for pattern, spaces in routes.items())
+    lookup = F.expr(f"map({', '.join(entries)})").cast("map<bigint, array<int>>")
+    return df.withColumn("space", F.explode(F.try_element_at(lookup, _pattern(point))))
 
 
 def _compared(name: str, spaces: Sequence[cells.Space]) -> Column:
@@ -131,9 +134,13 @@ def with_donors(
     (needs, need_sizes), offer_sizes = concurrently(
         recipients.sparkSession, distinct_needs, lambda: _pattern_sizes(offers, point)
     )
-    groups = list(donor_groups(need_sizes, offer_sizes, target_bits))
+    # Cells are dealt out to partitions in turn, so this order keeps the busiest ones apart.
+    groups = sorted(
+        donor_groups(need_sizes, offer_sizes, target_bits),
+        key=lambda group: sum(map(need_sizes.get, group.needs)) / offer_sizes[group.offer],
+    )
     spaces = [[x for bit, x in enumerate(point) if group.axes >> bit & 1] for group in groups]
-    probes = _into_spaces(needs, point, [group.needs for group in groups])
+    probes = _into_spaces(spread(needs, *point), point, [group.needs for group in groups])
     candidates = shortlist(
         _into_spaces(offers, point, [[group.offer] for group in groups]),
         ["space", *(_compared(name, spaces) for name in point)],

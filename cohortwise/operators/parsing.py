@@ -23,11 +23,10 @@ def _cell(position: Column | int) -> Column:
 
 def _judged(lines: DataFrame, width: Column | int, faults: Mapping[str, Column]) -> DataFrame:
     """Name each line's first fault in ``error``, and blank the values of faulty lines."""
-    error = F.when(F.size("cells") != width, WRONG_CELL_COUNT)
-    for name, faulty in faults.items():
-        error = error.when(faulty, name)
+    checks = {WRONG_CELL_COUNT: F.size("cells") != width, **faults}
+    errors = F.array_compact(F.array(*(F.when(faulty, name) for name, faulty in checks.items())))
     return (
-        lines.withColumn("error", error)
+        lines.withColumn("error", F.get(errors, 0))
         .withColumns({name: F.when(F.isnull("error"), F.col(name)) for name in faults})
         .drop("cells")
     )

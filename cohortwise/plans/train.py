@@ -65,8 +65,8 @@ def usable(df: DataFrame) -> DataFrame:
 
 def write_class_counts(out: Output, before: DataFrame, after: DataFrame) -> None:
     """Record what rebalancing did to the class sizes."""
-    counts = {"before": class_counts(before, LABEL), "after": class_counts(after, LABEL)}
-    out.table("class_counts", stack("stage", counts))
+    labels = stack("stage", {"before": before.select(LABEL), "after": after.select(LABEL)})
+    out.table("class_counts", labels.groupBy("stage", LABEL).agg(F.count("*").alias("n")))
 
 
 def rebalance_and_count(out: Output, train: DataFrame, keys: Sequence[str]) -> DataFrame:

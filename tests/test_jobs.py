@@ -95,7 +95,8 @@ def test_the_unbalanced_comparison_saves_and_applies_both_tree_models(spark, tab
 def test_the_saved_model_can_be_served(spark, tables, small_tables, tmp_path):
     result = train.train_served_model(spark, table_path(tables, "cleaned_files"), str(tmp_path))
     check_comparison(result, tmp_path, dict.fromkeys(train.rebalanced_classifiers(), 0.75))
-    shortfall = pd.read_parquet(tmp_path / "class_counts").groupby("stage").shortfall.max()
+    sizes = pd.read_parquet(tmp_path / "class_counts").set_index(["outcome", "stage"]).n
+    shortfall = sizes[0] - sizes[1]
     assert shortfall["before"] > shortfall["after"] == 0
 
     model, entries = str(tmp_path / "model"), table_path(small_tables, "form_entries")
