@@ -5,8 +5,10 @@ holds one bit per leaf that says whether the leaf's box covers it. A row's leave
 all of its features leave set, so 64 leaves are tested at a time.
 """
 
+import operator
 from collections.abc import Sequence
-from itertools import chain
+from functools import reduce
+from itertools import chain, product
 
 import numpy as np
 
@@ -15,7 +17,10 @@ _WORD_BITS = 64
 # A table grows with the square of its leaves, so a large model gets many tables.
 _LEAVES_PER_TABLE = 64 * _WORD_BITS
 
-# Per feature the lower ends of its ranges and their bits, and the value of each leaf.
+# This many rows keep their bits within the processor's cache.
+_ROWS_AT_A_TIME = 512
+
+# Per feature the lower ends of its ranges and their bits, and per word the values of its leaves.
 LeafTable = tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]
 
 
@@ -70,24 +75,24 @@ def leaf_tables(trees: Sequence[Sequence], features: Sequence[str]) -> list[Leaf
         spread[slots] = array
         return np.split(spread, range(_LEAVES_PER_TABLE, len(spread), _LEAVES_PER_TABLE))
 
-    parts = zip(*map(padded, boxes, (0.0, np.nan, np.nan, False)))
-    return [(list(map(_ranges, *(x.T.copy() for x in box))), values) for values, *box in parts]
-
-
-def reached_values(
-    ranges: Sequence[tuple[np.ndarray, np.ndarray]],
-    values: np.ndarray,
-    columns: Sequence[np.ndarray],
-) -> np.ndarray:
-    """For each row, the sum of those of a table's leaves that it reaches."""
-    bits, *others = (
-        covering.take(np.searchsorted(starts, column, "right") - 1, axis=0)
-        for (starts, covering), column in zip(ranges, columns)
-    )
-    for other in others:
-        bits &= other
-    # A word has one bit at most, whose place is the number of ones that remain below it.
-    words = np.flatnonzero(bits != 0)
-    row, word = np.divmod(words, bits.shape[1])
-    leaves = word * _WORD_BITS + np.bitwise_count(bits.take(words) - 1)
-    return np.bincount(row, values.take(leaves), len(bits))
+    tables = []
+    for values, low, high, gaps in zip(*map(padded, boxes, (0.0, np.nan, np.nan, False))):
+        ranges = list(map(_ranges, low.T.copy(), high.T.copy(), gaps.T))
+        # A last value of 0 in every word is for the rows that reach none of its leaves.
+        tables.append((ranges, np.pad(values.reshape(-1, _WORD_BITS), ((0, 0), (0, 1)))))
+    return tables
+
+
+def leaf_sums(tables: Sequence[LeafTable], columns: Sequence[np.ndarray]) -> np.ndarray:
+    """For each row, the sum of the leaves that it reaches."""
+    sums = np.zeros(len(columns[0]))
+    for (ranges, values), start in product(tables, range(0, len(sums), _ROWS_AT_A_TIME)):
+        rows = slice(start, start + _ROWS_AT_A_TIME)
+        covering = (
+            bits.take(starts.searchsorted(column[rows], "right") - 1, axis=0)
+            for (starts, bits), column in zip(ranges, columns)
+        )
+        # A word keeps one bit at most, and subtracting 1 sets as many bits as lie below it.
+        places = np.bitwise_count(reduce(operator.iand, covering) - 1)
+        sums[rows] += values.take(places + np.arange(0, values.size, values.shape[1])).sum(axis=1)
+    return sums

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import null_to_nan
-from cohortwise.models.leaves import leaf_tables, reached_values
+from cohortwise.models.leaves import leaf_sums, leaf_tables
 from cohortwise.runtime import small_table
 from cohortwise.stage import HasFeatures, param
 
@@ -61,8 +61,7 @@ class TreeEnsembleModel(Model, HasFeatures):
 
         @F.arrow_udf("double")
         def leaf_sum(*columns: pa.Array) -> pa.Array:
-            values = [column.to_numpy() for column in columns]
-            return pa.array(sum(reached_values(*table, values) for table in tables.value))
+            return pa.array(leaf_sums(tables.value, [column.to_numpy() for column in columns]))
 
         # Trees that are all lone leaves read no feature, but the function needs an input.
         total = leaf_sum(*([null_to_nan(F.col(name)) for name in features] or [F.lit(0.0)]))

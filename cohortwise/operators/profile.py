@@ -1,8 +1,4 @@
-"""Column statistics, gap counts, class counts and histograms.
-
-Summaries come from one scan into value frequencies. Those are ranked in slices, so that quartiles
-are exact although no column or group has to fit in a task.
-"""
+"""Column statistics, gap counts, class counts and histograms."""
 
 from collections.abc import Sequence
 
@@ -12,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.bins import bin_number, equal_width_edges
 from cohortwise.functions.gaps import finite, gap_count
 from cohortwise.operators.columns import finite_only, name_positions, to_long
+from cohortwise.operators.quantiles import exact_quantiles
 from cohortwise.operators.ranking import with_cumulative_counts
 from cohortwise.runtime import small_table
 
@@ -43,6 +40,7 @@ def _quantile(fraction: float) -> Column:
 
 
 def _summarise(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Summarise any number of groups from value counts, which are ranked in slices."""
     value, n = F.col("value"), F.max("total")
     deviation = value - F.col("mean")
     squares = F.sum(F.col("n") * deviation * deviation)
@@ -67,11 +65,21 @@ def _summarise(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and column: ``n_gaps``, the ``SUMMARY_COLUMNS`` and ``skew``, from one scan.
+    """Per group and column: ``n_gaps``, the ``SUMMARY_COLUMNS`` and ``skew``.
 
-    ``std`` is the sample standard deviation. The quartiles are exact and linearly interpolated.
+    ``std`` is the sample standard deviation. The quartiles are exact and linearly interpolated, yet
+    no column or group has to fit in a task. Without groups, not even distinct values are shuffled.
     """
-    return _summarise(_value_counts(df, columns, by), [*by, "column_name"])
+    if by:
+        return _summarise(_value_counts(df, columns, by), [*by, "column_name"])
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    rows = [(name, *values) for name, values in quartiles.items()]
+    return (
+        small_table(df.sparkSession, rows, "column_name string, q25 double, q50 double, q75 double")
+        .join(moments(df, columns), "column_name", "left")
+        .fillna(0, ["n_gaps", "n"])
+        .select("column_name", "n_gaps", *SUMMARY_COLUMNS, "skew")
+    )
 
 
 def describe_marking(df: DataFrame, columns: Sequence[str], zero_coded: Sequence[str]) -> DataFrame:
@@ -89,9 +97,10 @@ def describe_marking(df: DataFrame, columns: Sequence[str], zero_coded: Sequence
 
 def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The part of :func:`describe` that needs constant state, and so also works on a stream."""
-    value = finite(F.col("value"))
+    value = F.col("value")
     profile = (
         to_long(df, columns)
+        .withColumn("value", finite(value))
         .groupBy("position")
         .agg(
             F.count_if(value.isNull()).alias("n_gaps"),
@@ -100,6 +109,7 @@ def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.stddev_samp(value).alias("std"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
+            F.when(F.min(value) < F.max(value), F.skewness(value)).alias("skew"),
         )
     )
     return name_positions(profile, columns)

@@ -1,4 +1,4 @@
-"""Quantiles of whole columns, for fitting: exact medians, cuts for binning, and sketches.
+"""Quantiles of whole columns: exact ones, cuts for binning, and estimates from sketches.
 
 Spark's ``percentile`` holds all distinct values of a column in one task. Here values are counted in
 narrow buckets on a logarithmic scale, and only a bucket that matters and holds different values is
@@ -9,6 +9,7 @@ need one scan, and no column needs more than five.
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,16 +63,31 @@ def _ordered_buckets(
     return buckets
 
 
-def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's exact median, or None if it has no values."""
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """Per column, the values interpolated at ``fraction * (n - 1)``, or None without values."""
+
+    def holds_wanted_rank(buckets: pd.DataFrame) -> pd.Series:
+        wanted = pd.Series(False, buckets.index)
+        for fraction in fractions:
+            rank = fraction * (buckets.total - 1)
+            wanted |= (buckets.below <= np.ceil(rank)) & (np.floor(rank) < buckets.below + buckets.n)
+        return wanted
 
-    def holds_middle(buckets: pd.DataFrame) -> pd.Series:
-        starts_in_time = buckets.below <= buckets.total // 2
-        return starts_in_time & (buckets.below + buckets.n > (buckets.total - 1) // 2)
+    found = {name: [None] * len(fractions) for name in columns}
+    for position, buckets in _ordered_buckets(df, columns, holds_wanted_rank).groupby("position"):
+        ranks, values = np.multiply(fractions, buckets.n.sum() - 1), buckets.low.to_numpy()
+        lower = values[buckets.below.searchsorted(np.floor(ranks), "right") - 1]
+        upper = values[buckets.below.searchsorted(np.ceil(ranks), "right") - 1]
+        between = lower * (1 - ranks % 1) + upper * (ranks % 1)
+        found[columns[position]] = np.where(lower == upper, lower, between).tolist()
+    return found
 
-    buckets = _ordered_buckets(df, columns, holds_middle)
-    middles = buckets[holds_middle(buckets)].groupby("position").low.mean().to_dict()
-    return {name: middles.get(position) for position, name in enumerate(columns)}
+
+def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Each column's exact median, or None if it has no values."""
+    return {name: median for name, (median,) in exact_quantiles(df, columns, [0.5]).items()}
 
 
 def quantile_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:

@@ -25,7 +25,8 @@ def maintain_profile(
         profile = names.join(seen, "column_name", "left").fillna(0, ["n_gaps", "n"])
         Output(spark, output).table("profile", profile)
 
-    writer = moments(screenings, MEASURED).writeStream.outputMode("complete").foreachBatch(store)
+    totals = moments(screenings, MEASURED).drop("skew")
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
     return start(spark, writer, progress, continuous, SMALL_STATE)
 
 
