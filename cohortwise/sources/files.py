@@ -1,4 +1,4 @@
-"""Looking at and marking locations on any file system that Spark can reach."""
+"""Looking at, marking and moving locations on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +18,11 @@ def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, and the folders above it, unless it is there already."""
     file_system, path = _resolve(spark, location)
     file_system.createNewFile(path)
+
+
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Move a file or folder to an unused location on the same file system."""
+    (file_system, path), (_, new_path) = _resolve(spark, location), _resolve(spark, target)
+    file_system.mkdirs(new_path.getParent())
+    if not file_system.rename(path, new_path):
+        raise OSError(f"could not move {location} to {target}")

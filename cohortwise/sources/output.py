@@ -1,26 +1,33 @@
 """The output location of a job."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.runtime import new_folder
 from cohortwise.schema import CSV_HEADERS
 from cohortwise.sources.csv_tables import read_csv, write_csv
-from cohortwise.sources.files import exists, touch
+from cohortwise.sources.files import exists, move, touch
 from cohortwise.sources.model_store import load_model, save_model
 
 
 class Output:
-    """A folder with one named subfolder per result.
+    """One run's view of a folder that has a named subfolder per result.
 
     Each writer returns its result as read back from storage, so later steps start from what was
-    really written and never recompute it. A rerun replaces the results of an earlier run, and
-    refuses to replace anything else.
+    really written and never recompute it.
+
+    A rerun replaces the results of an earlier run, and refuses to replace anything else. The
+    earlier results are kept under ``_replaced``: a run only ever overwrites what it wrote itself.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._own: set[str] = set()
 
     @classmethod
     def new(cls, spark: SparkSession, label: str) -> "Output":
@@ -49,9 +56,16 @@ class Output:
         save_model(model, path, overwrite=True)
         return load_model(self.spark, path)
 
+    def make_room(self, name: str) -> None:
+        """Take over a location in the folder, and set aside what an earlier run left there."""
+        if name not in self._own and exists(self.spark, self.path(name)):
+            move(self.spark, self.path(name), self.path(f"_replaced/{self._run}/{name}"))
+        self._own.add(name)
+
     def _claim(self, name: str) -> str:
         path, receipt = self.path(name), self.path(f"_results/{name}")
         if exists(self.spark, path) and not exists(self.spark, receipt):
             raise FileExistsError(f"{path} is not the result of an earlier run")
         touch(self.spark, receipt)
+        self.make_room(name)
         return path

@@ -3,38 +3,41 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.runtime import materialise
 from cohortwise.sources.files import exists, touch
+from cohortwise.sources.output import Output
 
 BUCKETS = 1_024
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table partitioned by ``bucket``, of which a batch rewrites only the buckets it touches.
+    """The result ``name``, partitioned by ``bucket``. A batch rewrites only the buckets it touches.
 
     ``key`` is an integer column. Each run of ``span`` consecutive keys goes to one bucket, so where
     keys rise with time, a batch touches few buckets however large the table has grown.
     """
 
-    path: str
+    out: Output
+    name: str
     schema: str
     key: str
     span: int
     buckets: int = BUCKETS
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table's rows, with their ``bucket``."""
-        return spark.read.schema(f"{self.schema}, bucket int").parquet(self.path)
+        reader = self.out.spark.read.schema(f"{self.schema}, bucket int")
+        return reader.parquet(self.out.path(self.name))
 
     def merge(
         self,
         changes: DataFrame,
         batch_id: int,
-        progress: str,
+        progress: Output,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Replace the touched buckets by ``combine(their rows, changes)``, which empties none.
@@ -43,31 +46,38 @@ class MergedTable:
         again finds them there and only copies them once more, so it is never applied twice, and a
         table that a failure left half written is repaired.
         """
-        spark = changes.sparkSession
-        self._claim(spark)
-        staged = f"{progress}/staged"
-        complete = f"{staged}/_batch_{batch_id}"
-        if not exists(spark, complete):
+        spark = self.out.spark
+        self._claim()
+        complete = progress.path(f"staged/_batch_{batch_id}")
+        if exists(spark, complete):
+            staged = spark.read.schema(self.schema).parquet(progress.path("staged"))
+            touched = self._buckets_of(staged)
+        else:
             changes = materialise(changes)
-            touched = [bucket for (bucket,) in changes.select(self._bucket()).distinct().collect()]
-            current = self.read(spark).where(F.col("bucket").isin(touched)).drop("bucket")
-            combine(current, changes).write.parquet(staged, mode="overwrite")
+            touched = self._buckets_of(changes)
+            current = self.read().where(F.col("bucket").isin(touched)).drop("bucket")
+            staged = progress.table("staged", combine(current, changes))
             touch(spark, complete)
+
+        for bucket in touched:
+            self.out.make_room(f"{self.name}/bucket={bucket}")
         (
-            spark.read.schema(self.schema)
-            .parquet(staged)
-            .withColumn("bucket", self._bucket())
+            staged.withColumn("bucket", self._bucket())
             .hint("rebalance", "bucket")
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy="bucket")
+            .parquet(self.out.path(self.name), mode="overwrite", partitionBy="bucket")
         )
 
     def _bucket(self) -> Column:
         return F.pmod(F.expr(f"`{self.key}` div {self.span}"), F.lit(self.buckets)).cast("int")
 
-    def _claim(self, spark: SparkSession) -> None:
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def _claim(self) -> None:
         """Refuse a folder that holds anything else, or the same keys in other buckets."""
-        layout = f"{self.path}/_layout_{self.key}_{self.buckets}_{self.span}"
-        if exists(spark, self.path) and not exists(spark, layout):
-            raise FileExistsError(f"{self.path} is not a table with this bucket layout")
+        spark, path = self.out.spark, self.out.path(self.name)
+        layout = f"{path}/_layout_{self.key}_{self.buckets}_{self.span}"
+        if exists(spark, path) and not exists(spark, layout):
+            raise FileExistsError(f"{path} is not a table with this bucket layout")
         touch(spark, layout)

@@ -50,8 +50,8 @@ def read_responses(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(_RESPONSES_SCHEMA).parquet(f"{output}/responses")
 
 
-def _answer_table(output: str, buckets: int = BUCKETS) -> MergedTable:
-    return MergedTable(f"{output}/answers", _ANSWERS_SCHEMA, "request_id", IDS_PER_RUN, buckets)
+def _answer_table(out: Output, buckets: int = BUCKETS) -> MergedTable:
+    return MergedTable(out, "answers", _ANSWERS_SCHEMA, "request_id", IDS_PER_RUN, buckets)
 
 
 def _add_deliveries(current: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -78,10 +78,11 @@ def upsert_answers(
     buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep a table with one answer per request and the number of times that it was delivered."""
-    served, table = load_model(spark, model), _answer_table(output, buckets)
+    served = load_model(spark, model)
+    table, staging = _answer_table(Output(spark, output), buckets), Output(spark, progress)
 
     def merge(requests: DataFrame, batch_id: int) -> None:
-        table.merge(answers_per_request(requests, served), batch_id, progress, _add_deliveries)
+        table.merge(answers_per_request(requests, served), batch_id, staging, _add_deliveries)
 
     writer = read_arrivals(spark, source, "score_requests").writeStream.foreachBatch(merge)
     return start(spark, writer, progress, continuous)
@@ -89,7 +90,7 @@ def upsert_answers(
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`upsert_answers` keeps."""
-    return _answer_table(output).read(spark).drop("bucket")
+    return _answer_table(Output(spark, output)).read().drop("bucket")
 
 
 def count_daily_statuses(
@@ -116,9 +117,10 @@ def count_daily_statuses(
         .groupBy("received_on", "status")
         .agg(F.count("*").alias("n_requests"))
     )
+    out = Output(spark, output)
 
     def store(totals: DataFrame, batch_id: int) -> None:
-        Output(spark, output).table("daily_counts", totals)
+        out.table("daily_counts", totals)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
     return start(spark, writer, progress, continuous, LARGE_STATE)

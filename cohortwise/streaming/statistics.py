@@ -13,17 +13,23 @@ from cohortwise.sources.model_store import load_model
 from cohortwise.sources.output import Output
 from cohortwise.streaming.control import SMALL_STATE, read_arrivals, start
 
+_PROFILE_SCHEMA = (
+    "column_name string, n_gaps bigint, n bigint, "
+    "mean double, std double, min_value double, max_value double"
+)
+
 
 def maintain_profile(
     spark: SparkSession, source: str, output: str, progress: str, continuous: bool = False
 ) -> StreamingQuery:
     """Keep each measured column's gap count, mean, spread and range over all screenings so far."""
     screenings = mark_gaps(read_arrivals(spark, source, "screenings"), ZERO_CODED)
+    out = Output(spark, output)
 
     def store(seen: DataFrame, batch_id: int) -> None:
-        names = small_table(seen.sparkSession, zip(MEASURED), "column_name string")
-        profile = names.join(seen, "column_name", "left").fillna(0, ["n_gaps", "n"])
-        Output(spark, output).table("profile", profile)
+        found = {row.column_name: row for row in seen.collect()}
+        rows = [found.get(name, (name, 0, 0, None, None, None, None)) for name in MEASURED]
+        out.table("profile", small_table(spark, rows, _PROFILE_SCHEMA).coalesce(1))
 
     totals = moments(screenings, MEASURED).drop("skew")
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
@@ -32,7 +38,7 @@ def maintain_profile(
 
 def read_profile(spark: SparkSession, output: str) -> DataFrame:
     """The profile that :func:`maintain_profile` keeps."""
-    return spark.read.parquet(f"{output}/profile")
+    return spark.read.schema(_PROFILE_SCHEMA).parquet(f"{output}/profile")
 
 
 def maintain_bayes_model(
@@ -40,9 +46,10 @@ def maintain_bayes_model(
 ) -> StreamingQuery:
     """After each batch, save the Gaussian naive Bayes model of all usable patients so far."""
     patients = usable(read_arrivals(spark, source, "cohort"))
+    out = Output(spark, output)
 
     def store(seen: DataFrame, batch_id: int) -> None:
-        Output(spark, output).model("model", GaussianModel.from_moments(seen, FEATURES))
+        out.model("model", GaussianModel.from_moments(seen, FEATURES))
 
     totals = class_moments(patients, FEATURES, LABEL)
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)

@@ -11,6 +11,7 @@ from cohortwise.plans.prepare import CLEANED_COLUMNS, reduce_to_features
 from cohortwise.runtime import materialise
 from cohortwise.schema import MEASURED_TYPES
 from cohortwise.sources.csv_lines import upload_lines
+from cohortwise.sources.output import Output
 from cohortwise.sources.tables import MEASURED_SCHEMA
 from cohortwise.streaming.control import read_arrivals, start
 from cohortwise.streaming.merged_table import BUCKETS, MergedTable
@@ -45,9 +46,9 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return valid_lines(spark.read.schema(_LINES_SCHEMA).parquet(f"{output}/lines"))
 
 
-def _current_table(output: str, buckets: int = BUCKETS) -> MergedTable:
+def _current_table(out: Output, buckets: int = BUCKETS) -> MergedTable:
     """The lines of the current versions. Every version seen also has a row without ``line_no``."""
-    return MergedTable(f"{output}/measurements", _CURRENT_SCHEMA, "file_id", FILES_PER_RUN, buckets)
+    return MergedTable(out, "measurements", _CURRENT_SCHEMA, "file_id", FILES_PER_RUN, buckets)
 
 
 def _log_versions(uploads: DataFrame, log: str) -> DataFrame:
@@ -89,12 +90,12 @@ def merge_uploads(
     buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep a table of the valid lines of each file's newest version, whenever the versions come."""
-    table = _current_table(output, buckets)
+    table, staging = _current_table(Output(spark, output), buckets), Output(spark, progress)
 
     def merge(uploads: DataFrame, batch_id: int) -> None:
         uploads = uploads.where(F.isnotnull("csv_text"))
         changes = _changes(uploads, _log_versions(uploads, f"{output}/versions"))
-        table.merge(changes, batch_id, progress, _replace_versions)
+        table.merge(changes, batch_id, staging, _replace_versions)
 
     writer = read_arrivals(spark, source, "raw_files").writeStream.foreachBatch(merge)
     return start(spark, writer, progress, continuous)
@@ -102,5 +103,5 @@ def merge_uploads(
 
 def read_current_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines that :func:`merge_uploads` holds."""
-    rows = _current_table(output).read(spark)
-    return rows.where(F.isnotnull("line_no")).drop("written_at", "bucket")
+    rows = _current_table(Output(spark, output)).read()
+    return rows.where(F.isnotnull("line_no")).drop("bucket")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortwise.operators.parsing import infer_types, parse_training_lines, parse_typed_lines
@@ -98,6 +99,8 @@ def test_an_output_replaces_its_own_results_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes" / "keep.txt").write_text("mine")
     Output(spark, str(tmp_path)).table("ids", spark.range(9))
     assert Output(spark, str(tmp_path)).table("ids", spark.range(2)).count() == 2
+    (earlier,) = tmp_path.glob("_replaced/*/ids")
+    assert len(pq.read_table(earlier)) == 9
     with pytest.raises(FileExistsError):
         Output(spark, str(tmp_path)).table("notes", spark.range(2))
     assert (tmp_path / "notes" / "keep.txt").read_text() == "mine"

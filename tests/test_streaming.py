@@ -22,7 +22,8 @@ class Stream:
     def __init__(self, spark, folder: Path, table: str, job):
         self.spark, self.table = spark, table
         self.source, self.output, self.progress = (str(folder / name) for name in "sop")
-        self.job = partial(job, spark, source=self.source, output=self.output, progress=self.progress)
+        locations = {"source": self.source, "output": self.output, "progress": self.progress}
+        self.job = partial(job, spark, **locations)
 
     def deliver(self, *rows, **options):
         batch = self.spark.createDataFrame(list(rows), SCHEMAS[self.table])
@@ -87,11 +88,12 @@ def test_late_and_redelivered_requests_count_once(spark, tmp_path, model):
 
 
 def test_an_upsert_touches_only_its_buckets_and_repairs_a_torn_write(spark, tmp_path, model):
-    stream = Stream(spark, tmp_path, "score_requests", partial(requests.upsert_answers, model=model))
+    job = partial(requests.upsert_answers, model=model)
+    stream = Stream(spark, tmp_path, "score_requests", job)
     stream.deliver(HIGH, LOW)
-    before = set(Path(stream.output).rglob("*.parquet"))
+    before = set(Path(stream.output, "answers").rglob("*.parquet"))
     stream.deliver(HIGH)
-    (rewritten,) = set(Path(stream.output).rglob("*.parquet")) - before
+    (rewritten,) = set(Path(stream.output, "answers").rglob("*.parquet")) - before
     rewritten.unlink()
     stream.crash_and_restart()
     answers = requests.read_answers(spark, stream.output).select("request_id", "deliveries")
@@ -110,8 +112,8 @@ def test_lines_are_ingested_and_quarantined_once(spark, tmp_path):
     stream.deliver(upload(1, "a.csv", 1, 100, "high"))
     stream.crash_and_restart()
     stream.deliver(upload(2, "a.csv", 1, 0))
-    valid = uploads.read_ingested(spark, stream.output)
-    assert_same_rows(valid.select("file_id", "glucose", "complete"), [(1, 100, False), (2, None, False)])
+    valid = uploads.read_ingested(spark, stream.output).select("file_id", "glucose", "complete")
+    assert_same_rows(valid, [(1, 100, False), (2, None, False)])
     bad = spark.read.parquet(f"{stream.output}/lines").where("verdict = 'quarantined'")
     assert_same_rows(bad.select("file_name", "line_no", "error"), [("a.csv", 3, "glucose")])
 
@@ -119,8 +121,10 @@ def test_lines_are_ingested_and_quarantined_once(spark, tmp_path):
 def test_only_the_newest_version_of_a_file_remains(spark, tmp_path):
     stream = Stream(spark, tmp_path, "raw_files", uploads.merge_uploads)
     kept = upload(4, "kept", 5, 41)
-    stream.deliver(upload(1, "shrinks", 5, 11, 12), upload(2, "empties", 5, 21), upload(3, "ties", 5, 31), kept)
-    stream.deliver(upload(5, "shrinks", 6, 51), upload(6, "empties", 9), upload(7, "ties", 5, "?", 72))
+    first = upload(1, "shrinks", 5, 11, 12), upload(2, "empties", 5, 21), upload(3, "ties", 5, 31)
+    second = upload(5, "shrinks", 6, 51), upload(6, "empties", 9), upload(7, "ties", 5, "?", 72)
+    stream.deliver(*first, kept)
+    stream.deliver(*second)
     stream.crash_and_restart()
     stream.deliver(upload(8, "empties", 7, 81), (9, "kept", datetime(2025, 3, 1), None), kept, kept)
     lines = uploads.read_current_lines(spark, stream.output)
@@ -131,7 +135,8 @@ def test_only_the_newest_version_of_a_file_remains(spark, tmp_path):
 def test_the_profile_starts_empty_and_counts_a_repeated_batch_once(spark, tmp_path):
     stream = Stream(spark, tmp_path, "screenings", statistics.maintain_profile)
     stream.deliver()
-    assert_same_rows(statistics.read_profile(spark, stream.output).select("n", "mean"), [(0, None)] * 9)
+    empty = statistics.read_profile(spark, stream.output)
+    assert_same_rows(empty.select("n", "mean"), [(0, None)] * 9)
     for glucose in (100, 0, 120):
         stream.deliver((glucose, None, None, 0, glucose, *[None] * 7))
     stream.crash_and_restart()
