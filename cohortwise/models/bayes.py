@@ -35,12 +35,14 @@ def class_moments(df: DataFrame, features: Sequence[str], label: str) -> DataFra
     return (
         to_long(df, features, [label])
         .groupBy(F.col(label).alias("class"), "position")
-        .agg(F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance"))
+        .agg(
+            F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
+        )
     )
 
 
 class GaussianModel(Model, HasFeatures):
-    """Adds ``prediction`` and the posterior ``probability`` of class 1; null for a row with gaps."""
+    """Adds ``prediction`` and the posterior ``probability`` of class 1; null with gaps."""
 
     classes = param("classes", "the labels, ascending")
     counts = param("counts", "the training rows of each class")
@@ -75,8 +77,8 @@ class GaussianModel(Model, HasFeatures):
             for value, count, means, variances in per_class
             for feature, mean, variance in zip(self["features"], means, variances)
         ]
-        schema = f"`{label}` int, feature string, n bigint, prior double, mean double, variance double"
-        return small_table(spark, rows, schema)
+        figures = "n bigint, prior double, mean double, variance double"
+        return small_table(spark, rows, f"`{label}` int, feature string, {figures}")
 
     def _log_joints(self, values: Sequence[str]) -> Column:
         """Per class the log of prior times likelihood, up to a constant that all classes share.

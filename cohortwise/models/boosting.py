@@ -66,8 +66,8 @@ def _histograms(
         weights * probability * (1 - probability),
         weights,
     )
-    cells = place[rows] * width + bins
-    sums = [[np.bincount(cell, amount, len(leaves) * width) for cell in cells] for amount in amounts]
+    cells, n_cells = place[rows] * width + bins, len(leaves) * width
+    sums = [[np.bincount(cell, amount, n_cells) for cell in cells] for amount in amounts]
     return np.moveaxis(np.reshape(sums, (len(amounts), len(bins), len(leaves), width)), 2, 0)
 
 

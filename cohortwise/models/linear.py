@@ -103,7 +103,7 @@ def minimise(
 
 
 class LogisticModel(Model, HasFeatures):
-    """Adds the log-odds ``margin``, ``probability`` and ``prediction``; null for a row with gaps."""
+    """Adds the log-odds ``margin``, ``probability`` and ``prediction``; null with gaps."""
 
     coefficients = param("coefficients", "one weight per feature")
     intercept = param("intercept", "the constant term")

@@ -67,7 +67,7 @@ class _KernelSvm(Estimator, HasLabel):
 
 
 class PolynomialModel(Model, HasFeatures):
-    """Adds ``margin``, a polynomial in the features, and ``prediction``; null for a row with gaps."""
+    """Adds ``margin``, a polynomial in the features, and ``prediction``; null with gaps."""
 
     monomials = param("monomials", "per term, the positions of the features that it multiplies")
     coefficients = param("coefficients", "one weight per term")

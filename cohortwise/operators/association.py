@@ -20,7 +20,9 @@ from cohortwise.runtime import materialise, small_table
 Pairs = Sequence[tuple[str, str]]
 
 
-def _binned(df: DataFrame, names: Sequence[str], bins: int, categorical: Sequence[str]) -> DataFrame:
+def _binned(
+    df: DataFrame, names: Sequence[str], bins: int, categorical: Sequence[str]
+) -> DataFrame:
     numeric = [
         name
         for name in names
@@ -130,6 +132,12 @@ def phik_matrix(
     return upper.select(F.inline(F.array_distinct(both_ways)), exact_diagonal.alias("phik"))
 
 
+def as_square(matrix: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A :func:`phik_matrix` with one row per ``column_name`` and one column per partner."""
+    by_row = matrix.groupBy(F.col("col_a").alias("column_name"))
+    return by_row.pivot("col_b", list(columns)).agg(F.max("phik"))
+
+
 def rank_features(
     df: DataFrame,
     candidates: Sequence[str],

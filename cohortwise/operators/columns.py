@@ -81,7 +81,7 @@ def stack(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: ``by``, the column's ``position`` in ``columns``, and a double ``value``."""
+    """One row per cell: ``by``, its ``position`` in ``columns``, and a double ``value``."""
     values = F.array(*columns).cast("array<double>")
     return df.select(*by, F.posexplode(values).alias("position", "value"))
 

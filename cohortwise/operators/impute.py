@@ -6,7 +6,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.gaps import finite
+from cohortwise.functions.gaps import finite, is_finite
 from cohortwise.operators.donors import with_donors
 from cohortwise.operators.quantiles import DEFAULT_RANK_ERROR, approx_quantile, medians
 from cohortwise.runtime import concurrently
@@ -69,9 +69,14 @@ class StatImputer(Estimator, Stage):
         return StatImputerModel(fills=fill_values(dataset, self["strategies"]))
 
 
-def _donor_mean(target: Column) -> Column:
-    donors = F.try_element_at("donors", target)
-    return F.aggregate(donors["value"], F.lit(0.0), lambda total, x: total + x) / F.size(donors)
+def donors_of(target: Column) -> Column:
+    """From the column that :func:`knn_impute` adds, the donors of the gap in ``target``."""
+    return F.try_element_at("donors", target)
+
+
+def _mean_value(donors: Column) -> Column:
+    total = F.aggregate(donors["value"], F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.try_divide(total, F.size(donors))
 
 
 def knn_impute(
@@ -83,7 +88,7 @@ def knn_impute(
     k: int = DONORS,
     reach: float = 1.0,
 ) -> DataFrame:
-    """Fill each gap with the mean of its ``k`` nearest donors, or else with the donors' overall mean.
+    """Fill each gap with the mean of its ``k`` nearest donors, or else of all donors.
 
     Donors come from ``donors``, by default the table itself, and ``keys`` identify them. Distances
     use ``distance_columns``, by default the filled ones, and only ever original values. The column
@@ -95,7 +100,10 @@ def knn_impute(
         lambda: with_donors(df, donors, keys, distance_columns or columns, columns, k, reach),
         lambda: fill_values(donors, dict.fromkeys(columns, "mean")),
     )
-    donated = {name: F.coalesce(finite(F.col(name)), _donor_mean(F.lit(name))) for name in columns}
+    donated = {
+        name: F.coalesce(finite(F.col(name)), _mean_value(donors_of(F.lit(name))))
+        for name in columns
+    }
     return fill_gaps(matched.withColumns(donated), means)
 
 
@@ -113,12 +121,12 @@ def imputation_errors(
     """
     target, truth = F.col("column_name"), F.col("truth")
     known = [
-        F.struct(F.lit(name).alias("column_name"), finite(F.col(name)).cast("double").alias("truth"))
+        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("double").alias("truth"))
         for name in columns
     ]
     hidden = (
         df.select(*keys, *distance_columns, F.inline(F.array(*known)))
-        .where(truth.isNotNull())
+        .where(is_finite(truth))
         .withColumns({name: F.when(target != name, F.col(name)) for name in columns})
     )
     # One more than k, because the row whose value is hidden is among its own donors.
@@ -128,9 +136,8 @@ def imputation_errors(
         lambda: fill_values(df, dict.fromkeys(columns, "mean")),
         lambda: medians(df, columns),
     )
-    others = F.filter(F.try_element_at("donors", target), lambda x: x["donor"] != F.struct(*keys))
-    values = F.slice(others["value"], 1, k)
-    nearby = F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, x: total + x), F.size(values))
+    others = F.filter(donors_of(target), lambda entry: entry["donor"] != F.struct(*keys))
+    nearby = _mean_value(F.slice(others, 1, k))
 
     rows = []
     for name in columns:

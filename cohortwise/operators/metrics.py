@@ -1,4 +1,4 @@
-"""Classification metrics. One aggregation gives the confusion counts, and the rest comes from them."""
+"""Classification metrics. One aggregation gives the confusion counts, and they give the rest."""
 
 from collections.abc import Sequence
 
@@ -15,7 +15,7 @@ BINARY_CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
 
 
 def confusion(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the count ``n`` of each ``actual`` class and ``prediction`` that occur together."""
+    """Per group, the count ``n`` of each pair of ``actual`` class and ``prediction``."""
     cell = [F.col(label).alias("actual"), "prediction"]
     return scored.groupBy(*by, *cell).agg(F.count("*").alias("n"))
 
@@ -98,6 +98,7 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
     # Every report row is a weighted mean over classes; a class's own row is a mean over one.
     support, predicted, correct = F.col("support"), F.col("predicted"), F.col("correct")
     summaries = map(F.lit, ("macro avg", "weighted avg", ACCURACY_ROW))
+    report_rows = F.array(F.col("class").cast("string"), *summaries)
     weight = F.when(F.col("row_name") == "weighted avg", support).otherwise(1)
 
     def mean(score: Column) -> Column:
@@ -106,7 +107,7 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
 
     f1 = mean(ratio_or_zero(2 * correct, support + predicted))
     return (
-        classes.withColumn("row_name", F.explode(F.array(F.col("class").cast("string"), *summaries)))
+        classes.withColumn("row_name", F.explode(report_rows))
         .groupBy(*by, "row_name")
         .agg(
             mean(ratio_or_zero(correct, predicted)).alias("precision_score"),

@@ -69,10 +69,10 @@ def exact_quantiles(
     """Per column, the values interpolated at ``fraction * (n - 1)``, or None without values."""
 
     def holds_wanted_rank(buckets: pd.DataFrame) -> pd.Series:
-        wanted = pd.Series(False, buckets.index)
+        wanted, end = pd.Series(False, buckets.index), buckets.below + buckets.n
         for fraction in fractions:
             rank = fraction * (buckets.total - 1)
-            wanted |= (buckets.below <= np.ceil(rank)) & (np.floor(rank) < buckets.below + buckets.n)
+            wanted |= (buckets.below <= np.ceil(rank)) & (np.floor(rank) < end)
         return wanted
 
     found = {name: [None] * len(fractions) for name in columns}

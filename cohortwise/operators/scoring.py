@@ -78,7 +78,7 @@ def normalize_form(df: DataFrame, fields: Fields) -> DataFrame:
 
 
 def answer(coerced: DataFrame, model: Transformer) -> DataFrame:
-    """Add ``status`` and ``response`` to coerced records, or else their first failure as ``error``."""
+    """Add ``status`` and ``response`` to coerced records, or their first failure as ``error``."""
     status = F.when(F.isnull("error"), messages.status_text(F.col("prediction")))
     return (
         model.transform(coerced.withColumn("error", F.get("failed", 0)))

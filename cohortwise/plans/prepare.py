@@ -84,7 +84,7 @@ def prepare_with_neighbours(spark: SparkSession, source: str, output: str) -> Da
 
 
 def prepare_hand_off(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write raw files as indexed CSV, filling glucose by its mean and insulin and BMI by medians."""
+    """Write raw files as indexed CSV, with mean glucose and median insulin and BMI in gaps."""
     reduced = reduce_to_features(valid_lines(ingest_measurements(spark, source, output)))
     fills, numbered = concurrently(
         spark,

@@ -132,7 +132,7 @@ def compare_unbalanced(spark: SparkSession, source: str, records: str, output: s
 
 
 def train_served_model(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Compare five classifiers on rebalanced cleaned files, and save the boosted one for serving."""
+    """Compare five classifiers on rebalanced cleaned files, and save the boosted one to serve."""
     out = Output(spark, output)
     lines = valid_lines(ingest_training_files(spark, source, output))
     train, test = train_test_split(lines, LINE_KEY, REBALANCED_SPLIT_SEED)

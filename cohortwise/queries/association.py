@@ -33,6 +33,11 @@ def phik_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return association.phik_matrix(marked_screenings(spark, tables), MEASURED)
 
 
+def phik_square_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The same matrix as a square table, for reading it or drawing it as a heat map."""
+    return association.as_square(phik_matrix(spark, tables), MEASURED)
+
+
 def phik_feature_selection(spark: SparkSession, tables: str) -> DataFrame:
     """The candidate features ranked by phi-K with the outcome. The best four are written out."""
     screenings = labelled(marked_screenings(spark, tables), LABEL).select(*SCREENING_KEY, *MEASURED)
@@ -43,7 +48,7 @@ def phik_feature_selection(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def phik_mixed_columns(spark: SparkSession, tables: str) -> DataFrame:
-    """Phi-K between the amounts and the flags of order lines, which mixes numbers and categories."""
+    """Phi-K between the amounts and the flags of order lines: numbers and categories mixed."""
     pairs = list(combinations(LINE_ITEM_AMOUNTS + LINE_ITEM_FLAGS, 2))
     statistics = association.phik_pairs(read_table(spark, tables, "lineitem"), pairs)
     chi2 = F.when(F.col("dof") > 0, F.col("chi2"))

@@ -52,7 +52,7 @@ def entropy_forest_rebalanced(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def boosted_trees_default(spark: SparkSession, tables: str) -> DataFrame:
-    """Every patient predicted by boosted trees with default settings, fitted without rebalancing."""
+    """Every patient predicted by boosted trees with default settings, without rebalancing."""
     trees = train.unbalanced_classifiers()["boosted"]
     return _fit_and_predict(usable_patients(spark, tables), trees, "probability", rebalanced=False)
 
@@ -89,7 +89,7 @@ def logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def gaussian_nb_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """New records scored by the cohort's Gaussian naive Bayes, provided that it saw both classes."""
+    """New records scored by the cohort's Gaussian naive Bayes, if it saw both classes."""
     model = GaussianNaiveBayes(**train.ROLES).fit(usable_patients(spark, tables))
     informed = F.lit(model["classes"] == [0, 1])
     scores = (F.when(informed, F.col(name)).alias(name) for name in ("probability", "prediction"))

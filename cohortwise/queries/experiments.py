@@ -13,7 +13,7 @@ from cohortwise.operators import metrics, resample
 from cohortwise.operators.columns import complete_cases, labelled, stack
 from cohortwise.operators.impute import fill_gaps, impute, knn_impute
 from cohortwise.operators.scoring import score_with
-from cohortwise.operators.split import train_test_split
+from cohortwise.operators.split import train_test_split, with_holdout
 from cohortwise.plans import train
 from cohortwise.plans.end_to_end import clean_train_and_answer
 from cohortwise.queries.inputs import PATIENT_KEY, SCREENING_KEY, marked_screenings, usable_patients
@@ -78,6 +78,26 @@ def gap_treatment_comparison(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def label_leak_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """How much a held-out score is flattered when the outcome helps to choose the donors.
+
+    Gaps are filled with and without the outcome in the distance, and a logistic regression is
+    fitted and tested on the same split of each table.
+    """
+    screenings = labelled(marked_screenings(spark, tables), LABEL)
+    split = with_holdout(screenings, SCREENING_KEY, train.REBALANCED_SPLIT_SEED)
+    distances = {"features": FEATURES, "features_and_outcome": (*FEATURES, LABEL)}
+
+    def held_out_counts(name: str) -> DataFrame:
+        filled = knn_impute(split, SCREENING_KEY, FEATURES, distances[name])
+        rows = train.usable(materialise(filled.select(*FEATURES, LABEL, "is_test")))
+        model = LogisticRegression(**train.ROLES).fit(rows.where(~F.col("is_test")))
+        return metrics.confusion(model.transform(rows.where("is_test")), LABEL)
+
+    counts = concurrently(spark, *(partial(held_out_counts, name) for name in distances))
+    return metrics.binary_scores(stack("distance", dict(zip(distances, counts))), ["distance"])
+
+
 def feature_set_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """What dropping the weak columns costs: one logistic regression for each set of features."""
     # A column that was never measured has no median. As a constant 0 it has no effect on a fit.

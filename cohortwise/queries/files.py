@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.operators.parsing import infer_types
+from cohortwise.operators.parsing import infer_types, parse_typed_lines
 from cohortwise.plans import ingest, prepare
 from cohortwise.runtime import new_folder
 from cohortwise.schema import FEATURES, LABEL, MEASURED, MEASURED_TYPES
@@ -24,6 +24,16 @@ def ingest_cleaned_csv(spark: SparkSession, tables: str) -> DataFrame:
     return lines.select(*LINE_KEY, F.isnull("error").alias("valid"), "row_index", *FEATURES, LABEL)
 
 
+def rejected_lines_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """What to tell a site about its upload: per file and fault, how many lines, and the first."""
+    lines = parse_typed_lines(upload_lines(read_table(spark, tables, "raw_files")), MEASURED_TYPES)
+    counts = lines.groupBy("file_id", "file_name", "error").agg(
+        F.count("error").alias("n_lines"), F.min("line_no").alias("first_line_no")
+    )
+    # A filter on the error itself would be pushed below the parsing, and repeat it.
+    return counts.where(F.col("n_lines") > 0)
+
+
 def infer_csv_types(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw file's column types as its cells suggest them, and whether they are as declared."""
     return infer_types(upload_lines(read_table(spark, tables, "raw_files")), MEASURED_TYPES)

@@ -27,6 +27,10 @@ INGEST_CLEANED_CSV = f"""
            CASE WHEN valid THEN outcome::INT END AS outcome
     FROM judged"""
 
+REJECTED_LINES_BY_FILE = f"""
+    SELECT file_id, file_name, error, count(*) AS n_lines, min(line_no) AS first_line_no
+    FROM {RAW_LINES} JOIN raw_files USING (file_id) WHERE error IS NOT NULL GROUP BY ALL"""
+
 INFER_CSV_TYPES = f"""
     SELECT file_id, column_name,
            CASE WHEN bool_and({number("cell", "int")} IS NOT NULL) THEN 'int'

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from cohortwise.functions.gaps import gap_count
 from cohortwise.operators.columns import labelled, mark_gaps
 from cohortwise.operators.donors import with_donors
-from cohortwise.operators.impute import DONORS, StatImputer, imputation_errors, impute, knn_impute
+from cohortwise.operators.impute import (
+    DONORS,
+    StatImputer,
+    donors_of,
+    imputation_errors,
+    impute,
+    knn_impute,
+)
 from cohortwise.operators.neighbours import APPROXIMATE_REACH
 from cohortwise.operators.split import with_holdout
 from cohortwise.plans.train import REBALANCED_SPLIT_SEED
@@ -27,7 +34,7 @@ def median_impute(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_median_impute(spark: SparkSession, tables: str) -> DataFrame:
-    """Glucose, insulin and BMI filled by medians from a sketch, for when exact ones cost too much."""
+    """Glucose, insulin and BMI filled by medians from a sketch, which never need a second scan."""
     return _filled(marked_screenings(spark, tables), LAB_VALUES, "approx_median")
 
 
@@ -81,7 +88,7 @@ def approx_nearest_donors(spark: SparkSession, tables: str) -> DataFrame:
     gaps = screenings.where(F.isnull("insulin"))
     donors = screenings.where(F.isnotnull("insulin"))
     filled = knn_impute(gaps, SCREENING_KEY, ["insulin"], FEATURES, donors, reach=APPROXIMATE_REACH)
-    found = F.try_element_at("donors", F.lit("insulin"))["donor"]["screening_id"]
+    found = donors_of(F.lit("insulin"))["donor"]["screening_id"]
     ids = F.coalesce(found, F.array().cast("array<bigint>"))
     return filled.select(
         *SCREENING_KEY, F.size(ids).alias("n_donors"), ids.alias("donor_ids"), "insulin"

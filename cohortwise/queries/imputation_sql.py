@@ -33,7 +33,8 @@ def _donors(
               FROM {recipients} r JOIN {donors} d
                    ON {condition or f"r.{target} IS NULL"} AND d.{target} IS NOT NULL
                       AND {shared} > 0
-              QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY round(mean_square, 6), d.id) <= 3)
+              QUALIFY row_number() OVER (PARTITION BY r.id
+                                         ORDER BY round(mean_square, 6), d.id) <= 3)
         GROUP BY id)"""
 
 

@@ -16,7 +16,7 @@ def each(template: str, names: Sequence[str], separator: str = ", ") -> str:
 def number(text: str, type_name: str) -> str:
     """A text that is wholly an ``int`` or a ``double`` as that number, and otherwise null."""
     pattern, value = WHOLE if type_name == "int" else DECIMAL, f"TRY_CAST({text} AS {type_name})"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def cells(source: str, names: Sequence[str], carried: str = "") -> str:

@@ -80,7 +80,8 @@ RAW_HISTOGRAMS = f"SELECT * FROM {_histograms(cells('screenings', MEASURED))}"
 HISTOGRAMS_BEFORE_AFTER_FILL = f"""
     SELECT 'complete' AS stage, *
     FROM {_histograms(cells(f"({COMPLETE_CASES})", [*FEATURES, LABEL]))}
-    UNION ALL SELECT 'filled', * FROM {_histograms(cells(_FILLED_SCREENINGS, [*FEATURES, LABEL]))}"""
+    UNION ALL
+    SELECT 'filled', * FROM {_histograms(cells(_FILLED_SCREENINGS, [*FEATURES, LABEL]))}"""
 
 CLASS_MEANS_AFTER_FILL = f"""
     SELECT outcome, count(*) AS n, {each("avg(@) AS mean_@", FEATURES)}

@@ -57,7 +57,7 @@ def tomek_links(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def remove_tomek_links(spark: SparkSession, tables: str) -> DataFrame:
-    """The usable patients without those pairs, which leaves a cleaner border between the classes."""
+    """The usable patients without those pairs, for a cleaner border between the classes."""
     return resample.remove_tomek_links(usable_patients(spark, tables), PATIENT_KEY, FEATURES, LABEL)
 
 

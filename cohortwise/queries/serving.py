@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.messages import status_text
-from cohortwise.operators.scoring import coerce_json, normalize_form, score_with
+from cohortwise.operators.scoring import (
+    coerce_json,
+    normalize_form,
+    score_form,
+    score_text,
+    score_with,
+)
 from cohortwise.plans import serve
 from cohortwise.queries.inputs import new_records, served_model
 from cohortwise.runtime import new_folder, spread
@@ -81,3 +87,16 @@ def score_web_forms(spark: SparkSession, tables: str) -> DataFrame:
     """For every form entry, the request that the web form sends and the reply that it gets."""
     model, source = table_path(tables, "model_trees"), table_path(tables, "form_entries")
     return serve.answer_web_forms(spark, model, source, new_folder(spark, "form-answers"))
+
+
+def front_end_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the same typed entry gets each answer from the text boxes and from the web form.
+
+    The form rounds numbers and forgives blanks and units, so the two can differ. A null status
+    means that the entry was rejected.
+    """
+    model, entries = served_model(spark, tables), read_table(spark, tables, "form_entries")
+    typed = spread(entries, "entry_id").withColumn("boxes", F.struct(*FEATURES))
+    strict = score_text(typed, model, REQUEST_FIELDS).selectExpr("boxes.*", "status AS text_status")
+    both = score_form(strict, model, REQUEST_FIELDS).withColumnRenamed("status", "form_status")
+    return both.groupBy("text_status", "form_status").agg(F.count("*").alias("n"))

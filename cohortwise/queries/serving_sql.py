@@ -92,3 +92,8 @@ SCORE_WEB_FORMS = f"""
                 || '"age":' || coalesce(age::VARCHAR, 'null') || '}}' AS payload,
            response, error
     FROM {_answered("entries")}"""
+
+FRONT_END_AGREEMENT = f"""
+    SELECT status AS text_status, json_extract_string(response, '$.status') AS form_status,
+           count(*) AS n
+    FROM ({SCORE_TEXT_ENTRIES}) JOIN ({SCORE_WEB_FORMS}) USING (entry_id) GROUP BY ALL"""

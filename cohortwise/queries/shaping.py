@@ -8,7 +8,7 @@ from cohortwise.operators import columns
 from cohortwise.operators.ranking import head, tail
 from cohortwise.operators.split import with_holdout
 from cohortwise.plans.train import REBALANCED_SPLIT_SEED, UNBALANCED_SPLIT_SEED
-from cohortwise.queries.inputs import SCREENING_KEY, marked_screenings, new_records
+from cohortwise.queries.inputs import SCREENING_KEY, new_records
 from cohortwise.schema import FEATURES, LABEL, MEASURED
 from cohortwise.sources.tables import read_table
 
@@ -23,8 +23,10 @@ def preview_head_tail(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mark_zero_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """The screenings with null in place of the zeros that mean "not measured"."""
-    return marked_screenings(spark, tables).select(*SCREENING_KEY, *MEASURED)
+    """The screenings with null for "not measured", in all but the first and the last column."""
+    screenings = read_table(spark, tables, "screenings").select(*SCREENING_KEY, *MEASURED)
+    inner = columns.select_range(screenings.drop(*SCREENING_KEY), 1, -1)
+    return columns.mark_gaps(screenings, inner.columns)
 
 
 def null_mask(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,7 +54,7 @@ def expand_feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, tables: str) -> DataFrame:
-    """Which screenings are in the held-out fifth, under each of the two seeds that training uses."""
+    """Which screenings are in the held-out fifth, under each of the two training seeds."""
     ids = read_table(spark, tables, "screenings").select(*SCREENING_KEY)
     for seed in (REBALANCED_SPLIT_SEED, UNBALANCED_SPLIT_SEED):
         ids = with_holdout(ids, SCREENING_KEY, seed, name=f"test_{seed}")

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 
 
 def nearest_rows(points: dict, k: int) -> dict:
@@ -33,6 +34,16 @@ def donors_of(row: tuple, target: int, donors: dict, k: int) -> list:
     return [key for _, key in sorted(ranked)[:k]]
 
 
+def filled_from_donors(table: pd.DataFrame, n_targets: int) -> np.ndarray:
+    """The table's first columns, with the mean of three donors or of the column in each gap."""
+    rows = dict(zip(table.index, table.astype(object).where(table.notna(), None).values.tolist()))
+    filled = table.to_numpy(float, copy=True)[:, :n_targets]
+    for at, target in np.argwhere(np.isnan(filled)):
+        given = [rows[key][target] for key in donors_of(rows[table.index[at]], target, rows, 3)]
+        filled[at, target] = np.mean(given or table.iloc[:, target])
+    return filled
+
+
 def logistic_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The L2 logistic regression whose intercept, which comes last, is penalised too."""
     x = np.column_stack([x, np.ones(len(x))])
@@ -85,6 +96,19 @@ def chi_square_of(a: np.ndarray, b: np.ndarray) -> tuple[float, int, int]:
     return ((observed - expected) ** 2 / expected).sum(), *observed.shape
 
 
+def leaf_sum(trees: list, record: dict) -> float:
+    """The sum of the leaves that a record reaches by walking each tree from its root."""
+    total = 0.0
+    for tree in trees:
+        node = tree[0]
+        while node.feature is not None:
+            value = record[node.feature]
+            by_value = node.if_below if value < node.threshold else node.if_not_below
+            node = tree[node.if_missing if math.isnan(value) else by_value]
+        total += node.leaf_value
+    return total
+
+
 def impurity(kind: str, counts: np.ndarray) -> float:
     """The Gini impurity or the entropy of class counts, times their sum."""
     shares = counts[counts > 1e-9] / counts.sum()

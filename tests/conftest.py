@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cohortwise.runtime import build_session
+from tests.odd_rows import write_with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,10 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_tables(small_tables, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("tables")
+    write_with_odd_rows(small_tables, folder)
+    return str(folder)

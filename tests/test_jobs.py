@@ -111,7 +111,7 @@ def test_models_are_compared_after_filling_from_neighbours(spark, tables, tmp_pa
     check_comparison(result, tmp_path, dict.fromkeys(train.rebalanced_classifiers(), 0.75))
 
 
-def test_raw_files_lead_to_sensible_answers_and_the_last_stage_stands_alone(spark, tables, tmp_path):
+def test_raw_files_lead_to_sound_answers_and_the_last_stage_stands_alone(spark, tables, tmp_path):
     source, log = (table_path(tables, name) for name in ("raw_files", "score_requests"))
     answers = end_to_end.clean_train_and_answer(spark, source, log, str(tmp_path)).toArrow()
     rows = answers.to_pandas().merge(coerce_request_fields(spark, tables).toArrow().to_pandas())

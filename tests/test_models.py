@@ -10,6 +10,7 @@ from cohortwise.models.bayes import ComplementNaiveBayes, GaussianNaiveBayes
 from cohortwise.models.blocks import TrainingBlocks
 from cohortwise.models.boosting import BoostedTrees
 from cohortwise.models.forest import IMPURITIES, RandomForest
+from cohortwise.models.leaves import leaf_sums, leaf_tables
 from cohortwise.models.linear import LogisticRegression
 from cohortwise.models.svm import PolynomialSvm, SigmoidSvm
 from cohortwise.models.trees import Node, TreeEnsembleModel
@@ -156,7 +157,8 @@ def test_the_sigmoid_svm_with_every_row_as_landmark_is_the_krein_space_solution(
 
 
 def test_gaussian_bayes_gives_far_off_records_a_probability(spark, table):
-    records = as_table(spark, np.array([[1e300, 0, 0], [-1e9, 1e9, 0], [math.nan, 1, 1]]), np.zeros(3, int))
+    values = np.array([[1e300, 0, 0], [-1e9, 1e9, 0], [math.nan, 1, 1]])
+    records = as_table(spark, values, np.zeros(3, int))
     first, second, gap = scores(GaussianNaiveBayes(**ROLES).fit(table), records, "probability")
     assert 0 <= first <= 1 and 0 <= second <= 1 and gap is None
 
@@ -208,7 +210,8 @@ def test_a_reloaded_pipeline_scores_alike_and_binds_by_name(spark, table, tmp_pa
     fitted = Pipeline(stages=[*cleaning, classifier]).fit(table)
     save_model(fitted, str(tmp_path / "model"))
     expected = fitted.transform(table)
-    reloaded = load_model(spark, str(tmp_path / "model")).transform(table.select(table.columns[::-1]))
+    reordered = table.select(table.columns[::-1])
+    reloaded = load_model(spark, str(tmp_path / "model")).transform(reordered)
     assert_same_rows(reloaded.select(expected.columns), expected, tolerance=1e-12)
 
 
@@ -220,6 +223,30 @@ def test_a_tree_routes_equal_and_missing_values(spark):
     assert scores(model, df, "prediction").tolist() == [0, 1, 0, 0, 0]
 
 
+def test_leaf_tables_agree_with_walking_trees_of_any_shape():
+    random, names = np.random.default_rng(9), ["a", "b", "c"]
+
+    def random_tree(n_splits):
+        tree = [Node(leaf_value=1.0)]
+        for _ in range(n_splits):
+            leaf = random.choice([at for at, node in enumerate(tree) if node.feature is None])
+            children = len(tree) + random.permutation(2)
+            rule = random.choice(names), random.integers(-20, 20) / 2
+            tree[leaf] = Node(*rule, *children, random.choice(children))
+            tree += [Node(leaf_value=value) for value in random.normal(size=2)]
+        return tree
+
+    trees = [random_tree(size) for size in [0, 1, 63, 64, 65, 300] * 8]
+    rows = random.choice([*np.arange(-11, 11, 0.5), np.nan, np.inf, -np.inf], (1100, 3))
+    expected = [brute_force.leaf_sum(trees, dict(zip(names, row))) for row in rows]
+    assert leaf_sums(leaf_tables(trees, names), rows.T) == pytest.approx(expected)
+
+
+def test_a_tree_with_a_cycle_is_refused():
+    with pytest.raises(ValueError, match="exactly one way"):
+        leaf_tables([[Node("a", 1.0, 0, 1, 1), Node(leaf_value=1.0)]], ["a"])
+
+
 def test_the_report_scores_a_class_that_is_never_predicted_or_never_true(spark):
     scored = spark.createDataFrame([(0, 0), (0, 0), (1, 0), (1, 2)], "y int, prediction int")
     expected = [

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortwise.operators import boxtree, cells, search
-from cohortwise.operators.donors import with_donors
+from cohortwise.operators.donors import donor_groups, with_donors
 from cohortwise.operators.impute import knn_impute
 from cohortwise.operators.neighbours import APPROXIMATE_REACH, with_neighbours
 from tests import brute_force
@@ -111,10 +111,18 @@ def test_the_rows_of_a_hot_point_are_split_when_answers_are_joined_back(spark):
         assert "skew=true" in final_plan(with_neighbours(rows, ["id"], ["a"], 1))
 
 
-def test_donors_equal_brute_force_for_every_pattern_of_gaps(spark, tiny_tasks):
+def test_only_common_patterns_of_gaps_get_a_layout_of_their_own():
+    needs = {0b011: 400_000, 0b101: 2_000, 0b001: 50}
+    groups = donor_groups(needs, {0b111: 500_000, **needs}, target_bits=0b111)
+    of_complete_donors = {group.axes: group.needs for group in groups if group.offer == 0b111}
+    assert of_complete_donors == {0b011: [0b011], 0b111: [0b101, 0b001]}
+
+
+@pytest.mark.parametrize("gap_share", [0.04, 0.3])
+def test_donors_equal_brute_force_for_every_pattern_of_gaps(spark, tiny_tasks, gap_share):
     random = np.random.default_rng(3)
     points = {
-        key: tuple(None if random.random() < 0.3 else value for value in point)
+        key: tuple(None if random.random() < gap_share else value for value in point)
         for key, point in awkward_points(600).items()
     }
     table = as_table(spark, points)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortwise.operators import columns, profile, quantiles
@@ -81,6 +82,21 @@ def test_summaries_are_exact_when_groups_span_several_slices(spark):
         assert_same_rows(quartiles, [(row[0], *row[7:10]) for row in expected], 1e-15)
 
 
+def test_quantiles_are_exact_for_values_that_need_every_refinement(spark):
+    random = np.random.default_rng(8)
+    values = {
+        "adjacent": 1e6 + random.integers(0, 500, 3000) * np.spacing(1e6),
+        "vast": random.choice([-1, 1], 3000) * 10 ** random.uniform(-320, 300, 3000),
+        "piled": np.where(random.random(3000) < 0.33, -0.0, random.normal(size=3000)),
+    }
+    df, fractions = spark.createDataFrame(pa.table(values)), [0, 0.25, 0.5, 0.9, 1]
+    found = quantiles.exact_quantiles(df, df.columns, fractions)
+    for name, column in values.items():
+        assert found[name] == pytest.approx(np.quantile(column, fractions), rel=3e-16, abs=0)
+    cuts = quantiles.quantile_cuts(df, ["adjacent"], 10)["adjacent"]
+    assert np.bincount(np.digitize(values["adjacent"], cuts)) == pytest.approx([300] * 10, abs=20)
+
+
 def test_quantile_cuts_make_equal_parts_and_do_not_repeat(spark):
     df = spark.range(1000).selectExpr("id AS even", "least(id, 100) AS piled", "1 AS flat")
     cuts = quantiles.quantile_cuts(df, df.columns, 4)

@@ -1,4 +1,4 @@
-"""Each query that SQL can state, against DuckDB on the same tables."""
+"""Each query that SQL can state, against DuckDB on tables with odd rows and many copies."""
 
 import pytest
 
@@ -8,9 +8,9 @@ QUERIES = queries_with_sql()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql_and_has_a_plan_that_scales(spark, small_tables, name):
+def test_query_matches_its_sql_and_has_a_plan_that_scales(spark, odd_tables, name):
     query, statement = QUERIES[name]
-    result = query(spark, small_tables)
-    assert_matches_sql(result, small_tables, statement)
+    result = query(spark, odd_tables)
+    assert_matches_sql(result, odd_tables, statement)
     plan = plan_of(result)
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from cohortwise.functions.phik import phik_value
+from cohortwise.operators.split import with_holdout
 from cohortwise.queries import (
     association,
     classifiers,
@@ -67,6 +68,12 @@ def test_phik_matrix(spark, tables, screenings):
         assert value == pytest.approx(expected_phik(screenings, a, b), abs=1e-8)
 
 
+def test_phik_square_table(spark, tables, screenings):
+    square = frame(association.phik_square_table(spark, tables)).set_index("column_name")
+    expected = [[expected_phik(screenings, a, b) for b in MEASURED] for a in MEASURED]
+    assert square.loc[list(MEASURED)].to_numpy() == pytest.approx(np.array(expected), abs=1e-8)
+
+
 def test_phik_feature_selection(spark, tables, labelled):
     expected = {name: expected_phik(labelled, name, "outcome") for name in PREDICTORS}
     ranking = association.phik_feature_selection(spark, tables).orderBy("place").collect()
@@ -89,7 +96,8 @@ def test_approximate_quartiles_keep_their_rank_error(spark, tables, screenings):
     for name, pct, n, estimate in rows:
         values = screenings[name].dropna()
         assert n == len(values) and (values == estimate).any()
-        assert (values < estimate).mean() - 0.001 <= pct / 100 <= (values <= estimate).mean() + 0.001
+        below, at_or_below = (values < estimate).mean(), (values <= estimate).mean()
+        assert below - 0.001 <= pct / 100 <= at_or_below + 0.001
 
 
 def test_approximate_medians_fill_only_the_gaps(spark, tables, screenings):
@@ -122,8 +130,9 @@ def test_approximate_donors_are_nearly_always_true_ones(spark, tables, screening
     features = screenings[X]
     donors, hits = features.dropna(subset="insulin"), []
     for row in result:
-        squares = np.ma.masked_invalid(donors.to_numpy() - features.loc[row.screening_id].to_numpy())
-        distances = (squares * squares).mean(axis=1).filled(np.inf)
+        recipient = features.loc[row.screening_id].to_numpy()
+        differences = np.ma.masked_invalid(donors.to_numpy() - recipient)
+        distances = (differences * differences).mean(axis=1).filled(np.inf)
         chosen = donors.index.get_indexer(row.donor_ids)
         assert row.n_donors == len(set(chosen)) == min(3, np.isfinite(distances).sum())
         assert (np.diff(distances[chosen]) > -1e-6).all()
@@ -214,13 +223,26 @@ def test_feature_set_comparison(spark, tables, labelled):
         assert scores == pytest.approx(expected, rel=1e-9)
 
 
+def test_label_leak_comparison(spark, small_tables):
+    screenings = inputs.marked_screenings(spark, small_tables).where("outcome IN (0, 1)")
+    table = frame(with_holdout(screenings, ["screening_id"], 300)).set_index("screening_id")
+    y, test = table.outcome.to_numpy(), table.is_test.to_numpy()
+    result = frame(experiments.label_leak_comparison(spark, small_tables)).set_index("distance")
+    for name, columns in {"features": X, "features_and_outcome": [*X, "outcome"]}.items():
+        x = brute_force.filled_from_donors(table[columns], len(X))
+        *weights, intercept = brute_force.logistic_weights(x[~test], y[~test])
+        cells = np.bincount(2 * y[test] + (x[test] @ weights + intercept > 0))
+        assert result.loc[name, ["tn", "fp", "fn", "tp"]].tolist() == cells.tolist()
+
+
 def test_oversampling_finds_more_positives(spark, tables, patients):
     rows = frame(experiments.rebalancing_comparison(spark, tables)).set_index("variant")
     assert (rows.n_test == math.ceil(len(patients) / 5)).all()
     assert (rows.fit_0 + rows.fit_1 + rows.n_test)["none"] == len(patients)
     excess = rows.fit_0 - rows.fit_1
     assert excess["smote"] == excess["smote_tomek"] == 0 and excess["tomek"] == excess["none"]
-    assert rows.fit_0["smote_tomek"] < rows.fit_0["smote"] == rows.fit_0["none"] > rows.fit_0["tomek"]
+    larger = rows.fit_0
+    assert larger["smote_tomek"] < larger["smote"] == larger["none"] > larger["tomek"]
     assert ((rows.tp + rows.tn) / rows.n_test >= 0.76).all()
     assert min(rows.tp["smote"], rows.tp["smote_tomek"]) > rows.tp["none"]
 

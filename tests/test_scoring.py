@@ -1,4 +1,4 @@
-"""Reading requests and form entries. All inputs are made up, many of them deliberately corrupted."""
+"""Reading requests and form entries. All inputs are made up, many deliberately corrupted."""
 
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -22,7 +22,8 @@ def bodies(spark, texts):
 
 
 def boxes(spark, entries):
-    return spark.createDataFrame([(x, n, x, n) for x, n in entries], "a string, b string, x string, n string")
+    rows = [(x, n, x, n) for x, n in entries]
+    return spark.createDataFrame(rows, "a string, b string, x string, n string")
 
 
 def test_json_fields_are_coerced_one_by_one(spark):
