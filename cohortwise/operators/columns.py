@@ -74,6 +74,13 @@ def expand(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
     return checked.withColumns(values).drop(vector)
 
 
+def one_row_per_entry(df: DataFrame, entries: str) -> DataFrame:
+    """Replace a list column by each of its elements as ``entry``, with its ``place`` from 1."""
+    # From a plain explode Spark infers a filter, which would compute the list a second time.
+    exploded = df.select("*", F.posexplode_outer(entries).alias("place", "entry")).drop(entries)
+    return exploded.where(F.isnotnull("place")).withColumn("place", F.col("place") + 1)
+
+
 def stack(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all tables, each under its table's key in a first column called ``name``."""
     tagged = (df.select(F.lit(key).alias(name), "*") for key, df in tables.items())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import gap_count
-from cohortwise.operators.columns import labelled, mark_gaps
+from cohortwise.operators.columns import labelled, mark_gaps, one_row_per_entry
 from cohortwise.operators.donors import with_donors
 from cohortwise.operators.impute import (
     DONORS,
@@ -55,17 +55,14 @@ def nearest_donors(spark: SparkSession, tables: str) -> DataFrame:
     """
     screenings = marked_screenings(spark, tables)
     matched = with_donors(screenings, screenings, SCREENING_KEY, FEATURES, FEATURES, DONORS)
-    return (
-        matched.select(*SCREENING_KEY, F.explode("donors").alias("column_name", "donors"))
-        .select(*SCREENING_KEY, "column_name", F.posexplode("donors").alias("position", "entry"))
-        .select(
-            *SCREENING_KEY,
-            "column_name",
-            (F.col("position") + 1).alias("place"),
-            F.col("entry.donor.screening_id").alias("donor_id"),
-            F.col("entry.value").alias("donor_value"),
-            F.sqrt(len(FEATURES) * F.col("entry.mean_square")).alias("distance"),
-        )
+    gaps = matched.select(*SCREENING_KEY, F.explode_outer("donors").alias("column_name", "donors"))
+    return one_row_per_entry(gaps, "donors").select(
+        *SCREENING_KEY,
+        "column_name",
+        "place",
+        F.col("entry.donor.screening_id").alias("donor_id"),
+        F.col("entry.value").alias("donor_value"),
+        F.sqrt(len(FEATURES) * F.col("entry.mean_square")).alias("distance"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators import resample
+from cohortwise.operators.columns import one_row_per_entry
 from cohortwise.operators.neighbours import APPROXIMATE_REACH, with_neighbours
 from cohortwise.plans.train import write_class_counts
 from cohortwise.queries.inputs import PATIENT_KEY, usable_patients
@@ -13,16 +14,10 @@ from cohortwise.sources.output import Output
 
 def _minority_neighbours(patients: DataFrame, reach: float) -> DataFrame:
     minority = patients.where(F.col(LABEL) == resample.imbalance(patients, LABEL).minority)
-    return (
-        with_neighbours(minority, PATIENT_KEY, FEATURES, resample.NEIGHBOURS, reach)
-        .select("patient_id", F.posexplode("neighbours").alias("position", "entry"))
-        .select(
-            "patient_id",
-            (F.col("position") + 1).alias("place"),
-            F.col("entry.neighbour.patient_id").alias("neighbour_id"),
-            "entry.distance",
-        )
-    )
+    matched = with_neighbours(minority, PATIENT_KEY, FEATURES, resample.NEIGHBOURS, reach)
+    neighbour_id = F.col("entry.neighbour.patient_id").alias("neighbour_id")
+    pairs = one_row_per_entry(matched, "neighbours")
+    return pairs.select("patient_id", "place", neighbour_id, "entry.distance")
 
 
 def minority_neighbours(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming jobs backfilled from the stored tables, with a restart after every batch."""
+"""The streaming jobs, backfilled from the stored tables in several batches."""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,64 +6,67 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwise.runtime import new_folder, spread
+from cohortwise.runtime import new_folder
 from cohortwise.schema import LABEL
 from cohortwise.sources.tables import read_table, table_path
 from cohortwise.streaming import requests, statistics, uploads
-from cohortwise.streaming.control import replay
+from cohortwise.streaming.control import backfill
 
 Job = Callable[..., StreamingQuery]
 
 
-def _backfill(table: DataFrame, job: Job, order: str | None = None) -> str:
-    """Replay a table through a job in a new folder, and return the job's output location."""
-    folder = new_folder(table.sparkSession, "stream")
-    locations = {name: f"{folder}/{name}" for name in ("source", "output", "progress")}
-    replay(table, locations["source"], partial(job, table.sparkSession, **locations), order=order)
-    return locations["output"]
+def _run(spark: SparkSession, tables: str, name: str, job: Job, order: str | None = None) -> str:
+    """Backfill a job from the table ``name`` in a new folder, and return its output location."""
+    folder = new_folder(spark, "stream")
+    output = f"{folder}/output"
+    start = partial(job, spark, output=output, progress=f"{folder}/progress")
+    table, path = read_table(spark, tables, name), table_path(tables, name)
+    backfill(table, path, f"{folder}/inbox", start, order=order)
+    return output
 
 
-def _backfill_requests(spark: SparkSession, tables: str, job: Job) -> str:
+def _run_on_requests(spark: SparkSession, tables: str, job: Job) -> str:
     with_model = partial(job, model=table_path(tables, "model_trees"))
-    return _backfill(spread(read_table(spark, tables, "score_requests")), with_model)
+    return _run(spark, tables, "score_requests", with_model)
 
 
 def score_request_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The streaming service's response to every delivery of a request."""
-    output = _backfill_requests(spark, tables, requests.answer_arrivals)
+    output = _run_on_requests(spark, tables, requests.answer_arrivals)
     return requests.read_responses(spark, output)
 
 
 def upsert_responses(spark: SparkSession, tables: str) -> DataFrame:
     """One answer per request, however its deliveries are spread over the batches."""
-    return requests.read_answers(spark, _backfill_requests(spark, tables, requests.upsert_answers))
+    output = _run_on_requests(spark, tables, requests.upsert_answers)
+    return requests.read_answers(spark, output)
 
 
 def stream_daily_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct requests per day and status, late and redelivered ones counted once each."""
-    output = _backfill_requests(spark, tables, requests.count_daily_statuses)
+    output = _run_on_requests(spark, tables, requests.count_daily_statuses)
     return requests.read_daily_counts(spark, output)
 
 
 def stream_ingest_csv(spark: SparkSession, tables: str) -> DataFrame:
     """The features of all valid lines, appended as their files arrive."""
-    files = read_table(spark, tables, "raw_files")
-    return uploads.read_ingested(spark, _backfill(files, uploads.ingest_uploads, "file_id"))
+    output = _run(spark, tables, "raw_files", uploads.ingest_uploads)
+    return uploads.read_ingested(spark, output)
 
 
 def merge_reuploaded_files(spark: SparkSession, tables: str) -> DataFrame:
     """The valid lines of each file's newest version, kept current as versions arrive."""
-    files = read_table(spark, tables, "raw_files")
-    return uploads.read_current_lines(spark, _backfill(files, uploads.merge_uploads, "file_id"))
+    output = _run(spark, tables, "raw_files", uploads.merge_uploads, order="file_id")
+    return uploads.read_current_lines(spark, output)
 
 
 def stream_running_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Each column's gap count, mean, spread and range after the last batch of screenings."""
-    screenings = read_table(spark, tables, "screenings")
-    return statistics.read_profile(spark, _backfill(screenings, statistics.maintain_profile))
+    output = _run(spark, tables, "screenings", statistics.maintain_profile)
+    return statistics.read_profile(spark, output)
 
 
 def stream_gaussian_nb(spark: SparkSession, tables: str) -> DataFrame:
     """The parameters of the naive Bayes model saved after the last batch of patients."""
-    output = _backfill(read_table(spark, tables, "cohort"), statistics.maintain_bayes_model)
+    output = _run(spark, tables, "cohort", statistics.maintain_bayes_model)
     return statistics.read_bayes_model(spark, output).parameter_table(spark, LABEL)

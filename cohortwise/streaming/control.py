@@ -1,4 +1,4 @@
-"""Opening and starting streams, and replaying a stored table through one."""
+"""Opening and starting streams, and backfilling them from stored tables."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortwise.runtime import fills_cluster, parallelism
 from cohortwise.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of about one scan split per core.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# A backfill delivers one file per core, unless they would be smaller than this.
+_MIN_ROWS_PER_FILE = 10_000
+
 # State with one entry per input key belongs on disk, not on the executors' heaps.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -68,19 +72,26 @@ def _batch_number(table: DataFrame, batches: int, order: str | None) -> Column:
     return sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def replay(
+def backfill(
     table: DataFrame,
-    source: str,
-    job: Callable[[], StreamingQuery],
+    path: str,
+    inbox: str,
+    job: Callable[..., StreamingQuery],
     batches: int = 3,
     order: str | None = None,
 ) -> None:
-    """Backfill a job from a stored table, by delivering all its rows to ``source`` in batches.
+    """Run a job over all rows of the ``table`` stored at ``path``, in at least ``batches`` batches.
 
-    The job is started for each batch and stops after it. Batches follow the numeric, never null
-    column ``order``; without it the rows are dealt out regardless of their content.
+    A table that is large enough for so many is streamed from where it lies. A smaller one is
+    delivered to ``inbox`` piece by piece, and the job is restarted for each piece. The pieces
+    follow the numeric, never null column ``order``, or else are dealt out regardless of content.
     """
+    if fills_cluster(table, batches) and len(table.inputFiles()) >= batches:
+        job(source=path).awaitTermination()
+        return
     number = _batch_number(table, batches, order)
+    rows_per_file = max(table.count() // (batches * parallelism(table)), _MIN_ROWS_PER_FILE)
     for batch in range(batches):
-        table.where(number == batch).write.parquet(source, mode="append")
-        job().awaitTermination()
+        piece = table.where(number == batch).write.option("maxRecordsPerFile", rows_per_file)
+        piece.parquet(inbox, mode="append")
+        job(source=inbox).awaitTermination()

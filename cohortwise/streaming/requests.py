@@ -4,6 +4,9 @@
 is loaded once, when the job starts.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -93,6 +96,13 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
     return _answer_table(Output(spark, output)).read().drop("bucket")
 
 
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` would send every copy of a request to the same task."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def count_daily_statuses(
     spark: SparkSession,
     model: str,
@@ -106,13 +116,13 @@ def count_daily_statuses(
     A watermark would drop late requests and count late redeliveries again, so there is none. The
     ids seen so far are kept on disk instead.
     """
+    statuses = _scored_arrivals(spark, model, source).select(
+        "request_id",
+        F.to_date("received_at").alias("received_on"),
+        F.coalesce("status", F.lit(REJECTED_STATUS)).alias("status"),
+    )
     counts = (
-        _scored_arrivals(spark, model, source)
-        .select(
-            "request_id",
-            F.to_date("received_at").alias("received_on"),
-            F.coalesce("status", F.lit(REJECTED_STATUS)).alias("status"),
-        )
+        statuses.mapInArrow(_without_local_copies, statuses.schema.toNullable())
         .dropDuplicates(["request_id"])
         .groupBy("received_on", "status")
         .agg(F.count("*").alias("n_requests"))

@@ -67,18 +67,22 @@ def _log_versions(uploads: DataFrame, log: str) -> DataFrame:
 
 
 def _changes(uploads: DataFrame, versions: DataFrame) -> DataFrame:
-    """The new rows of every version that a batch brings or replaces."""
+    """The new rows of every version that a batch brings or replaces.
+
+    Bad lines stay for now, since a filter on them would be pushed below the parsing and repeat it.
+    """
     newest = versions.where("is_newest").select("file_id")
-    lines = parse_typed_lines(upload_lines(uploads), MEASURED_TYPES).where(F.isnull("error"))
-    current = lines.join(newest, "file_id", "left_semi").drop("written_at", "indexed", "text")
-    affected = versions.where(F.isnull("is_newest")).select("file_id")
-    affected = affected.union(uploads.select("file_id"))
-    return current.drop("error").unionByName(affected, allowMissingColumns=True).distinct()
+    outdated = versions.where(F.isnull("is_newest")).select("file_id")
+    lines = upload_lines(uploads).join(newest, "file_id", "left_semi")
+    parsed = parse_typed_lines(lines, MEASURED_TYPES).drop("written_at", "indexed", "text")
+    affected = outdated.union(uploads.select("file_id"))
+    return parsed.unionByName(affected, allowMissingColumns=True).distinct()
 
 
 def _replace_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
     affected = changes.where(F.isnull("line_no")).select("file_id")
-    return current.join(affected, "file_id", "left_anti").unionByName(changes)
+    valid = changes.where(F.isnull("error")).drop("error")
+    return current.join(affected, "file_id", "left_anti").unionByName(valid)
 
 
 def merge_uploads(

@@ -11,8 +11,8 @@ import pytest
 
 from cohortwise.models.trees import Node, TreeEnsembleModel
 from cohortwise.sources.model_store import save_model
-from cohortwise.sources.tables import SCHEMAS
-from cohortwise.streaming import requests, statistics, uploads
+from cohortwise.sources.tables import SCHEMAS, read_as, read_table
+from cohortwise.streaming import control, requests, statistics, uploads
 from tests.support import assert_same_rows
 
 
@@ -142,3 +142,16 @@ def test_the_profile_starts_empty_and_counts_a_repeated_batch_once(spark, tmp_pa
     stream.crash_and_restart()
     profile = statistics.read_profile(spark, stream.output).where("column_name = 'glucose'")
     assert_same_rows(profile, [("glucose", 1, 2, 110.0, 200**0.5, 100.0, 120.0)])
+
+
+def test_a_large_table_is_backfilled_without_a_copy(spark, small_tables, tmp_path, monkeypatch):
+    stream = Stream(spark, tmp_path, "screenings", statistics.maintain_profile)
+    read_table(spark, small_tables, "screenings").repartition(3).write.parquet(stream.source)
+    monkeypatch.setattr(control, "_BATCH_BYTES_PER_CORE", 50)
+    monkeypatch.setattr(control, "fills_cluster", lambda table, waves: True)
+    table = read_as(spark, stream.source, "screenings")
+    control.backfill(table, stream.source, str(tmp_path / "inbox"), stream.job)
+    assert len(list(Path(stream.progress, "commits").glob("[0-9]*"))) == 3
+    assert not (tmp_path / "inbox").exists()
+    profile = statistics.read_profile(spark, stream.output).collect()
+    assert {row.n + row.n_gaps for row in profile} == {table.count()}
