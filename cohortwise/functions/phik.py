@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A table's grid has to fit in a task. A column with that many categories is an identifier anyway.
+MAX_GRID_CELLS = 50_000
+
 _GRID_LIMIT = 5.0
 _PANELS = 64
 _QUADRATURE_POINTS = 8
@@ -29,6 +32,8 @@ def phik_value(chi2: float, n: int, rows: int, columns: int) -> float | None:
     noise, maximum = (rows - 1) * (columns - 1), n * (min(rows, columns) - 1)
     if min(chi2, maximum) <= noise:
         return 0.0
+    if rows * columns > MAX_GRID_CELLS:
+        raise ValueError(f"too many categories for phi-K: {rows} by {columns}")
 
     xs = np.linspace(-_GRID_LIMIT, _GRID_LIMIT, rows + 1)
     ys = np.linspace(-_GRID_LIMIT, _GRID_LIMIT, columns + 1)

@@ -49,6 +49,12 @@ def _entropy(counts: np.ndarray) -> np.ndarray:
 IMPURITIES = {"gini": _gini, "entropy": _entropy}
 
 
+def _bootstrap(random: np.random.Generator, weights: np.ndarray) -> np.ndarray:
+    """A Poisson draw for each weight. Scattering hits is the faster way to draw its first unit."""
+    hits = random.integers(len(weights), size=random.poisson(len(weights)))
+    return np.bincount(hits, minlength=len(weights)) + random.poisson(weights - 1)
+
+
 def _class_counts(
     seed: int, width: int, frontier: Frontier, block: Block
 ) -> Iterator[tuple[int, np.ndarray]]:
@@ -56,8 +62,8 @@ def _class_counts(
     # Seeding by content gives a block the same sample in every pass, wherever it is computed.
     fingerprint = [zlib.crc32(array.tobytes()) for array in (block.values, block.labels)]
     for number, (routes, leaves, tried) in frontier.items():
-        draws = np.random.default_rng([seed, number, *fingerprint]).poisson(block.weights)
-        sample = np.flatnonzero(draws)
+        draws = _bootstrap(np.random.default_rng([seed, number, *fingerprint]), block.weights)
+        sample = np.flatnonzero(draws > 0)
         place = place_among(routes, leaves, block.values.take(sample, axis=1))
         rows, place = sample[place >= 0], place[place >= 0]
         shape = (2, *tried.shape, width)

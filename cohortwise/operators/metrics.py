@@ -16,7 +16,8 @@ BINARY_CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
 
 def confusion(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the count ``n`` of each pair of ``actual`` class and ``prediction``."""
-    cell = [F.col(label).alias("actual"), "prediction"]
+    prediction = F.col("prediction").cast(scored.schema[label].dataType)
+    cell = [F.col(label).alias("actual"), prediction.alias("prediction")]
     return scored.groupBy(*by, *cell).agg(F.count("*").alias("n"))
 
 

@@ -22,6 +22,8 @@ def test_phik_at_its_limits():
     assert phik_value(0.0, 100, 1, 5) is None
     assert phik_value(3.9, 100, 3, 3) == 0
     assert phik_value(200.0, 100, 3, 3) == pytest.approx(1)
+    with pytest.raises(ValueError, match="too many categories"):
+        phik_value(5e6, 10**6, 10**5, 10)
 
 
 @pytest.fixture(scope="module")

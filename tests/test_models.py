@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import VectorAssembler
 
 from cohortwise.models.bayes import ComplementNaiveBayes, GaussianNaiveBayes
 from cohortwise.models.blocks import TrainingBlocks
@@ -17,6 +19,8 @@ from cohortwise.models.trees import Node, TreeEnsembleModel
 from cohortwise.operators import metrics
 from cohortwise.operators.columns import GapMarker
 from cohortwise.operators.impute import StatImputer
+from cohortwise.operators.scoring import score_with
+from cohortwise.plans.train import fit_all
 from cohortwise.sources.model_store import load_model, save_model
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -215,6 +219,17 @@ def test_a_reloaded_pipeline_scores_alike_and_binds_by_name(spark, table, tmp_pa
     assert_same_rows(reloaded.select(expected.columns), expected, tolerance=1e-12)
 
 
+def test_an_mllib_pipeline_can_be_compared_with_these_models(table):
+    vectors = VectorAssembler(inputCols=ROLES["features"], outputCol="features")
+    mllib = Pipeline(stages=[vectors, NaiveBayes(labelCol="y", modelType="gaussian")])
+    models = fit_all({"mllib": mllib, "own": GaussianNaiveBayes(**ROLES)}, table)
+    counts = metrics.confusion_by_model(score_with(table, models), "y", list(models))
+    report = metrics.classification_report(counts, ["model_name"]).collect()
+    theirs, ours = ([row[1:] for row in report if row.model_name == name] for name in models)
+    assert_same_rows(ours, theirs)
+    assert {"0", "1"} < {row.row_name for row in report}
+
+
 def test_a_tree_routes_equal_and_missing_values(spark):
     tree = [Node("a", 2.0, 3, 2, 1), *(Node(leaf_value=value) for value in (0.5, 0.9, 0.1))]
     model = TreeEnsembleModel(features=["a"], trees=[tree, [Node(leaf_value=0.5)]], averaged=True)
