@@ -27,8 +27,9 @@ from cohortwise.stage import HasFeatures, HasLabel, param
 # Each pass gathers a square matrix of this side at most.
 MAX_BASIS_SIZE = 2_048
 
-# How soft the hinge is in each phase of the fit, and how closely the phase converges.
-_PHASES = ((1.0, 1e-2), (0.1, 1e-3), (0.01, 1e-4), (0.001, 1e-7))
+# How soft the hinge is in each phase of the fit, and how closely the phase converges. Steps go
+# further on a softer hinge, so most of the converging is done before the last phase.
+_PHASES = ((1.0, 1e-2), (0.1, 1e-4), (0.01, 1e-6), (0.001, 1e-6))
 
 _MIN_RELATIVE_EIGENVALUE = 1e-9
 _MIN_TASK_VALUES = 500_000

@@ -49,7 +49,12 @@ def answer_stage(out: Output, requests: str) -> DataFrame:
 def clean_train_and_answer(
     spark: SparkSession, source: str, requests: str, output: str, first_stage: str = "clean"
 ) -> DataFrame:
-    """Run the stages clean, train and answer, or resume at a later one from the stored results."""
+    """Run the stages clean, train and answer, or resume at a later one from the stored results.
+
+    ``clean`` fills the raw files' gaps with medians. ``train`` fits the served kind of model on
+    four fifths of that table, rebalanced, and saves it. ``answer`` loads it as the service does and
+    answers each distinct request.
+    """
     if first_stage not in STAGES:
         raise ValueError(f"first_stage must be one of {', '.join(STAGES)}")
     out, stages = Output(spark, output), STAGES[STAGES.index(first_stage) :]

@@ -57,7 +57,13 @@ def _write_results(
 
 
 def prepare_with_medians(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Profile raw files, and write their features as CSV with medians in the gaps."""
+    """Profile raw files, and write their features as CSV with medians in the gaps.
+
+    The lab values are skewed, so a median is a more typical fill than a mean. A missing age stays
+    missing. Beside ``cleaned``, the job writes what is needed to judge the cleaning: ``statistics``
+    and ``gap_counts`` before and after zeros count as gaps, the ``phik_matrix`` of all columns, and
+    ``histograms`` before and after filling.
+    """
     raw = valid_lines(ingest_measurements(spark, source, output))
     reduced = reduce_to_features(raw)
     filled = impute(reduced, LAB_VALUES)
@@ -72,7 +78,11 @@ def prepare_with_medians(spark: SparkSession, source: str, output: str) -> DataF
 
 
 def prepare_with_neighbours(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the features of raw files as CSV, with gaps filled from the most similar patients."""
+    """Write the features of raw files as CSV, with gaps filled from the most similar patients.
+
+    Unlike a median, this leaves no spike in a column with many gaps. The histograms of the raw and
+    of the filled table show the effect.
+    """
     raw = valid_lines(ingest_measurements(spark, source, output))
     filled = fill_from_neighbours(raw)
     reports = {
@@ -84,7 +94,10 @@ def prepare_with_neighbours(spark: SparkSession, source: str, output: str) -> Da
 
 
 def prepare_hand_off(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write raw files as indexed CSV, with mean glucose and median insulin and BMI in gaps."""
+    """Write raw files as indexed CSV, with mean glucose and median insulin and BMI in gaps.
+
+    This is the form that training reads. The index counts from 0 in order of file and line.
+    """
     reduced = reduce_to_features(valid_lines(ingest_measurements(spark, source, output)))
     fills, numbered = concurrently(
         spark,

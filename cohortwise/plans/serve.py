@@ -25,7 +25,10 @@ def answers_per_request(requests: DataFrame, model: Transformer) -> DataFrame:
 
 
 def answer_requests(spark: SparkSession, model: str, source: str, output: str) -> DataFrame:
-    """Answer each JSON request, and set the rejected ones aside with their body and the reason."""
+    """Answer each JSON request, and set the rejected ones aside with their body and the reason.
+
+    ``responses`` has a row for every delivery, partitioned by ``verdict``: answered or rejected.
+    """
     requests = spread(read_as(spark, source, "score_requests"), "request_id")
     is_rejected = F.isnotnull("error")
     columns = ["request_id", "status", "response", "error"]
@@ -45,7 +48,11 @@ def answer_text_entries(spark: SparkSession, model: str, source: str, output: st
 
 
 def answer_web_forms(spark: SparkSession, model: str, source: str, output: str) -> DataFrame:
-    """Turn web form entries into the JSON requests that the form sends, and answer those."""
+    """Turn web form entries into the JSON requests that the form sends, and answer those.
+
+    The form takes the leading number of each box and rounds decimals to tenths. A blank lab value
+    reaches the model as missing, but a blank age is an error.
+    """
     entries = spread(read_as(spark, source, "form_entries"), "entry_id")
     exchanges = score_form(entries, load_model(spark, model), REQUEST_FIELDS)
     columns = ["entry_id", "payload", "response", "error"]

@@ -111,7 +111,12 @@ def _all_rows(train: DataFrame, scored_test: DataFrame) -> DataFrame:
 
 
 def compare_unbalanced(spark: SparkSession, source: str, records: str, output: str) -> DataFrame:
-    """Compare four classifiers on cleaned files, then save the tree models and apply them."""
+    """Compare four classifiers on cleaned files, then save the tree models and apply them.
+
+    The classes stay as unbalanced as they come, and a fifth of the lines is held out for the
+    ``report``. The boosted model and the forest are saved, reloaded, checked on the held-out lines
+    and applied to the unlabelled ``records``.
+    """
     out = Output(spark, output)
     lines = valid_lines(ingest_training_files(spark, source, output))
     out.table("class_counts", class_counts(lines, LABEL))
@@ -132,7 +137,13 @@ def compare_unbalanced(spark: SparkSession, source: str, records: str, output: s
 
 
 def train_served_model(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Compare five classifiers on rebalanced cleaned files, and save the boosted one to serve."""
+    """Compare five classifiers on rebalanced cleaned files, and save the boosted one to serve.
+
+    Only about a third of the patients are diabetic, and a classifier fitted on them as they come
+    misses many. The training lines are therefore evened out by SMOTE and cleared of Tomek links,
+    while the held-out fifth stays untouched. The boosted ``model`` is saved whichever scores best,
+    since it is small and can score a request that lacks a value.
+    """
     out = Output(spark, output)
     lines = valid_lines(ingest_training_files(spark, source, output))
     train, test = train_test_split(lines, LINE_KEY, REBALANCED_SPLIT_SEED)
@@ -143,7 +154,10 @@ def train_served_model(spark: SparkSession, source: str, output: str) -> DataFra
 
 
 def compare_after_neighbour_fill(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Fill raw files from nearest neighbours, and compare five classifiers on the written table."""
+    """Fill raw files from nearest neighbours, and compare five classifiers on the written table.
+
+    The split and the rebalancing are those of :func:`train_served_model`. No model is saved.
+    """
     out = Output(spark, output)
     raw = valid_lines(ingest_measurements(spark, source, output))
     written = out.csv("cleaned", fill_from_neighbours(raw))

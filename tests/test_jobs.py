@@ -127,3 +127,10 @@ def test_raw_files_lead_to_sound_answers_and_the_last_stage_stands_alone(spark,
 def test_a_query_can_be_run_from_the_command_line(spark, small_tables, tmp_path):
     cli.main(["query", "--name", "gap_counts", "--tables", small_tables, "--output", str(tmp_path)])
     assert len(pd.read_parquet(tmp_path / "gap_counts")) == 9
+
+
+def test_every_job_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    text = (root / "README.md").read_text() + (root / "docs/queries.md").read_text()
+    names = [*cli.QUERIES, *(job.__name__.replace("_", "-") for job in cli.JOBS)]
+    assert [name for name in names if f"| `{name}` |" not in text] == []

@@ -98,9 +98,18 @@ def test_a_table_with_too_few_rows_gives_all_others(spark, size):
     assert found == brute_force.nearest_rows(points, 5)
 
 
-def test_the_rows_of_a_hot_point_are_split_when_answers_are_joined_back(spark):
+@pytest.mark.parametrize(
+    "answered",
+    [
+        lambda rows: with_neighbours(rows.drop("b"), ["id"], ["a"], 1),
+        lambda rows: knn_impute(rows, ["id"], ["a", "b"]),
+    ],
+    ids=["neighbours", "donors"],
+)
+def test_the_rows_of_a_hot_point_are_split_when_answers_are_joined_back(spark, answered):
     spot = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 3000).cast("double")
-    rows = spark.range(0, 60_000, 1, 8).select("id", spot.alias("a"))
+    sparse = F.when(F.col("id") % 7 == 0, 1.0)
+    rows = spark.range(0, 60_000, 1, 8).select("id", spot.alias("a"), sparse.alias("b"))
     with settings(
         spark,
         autoBroadcastJoinThreshold="-1",
@@ -108,7 +117,7 @@ def test_the_rows_of_a_hot_point_are_split_when_answers_are_joined_back(spark):
         adaptive_skewJoin_skewedPartitionFactor="2",
         adaptive_advisoryPartitionSizeInBytes="16k",
     ):
-        assert "skew=true" in final_plan(with_neighbours(rows, ["id"], ["a"], 1))
+        assert "skew=true" in final_plan(answered(rows))
 
 
 def test_only_common_patterns_of_gaps_get_a_layout_of_their_own():
