@@ -43,7 +43,7 @@ class Cells:
         self.cell_rows = max(per_core, total / MAX_CELLS)
         stride = math.ceil(self.cell_rows / SAMPLE_PER_CELL)
         drawn = candidates.where(random_below(stride, "sample", 0, "space", "_tie") == 0)
-        sample = drawn.select("space", "_tie", *columns).toArrow()
+        sample = drawn.select("space", "_tie", *columns).toArrow().sort_by("_tie")
         ties = sample["_tie"].to_numpy()
         self.trees = [
             BoxTree(points, ties[rows], SAMPLE_PER_CELL) for rows, points in self._by_space(sample)

@@ -15,6 +15,7 @@ from cohortwise.functions.gaps import finite, null_to_nan
 from cohortwise.operators import cells
 from cohortwise.operators.neighbours import key_of
 from cohortwise.operators.search import NeighbourSearch, shortlist
+from cohortwise.operators.skew import HotPoints
 from cohortwise.runtime import collect_bounded, concurrently, materialise, spread
 
 # Every pattern of gaps among the recipients is paired with every pattern among the donors. This
@@ -97,6 +98,41 @@ def _best_donors(target: str, keys: Sequence[str], k: int) -> Column:
     return F.when(F.isnan(coordinate), F.transform(F.slice(able, 1, k), entry))
 
 
+def _search_donors(
+    needs: DataFrame,
+    offers: DataFrame,
+    keys: Sequence[str],
+    target_bits: int,
+    k: int,
+    reach: float,
+) -> DataFrame:
+    """Each distinct point of ``needs`` with its ``matches`` in all groups that can help it."""
+    point = needs.columns
+
+    def distinct_needs() -> tuple[DataFrame, dict[int, int]]:
+        rows = materialise(needs.distinct())
+        return rows, _pattern_sizes(rows, point)
+
+    (points, need_sizes), offer_sizes = concurrently(
+        needs.sparkSession, distinct_needs, lambda: _pattern_sizes(offers, point)
+    )
+    # Cells are dealt out to partitions in turn, so this order keeps the busiest ones apart.
+    groups = sorted(
+        donor_groups(need_sizes, offer_sizes, target_bits),
+        key=lambda group: sum(map(need_sizes.get, group.needs)) / offer_sizes[group.offer],
+    )
+    spaces = [[x for bit, x in enumerate(point) if group.axes >> bit & 1] for group in groups]
+    probes = _into_spaces(spread(points, *point), point, [group.needs for group in groups])
+    candidates = shortlist(
+        _into_spaces(offers, point, [[group.offer] for group in groups]),
+        ["space", *(_compared(name, spaces) for name in point)],
+        keys,
+        k,
+    )
+    search = NeighbourSearch(point, keys, spaces, k, averaged=True, reach=reach)
+    return search.run(probes, candidates)
+
+
 def with_donors(
     recipients: DataFrame,
     donors: DataFrame,
@@ -114,8 +150,7 @@ def with_donors(
     donor's ``value`` and the ``mean_square``. A gap without donors is not in the map, and a row
     that has no entries gets a null map.
 
-    Each distinct recipient is searched once. The join back has one row per point on its right
-    side, so adaptive execution can split a common point's rows on the left.
+    Recipients with equal values are searched once, however many they are.
     """
     if outside := [name for name in targets if name not in columns]:
         raise ValueError(f"not among the distance columns: {', '.join(outside)}")
@@ -125,34 +160,17 @@ def with_donors(
     target_bits = sum(1 << columns.index(name) for name in targets)
     has_gap = _pattern(point).bitwiseAND(target_bits) != target_bits
     located = recipients.withColumns(coordinates)
+    needy, complete = located.where(has_gap), located.where(~has_gap)
     offers = donors.withColumns(coordinates).select(*keys, *point)
-
-    def distinct_needs() -> tuple[DataFrame, dict[int, int]]:
-        rows = materialise(located.where(has_gap).select(*point).distinct())
-        return rows, _pattern_sizes(rows, point)
-
-    (needs, need_sizes), offer_sizes = concurrently(
-        recipients.sparkSession, distinct_needs, lambda: _pattern_sizes(offers, point)
-    )
-    # Cells are dealt out to partitions in turn, so this order keeps the busiest ones apart.
-    groups = sorted(
-        donor_groups(need_sizes, offer_sizes, target_bits),
-        key=lambda group: sum(map(need_sizes.get, group.needs)) / offer_sizes[group.offer],
-    )
-    spaces = [[x for bit, x in enumerate(point) if group.axes >> bit & 1] for group in groups]
-    probes = _into_spaces(spread(needs, *point), point, [group.needs for group in groups])
-    candidates = shortlist(
-        _into_spaces(offers, point, [[group.offer] for group in groups]),
-        ["space", *(_compared(name, spaces) for name in point)],
-        keys,
-        k,
+    matched, hot_points = concurrently(
+        recipients.sparkSession,
+        lambda: _search_donors(needy.select(point), offers, keys, target_bits, k, reach),
+        lambda: HotPoints(needy, point),
     )
 
-    search = NeighbourSearch(point, keys, spaces, k, averaged=True, reach=reach)
     lists = F.array(*(_best_donors(name, keys, k) for name in targets))
     by_target = F.map_from_arrays(F.lit(list(targets)), lists)
-    found = search.run(probes, candidates).select(
-        *point, F.map_filter(by_target, lambda _, best: F.size(best) > 0).alias("donors")
-    )
-    helped = located.where(has_gap).join(found, point, "left")
-    return helped.unionByName(located.where(~has_gap), allowMissingColumns=True).drop(*point)
+    found = F.map_filter(by_target, lambda _, best: F.size(best) > 0).alias("donors")
+    identity = keys if set(keys) <= set(recipients.columns) else recipients.columns
+    helped = hot_points.left_join(needy, matched.select(*point, found), identity)
+    return helped.unionByName(complete, allowMissingColumns=True).drop(*point)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.operators.search import NeighbourSearch, shortlist
+from cohortwise.operators.skew import HotPoints
+from cohortwise.runtime import concurrently
 
 # Half the reach visits far fewer cells and still finds nearly all true neighbours.
 APPROXIMATE_REACH = 0.5
@@ -46,7 +48,11 @@ class NeighbourIndex:
         self.keys, self.features, self.k = keys, features, k
         # One more than k, because a row finds itself among the nearest rows to its own point.
         search = NeighbourSearch(features, keys, [features], k + 1, reach=reach)
-        candidates = _candidates(df, keys, features, search.k)
+        candidates, self.hot_points = concurrently(
+            df.sparkSession,
+            lambda: _candidates(df, keys, features, search.k),
+            lambda: HotPoints(df, features),
+        )
         points = candidates.where(F.col("_place") == 1).select("space", *features)
         self.lists = search.run(points, candidates).select(
             *features, F.slice("matches", 1, search.k).alias("_matches")
@@ -55,8 +61,7 @@ class NeighbourIndex:
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add ``neighbours`` to rows of the indexed table: the ``k`` nearest others, in order.
 
-        An entry holds the whole ``neighbour`` and its ``distance``. The join has one row per point
-        on its right side, so adaptive execution can split a common point's rows on the left.
+        An entry holds the whole ``neighbour`` and its ``distance``.
         """
 
         def entry(match: Column) -> Column:
@@ -64,7 +69,7 @@ class NeighbourIndex:
             return F.struct(match["neighbour"].alias("neighbour"), distance)
 
         others = F.slice(_without_own_row("_matches", self.keys), 1, self.k)
-        matched = rows.join(self.lists, list(self.features), "left")
+        matched = self.hot_points.left_join(rows, self.lists, self.keys)
         return matched.select(*rows.columns, F.transform(others, entry).alias("neighbours"))
 
 

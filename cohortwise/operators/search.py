@@ -1,13 +1,15 @@
 """The distributed, exact k-nearest-neighbour join behind imputing and resampling.
 
+A *probe* is a point whose neighbours are wanted, and a *candidate* is a row that may be one.
+
 1. Of the candidates at one point only the ``k`` lowest keys can ever be chosen, so the others are
    set aside before the shuffle. Copies of a point therefore cannot make a hot spot.
 2. A bounded sample cuts space into cells that hold about equally many candidates.
 3. Each probe is answered within its own cell. That bounds how far its true neighbours can be.
 4. The probe then visits only those other cells whose bounding box lies within that bound.
 
-Tasks have a fixed maximum size. A cell with too many probes is served in several lanes, and one
-with too many candidates in several shards.
+Tasks have a fixed maximum size. A cell with too many probes divides them into *lanes*, and one with
+too many candidates divides those into *shards*. A task is one lane against one shard.
 """
 
 import math
@@ -22,12 +24,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 from cohortwise.functions.draws import random_long
 from cohortwise.operators.boxtree import bound_for, nearest, rank_of
-from cohortwise.operators.cells import Cells, Space, as_points
-from cohortwise.runtime import concurrently, materialise, parallelism, small_table
+from cohortwise.operators.cells import MAX_CELLS, Cells, Space, as_points
+from cohortwise.runtime import collect_bounded, concurrently, materialise, parallelism, small_table
 
 PROBES_PER_TASK = 250_000
 CANDIDATES_PER_TASK = 1_000_000
 
+_TASKS_PER_PARTITION = 4
+
 # The columns that steer a row to its tasks, and that are no part of the result.
 _STEERING = ("space", "_tie", "_cell", "_bound", "_task")
 
@@ -45,41 +49,37 @@ def shortlist(
     return materialise(placed.where(F.col("_place") <= k))
 
 
-def _tasks_by_cell(probes: DataFrame, shards: int) -> tuple[DataFrame, int]:
-    """A row for each cell with probes: its ``_lanes`` and ``_first`` task. And the task count."""
-    rows, n_tasks = [], 0
-    for cell, size in probes.groupBy("_cell").count().collect():
-        lanes = math.ceil(size / PROBES_PER_TASK)
-        rows.append((cell, lanes, n_tasks))
-        n_tasks += lanes * shards
-    return small_table(probes.sparkSession, rows, "_cell int, _lanes int, _first int"), n_tasks
+def _by_task(rows: DataFrame, task: Column, n_tasks: int = 0) -> GroupedData:
+    partitions = max(parallelism(rows), n_tasks // _TASKS_PER_PARTITION)
+    rows = rows.withColumn("_task", task).drop("_first", "_lanes")
+    # Probes and candidates may stem from one table, and renaming keeps their columns apart.
+    return rows.toDF(*rows.columns).repartitionById(partitions, "_task").groupBy("_task")
 
 
-def _into_tasks(
-    probes: DataFrame, candidates: DataFrame, shards: int, crowded: bool
+def _by_lane_and_shard(
+    probes: DataFrame, candidates: DataFrame, shards: int
 ) -> tuple[GroupedData, GroupedData]:
-    """Group both sides by ``_task``, so that each probe meets each candidate of its cell once.
+    """Group both sides so that each probe meets each candidate of its cell in exactly one task.
 
-    Unless cells can be ``crowded``, each is one task and its probes need not be counted.
+    A cell's tasks are numbered from ``_first``, lane by lane. Cells without probes get none.
     """
-    cells, n_tasks = _tasks_by_cell(probes, shards) if crowded else (None, 0)
+    layout, n_tasks = [], 0
+    for cell, n_probes in collect_bounded(probes.groupBy("_cell").count(), 2 * MAX_CELLS, "cells"):
+        n_lanes = math.ceil(n_probes / PROBES_PER_TASK)
+        layout.append((cell, n_tasks, n_lanes))
+        n_tasks += n_lanes * shards
+    table = small_table(probes.sparkSession, layout, "_cell int, _first int, _lanes int")
 
-    def grouped(rows: DataFrame, own_tasks: Column) -> GroupedData:
-        if crowded:
-            steered = rows.join(F.broadcast(cells), "_cell", "left")
-            rows = steered.select(*rows.columns, F.explode(own_tasks).alias("_task"))
-        else:
-            rows = rows.withColumn("_task", F.col("_cell"))
-        # Both sides may stem from one table, and renaming keeps their columns apart.
-        rows = rows.toDF(*rows.columns)
-        return rows.repartitionById(max(parallelism(rows), n_tasks // 4), "_task").groupBy("_task")
+    def sent_to(rows: DataFrame, tasks: Column) -> GroupedData:
+        placed = rows.join(F.broadcast(table), "_cell", "left")
+        return _by_task(placed.select(*rows.columns, "_first", "_lanes"), F.explode(tasks), n_tasks)
 
     first, lanes, tie = F.col("_first"), F.col("_lanes"), F.col("_tie")
     own_lane = first + F.pmod(tie, lanes).cast("int") * shards
     own_shard = first + F.pmod(tie, F.lit(shards)).cast("int")
     every_shard = F.sequence(own_lane, own_lane + shards - 1)
     every_lane = F.sequence(own_shard, first + lanes * shards - 1, F.lit(shards))
-    return grouped(probes, every_shard), grouped(candidates, every_lane)
+    return sent_to(probes, every_shard), sent_to(candidates, every_lane)
 
 
 @dataclass(frozen=True)
@@ -123,6 +123,7 @@ class NeighbourSearch:
         most_probes, n_candidates = self._sizes(probes, candidates)
         cells = Cells(candidates, n_candidates, self.columns, self.spaces)
         shards = math.ceil(cells.cell_rows / CANDIDATES_PER_TASK)
+        # In a small search no cell can outgrow a task, which saves counting their probes.
         crowded = most_probes > PROBES_PER_TASK or n_candidates > CANDIDATES_PER_TASK
 
         candidates = candidates.withColumn("_cell", cells.home())
@@ -170,7 +171,10 @@ class NeighbourSearch:
         match = StructType().add("rank", "double").add("neighbour", neighbour)
         schema = probes.schema.toNullable().add("_task", "integer")
         schema.add("matches", ArrayType(match.add("squared", "double")))
-        left, right = _into_tasks(probes, candidates, shards, crowded)
+        if crowded:
+            left, right = _by_lane_and_shard(probes, candidates, shards)
+        else:
+            left, right = _by_task(probes, F.col("_cell")), _by_task(candidates, F.col("_cell"))
         return left.cogroup(right).applyInArrow(lambda a, b: self._search_cell(a, b), schema)
 
     def _search_cell(self, probes: pa.Table, candidates: pa.Table) -> pa.Table:

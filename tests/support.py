@@ -92,9 +92,3 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
-
-
-def final_plan(df: DataFrame) -> str:
-    """The physical plan after adaptive execution has run it."""
-    df.toArrow()
-    return plan_of(df)

@@ -9,12 +9,12 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortwise.operators import boxtree, cells, search
+from cohortwise.operators import boxtree, cells, search, skew
 from cohortwise.operators.donors import donor_groups, with_donors
 from cohortwise.operators.impute import knn_impute
 from cohortwise.operators.neighbours import APPROXIMATE_REACH, with_neighbours
 from tests import brute_force
-from tests.support import assert_same_rows, final_plan, settings
+from tests.support import assert_same_rows, settings
 
 AXES = ["a", "b", "c"]
 SCHEMA = "id bigint, a double, b double, c double"
@@ -106,18 +106,16 @@ def test_a_table_with_too_few_rows_gives_all_others(spark, size):
     ],
     ids=["neighbours", "donors"],
 )
-def test_the_rows_of_a_hot_point_are_split_when_answers_are_joined_back(spark, answered):
+def test_the_rows_of_a_hot_point_are_split_when_joined_back(spark, monkeypatch, answered):
+    monkeypatch.setattr(skew, "parallelism", lambda rows: 200)
     spot = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 3000).cast("double")
     sparse = F.when(F.col("id") % 7 == 0, 1.0)
     rows = spark.range(0, 60_000, 1, 8).select("id", spot.alias("a"), sparse.alias("b"))
-    with settings(
-        spark,
-        autoBroadcastJoinThreshold="-1",
-        adaptive_skewJoin_skewedPartitionThresholdInBytes="1k",
-        adaptive_skewJoin_skewedPartitionFactor="2",
-        adaptive_advisoryPartitionSizeInBytes="16k",
-    ):
-        assert "skew=true" in final_plan(answered(rows))
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive_enabled="false"):
+        placed = answered(rows).select("*", F.spark_partition_id().alias("task")).toArrow()
+    assert len(placed) == 60_000
+    tasks = placed.select(["a", "task"]).to_pandas().query("a == 0").task
+    assert tasks.value_counts(normalize=True).max() < 0.25
 
 
 def test_only_common_patterns_of_gaps_get_a_layout_of_their_own():
