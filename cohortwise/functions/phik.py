@@ -51,6 +51,7 @@ def phik_value(chi2: float, n: int, rows: int, columns: int) -> float | None:
     def dependence(excess: np.ndarray) -> np.ndarray:
         return (excess**2 / independent).sum(axis=(1, 2))
 
+    # Find the first panel of correlations in which the target is reached, and bisect within it.
     starts, width = np.linspace(0, math.pi / 2, _PANELS, endpoint=False, retstep=True)
     steps = growth(starts, width)
     reached = dependence(steps.cumsum(axis=0))

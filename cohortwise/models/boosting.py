@@ -37,6 +37,7 @@ _MIN_CLASS_SHARE = 1e-9
 _MAX_UNSTORED_TREES = 5
 _MAX_REPLAYED_ROWS = 150_000
 
+# Finished trees, each with the value of every node.
 Finished = Sequence[tuple[Routes, np.ndarray]]
 
 

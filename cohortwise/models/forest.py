@@ -67,13 +67,10 @@ def _class_counts(
         place = place_among(routes, leaves, block.values.take(sample, axis=1))
         rows, place = sample[place >= 0], place[place >= 0]
         shape = (2, *tried.shape, width)
-        group = (block.labels[rows].astype(np.intp) * len(leaves) + place) * tried.shape[1]
-        cells = [
-            (group + slot) * width + block.values[tried[place, slot], rows]
-            for slot in range(tried.shape[1])
-        ]
-        repeats = np.tile(draws[rows], len(cells))
-        counts = np.bincount(np.concatenate(cells), repeats, math.prod(shape))
+        slots = np.arange(tried.shape[1])[:, None]
+        bins = block.values[tried.take(place, axis=0).T, rows]
+        cells = np.ravel_multi_index((block.labels[rows], place, slots, bins), shape)
+        counts = np.bincount(cells.ravel(), np.tile(draws[rows], len(slots)), math.prod(shape))
         yield number, _compact(counts.reshape(shape))
 
 

@@ -124,6 +124,7 @@ def walk(routes: Routes, bins: np.ndarray) -> np.ndarray:
     depth, rules = routes
     parent, left, feature, cut, missing_left = rules.T
     size, width, n_nodes = bins.shape[1], int(bins.max(initial=0)) + 1, 2 * len(rules) + 1
+    # A table gives the next node by node and bin, and in it a leaf leads to itself.
     goes_right = np.arange(width) > cut[:, None] + 1
     goes_right[:, 0] = missing_left == 0
     successors = np.repeat(np.arange(n_nodes), width).reshape(n_nodes, width)

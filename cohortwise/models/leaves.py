@@ -37,11 +37,13 @@ def _leaf_boxes(trees: Sequence[Sequence], features: Sequence[str]) -> tuple[np.
     shape = len(names), max(len(features), 1)
     low, high, gaps = np.full(shape, -np.inf), np.full(shape, np.nan), np.ones(shape, bool)
 
+    # All trees are descended together. A child inherits its parent's box, narrowed on one feature.
     level, visits = roots, len(roots)
     while len(splits := level[feature[level] >= 0]) and visits <= len(names):
         left, right, gap = (
             roots[tree[splits]] + to[splits].astype(np.intp) for to in (below, not_below, missing)
         )
+        # Gaps mostly join one of the two sides, but may have a child that no value reaches.
         axis, apart = feature[splits], (gap != left) & (gap != right)
         for child in (left, right, gap):
             low[child], high[child], gaps[child] = low[splits], high[splits], gaps[splits]

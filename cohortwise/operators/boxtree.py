@@ -97,6 +97,7 @@ class BoxTree:
 
 
 def _best_per_probe(found: list[Matches], k: int) -> Matches:
+    """Keep each probe's first ``k`` matches, by rank and then by candidate."""
     probe, candidate, squared = map(np.concatenate, zip(*found))
     order = np.lexsort((candidate, rank_of(squared), probe))
     ordered = probe[order]
@@ -114,6 +115,7 @@ def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
 def _nearest_without_gaps(
     probes: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, k: int, divisor: int
 ) -> Iterator[Matches]:
+    """Batch by batch: bound each probe within its own leaf, then scan all leaves in that bound."""
     size = candidates.shape[1]
     tree = BoxTree(candidates, np.arange(size), max(LEAF_POINTS, 2 * k))
     blocks = candidates.take(tree.members % size, axis=1)

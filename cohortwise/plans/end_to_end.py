@@ -9,7 +9,7 @@ from cohortwise.plans import train
 from cohortwise.plans.ingest import ingest_measurements, valid_lines
 from cohortwise.plans.prepare import reduce_to_features
 from cohortwise.plans.serve import answers_per_request
-from cohortwise.runtime import spread
+from cohortwise.runtime import materialise, spread
 from cohortwise.schema import LAB_VALUES
 from cohortwise.sources.csv_lines import LINE_KEY
 from cohortwise.sources.csv_tables import read_csv
@@ -32,7 +32,8 @@ def clean_stage(out: Output, source: str) -> None:
 
 def train_stage(out: Output) -> None:
     """From ``cleaned``, write ``model`` and the report on its held-out rows."""
-    cleaned = read_csv(out.spark, out.path("cleaned"), _CLEANED_SCHEMA)
+    # Splitting and rebalancing read the table many times, but it is parsed only once.
+    cleaned = materialise(read_csv(out.spark, out.path("cleaned"), _CLEANED_SCHEMA))
     rows, test = train_test_split(cleaned, LINE_KEY, train.REBALANCED_SPLIT_SEED)
     model = train.served_classifier().fit(train.rebalance_and_count(out, rows, LINE_KEY))
     train.evaluate(out, {"boosted": out.model("model", model)}, test)

@@ -20,7 +20,7 @@ from cohortwise.operators.scoring import score_with
 from cohortwise.operators.split import train_test_split
 from cohortwise.plans.ingest import ingest_measurements, ingest_training_files, valid_lines
 from cohortwise.plans.prepare import fill_from_neighbours
-from cohortwise.runtime import concurrently, spread
+from cohortwise.runtime import concurrently, materialise, spread
 from cohortwise.schema import FEATURES, LABEL
 from cohortwise.sources.csv_lines import LINE_KEY
 from cohortwise.sources.output import Output
@@ -161,7 +161,7 @@ def compare_after_neighbour_fill(spark: SparkSession, source: str, output: str)
     out = Output(spark, output)
     raw = valid_lines(ingest_measurements(spark, source, output))
     written = out.csv("cleaned", fill_from_neighbours(raw))
-    cleaned = usable(written).withColumn(LABEL, F.col(LABEL).cast("int"))
+    cleaned = materialise(usable(written).withColumn(LABEL, F.col(LABEL).cast("int")))
     train, test = train_test_split(cleaned, LINE_KEY, REBALANCED_SPLIT_SEED)
     classifiers = rebalanced_classifiers(forest_trees=200)
     models = fit_all(classifiers, rebalance_and_count(out, train, LINE_KEY))
