@@ -1,6 +1,7 @@
 """DataFrame building blocks that stay within bounds when one key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,23 @@ SALTS = 1024
 SLICE_BITS = 12
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The top-level column of that name, whatever characters the name has."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
+
+
+def constant(value: list | dict, schema: str) -> Column:
+    """A nested literal, sent to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def pick(choices: Sequence[str], draw: Column) -> Column:
+    """The one of ``choices``, or of the characters of a string, that a hash selects."""
+    return constant(list(choices), "array<string>")[F.pmod(draw, F.lit(len(choices)))]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -42,6 +57,16 @@ def prefix_sums(numbers: Column) -> Column:
     return let(numbers, summed)
 
 
+def interleaved(gaps: Column, inserts: Column) -> Column:
+    """The text ``gaps[0] + inserts[0] + gaps[1] + ...``, to the end of the longer array."""
+    return F.array_join(F.zip_with(gaps, inserts, lambda a, b: F.concat_ws("", a, b)), "")
+
+
+def insert_ends(gaps: Column, inserts: Column) -> Column:
+    """For each insert, the number of characters of `interleaved` up to its end."""
+    return prefix_sums(F.zip_with(gaps, inserts, lambda a, b: F.length(F.concat_ws("", a, b))))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so later scans can skip columns."""
     folder = new_folder(df.sparkSession, label)
@@ -105,13 +130,30 @@ def row_key(id_column: str, *content: str) -> Column:
     )
 
 
+def _changed(row: Column, changes: Mapping[str, Column]) -> Column:
+    for name, value in changes.items():
+        row = row.withField(_quoted(name), value)
+    return row.alias("row")
+
+
+def whole_row(df: DataFrame, changes: Mapping[str, Column] | None = None) -> Column:
+    """All columns as one struct named ``row``, where their names cannot clash with working ones."""
+    return _changed(F.struct(*map(column, df.columns)), changes or {})
+
+
+def unpacked(df: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
+    """The columns in the struct ``row``, with ``changes`` added or put in their place."""
+    return df.select(_changed(F.col("row"), changes)).select("row.*")
+
+
 def rows_by_key(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One row of ``df`` for each row of ``wanted``, matched on its column ``row_key``.
+    """For each row of ``wanted``, the row of ``df`` with its ``row_key``, and its other columns.
 
     Of the rows that share a key, the one whose JSON form hashes lowest stands for all, and they are
     thinned out before the shuffle.
     """
-    packed = df.select(key.alias("row_key"), F.struct(*map(column, df.columns)).alias("row"))
+    packed = df.select(key.alias("row_key"), whole_row(df))
     place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(F.to_json("row"))))
-    single = packed.withColumn("place", place).where("place = 1")
-    return single.join(wanted.select("row_key"), "row_key").select("row.*")
+    single = packed.withColumn("place", place).where("place = 1").drop("place")
+    added = {name: column(name) for name in wanted.columns if name != "row_key"}
+    return unpacked(single.join(wanted, "row_key"), added)
