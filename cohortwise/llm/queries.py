@@ -3,11 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import pieces, quality, simhash
+from cohortwise.llm import (
+    impact_search,
+    mixing,
+    nearest,
+    packing,
+    pieces,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+)
+from cohortwise.llm.secret_examples import starter_findings
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 QUALITY_THRESHOLD = 0.7
+SHARDS = 16
+SURROGATE_KEY_SETTING = "spark.cohortwise.surrogates.secret"
+# Anyone can read this key, and so test guesses against its surrogates. Set your own for real data.
+PUBLIC_SURROGATE_KEY = "public demonstration key"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +57,70 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
+def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, and where the surrogates stand.
+
+    The key is the session's ``spark.cohortwise.surrogates.secret``, or else a public one.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY).encode()
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, key).withColumn("n_entities", F.size("entities"))
+
+
+def scanned(docs: DataFrame) -> DataFrame:
+    """The documents with secrets masked by the starter forest. Their source serves as the path."""
+    forest = secret_scan.fit_secret_forest(starter_findings(docs.sparkSession))
+    return secret_scan.scan_secrets(docs, forest, path="source")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its secrets masked, all its candidates, and how many were secrets."""
+    secrets = F.size(F.filter("findings", lambda each: each.is_secret)).alias("n_secrets")
+    rows = scanned(read_table(spark, folder, "documents"))
+    return rows.select("doc_id", "text", "findings", secrets)
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    index = impact_search.build_impact_index(vectors, scale=1024)
+    return impact_search.top_inner_products(index, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others found to have the largest cosine."""
+    vectors = read_table(spark, folder, "embeddings")
+    index = nearest.build_graph_index(vectors)
+    return nearest.nearest_neighbours(index, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards of near equal bytes, with its size and checksum.
+
+    The law is ``bytes``. Packing is not stable as shards are added, so ``grown_shard`` is null.
+    """
+    return packing.assign_shards(read_table(spark, folder, "documents"), SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "tokens",
+    )
+
+
+def mixed(docs: DataFrame) -> mixing.Mix:
+    """A mix of 150% of the words, by weights 3, 1, 2 along the sources, in at most two passes."""
+    return mixing.mix_sources(docs, mixing.repeating_weights([3, 1, 2]), volume=1.5, max_passes=2)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from each document, beside its source's size and target."""
+    return mixed(read_table(spark, folder, "documents")).usage()
+
+
 def encoded(docs: DataFrame) -> DataFrame:
     """Each row's doc_id, source, sampled piece ids, their number and whether they decode back."""
     rows = pieces.encode_pieces(docs, pieces.load_vocabulary())
