@@ -31,6 +31,8 @@ HEAVY_PARTS = 8
 # It also fills over this part of a whole shard, which bounds the number of heavy groups.
 MAX_HEAVY_PARTS = 1024
 PIECES_PER_SHARD = 8
+# All bins together may overflow in bytes by this part of one, which leaves room to even out rows.
+OVERFLOW = 0.005
 
 
 def _packing_order(demands: np.ndarray) -> np.ndarray:
@@ -40,7 +42,7 @@ def _packing_order(demands: np.ndarray) -> np.ndarray:
     ones, a bin that is short of rows picks the long texts and one that is short of bytes the brief.
     """
     sizes = demands.sum(axis=1)
-    small, large = np.quantile(sizes, [0.15, 0.95])
+    small, large = np.quantile(sizes, [0.3, 0.9])
     return np.argsort(-np.where((small < sizes) & (sizes < large), small, sizes), kind="stable")
 
 
@@ -51,11 +53,12 @@ def place(demands: np.ndarray, capacities: np.ndarray) -> np.ndarray:
     none has room, it takes the one with the most bytes left.
     """
     residual, bins = capacities.copy(), np.empty(len(demands), np.int32)
-    room = residual[:, 0]
+    room, slack = residual[:, 0], OVERFLOW * capacities[:, 0].mean() / len(capacities)
     for item in _packing_order(demands):
         demand = demands[item]
-        best = np.where(room >= demand[0], residual @ demand, -np.inf).argmax()
-        bins[item] = best = best if room[best] >= demand[0] else room.argmax()
+        fits = room >= demand[0] - slack
+        best = np.where(fits, residual @ demand, -np.inf).argmax()
+        bins[item] = best = best if fits[best] else room.argmax()
         residual[best] -= demand
     return bins
 
