@@ -5,18 +5,22 @@ distinct rows and copies cause no skew. A pass maps each block to a statistic of
 the statistics up in a tree.
 
 This is the one place that uses an RDD. A fit runs hundreds of passes over the same cached blocks,
-and planning each of them as a query would cost more than the pass itself.
+and planning each of them as a query would cost more than the pass itself. The rows are cached once,
+in narrow types. Margins, which change, are a slim RDD of their own that is partitioned alike.
 """
 
+import gc
 import math
 import operator
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,7 @@ MAX_TASK_ROWS = 4_000_000
 _BATCHES_PER_BLOCK = 8
 _UPDATES_PER_CHECKPOINT = 10
 _MERGES_PER_TASK = 32
+_OBJECTS_WORTH_FREEZING = 20_000
 
 
 class Block(NamedTuple):
@@ -46,6 +51,32 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([[array.tobytes()] for array in arrays], names=Block._fields[:3])
 
 
+class Prepickled:
+    """A function that is pickled once, however many passes send it to the executors."""
+
+    def __init__(self, function: Callable):
+        self._function, self._pickled = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments):
+        return self._function(*arguments)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def _cached(rdd: RDD) -> RDD:
+    """Stored one element at a time, which lets two RDDs be zipped without a detour via Python."""
+    unbatched = rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+    return unbatched.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _freeze_imports(blocks: Iterator[Block]) -> Iterator[Block]:
+    """A worker collects garbage after every task, and tracing its imports outlasts a short pass."""
+    if len(gc.get_objects(generation=2)) > _OBJECTS_WORTH_FREEZING:
+        gc.freeze()
+    return blocks
+
+
 class TrainingBlocks:
     """The cached blocks of one fit. Use it as a context manager, which frees the cache.
 
@@ -81,32 +112,35 @@ class TrainingBlocks:
 
         def unpack(row) -> Block:
             values = np.frombuffer(row[0], value_type).reshape(width, -1)
-            return Block(values, np.frombuffer(row[1], np.int8), np.frombuffer(row[2]))
+            weights = np.frombuffer(row[2])
+            counts = weights.astype(np.min_scalar_type(int(weights.max())))
+            return Block(values, np.frombuffer(row[1], np.int8), counts)
 
         # Hashing and sorting make the blocks, and so all sums, the same whenever they are rebuilt.
-        self._blocks = (
+        self._blocks = _cached(
             distinct.repartition(self.tasks, *columns)
             .sortWithinPartitions(*columns, label)
             .mapInArrow(_pack, "values binary, labels binary, weights binary")
             .rdd.map(unpack)
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self._superseded = []
+        self._current = self._blocks.mapPartitions(_freeze_imports)
+        self._margins: list[RDD] = []
         self._updates = 0
 
     def __enter__(self) -> "TrainingBlocks":
         return self
 
     def __exit__(self, *error) -> None:
-        self._superseded.append(self._blocks)
-        self._release()
+        for rdd in (self._blocks, *self._margins):
+            rdd.unpersist()
 
     def total(self, statistic: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum of ``statistic`` over all blocks, of which there must be at least one."""
         depth = math.ceil(math.log(self.tasks, _MERGES_PER_TASK))
-        parts = self._blocks.map(statistic)
+        parts = self._current.map(statistic)
         result = parts.treeReduce(operator.add, depth) if depth > 1 else parts.reduce(operator.add)
-        self._release()
+        while len(self._margins) > 1:
+            self._margins.pop(0).unpersist()
         return result
 
     def total_by_key(
@@ -116,17 +150,15 @@ class TrainingBlocks:
         condense: Callable[[np.ndarray], object],
     ) -> dict:
         """Sum keyed statistics on the executors, and gather only ``condense`` of each sum."""
-        sums = self._blocks.flatMap(statistics).reduceByKey(add, self.tasks)
+        sums = self._current.flatMap(statistics).reduceByKey(add, self.tasks)
         return sums.mapValues(condense).collectAsMap()
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace each block by ``change(block)``, as part of the next pass."""
-        self._superseded.append(self._blocks)
-        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+    def update_margins(self, margins_of: Callable[[Block], np.ndarray]) -> None:
+        """Give each block new margins, as part of the next pass. Only they are cached anew."""
+        margins = _cached(self._current.map(margins_of))
+        self._margins.append(margins)
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
-
-    def _release(self) -> None:
-        while self._superseded:
-            self._superseded.pop().unpersist()
+            margins.checkpoint()
+        pairs = self._blocks.zip(margins).mapPartitions(_freeze_imports)
+        self._current = pairs.map(lambda pair: pair[0]._replace(margins=pair[1]))

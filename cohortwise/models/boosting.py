@@ -6,14 +6,14 @@ only those histograms are gathered to choose the splits.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from cohortwise.models.blocks import Block, TrainingBlocks
+from cohortwise.models.blocks import Block, Prepickled, TrainingBlocks
 from cohortwise.models.growth import (
     UNSPLIT,
     Bins,
@@ -33,34 +33,20 @@ GRADIENT, HESSIAN, ROWS = range(3)
 
 _MIN_CLASS_SHARE = 1e-9
 
-# A small task replays the last few trees faster than it stores new margins.
-_MAX_UNSTORED_TREES = 5
-_MAX_REPLAYED_ROWS = 150_000
 
-# Finished trees, each with the value of every node.
-Finished = Sequence[tuple[Routes, np.ndarray]]
-
-
-def _advance(trees: Finished, block: Block) -> Block:
-    """The block with the leaf values of the trees added to its margins."""
-    steps = (values.take(walk(routes, block.values)) for routes, values in trees)
-    return block._replace(margins=sum(steps, block.margins))
+def _advanced(routes: Routes, values: np.ndarray, block: Block) -> np.ndarray:
+    """The block's margins with the leaf values of one more tree added."""
+    return block.margins + values.take(walk(routes, block.values))
 
 
 def _histograms(
-    base_margin: float,
-    unstored: Finished,
-    routes: Routes,
-    leaves: np.ndarray,
-    width: int,
-    block: Block,
+    base_margin: float, routes: Routes, leaves: np.ndarray, width: int, block: Block
 ) -> np.ndarray:
     """For each of the leaves, the three sums by feature and bin."""
     place = place_among(routes, leaves, block.values)
     rows = np.flatnonzero(place >= 0)
     bins, weights = block.values.take(rows, axis=1), block.weights[rows]
     margins = np.broadcast_to(block.margins, place.shape)[rows] + base_margin
-    margins = _advance(unstored, block._replace(values=bins, margins=margins)).margins
     probability = 0.5 + 0.5 * np.tanh(margins / 2)
     amounts = (
         weights * (probability - block.labels[rows]),
@@ -104,18 +90,16 @@ class BoostedTrees(Estimator, HasLabel):
         check_histogram_size(self["max_depth"], len(features), self["max_bins"])
         bins = Bins(dataset, features, self["max_bins"])
         trees: list[list[Node]] = []
-        unstored = []
+        histograms, advanced = Prepickled(_histograms), Prepickled(_advanced)
 
         with TrainingBlocks(bins.apply(dataset, label), features, label, "short") as blocks:
             if not blocks.rows:
                 raise ValueError("there are no rows to train on")
             share = np.clip(blocks.positives / blocks.rows, _MIN_CLASS_SHARE, 1 - _MIN_CLASS_SHARE)
             base = math.log(share / (1 - share))
-            patience = min(_MAX_UNSTORED_TREES, _MAX_REPLAYED_ROWS // blocks.rows_per_task)
 
             def measure(routes: Routes, leaves: np.ndarray) -> np.ndarray:
-                statistic = partial(_histograms, base, unstored, routes, leaves, bins.width)
-                return blocks.total(statistic)
+                return blocks.total(partial(histograms, base, routes, leaves, bins.width))
 
             while len(trees) < self["n_trees"]:
                 tree = self._grow(measure, bins)
@@ -123,10 +107,7 @@ class BoostedTrees(Estimator, HasLabel):
                 # A tree that changes no margin would be grown again and again.
                 repeats = 1 if values.any() else self["n_trees"] - len(trees)
                 trees += [tree.finish(bins, values, tree.sums[:, ROWS])] * repeats
-                unstored.append((tree.routes, values))
-                if len(unstored) >= patience:
-                    blocks.update(partial(_advance, tuple(unstored)))
-                    unstored.clear()
+                blocks.update_margins(partial(advanced, tree.routes, values))
         return TreeEnsembleModel(features=features, trees=trees, base_margin=base)
 
     def _grow(self, measure: Callable[[Routes, np.ndarray], np.ndarray], bins: Bins) -> GrowingTree:

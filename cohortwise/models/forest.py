@@ -2,11 +2,12 @@
 
 MLlib's forest revisits every row for every tree at every level. This one works on rows merged by
 bin: the number of bootstrap draws that hit a group of n equal rows is a single Poisson draw with
-mean n. Class counts are shuffled by tree, and the executors choose the splits.
+mean n. The occupied cells of the class counts are shuffled by tree, and the executors choose the
+splits. All draws follow from the seed, the tree and the row, and all sums are whole numbers, so a
+forest does not depend on how the rows are divided or on the size of the cluster.
 """
 
 import math
-import zlib
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -15,22 +16,22 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from cohortwise.models.blocks import Block, TrainingBlocks
-from cohortwise.models.growth import (
-    UNSPLIT,
-    Bins,
-    GrowingTree,
-    Routes,
-    Splits,
-    check_histogram_size,
-    place_among,
-)
-from cohortwise.models.trees import TreeEnsembleModel
+from cohortwise.models.bootstrap import bootstrap_counts
+from cohortwise.models.growth import Bins, GrowingTree, Routes, Splits, place_among
+from cohortwise.models.trees import TreeEnsembleModel, check_node_count
 from cohortwise.stage import HasLabel, param
 
 # A pass does the work of many trees, so it pays to use more cores on fewer rows.
-_MIN_TASK_ROWS = 8_192
+MIN_TASK_ROWS = 8_192
 
-# Per tree that still grows: its splits so far, its open leaves, and the features that each may try.
+# The most cells that one pass may count, over all trees. Further open leaves wait for the next.
+CELLS_PER_PASS = 120_000_000
+
+# A count is one integer, with the number of its cell above this many bits.
+_COUNT_BITS = 40
+_COUNT_MASK = (1 << _COUNT_BITS) - 1
+
+# Per tree that still grows: its splits so far, some open leaves, and the features that each tries.
 Frontier = Mapping[int, tuple[Routes, np.ndarray, np.ndarray]]
 
 
@@ -49,66 +50,104 @@ def _entropy(counts: np.ndarray) -> np.ndarray:
 IMPURITIES = {"gini": _gini, "entropy": _entropy}
 
 
-def _bootstrap(random: np.random.Generator, weights: np.ndarray) -> np.ndarray:
-    """A Poisson draw for each weight. Scattering hits is the faster way to draw its first unit."""
-    hits = random.integers(len(weights), size=random.poisson(len(weights)))
-    return np.bincount(hits, minlength=len(weights)) + random.poisson(weights - 1)
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(keys, prepend=-1))
+
+
+def _merged(counts: np.ndarray) -> np.ndarray:
+    """Sorted counts with those of the same cell added up."""
+    starts = _run_starts(counts >> _COUNT_BITS)
+    return counts[starts] & ~_COUNT_MASK | np.add.reduceat(counts & _COUNT_MASK, starts)
+
+
+def _add_counts(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return _merged(np.sort(np.concatenate([some, others]), kind="stable"))
 
 
 def _class_counts(
-    seed: int, width: int, frontier: Frontier, block: Block
+    seed: int, top_bins: np.ndarray, frontier: Frontier, block: Block
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Per tree, its bootstrap sample of the block counted by class, leaf, tried feature and bin."""
-    # Seeding by content gives a block the same sample in every pass, wherever it is computed.
-    fingerprint = [zlib.crc32(array.tobytes()) for array in (block.values, block.labels)]
-    for number, (routes, leaves, tried) in frontier.items():
-        draws = _bootstrap(np.random.default_rng([seed, number, *fingerprint]), block.weights)
+    """Per tree, its bootstrap sample of the block counted by leaf, tried feature, bin and class."""
+    width = int(top_bins.max()) + 1
+    codes = np.where(block.values > 0, block.values, top_bins[:, None]) * 2 + block.labels
+    samples = bootstrap_counts(block, seed, frontier)
+    for (number, (routes, leaves, tried)), draws in zip(frontier.items(), samples):
         sample = np.flatnonzero(draws > 0)
         place = place_among(routes, leaves, block.values.take(sample, axis=1))
         rows, place = sample[place >= 0], place[place >= 0]
-        shape = (2, *tried.shape, width)
-        group = (block.labels[rows].astype(np.intp) * len(leaves) + place) * tried.shape[1]
-        cells = [
-            (group + slot) * width + block.values[tried[place, slot], rows]
-            for slot in range(tried.shape[1])
-        ]
-        repeats = np.tile(draws[rows], len(cells))
-        counts = np.bincount(np.concatenate(cells), repeats, math.prod(shape))
-        yield number, _compact(counts.reshape(shape))
-
+        groups = place * tried.shape[1] + np.arange(tried.shape[1])[:, None]
+        cells = groups * (2 * width) + codes[tried.T.take(place, axis=1), rows]
+        yield number, _merged(np.sort(cells << _COUNT_BITS | draws[rows], axis=None))
 
-def _compact(counts: np.ndarray) -> np.ndarray:
-    """Counts in the narrowest type that holds them, since they are about to be shuffled."""
-    return counts.astype(np.min_scalar_type(int(counts.max())))
 
+def _best_splits(
+    impurity: str, n_tried: int, width: int, counts: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Per leaf and tried feature: the class counts, and the best cut's number, gain and left counts.
 
-def _add_counts(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return _compact(np.add(some, others, dtype=np.uint64))
-
-
-def _best_splits(impurity: str, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per leaf: its class counts, and its best split's tried feature, cut, gain and left counts."""
-    measure, total = IMPURITIES[impurity], counts[:, :, 0].sum(axis=-1, dtype=float)
-    so_far = np.cumsum(counts[..., 1:], axis=-1, dtype=float)
-    sizes = so_far[0] + so_far[1]
-    # Only a cut that follows an occupied bin and leaves values on its right is worth scoring.
-    worthwhile = counts[..., 1:].any(axis=0) & (sizes < sizes[..., -1:])
-    left = so_far[:, worthwhile]
-    right = np.repeat(total, worthwhile.sum(axis=(1, 2)), axis=1) - left
-    remaining = np.full(worthwhile.shape, np.inf)
-    remaining[worthwhile] = measure(left) + measure(right)
-    leaf = np.arange(len(remaining))
-    slot, cut = np.divmod(remaining.reshape(len(leaf), -1).argmin(axis=1), remaining.shape[-1])
-    gain = measure(total) - remaining[leaf, slot, cut]
-    return total.T, slot, cut, gain, so_far[:, leaf, slot, cut].T
+    The gain is minus infinity where the feature does not vary.
+    """
+    counts = counts if len(counts) else np.arange(n_tried) * (2 * width) << _COUNT_BITS
+    cells, labels = np.divmod(counts >> _COUNT_BITS, 2)
+    ends = np.append(_run_starts(cells)[1:], len(cells)) - 1
+    groups, bins = np.divmod(cells[ends], width)
+    so_far = np.cumsum((counts & _COUNT_MASK) * np.stack([1 - labels, labels]), axis=1)
+    so_far, first = so_far.take(ends, axis=1), _run_starts(groups)
+    last = np.append(first[1:], len(groups)) - 1
+    totals = np.diff(so_far[:, last], prepend=0)
+    right = (so_far[:, last].take(groups, axis=1) - so_far).astype(float)
+    left, measure = totals.take(groups, axis=1) - right, IMPURITIES[impurity]
+    remaining = measure(left) + measure(right)
+    remaining[last] = np.inf
+    lowest = np.flatnonzero(remaining == np.minimum.reduceat(remaining, first)[groups])
+    best = lowest[_run_starts(groups[lowest])]
+    gains = measure(totals.astype(float)) - remaining[best]
+    found = totals.T, bins[best] - 1, gains, left[:, best].T
+    return tuple(each.reshape(-1, n_tried, *each.shape[1:]) for each in found)
+
+
+class _OpenTree:
+    """A growing tree, and a queue of its impure leaves with the features known not to vary there."""
+
+    def __init__(self, seed: list[int], n_features: int, max_depth: int):
+        self.tree, self.max_depth = GrowingTree(np.zeros(2)), max_depth
+        self.random = np.random.default_rng(seed)
+        self.leaves, self.constant = np.zeros(1, np.int32), np.zeros((1, n_features), bool)
+
+    def next_search(self, limit: int) -> tuple[Routes, np.ndarray, np.ndarray]:
+        """The first leaves in the queue, each with features drawn from those that may vary."""
+        constant = self.constant[:limit]
+        shuffled = (self.random.random(constant.shape) + constant).argsort().astype(np.int32)
+        return self.tree.routes, self.leaves[:limit], shuffled[:, : math.isqrt(constant.shape[1])]
+
+    def grow(self, tried: np.ndarray, found: tuple[np.ndarray, ...]) -> None:
+        """Split the searched leaves. One whose features did not vary queues to draw others."""
+        totals, cuts, gains, left_counts = found
+        leaves, waiting = np.split(self.leaves, [len(tried)])
+        constant, still_constant = np.split(self.constant, [len(tried)])
+        np.put_along_axis(constant, tried, np.isinf(gains), axis=1)
+        best = np.arange(len(leaves)), gains.argmax(axis=1)
+        splits = Splits(tried[best], cuts[best], 0 * cuts[best], gains[best], left_counts[best])
+        chosen = np.isfinite(splits.gain)
+        self.tree.sums[leaves] = totals[:, 0]
+        children = self.tree.divide(leaves[chosen], splits.where(chosen))
+
+        # Each leaf is followed by its children or by itself, so chunks do not change the order.
+        nodes, constant = (np.repeat(each, chosen + 1, axis=0) for each in (leaves, constant))
+        nodes[np.repeat(chosen, chosen + 1)] = children
+        is_open = self.tree.sums[nodes].all(axis=1) & ~constant.all(axis=1)
+        is_open &= self.tree.depths[nodes] < self.max_depth
+        self.leaves = np.append(waiting, nodes[is_open])
+        self.constant = np.vstack([still_constant, constant[is_open]])
 
 
 class RandomForest(Estimator, HasLabel):
     """A forest for a 0/1 label, whose probability is the mean of its leaves' shares of class 1.
 
     Each tree sees a bootstrap sample, and each split a random ``floor(sqrt(d))`` of the d features.
-    Trees grow until their leaves are pure or ``max_depth`` is reached. That limit keeps the size of
-    the model independent of the size of the data. Gaps go with the high values.
+    Trees grow until their leaves are pure, no feature varies, or ``max_depth`` is reached. That
+    limit keeps the size of the model independent of the size of the data; a forest that outgrows
+    what can be broadcast is an error. Gaps go with the high values.
     """
 
     n_trees = param("n_trees", "the number of trees")
@@ -116,16 +155,15 @@ class RandomForest(Estimator, HasLabel):
     max_depth = param("max_depth", "the most splits on the way to a leaf")
     max_bins = param("max_bins", "the most quantile bins per feature")
     seed = param("seed", "the seed of the samples of rows and features")
-    DEFAULTS = {"n_trees": 100, "impurity": "gini", "max_depth": 10, "max_bins": 64, "seed": 0}
+    DEFAULTS = {"n_trees": 100, "impurity": "gini", "max_depth": 10, "max_bins": 256, "seed": 0}
 
     def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
         features, label = list(self["features"]), self["label"]
         if self["impurity"] not in IMPURITIES:
             raise ValueError(f"impurity must be one of {', '.join(IMPURITIES)}")
-        check_histogram_size(self["max_depth"], math.isqrt(len(features)), self["max_bins"])
         bins = Bins(dataset, features, self["max_bins"])
         binned = bins.apply(dataset, label)
-        with TrainingBlocks(binned, features, label, "short", _MIN_TASK_ROWS) as blocks:
+        with TrainingBlocks(binned, features, label, "short", MIN_TASK_ROWS) as blocks:
             if not blocks.rows:
                 raise ValueError("there are no rows to train on")
             grown = self._grow(blocks, bins)
@@ -141,29 +179,22 @@ class RandomForest(Estimator, HasLabel):
         return TreeEnsembleModel(features=features, trees=trees, averaged=True)
 
     def _grow(self, blocks: TrainingBlocks, bins: Bins) -> list[GrowingTree]:
-        random, n_features = np.random.default_rng(self["seed"]), len(bins.features)
-
-        def to_search(routes: Routes, leaves: np.ndarray) -> tuple[Routes, np.ndarray, np.ndarray]:
-            shuffled = random.random((len(leaves), n_features)).argsort().astype(np.int32)
-            return routes, leaves.astype(np.int32), shuffled[:, : math.isqrt(n_features)]
-
-        trees: dict[int, GrowingTree] = {}
-        frontier = {number: to_search(UNSPLIT, np.array([0])) for number in range(self["n_trees"])}
-        for _ in range(self["max_depth"]):
-            best = blocks.total_by_key(
-                partial(_class_counts, self["seed"], bins.width, frontier),
+        n_features, n_tried = len(bins.features), math.isqrt(len(bins.features))
+        top_bins = np.array([len(cuts) + 1 for cuts in bins.cuts])
+        trees = [
+            _OpenTree([self["seed"], number], n_features, self["max_depth"])
+            for number in range(self["n_trees"])
+        ]
+        while growing := {number: tree for number, tree in enumerate(trees) if len(tree.leaves)}:
+            cells = min(CELLS_PER_PASS // len(growing), 1 << 63 - _COUNT_BITS)
+            limit = max(cells // (n_tried * bins.width * 2), 1)
+            frontier = {number: tree.next_search(limit) for number, tree in growing.items()}
+            found = blocks.total_by_key(
+                partial(_class_counts, self["seed"], top_bins, frontier),
                 _add_counts,
-                partial(_best_splits, self["impurity"]),
+                partial(_best_splits, self["impurity"], n_tried, bins.width),
             )
-            searched, frontier = frontier, {}
-            for number, (_, leaves, tried) in searched.items():
-                totals, slot, cut, gain, left_counts = best[number]
-                tree = trees.setdefault(number, GrowingTree(totals[0]))
-                feature, chosen = tried[np.arange(len(leaves)), slot], np.isfinite(gain)
-                splits = Splits(feature, cut, np.zeros_like(cut), gain, left_counts)
-                children = tree.divide(leaves[chosen], splits.where(chosen))
-                if len(impure := children[tree.sums[children].all(axis=1)]):
-                    frontier[number] = to_search(tree.routes, impure)
-            if not frontier:
-                break
-        return list(trees.values())
+            for number, (_, _, tried) in frontier.items():
+                trees[number].grow(tried, found[number])
+            check_node_count(sum(len(each.tree.sums) for each in trees))
+        return [each.tree for each in trees]

@@ -90,14 +90,15 @@ class GrowingTree:
     def __init__(self, root_sums: np.ndarray):
         self.sums = root_sums[None, :]
         self.routes = UNSPLIT
+        self.depths = np.zeros(1, int)
         self.gains: list[float] = []
 
     def divide(self, leaves: np.ndarray, splits: Splits) -> np.ndarray:
-        """Split leaves of the deepest level, and return their children: left, right, left..."""
+        """Split leaves, and return their children: left, right, left..."""
         children = len(self.sums) + np.arange(2 * len(leaves))
         rules = np.column_stack([leaves, children[::2], *splits[:3]]).astype(np.int32)
-        depth, earlier = self.routes
-        self.routes = depth + bool(len(leaves)), np.vstack([earlier, rules])
+        self.depths = np.append(self.depths, np.repeat(self.depths[leaves] + 1, 2))
+        self.routes = int(self.depths.max()), np.vstack([self.routes[1], rules])
         self.sums = np.vstack([self.sums, with_rest(splits.left_sums, self.sums[leaves])])
         self.gains += splits.gain.tolist()
         return children
@@ -123,17 +124,16 @@ def walk(routes: Routes, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches. ``bins`` has a row per feature and a column per data row."""
     depth, rules = routes
     parent, left, feature, cut, missing_left = rules.T
-    size, width, n_nodes = bins.shape[1], int(bins.max(initial=0)) + 1, 2 * len(rules) + 1
-    # A table gives the next node by node and bin, and in it a leaf leads to itself.
-    goes_right = np.arange(width) > cut[:, None] + 1
-    goes_right[:, 0] = missing_left == 0
-    successors = np.repeat(np.arange(n_nodes), width).reshape(n_nodes, width)
-    successors[parent] = left[:, None] + goes_right
-    starts = np.zeros(n_nodes, np.intp)
-    starts[parent] = feature.astype(np.intp) * size
-    node, row = np.zeros(size, np.intp), np.arange(size)
+    size, n_nodes = bins.shape[1], 2 * len(rules) + 1
+    # A leaf leads to itself, as no bin exceeds its limit. Subtracting 1 wraps gaps to the top.
+    lefts, starts = np.arange(n_nodes), np.zeros(n_nodes, np.intp)
+    shifts, limits = np.zeros(n_nodes, np.uint16), np.full(n_nodes, 2**16 - 1, np.uint16)
+    lefts[parent], starts[parent] = left, feature.astype(np.intp) * size
+    shifts[parent], limits[parent] = 1 - missing_left, cut + missing_left
+    node, row, unsigned = np.zeros(size, np.intp), np.arange(size), bins.view(np.uint16)
     for _ in range(depth):
-        node = successors.take(node * width + bins.take(starts.take(node) + row))
+        shifted = unsigned.take(starts.take(node) + row) - shifts.take(node)
+        node = lefts.take(node) + (shifted > limits.take(node))
     return node
 
 

@@ -4,7 +4,6 @@ Newton steps do not mind unscaled or strongly correlated inputs. They reach the
 passes where a first-order solver, such as MLlib's, needs hundreds.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -19,8 +18,6 @@ from cohortwise.models.blocks import Block, TrainingBlocks
 from cohortwise.runtime import small_table
 from cohortwise.stage import HasFeatures, HasLabel, param
 
-logger = logging.getLogger(__name__)
-
 # Maps features by rows to basis functions by rows.
 Basis = Callable[[np.ndarray], np.ndarray]
 
@@ -71,7 +68,7 @@ def minimise(
 ) -> np.ndarray:
     """Minimise half the squares of the ``penalised`` weights plus ``cost`` times the summed loss.
 
-    Stops once a step promises less than ``tolerance`` of the objective.
+    Stops once a step promises less than ``tolerance`` of the objective, and fails if none does.
     """
     penalty, size = np.array(penalised, float), len(start)
 
@@ -98,8 +95,7 @@ def minimise(
         else:
             # Go to the lowest point of the parabola through both ends, within reason.
             length *= max(length * fall / (2 * (trial[0] - objective + length * fall)), 0.1)
-    logger.warning("the fit stopped after %d passes without converging", MAX_PASSES)
-    return weights
+    raise RuntimeError(f"the fit did not converge in {MAX_PASSES} passes")
 
 
 class LogisticModel(Model, HasFeatures):

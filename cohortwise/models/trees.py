@@ -13,6 +13,15 @@ from cohortwise.models.leaves import leaf_sums, leaf_tables
 from cohortwise.runtime import small_table
 from cohortwise.stage import HasFeatures, param
 
+# Models are sent to every executor, at about 50 bytes per node.
+MAX_TREE_NODES = 2_000_000
+
+
+def check_node_count(nodes: int) -> None:
+    """Refuse trees that are too large to broadcast."""
+    if nodes > MAX_TREE_NODES:
+        raise ValueError(f"the trees have more than {MAX_TREE_NODES} nodes")
+
 
 class Node(NamedTuple):
     """One node of a tree, which is a list of nodes with the root first.
@@ -57,6 +66,7 @@ class TreeEnsembleModel(Model, HasFeatures):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features, trees = list(self["features"]), self["trees"]
+        check_node_count(sum(map(len, trees)))
         tables = dataset.sparkSession.sparkContext.broadcast(leaf_tables(trees, features))
 
         @F.arrow_udf("double")

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.models.trees import Node, TreeEnsembleModel
+from cohortwise.models.trees import MAX_TREE_NODES, Node, TreeEnsembleModel, check_node_count
 from cohortwise.sources.files import exists
 from cohortwise.sources.tables import read_as
 
@@ -17,9 +17,6 @@ SERVED_MODEL = "served"
 # In a tree table these models average their leaves. All others add them up as log-odds.
 AVERAGED_MODELS = ("forest",)
 
-# Models are sent to every executor, at about 50 bytes per node.
-MAX_TREE_NODES = 2_000_000
-
 
 def save_model(model: Transformer, path: str, overwrite: bool = False) -> None:
     """Save a fitted model or pipeline, with its feature names, as a Spark ML pipeline folder."""
@@ -40,8 +37,7 @@ def load_tree_models(
         .limit(MAX_TREE_NODES + 1)
         .toArrow()
     )
-    if len(nodes) > MAX_TREE_NODES:
-        raise ValueError(f"the models in {path} have more than {MAX_TREE_NODES} nodes")
+    check_node_count(len(nodes))
 
     trees: dict[str, list[list[Node]]] = {}
     rows = sorted(zip(*nodes.to_pydict().values()), key=itemgetter(0, 1, 2))

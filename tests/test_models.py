@@ -8,9 +8,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import VectorAssembler
 
+from cohortwise.models import blocks, forest, linear, trees
 from cohortwise.models.bayes import ComplementNaiveBayes, GaussianNaiveBayes
-from cohortwise.models.blocks import TrainingBlocks
+from cohortwise.models.blocks import Block, TrainingBlocks
 from cohortwise.models.boosting import BoostedTrees
+from cohortwise.models.bootstrap import bootstrap_counts
 from cohortwise.models.forest import IMPURITIES, RandomForest
 from cohortwise.models.leaves import leaf_sums, leaf_tables
 from cohortwise.models.linear import LogisticRegression
@@ -121,6 +123,51 @@ def test_a_forest_depends_on_its_seed_but_not_on_partitioning(table):
     assert trees(table, 1) == trees(table.repartition(7), 1) != trees(table, 2)
 
 
+def test_a_forest_is_the_same_for_any_number_of_blocks_and_size_of_pass(table, monkeypatch):
+    def grown(cores):
+        monkeypatch.setattr(blocks, "parallelism", lambda df: cores)
+        return RandomForest(**ROLES, n_trees=5, max_depth=4).fit(table)["trees"]
+
+    monkeypatch.setattr(forest, "MIN_TASK_ROWS", 10)
+    on_two_blocks = grown(2)
+    assert grown(7) == on_two_blocks
+    monkeypatch.setattr(forest, "CELLS_PER_PASS", 800)
+    assert grown(2) == on_two_blocks
+
+
+def test_a_node_draws_again_when_its_features_do_not_vary(spark):
+    df = spark.range(2000).selectExpr("id % 20 a", "1 b", "2 c", "3 d", "int(id % 20 >= 13) y")
+    model = RandomForest(features=[*"abcd"], label="y", n_trees=40).fit(df)
+    assert {(len(tree), tree[0].feature) for tree in model["trees"]} == {(3, "a")}
+
+
+def test_a_deep_forest_grows_until_its_leaves_are_pure(spark):
+    df = spark.range(200).selectExpr("id AS a", "id % 7 AS b", "int(xxhash64(id) > 0) AS y")
+    nodes = RandomForest(features=["a", "b"], label="y", n_trees=3, max_depth=30).fit(df)["trees"]
+    assert {node.leaf_value for tree in nodes for node in tree} == {None, 0, 1}
+
+
+@pytest.mark.parametrize("weight", [1, 3, 10**9])
+def test_bootstrap_counts_are_independent_poisson_draws(weight):
+    values = np.arange(20_000, dtype=np.int16)[None]
+    block = Block(values, np.zeros(20_000, np.int8), np.full(20_000, weight))
+    first, second = ((counts - weight) / weight**0.5 for counts in bootstrap_counts(block, 0, [0, 1]))
+    assert [first.mean(), first.var(), (first * second).mean()] == pytest.approx([0, 1, 0], abs=0.04)
+
+
+def test_a_model_that_is_too_large_to_broadcast_is_refused(table, monkeypatch):
+    model = RandomForest(**ROLES, n_trees=3, max_depth=2).fit(table)
+    monkeypatch.setattr(trees, "MAX_TREE_NODES", 10)
+    with pytest.raises(ValueError, match="more than 10 nodes"):
+        model.transform(table)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(table, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        LogisticRegression(**ROLES).fit(table)
+
+
 def test_logistic_regression_reaches_the_optimum(table, data):
     model = LogisticRegression(**ROLES).fit(table)
     weights = [*model["coefficients"], model["intercept"]]
