@@ -42,6 +42,10 @@ def test_json_fields_are_coerced_one_by_one(spark):
         '{"x": "Infinity", "n": 1e999}': (None, None, ["x", "n"]),
         '{"x": true, "n": true}': (None, None, ["x", "n"]),
         '{"x": [1], "n": {"n": 1}}': (None, None, ["x", "n"]),
+        '{"x": 1, "n": {"a": 1, "a": 2}}': (1.0, None, ["n"]),
+        '{"x": 1, "n": {"a": 1, "a": 2}, "n": 40}': (1.0, 40, []),
+        '{"x": 1, "n": {"a": 1, "a": 2}, "n": 40.5}': (1.0, 40, []),
+        '{"x": 1, "n": {"a": 1, "a": 2}, "n": "40.5"}': (1.0, None, ["n"]),
         '{"x": "88d", "n": ""}': (None, None, ["x", "n"]),
         '{"X": 1, "n": 2}': (None, 2, ["x"]),
         "{}": (None, None, ["x", "n"]),
