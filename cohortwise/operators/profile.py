@@ -169,7 +169,7 @@ def gap_patterns(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame
         F.count_if(F.col(label) == 1).alias("n_positive"),
         F.count_if(F.col(label) == 0).alias("n_negative"),
     )
-    share = F.col("n_rows") / _overall(df, F.count("*"))
+    share = F.col("n_rows") / _overall(counts, F.sum("n_rows"))
     return counts.replace("", "none", "pattern").select("*", share.alias("share"))
 
 

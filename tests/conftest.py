@@ -24,14 +24,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _table_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _table_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _table_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
