@@ -19,21 +19,21 @@ from cohortwise.sources.tables import read_as
 
 STAGES = ("clean", "train", "answer")
 
-_CLEANED_SCHEMA = (
+_FILLED_SCHEMA = (
     "file_id bigint, line_no int, glucose double, insulin double, bmi double, age int, outcome int"
 )
 
 
 def clean_stage(out: Output, source: str) -> None:
-    """Write ``cleaned``: the usable lines of the raw files, with medians in their gaps."""
+    """Write ``filled_lines``: the usable lines of the raw files, with medians in their gaps."""
     raw = valid_lines(ingest_measurements(out.spark, source, out.folder))
-    out.csv("cleaned", train.usable(impute(reduce_to_features(raw), LAB_VALUES)))
+    out.csv("filled_lines", train.usable(impute(reduce_to_features(raw), LAB_VALUES)))
 
 
 def train_stage(out: Output) -> None:
-    """From ``cleaned``, write ``model`` and the report on its held-out rows."""
+    """From ``filled_lines``, write ``model`` and the report on its held-out rows."""
     # Splitting and rebalancing read the table many times, but it is parsed only once.
-    cleaned = materialise(read_csv(out.spark, out.path("cleaned"), _CLEANED_SCHEMA))
+    cleaned = materialise(read_csv(out.spark, out.path("filled_lines"), _FILLED_SCHEMA))
     rows, test = train_test_split(cleaned, LINE_KEY, train.REBALANCED_SPLIT_SEED)
     model = train.served_classifier().fit(train.rebalance_and_count(out, rows, LINE_KEY))
     train.evaluate(out, {"boosted": out.model("model", model)}, test)

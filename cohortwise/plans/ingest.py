@@ -34,15 +34,25 @@ def valid_lines(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("verdict") == "valid").drop("error", "file_name", "text", "verdict")
 
 
+def parse_measurements(lines: DataFrame) -> DataFrame:
+    """Type the lines of raw files by the declared nine columns."""
+    return parse_typed_lines(lines, MEASURED_TYPES)
+
+
+def parse_training(lines: DataFrame) -> DataFrame:
+    """Type the lines of cleaned files: perhaps an index, then the features and the outcome."""
+    return parse_training_lines(lines, FEATURES, LABEL)
+
+
 def ingest_measurements(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Type raw measurement files by the declared nine columns, and quarantine their bad lines."""
-    parsed = parse_typed_lines(read_lines(spark, source, "raw_files"), MEASURED_TYPES)
+    parsed = read_lines(spark, source, "raw_files", parse_measurements)
     return Output(spark, output).table("lines", with_verdict(parsed, MEASURED), "verdict")
 
 
 def ingest_training_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Type cleaned training files, with or without an index, and quarantine their bad lines."""
-    parsed = parse_training_lines(read_lines(spark, source, "cleaned_files"), FEATURES, LABEL)
+    parsed = read_lines(spark, source, "cleaned_files", parse_training)
     lines = with_verdict(parsed, ["row_index", *FEATURES, LABEL])
     return Output(spark, output).table("lines", lines, "verdict")
 

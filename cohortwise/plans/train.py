@@ -32,9 +32,9 @@ REBALANCED_SPLIT_SEED = 300
 ROLES = {"features": FEATURES, "label": LABEL}
 
 
-def served_classifier() -> BoostedTrees:
+def served_classifier(min_gain: float = 5.0, l1: float = 0.85) -> BoostedTrees:
     """The kind of model that answers requests: boosting with a split penalty and L1 shrinkage."""
-    return BoostedTrees(**ROLES, min_gain=5.0, l1=0.85)
+    return BoostedTrees(**ROLES, min_gain=min_gain, l1=l1)
 
 
 def unbalanced_classifiers() -> dict[str, Estimator]:
@@ -160,7 +160,7 @@ def compare_after_neighbour_fill(spark: SparkSession, source: str, output: str)
     """
     out = Output(spark, output)
     raw = valid_lines(ingest_measurements(spark, source, output))
-    written = out.csv("cleaned", fill_from_neighbours(raw))
+    written = out.csv("filled_lines", fill_from_neighbours(raw))
     cleaned = materialise(usable(written).withColumn(LABEL, F.col(LABEL).cast("int")))
     train, test = train_test_split(cleaned, LINE_KEY, REBALANCED_SPLIT_SEED)
     classifiers = rebalanced_classifiers(forest_trees=200)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortwise.runtime import new_folder
 from cohortwise.schema import LABEL
+from cohortwise.sources.output import Output
 from cohortwise.sources.tables import read_table, table_path
 from cohortwise.streaming import requests, statistics, uploads
 from cohortwise.streaming.control import backfill
@@ -15,58 +16,71 @@ from cohortwise.streaming.control import backfill
 Job = Callable[..., StreamingQuery]
 
 
-def _run(spark: SparkSession, tables: str, name: str, job: Job, order: str | None = None) -> str:
+def _run(
+    spark: SparkSession,
+    tables: str,
+    output: str | None,
+    name: str,
+    job: Job,
+    order: str | None = None,
+) -> str:
     """Backfill a job from the table ``name`` in a new folder, and return its output location."""
-    folder = new_folder(spark, "stream")
+    folder = Output(spark, output or new_folder(spark, "stream")).claim("stream")
     output = f"{folder}/output"
     start = partial(job, spark, output=output, progress=f"{folder}/progress")
     table, path = read_table(spark, tables, name), table_path(tables, name)
-    backfill(table, path, f"{folder}/inbox", start, order=order)
+    backfill(table, path, start, order=order)
     return output
 
 
-def _run_on_requests(spark: SparkSession, tables: str, job: Job) -> str:
+def _run_on_requests(spark: SparkSession, tables: str, output: str | None, job: Job) -> str:
     with_model = partial(job, model=table_path(tables, "model_trees"))
-    return _run(spark, tables, "score_requests", with_model)
+    return _run(spark, tables, output, "score_requests", with_model)
 
 
-def score_request_stream(spark: SparkSession, tables: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The streaming service's response to every delivery of a request."""
-    output = _run_on_requests(spark, tables, requests.answer_arrivals)
+    output = _run_on_requests(spark, tables, output, requests.answer_arrivals)
     return requests.read_responses(spark, output)
 
 
-def upsert_responses(spark: SparkSession, tables: str) -> DataFrame:
+def upsert_responses(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One answer per request, however its deliveries are spread over the batches."""
-    output = _run_on_requests(spark, tables, requests.upsert_answers)
+    output = _run_on_requests(spark, tables, output, requests.upsert_answers)
     return requests.read_answers(spark, output)
 
 
-def stream_daily_status_counts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_daily_status_counts(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Distinct requests per day and status, late and redelivered ones counted once each."""
-    output = _run_on_requests(spark, tables, requests.count_daily_statuses)
+    output = _run_on_requests(spark, tables, output, requests.count_daily_statuses)
     return requests.read_daily_counts(spark, output)
 
 
-def stream_ingest_csv(spark: SparkSession, tables: str) -> DataFrame:
+def stream_ingest_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The features of all valid lines, appended as their files arrive."""
-    output = _run(spark, tables, "raw_files", uploads.ingest_uploads)
+    output = _run(spark, tables, output, "raw_files", uploads.ingest_uploads)
     return uploads.read_ingested(spark, output)
 
 
-def merge_reuploaded_files(spark: SparkSession, tables: str) -> DataFrame:
+def merge_reuploaded_files(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The valid lines of each file's newest version, kept current as versions arrive."""
-    output = _run(spark, tables, "raw_files", uploads.merge_uploads, order="file_id")
+    output = _run(spark, tables, output, "raw_files", uploads.merge_uploads, order="file_id")
     return uploads.read_current_lines(spark, output)
 
 
-def stream_running_profile(spark: SparkSession, tables: str) -> DataFrame:
+def stream_running_profile(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Each column's gap count, mean, spread and range after the last batch of screenings."""
-    output = _run(spark, tables, "screenings", statistics.maintain_profile)
+    output = _run(spark, tables, output, "screenings", statistics.maintain_profile)
     return statistics.read_profile(spark, output)
 
 
-def stream_gaussian_nb(spark: SparkSession, tables: str) -> DataFrame:
+def stream_gaussian_nb(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The parameters of the naive Bayes model saved after the last batch of patients."""
-    output = _run(spark, tables, "cohort", statistics.maintain_bayes_model)
+    output = _run(spark, tables, output, "cohort", statistics.maintain_bayes_model)
     return statistics.read_bayes_model(spark, output).parameter_table(spark, LABEL)

@@ -68,14 +68,10 @@ def parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def fills_cluster(df: DataFrame, waves: int = 1) -> bool:
-    """Whether a scan is known to have enough splits to give every core ``waves`` tasks."""
-    return not df.isStreaming and df.rdd.getNumPartitions() >= waves * parallelism(df)
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Share a small scan among all cores ahead of costly row work. Large scans are not shuffled."""
-    return df if fills_cluster(df) else df.repartition(parallelism(df), *keys)
+    fills_cluster = not df.isStreaming and df.rdd.getNumPartitions() >= parallelism(df)
+    return df if fills_cluster else df.repartition(parallelism(df), *keys)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -6,87 +6,134 @@ needs to know. Both readers here give one row per non-empty line after the heade
 first header cell is empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.operators.ranking import with_row_index
-from cohortwise.runtime import fills_cluster, materialise, parallelism
+from cohortwise.runtime import materialise
+from cohortwise.sources.files import file_names
 from cohortwise.sources.tables import read_as
 
 LINE_KEY = ("file_id", "line_no")
 
-# A stored text has at most 2 GB, which is as much as this many scan splits. Once every core has
-# that many splits to read, no single file can hold up the stage.
-_SPLITS_PER_LARGEST_TEXT = 16
-_LINES_PER_CHUNK = 256
+# A stored text with more bytes than a scan split would hold up its stage if one task parsed it.
+OVERSIZED_TEXT = 128 * 2**20
+_LINES_PER_CHUNK = 4_096
+
+# Tables with a row per file or split are broadcast up to this size, and joined by shuffle beyond.
+_MAX_BROADCAST_ROWS = 2_000_000
+
+# Adds typed columns and ``error`` to lines, row by row.
+Parser = Callable[[DataFrame], DataFrame]
 
 
 def _starts_with_empty_cell(text: Column) -> Column:
     return text.rlike(r'\A[ "]*+(?:,|\r?\n|\z)')
 
 
-def upload_lines(uploads: DataFrame) -> DataFrame:
-    """The lines of a batch or stream that holds one whole file per row, in ``csv_text``.
-
-    Where one file could outweigh a core's share, its lines are dealt out in chunks for parsing.
-    """
+def _split_texts(uploads: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     carried = [name for name in uploads.columns if name != "csv_text"]
-    lines = (
+    return (
         uploads.withColumn("indexed", _starts_with_empty_cell(text))
         .select(*carried, "indexed", F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "text"))
         .where((F.col("line_no") > 0) & (F.col("text") != ""))
         .withColumn("line_no", F.col("line_no") + 1)
     )
-    if fills_cluster(uploads, _SPLITS_PER_LARGEST_TEXT):
-        return lines
+
+
+def upload_lines(uploads: DataFrame) -> DataFrame:
+    """The lines of a batch or stream that holds one whole file per row, in ``csv_text``.
+
+    Lines stay where their file lies. Only those of oversized texts are dealt out, in chunks.
+    """
+    is_oversized = F.octet_length("csv_text") > OVERSIZED_TEXT
     chunk = F.floor(F.col("line_no") / _LINES_PER_CHUNK)
-    return lines.repartition(parallelism(uploads), "file_id", chunk)
+    dealt = _split_texts(uploads.where(is_oversized)).repartition("file_id", chunk)
+    return _split_texts(uploads.where(~is_oversized)).union(dealt)
+
+
+def _scan(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.text(source, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
+    )
+
+
+def _describe_files(scan: DataFrame) -> DataFrame:
+    """Each file's ``file_id``, ``n_lines``, ``indexed``, and as ``dangling`` a last line in bare CR.
+
+    Spark hides a byte order mark and whether the last line has its LF. Both show in the bytes that
+    the lines leave unexplained: three more for the mark, and one less without the LF.
+    """
+    order = F.struct("split", "position")
+    files = scan.groupBy("file", "file_name", "file_size").agg(
+        F.count("*").cast("int").alias("n_lines"),
+        F.sum(F.octet_length("text") + 1).alias("explained"),
+        F.min_by("text", order).alias("header"),
+        F.max_by("text", order).alias("last"),
+    )
+    unexplained = F.col("file_size") - F.col("explained")
+    indexed = _starts_with_empty_cell(F.concat("header", F.lit("\n"))) & ~unexplained.isin(2, 3)
+    dangling = F.when(unexplained.isin(-1, 2) & F.col("last").endswith("\r"), F.col("last"))
+    facts = ["file", "file_name", "n_lines", indexed.alias("indexed"), dangling.alias("dangling")]
+    return with_row_index(files.select(*facts), ["file_name"], "file_id")
 
 
-def file_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """The lines of CSV files on a file system. ``file_id`` numbers the files in order of name.
+def _for_joining(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table
 
-    A large file is read in many splits. Each split numbers its own lines, and a small table of
-    split sizes turns those into numbers within the file.
+
+def file_lines(spark: SparkSession, source: str, parse: Parser) -> DataFrame:
+    """The parsed lines of a folder or pattern of CSV files. ``file_id`` numbers them by name.
+
+    A large file is read in many splits. Each split parses and numbers its own lines, and a small
+    table of split sizes turns those into numbers within the file. Only lines with an ``error`` keep
+    their ``text``, so the raw text is neither stored nor shuffled.
     """
-    lines = materialise(
-        spark.read.text(pattern).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("text"),
-        )
+
+    def parsed(lines: DataFrame) -> DataFrame:
+        return parse(lines).withColumn("text", F.when(F.isnotnull("error"), F.col("text")))
+
+    scan = _scan(spark, source)
+    files = _describe_files(scan)
+    lines = (
+        scan.select("file", "split", "position", F.regexp_replace("text", r"\r\z", "").alias("text"))
+        .join(_for_joining(files.select("file", "file_id", "indexed")), "file")
+        .withColumn("is_empty", F.col("text") == "")
     )
+    typed = materialise(parsed(lines.drop("file")))
+
+    so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy("split"))
     splits = materialise(
-        lines.groupBy("file_name", "split").agg(
-            F.count("*").alias("size"),
-            F.min("position").alias("first"),
-            F.min_by(_starts_with_empty_cell(F.col("text")), "position").alias("indexed"),
-        )
+        typed.groupBy("file_id", "split")
+        .agg(F.count("*").alias("size"), F.max("position").alias("last"))
+        .select("file_id", "split", (so_far - F.col("last")).alias("offset"))
+        .join(files.select("file_id", "file_name", "n_lines", "dangling"), "file_id")
     )
-    files = with_row_index(splits.select("file_name").distinct(), ["file_name"], "file_id")
-    so_far = Window.partitionBy("file_name").orderBy("split")
-    offsets = splits.join(files, "file_name").select(
-        "file_name",
-        "split",
-        "file_id",
-        F.first("indexed").over(so_far).alias("indexed"),
-        (F.sum("size").over(so_far) - F.col("size") - F.col("first") + 1).alias("offset"),
+    numbered = (
+        typed.join(_for_joining(splits), ["file_id", "split"])
+        .withColumn("line_no", (F.col("position") + F.col("offset")).cast("int"))
+        .where("NOT is_empty AND (dangling IS NULL OR line_no < n_lines)")
     )
-    line_no = (F.col("position") + F.col("offset")).cast("int")
-    return (
-        lines.join(materialise(offsets), ["file_name", "split"])
-        .select("file_id", "file_name", "indexed", line_no.alias("line_no"), "text")
-        .where((F.col("line_no") > 1) & (F.col("text") != ""))
+    last_lines = files.where("dangling IS NOT NULL").selectExpr(
+        "file_id", "file_name", "indexed", "n_lines AS line_no", "dangling AS text"
     )
+    unended = parsed(last_lines)
+    return numbered.select(unended.columns).union(unended).where("line_no > 1")
 
 
-def read_lines(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """The lines of ``source``: CSV files if it ends in ``.csv``, else a Parquet table of uploads.
+def read_lines(spark: SparkSession, source: str, table: str, parse: Parser) -> DataFrame:
+    """The parsed lines of ``source``: a table of uploads if it holds Parquet, else CSV files.
 
     ``table`` names the declared schema of such a table.
     """
-    if source.lower().endswith((".csv", ".csv.gz")):
-        return file_lines(spark, source)
-    return upload_lines(read_as(spark, source, table))
+    if next(file_names(spark, source), "").endswith(".parquet"):
+        return parse(upload_lines(read_as(spark, source, table)))
+    return file_lines(spark, source, parse)

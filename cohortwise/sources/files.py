@@ -1,5 +1,9 @@
 """Looking at, marking and moving locations on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +18,42 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def _matches(spark: SparkSession, pattern: str) -> Iterator:
+    file_system, path = _resolve(spark, pattern)
+    return ((file_system, status.getPath()) for status in file_system.globStatus(path) or ())
+
+
+def size_of(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that a pattern matches."""
+    return sum(fs.getContentSummary(path).getLength() for fs, path in _matches(spark, pattern))
+
+
+def file_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files at or below a pattern, without hidden ones, as they are found."""
+    for file_system, path in _matches(spark, pattern):
+        files = file_system.listFiles(path, True)
+        while files.hasNext():
+            if not (name := files.next().getPath().getName()).startswith(("_", ".")):
+                yield name
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file appear whole at an unused location."""
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, draft)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, location)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, and the folders above it, unless it is there already."""
     file_system, path = _resolve(spark, location)
@@ -24,5 +64,5 @@ def move(spark: SparkSession, location: str, target: str) -> None:
     """Move a file or folder to an unused location on the same file system."""
     (file_system, path), (_, new_path) = _resolve(spark, location), _resolve(spark, target)
     file_system.mkdirs(new_path.getParent())
-    if not file_system.rename(path, new_path):
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
         raise OSError(f"could not move {location} to {target}")

@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.runtime import new_folder
 from cohortwise.schema import CSV_HEADERS
 from cohortwise.sources.csv_tables import read_csv, write_csv
 from cohortwise.sources.files import exists, move, touch
@@ -29,43 +28,35 @@ class Output:
         self._run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self._own: set[str] = set()
 
-    @classmethod
-    def new(cls, spark: SparkSession, label: str) -> "Output":
-        """An output in an unused part of the cluster's shared folder."""
-        return cls(spark, new_folder(spark, label))
-
     def path(self, name: str) -> str:
         """Where the result ``name`` lies."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table."""
-        path = self._claim(name)
+        path = self.claim(name)
         df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def csv(self, name: str, df: DataFrame, indexed: bool = False) -> DataFrame:
         """Write CSV under the usual headers. If ``indexed``, the first column is the index."""
-        path = self._claim(name)
+        path = self.claim(name)
         write_csv(df, path, CSV_HEADERS, df.columns[0] if indexed else None, mode="overwrite")
         return read_csv(self.spark, path, df.schema)
 
     def model(self, name: str, model: Transformer) -> Transformer:
         """Save a fitted model."""
-        path = self._claim(name)
+        path = self.claim(name)
         save_model(model, path, overwrite=True)
         return load_model(self.spark, path)
 
-    def make_room(self, name: str) -> None:
-        """Take over a location in the folder, and set aside what an earlier run left there."""
-        if name not in self._own and exists(self.spark, self.path(name)):
-            move(self.spark, self.path(name), self.path(f"_replaced/{self._run}/{name}"))
-        self._own.add(name)
-
-    def _claim(self, name: str) -> str:
+    def claim(self, name: str) -> str:
+        """Take over the location of a result, and set aside what an earlier run left there."""
         path, receipt = self.path(name), self.path(f"_results/{name}")
-        if exists(self.spark, path) and not exists(self.spark, receipt):
-            raise FileExistsError(f"{path} is not the result of an earlier run")
+        if name not in self._own and exists(self.spark, path):
+            if not exists(self.spark, receipt):
+                raise FileExistsError(f"{path} is not the result of an earlier run")
+            move(self.spark, path, self.path(f"_replaced/{self._run}/{name}"))
         touch(self.spark, receipt)
-        self.make_room(name)
+        self._own.add(name)
         return path

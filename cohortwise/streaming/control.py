@@ -1,13 +1,15 @@
 """Opening and starting streams, and backfilling them from stored tables."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cohortwise.runtime import fills_cluster, parallelism
+from cohortwise.runtime import new_folder, parallelism
+from cohortwise.sources.files import exists, move, size_of
 from cohortwise.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of about one scan split per core.
@@ -29,10 +31,10 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 def read_arrivals(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in ``source``, with the declared schema of ``table``."""
+    """The Parquet files that arrive under ``source``, with the declared schema of ``table``."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(source)
+    return reader.option("recursiveFileLookup", True).parquet(source)
 
 
 @contextmanager
@@ -64,34 +66,40 @@ def start(
         return writer.option("checkpointLocation", progress).start()
 
 
-def _batch_number(table: DataFrame, batches: int, order: str | None) -> Column:
+def _in_pieces(table: DataFrame, pieces: int, spread: int, order: str | None) -> DataFrame:
+    """Add ``_piece``: by ranges of ``order``, or else so that a split feeds ``spread`` pieces."""
     if order is None:
-        position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        return F.pmod(position, F.lit(batches))
-    cuts = table.approxQuantile(order, [i / batches for i in range(1, batches)], 0.01)
-    return sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
+        split = F.hash("_metadata.file_path", "_metadata.file_block_start").cast("long")
+        turn = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(spread))
+        return table.withColumn("_piece", F.pmod(split + turn, F.lit(pieces)))
+    cuts = table.approxQuantile(order, [i / pieces for i in range(1, pieces)], 0.05 / pieces)
+    passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col(order) > cut)
+    return table.withColumn("_piece", F.size(passed)).hint("rebalance", "_piece")
 
 
 def backfill(
     table: DataFrame,
     path: str,
-    inbox: str,
     job: Callable[..., StreamingQuery],
     batches: int = 3,
     order: str | None = None,
 ) -> None:
-    """Run a job over all rows of the ``table`` stored at ``path``, in at least ``batches`` batches.
+    """Run a job over all rows of the ``table`` stored at ``path``, piece by piece.
 
-    A table that is large enough for so many is streamed from where it lies. A smaller one is
-    delivered to ``inbox`` piece by piece, and the job is restarted for each piece. The pieces
-    follow the numeric, never null column ``order``, or else are dealt out regardless of content.
+    One scan cuts the table into at least ``batches`` pieces, each about half of what a batch may
+    hold. They are moved into a new inbox one at a time, and the job is restarted for each. The
+    pieces follow the numeric, never null column ``order``, or else are dealt out regardless of
+    content. How the table is laid out in files makes no difference.
     """
-    if fills_cluster(table, batches) and len(table.inputFiles()) >= batches:
-        job(source=path).awaitTermination()
-        return
-    number = _batch_number(table, batches, order)
-    rows_per_file = max(table.count() // (batches * parallelism(table)), _MIN_ROWS_PER_FILE)
-    for batch in range(batches):
-        piece = table.where(number == batch).write.option("maxRecordsPerFile", rows_per_file)
-        piece.parquet(inbox, mode="append")
-        job(source=inbox).awaitTermination()
+    spark, cores = table.sparkSession, parallelism(table)
+    pieces = max(batches, math.ceil(2 * size_of(spark, path) / (_BATCH_BYTES_PER_CORE * cores)))
+    rows, folder = table.count(), new_folder(spark, "backfill")
+    writer = _in_pieces(table, pieces, batches, order).write.partitionBy("_piece")
+    writer.option("maxRecordsPerFile", max(rows // (pieces * cores), _MIN_ROWS_PER_FILE))
+    writer.parquet(f"{folder}/waiting")
+    if not rows:
+        table.write.parquet(f"{folder}/waiting/_piece=0")
+    for piece in range(pieces):
+        if exists(spark, waiting := f"{folder}/waiting/_piece={piece}"):
+            move(spark, waiting, f"{folder}/inbox/{piece}")
+            job(source=f"{folder}/inbox").awaitTermination()

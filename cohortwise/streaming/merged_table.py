@@ -1,83 +1,77 @@
-"""Merging a stream's batches into a plain, partitioned Parquet table exactly once."""
+"""A Parquet table into which a stream's batches are merged exactly once, at the cost of a batch.
 
-from collections.abc import Callable
-from dataclasses import dataclass
+Each batch is written once, as a *part*, and the parts are resolved when the table is read. A small
+commit file lists the live parts, so readers see whole batches only. Parts never change or move.
 
-from pyspark.sql import Column, DataFrame
+To keep their number logarithmic, the newest parts are compacted into one once they outweigh the
+part before them. A row is thus rewritten only as often as the data behind it doubles.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.runtime import materialise
-from cohortwise.sources.files import exists, touch
-from cohortwise.sources.output import Output
+from cohortwise.runtime import small_table
+from cohortwise.sources.files import exists, file_names, publish_text, read_text, size_of, touch
+
+MIN_PARTS_TO_COMPACT = 8
+
 
-BUCKETS = 1_024
+def compaction_start(sizes: Sequence[int]) -> int | None:
+    """The oldest part that enough later ones together outweigh, if there is one."""
+    starts = range(len(sizes) - MIN_PARTS_TO_COMPACT + 1)
+    return next((start for start in starts if sizes[start] <= sum(sizes[start + 1 :])), None)
 
 
-@dataclass(frozen=True)
 class MergedTable:
-    """The result ``name``, partitioned by ``bucket``. A batch rewrites only the buckets it touches.
+    """The table at ``path`` as of its latest commit. It has one writer at a time.
 
-    ``key`` is an integer column. Each run of ``span`` consecutive keys goes to one bucket, so where
-    keys rise with time, a batch touches few buckets however large the table has grown.
+    Stored rows have ``schema`` and the ``version`` of the commit that brought them. ``resolve``
+    merges such rows into rows of the same form, and may be applied to its own results.
     """
 
-    out: Output
-    name: str
-    schema: str
-    key: str
-    span: int
-    buckets: int = BUCKETS
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, resolve: Callable[[DataFrame], DataFrame]
+    ):
+        self.spark, self.path, self.resolve = spark, path, resolve
+        self.schema = f"{schema}, version bigint"
+        if exists(spark, path) and not exists(spark, f"{path}/commits"):
+            raise FileExistsError(f"{path} is not a merged table")
+        self.version = max(map(int, file_names(spark, f"{path}/commits")), default=0)
+        self.state = {"batches": {}, "parts": []}
+        if self.version:
+            self.state = json.loads(read_text(spark, f"{path}/commits/{self.version}"))
 
     def read(self) -> DataFrame:
-        """The table's rows, with their ``bucket``."""
-        reader = self.out.spark.read.schema(f"{self.schema}, bucket int")
-        return reader.parquet(self.out.path(self.name))
-
-    def merge(
-        self,
-        changes: DataFrame,
-        batch_id: int,
-        progress: Output,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Replace the touched buckets by ``combine(their rows, changes)``, which empties none.
-
-        The new buckets are first staged in full beside the stream's progress. A batch that is run
-        again finds them there and only copies them once more, so it is never applied twice, and a
-        table that a failure left half written is repaired.
-        """
-        spark = self.out.spark
-        self._claim()
-        complete = progress.path(f"staged/_batch_{batch_id}")
-        if exists(spark, complete):
-            staged = spark.read.schema(self.schema).parquet(progress.path("staged"))
-            touched = self._buckets_of(staged)
-        else:
-            changes = materialise(changes)
-            touched = self._buckets_of(changes)
-            current = self.read().where(F.col("bucket").isin(touched)).drop("bucket")
-            staged = progress.table("staged", combine(current, changes))
-            touch(spark, complete)
-
-        for bucket in touched:
-            self.out.make_room(f"{self.name}/bucket={bucket}")
-        (
-            staged.withColumn("bucket", self._bucket())
-            .hint("rebalance", "bucket")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.out.path(self.name), mode="overwrite", partitionBy="bucket")
-        )
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.expr(f"`{self.key}` div {self.span}"), F.lit(self.buckets)).cast("int")
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
-
-    def _claim(self) -> None:
-        """Refuse a folder that holds anything else, or the same keys in other buckets."""
-        spark, path = self.out.spark, self.out.path(self.name)
-        layout = f"{path}/_layout_{self.key}_{self.buckets}_{self.span}"
-        if exists(spark, path) and not exists(spark, layout):
-            raise FileExistsError(f"{path} is not a table with this bucket layout")
-        touch(spark, layout)
+        """The table's rows."""
+        return self._resolved(self.state["parts"]).drop("version")
+
+    def merge(self, changes: DataFrame, batch_id: int, progress: str) -> None:
+        """Add a batch of the stream that records its ``progress`` there, unless it is in already."""
+        stream = json.loads(read_text(self.spark, f"{progress}/metadata"))["id"]
+        if self.state["batches"].get(stream, -1) >= batch_id:
+            return
+        touch(self.spark, f"{self.path}/commits/_started")
+        version = self.version + 1
+        delta = self._write(changes.withColumn("version", F.lit(version).cast("bigint")))
+        parts = [*self.state["parts"], delta]
+        if (start := compaction_start([part["bytes"] for part in parts])) is not None:
+            parts[start:] = [self._write(self._resolved(parts[start:]))]
+        state = {"batches": self.state["batches"] | {stream: batch_id}, "parts": parts}
+        publish_text(self.spark, f"{self.path}/commits/{version}", json.dumps(state))
+        self.version, self.state = version, state
+
+    def _write(self, rows: DataFrame) -> dict:
+        name = f"parts/{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{name}")
+        return {"name": name, "bytes": size_of(self.spark, f"{self.path}/{name}")}
+
+    def _resolved(self, parts: Sequence[dict]) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], self.schema)
+        folders = (f"{self.path}/{part['name']}" for part in parts)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return self.resolve(rows).select(rows.columns)

@@ -17,13 +17,10 @@ from cohortwise.schema import REQUEST_FIELDS
 from cohortwise.sources.model_store import load_model
 from cohortwise.sources.output import Output
 from cohortwise.streaming.control import LARGE_STATE, read_arrivals, start
-from cohortwise.streaming.merged_table import BUCKETS, MergedTable
+from cohortwise.streaming.merged_table import MergedTable
 
 REJECTED_STATUS = "Rejected"
 
-# Request ids rise with time, so a batch falls into few runs of consecutive ids.
-IDS_PER_RUN = 1_000_000
-
 _RESPONSES_SCHEMA = "request_id bigint, site_id bigint, response string, error string"
 _ANSWERS_SCHEMA = "request_id bigint, site_id bigint, status string, deliveries bigint"
 
@@ -53,22 +50,15 @@ def read_responses(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(_RESPONSES_SCHEMA).parquet(f"{output}/responses")
 
 
-def _answer_table(out: Output, buckets: int = BUCKETS) -> MergedTable:
-    return MergedTable(out, "answers", _ANSWERS_SCHEMA, "request_id", IDS_PER_RUN, buckets)
+def _add_deliveries(answers: DataFrame) -> DataFrame:
+    """A request keeps its first answer, even if the model has changed since."""
+    first = F.min(F.struct("version", "site_id", "status")).alias("first")
+    merged = answers.groupBy("request_id").agg(first, F.sum("deliveries").alias("deliveries"))
+    return merged.select("request_id", "first.*", "deliveries")
 
 
-def _add_deliveries(current: DataFrame, arrived: DataFrame) -> DataFrame:
-    """A request keeps its first answer, even if the model has changed since."""
-    old, new = current.alias("old"), arrived.alias("new")
-    is_new = F.isnull("old.deliveries")
-    return old.join(new, "request_id", "full").select(
-        "request_id",
-        *(
-            F.when(is_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-            for name in ("site_id", "status")
-        ),
-        (F.zeroifnull("old.deliveries") + F.zeroifnull("new.deliveries")).alias("deliveries"),
-    )
+def _answer_table(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, f"{output}/answers", _ANSWERS_SCHEMA, _add_deliveries)
 
 
 def upsert_answers(
@@ -78,14 +68,12 @@ def upsert_answers(
     output: str,
     progress: str,
     continuous: bool = False,
-    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep a table with one answer per request and the number of times that it was delivered."""
-    served = load_model(spark, model)
-    table, staging = _answer_table(Output(spark, output), buckets), Output(spark, progress)
+    served, table = load_model(spark, model), _answer_table(spark, output)
 
     def merge(requests: DataFrame, batch_id: int) -> None:
-        table.merge(answers_per_request(requests, served), batch_id, staging, _add_deliveries)
+        table.merge(answers_per_request(requests, served), batch_id, progress)
 
     writer = read_arrivals(spark, source, "score_requests").writeStream.foreachBatch(merge)
     return start(spark, writer, progress, continuous)
@@ -93,7 +81,7 @@ def upsert_answers(
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`upsert_answers` keeps."""
-    return _answer_table(Output(spark, output)).read().drop("bucket")
+    return _answer_table(spark, output).read()
 
 
 def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,22 +8,20 @@ from cohortwise.functions.gaps import gap_count
 from cohortwise.operators.parsing import parse_typed_lines
 from cohortwise.plans.ingest import valid_lines, with_verdict
 from cohortwise.plans.prepare import CLEANED_COLUMNS, reduce_to_features
-from cohortwise.runtime import materialise
 from cohortwise.schema import MEASURED_TYPES
 from cohortwise.sources.csv_lines import upload_lines
-from cohortwise.sources.output import Output
 from cohortwise.sources.tables import MEASURED_SCHEMA
 from cohortwise.streaming.control import read_arrivals, start
-from cohortwise.streaming.merged_table import BUCKETS, MergedTable
-
-# File ids rise in order of arrival, so new files do not disturb the buckets of old ones.
-FILES_PER_RUN = 10_000
+from cohortwise.streaming.merged_table import MergedTable
 
 _LINES_SCHEMA = (
     "file_id bigint, line_no int, glucose int, insulin int, bmi double, age int, outcome int, "
     "complete boolean, error string, file_name string, text string, verdict string"
 )
-_CURRENT_SCHEMA = f"file_name string, line_no int, file_id bigint, {MEASURED_SCHEMA}"
+_VERSIONS_SCHEMA = (
+    f"file_name string, line_no int, file_id bigint, {MEASURED_SCHEMA}, "
+    "written_at timestamp_ntz, error string"
+)
 
 
 def ingest_uploads(
@@ -46,60 +44,28 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return valid_lines(spark.read.schema(_LINES_SCHEMA).parquet(f"{output}/lines"))
 
 
-def _current_table(out: Output, buckets: int = BUCKETS) -> MergedTable:
-    """The lines of the current versions. Every version seen also has a row without ``line_no``."""
-    return MergedTable(out, "measurements", _CURRENT_SCHEMA, "file_id", FILES_PER_RUN, buckets)
-
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    """The rows of each file's newest version. Every version has one row without ``line_no``."""
+    latest = F.max(F.struct("written_at", "file_id", "version")).alias("latest")
+    newest = rows.where(F.isnull("line_no")).groupBy("file_name").agg(latest)
+    return rows.join(newest.select("latest.*"), ["file_id", "version"], "left_semi")
 
-def _log_versions(uploads: DataFrame, log: str) -> DataFrame:
-    """Log a batch's versions, and return all known versions of its names with ``is_newest``.
-
-    The log has one small row per upload. Logging a version twice does no harm.
-    """
-    arrived = uploads.select("file_name", "written_at", "file_id")
-    arrived.write.parquet(log, mode="append")
-    logged = uploads.sparkSession.read.schema(arrived.schema).parquet(log)
-    rivals = logged.join(arrived.select("file_name").distinct(), "file_name", "left_semi")
-    latest = F.max(F.struct("written_at", "file_id"))["file_id"].alias("file_id")
-    newest = rivals.groupBy("file_name").agg(latest, F.lit(True).alias("is_newest"))
-    both = newest.unionByName(rivals, allowMissingColumns=True)
-    return materialise(both.groupBy("file_id").agg(F.bool_or("is_newest").alias("is_newest")))
 
-
-def _changes(uploads: DataFrame, versions: DataFrame) -> DataFrame:
-    """The new rows of every version that a batch brings or replaces.
-
-    Bad lines stay for now, since a filter on them would be pushed below the parsing and repeat it.
-    """
-    newest = versions.where("is_newest").select("file_id")
-    outdated = versions.where(F.isnull("is_newest")).select("file_id")
-    lines = upload_lines(uploads).join(newest, "file_id", "left_semi")
-    parsed = parse_typed_lines(lines, MEASURED_TYPES).drop("written_at", "indexed", "text")
-    affected = outdated.union(uploads.select("file_id"))
-    return parsed.unionByName(affected, allowMissingColumns=True).distinct()
-
-
-def _replace_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
-    affected = changes.where(F.isnull("line_no")).select("file_id")
-    valid = changes.where(F.isnull("error")).drop("error")
-    return current.join(affected, "file_id", "left_anti").unionByName(valid)
+def _version_table(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, f"{output}/measurements", _VERSIONS_SCHEMA, _newest_versions)
 
 
 def merge_uploads(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    progress: str,
-    continuous: bool = False,
-    buckets: int = BUCKETS,
+    spark: SparkSession, source: str, output: str, progress: str, continuous: bool = False
 ) -> StreamingQuery:
     """Keep a table of the valid lines of each file's newest version, whenever the versions come."""
-    table, staging = _current_table(Output(spark, output), buckets), Output(spark, progress)
+    table = _version_table(spark, output)
 
     def merge(uploads: DataFrame, batch_id: int) -> None:
         uploads = uploads.where(F.isnotnull("csv_text"))
-        changes = _changes(uploads, _log_versions(uploads, f"{output}/versions"))
-        table.merge(changes, batch_id, staging, _replace_versions)
+        lines = parse_typed_lines(upload_lines(uploads), MEASURED_TYPES).drop("indexed", "text")
+        rows = lines.unionByName(uploads.drop("csv_text"), allowMissingColumns=True)
+        table.merge(rows.distinct(), batch_id, progress)
 
     writer = read_arrivals(spark, source, "raw_files").writeStream.foreachBatch(merge)
     return start(spark, writer, progress, continuous)
@@ -107,5 +73,5 @@ def merge_uploads(
 
 def read_current_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines that :func:`merge_uploads` holds."""
-    rows = _current_table(Output(spark, output)).read()
-    return rows.where(F.isnotnull("line_no")).drop("bucket")
+    rows = _version_table(spark, output).read()
+    return rows.where(F.isnotnull("line_no") & F.isnull("error")).drop("written_at", "error")

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortwise.operators.parsing import infer_types, parse_training_lines, parse_typed_lines
+from cohortwise.sources import csv_lines
 from cohortwise.sources.csv_lines import file_lines, upload_lines
 from cohortwise.sources.csv_tables import read_csv, write_csv
 from cohortwise.sources.output import Output
@@ -75,15 +77,28 @@ def test_files_read_in_many_splits_give_the_same_lines_as_uploads(spark, tmp_pat
         ",X,Y\r\n" + "\r\n".join(f"{i},{i / 4},1" * (i % 50 != 7) for i in range(600)),
         "X,Y\n" + ",1\n" * 900,
         "X,Y\n",
+        "h\n1,2\r3\n4\n",
+        "\ufeff,h\r\n1\r\r\n2\r",
+        "\r\n1\r\n1\r",
+        "\ufeffh\r\n1\r\n",
     ]
-    for name, text in zip("abc", texts):
+    for name, text in zip("abcdefg", texts):
         (tmp_path / f"{name}.csv").write_bytes(text.encode())
     columns = ["file_id", "line_no", "indexed", "text"]
     with settings(spark, files_maxPartitionBytes="700"):
-        from_files = file_lines(spark, f"{tmp_path}/*.csv")
+        from_files = file_lines(spark, str(tmp_path), lambda df: df.withColumn("error", F.lit("any")))
     assert_same_rows(from_files.select(columns), lines_of(spark, *texts).select(columns))
 
 
+def test_only_an_oversized_text_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(csv_lines, "OVERSIZED_TEXT", 50_000)
+    lines = lines_of(spark, "h" + "\n1" * 20_000, "h" + "\n1" * 40_000)
+    with settings(spark, adaptive_enabled="false"):
+        placed = lines.withColumn("task", F.spark_partition_id()).groupBy("file_id")
+        counts = placed.agg(F.count("*"), F.count_distinct("task") > 1)
+        assert_same_rows(counts, [(0, 20_000, False), (1, 40_000, True)])
+
+
 def test_a_table_with_an_index_makes_the_round_trip_without_loss(spark, tmp_path):
     rows = [(0.1 + 0.2, 7, 1), (5e-324, None, 2), (None, 0, 3), (1.7e308, -4, 2**40)]
     df, path = spark.createDataFrame(rows, "x double, n int, id bigint"), str(tmp_path / "csv")

@@ -7,12 +7,14 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortwise.models.trees import Node, TreeEnsembleModel
 from cohortwise.sources.model_store import save_model
-from cohortwise.sources.tables import SCHEMAS, read_as, read_table
-from cohortwise.streaming import control, requests, statistics, uploads
+from cohortwise.sources.tables import SCHEMAS, read_as
+from cohortwise.streaming import control, merged_table, requests, statistics, uploads
 from tests.support import assert_same_rows
 
 
@@ -87,19 +89,51 @@ def test_late_and_redelivered_requests_count_once(spark, tmp_path, model):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_an_upsert_touches_only_its_buckets_and_repairs_a_torn_write(spark, tmp_path, model):
+def test_an_upsert_rewrites_no_old_data_and_survives_a_torn_write(spark, tmp_path, model):
     job = partial(requests.upsert_answers, model=model)
     stream = Stream(spark, tmp_path, "score_requests", job)
+    folder = Path(stream.output, "answers")
+
+    def deliveries():
+        return requests.read_answers(spark, stream.output).select("request_id", "deliveries")
+
     stream.deliver(HIGH, LOW)
-    before = set(Path(stream.output, "answers").rglob("*.parquet"))
+    before = {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
     stream.deliver(HIGH)
-    (rewritten,) = set(Path(stream.output, "answers").rglob("*.parquet")) - before
-    rewritten.unlink()
+    assert {path: path.stat().st_mtime_ns for path in before} == before
+    (delta,) = set(folder.rglob("*.parquet")) - set(before)
+    assert len(pq.read_table(delta)) == 1
+
+    delta.write_bytes(b"torn")
+    (folder / "commits/2").unlink()
+    assert_same_rows(deliveries(), [(1, 1), (2_000_001, 1)])
     stream.crash_and_restart()
-    answers = requests.read_answers(spark, stream.output).select("request_id", "deliveries")
-    assert_same_rows(answers, [(1, 2), (2_000_001, 1)])
-    with pytest.raises(Exception, match="bucket layout"):
-        stream.deliver(LOW, buckets=3)
+    assert_same_rows(deliveries(), [(1, 2), (2_000_001, 1)])
+
+
+def test_compaction_keeps_the_rows_and_disturbs_no_reader(spark, tmp_path, model, monkeypatch):
+    monkeypatch.setattr(merged_table, "MIN_PARTS_TO_COMPACT", 3)
+    job = partial(requests.upsert_answers, model=model)
+    stream = Stream(spark, tmp_path, "score_requests", job)
+    stream.deliver(HIGH, LOW)
+    stream.deliver(HIGH)
+    early = requests.read_answers(spark, stream.output)
+    stream.deliver(HIGH, LOW)
+    late = requests.read_answers(spark, stream.output)
+    assert len({Path(file).parent for file in late.inputFiles()}) == 1
+    assert_same_rows(early.select("request_id", "deliveries"), [(1, 2), (2_000_001, 1)])
+    assert_same_rows(late, [(1, None, "Diabetic", 3), (2_000_001, None, "Undiabetic", 2)])
+
+
+def test_parts_and_rewrites_grow_with_the_logarithm_of_the_batches():
+    sizes, rewritten = [], 0
+    for _ in range(20_000):
+        sizes.append(1)
+        if (start := merged_table.compaction_start(sizes)) is not None:
+            sizes[start:] = [sum(sizes[start:])]
+            rewritten += sizes[-1]
+        assert len(sizes) <= 20
+    assert rewritten <= 8 * 20_000
 
 
 def upload(file_id, name, day, *glucose):
@@ -144,14 +178,23 @@ def test_the_profile_starts_empty_and_counts_a_repeated_batch_once(spark, tmp_pa
     assert_same_rows(profile, [("glucose", 1, 2, 110.0, 200**0.5, 100.0, 120.0)])
 
 
-def test_a_large_table_is_backfilled_without_a_copy(spark, small_tables, tmp_path, monkeypatch):
-    stream = Stream(spark, tmp_path, "screenings", statistics.maintain_profile)
-    read_table(spark, small_tables, "screenings").repartition(3).write.parquet(stream.source)
-    monkeypatch.setattr(control, "_BATCH_BYTES_PER_CORE", 50)
-    monkeypatch.setattr(control, "fills_cluster", lambda table, waves: True)
-    table = read_as(spark, stream.source, "screenings")
-    control.backfill(table, stream.source, str(tmp_path / "inbox"), stream.job)
-    assert len(list(Path(stream.progress, "commits").glob("[0-9]*"))) == 3
-    assert not (tmp_path / "inbox").exists()
-    profile = statistics.read_profile(spark, stream.output).collect()
-    assert {row.n + row.n_gaps for row in profile} == {table.count()}
+@pytest.mark.parametrize("files", [1, 400])
+@pytest.mark.parametrize("order", [None, "screening_id"])
+def test_a_backfill_has_several_batches_for_any_layout(spark, small_tables, tmp_path, files, order):
+    rows, source = pq.read_table(f"{small_tables}/screenings.parquet"), tmp_path / "table"
+    source.mkdir()
+    for number in range(files):
+        pq.write_table(rows[number::files], source / f"{number}.parquet")
+    batches = []
+
+    def record(batch, batch_id):
+        batches.append(batch.agg(F.sort_array(F.collect_list("screening_id"))).first()[0])
+
+    def job(source):
+        writer = control.read_arrivals(spark, source, "screenings").writeStream.foreachBatch(record)
+        return control.start(spark, writer, str(tmp_path / "progress"), continuous=False)
+
+    control.backfill(read_as(spark, str(source), "screenings"), str(source), job, order=order)
+    assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == len(batches) == 3
+    seen = [key for batch in batches for key in batch]
+    assert (seen if order else sorted(seen)) == sorted(rows["screening_id"].to_pylist())
