@@ -6,6 +6,7 @@ may have NaN on some axes, and is then compared on the others alone.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 
@@ -68,6 +69,29 @@ class BoxTree:
             node = 2 * node + np.where(on_cut, ties >= cut.imag, value > cut.real)
         return node - self.leaves
 
+    def leaves_near(
+        self, points: np.ndarray, ties: np.ndarray, margins: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of points and leaves: its own, and those across cuts within that leaf's margin."""
+        point, node = np.arange(len(ties)), np.ones(len(ties), np.intp)
+        slack = np.square(margins[self.leaf_of(points, ties)])
+        for _ in range(self.depth):
+            offset = np.nan_to_num(points[self.axis[node], point] - self.cut[node].real)
+            node, rest = 2 * node + (offset > 0), slack - np.square(offset)
+            across = rest >= 0
+            point, node = np.append(point, point[across]), np.append(node, node[across] ^ 1)
+            slack = np.append(slack, rest[across])
+        return point, node - self.leaves
+
+    def spacing(self, points: np.ndarray) -> np.ndarray:
+        """Per leaf, how far the points that it was built from typically lie from each other."""
+        if not self.depth:
+            return np.zeros(1)
+        held = points.take(self.members % points.shape[1], axis=1)
+        turns = (np.roll(held, by, axis=2) for by in range(1, held.shape[2]))
+        nearest_other = reduce(np.minimum, (np.square(held - each).sum(axis=0) for each in turns))
+        return np.sqrt(np.median(nearest_other, axis=1))
+
     def enclose(self, low: np.ndarray, high: np.ndarray) -> None:
         """Set the bounding boxes of the leaves, and from them those of all inner nodes."""
         self.low[:, self.leaves :], self.high[:, self.leaves :] = low, high

@@ -19,6 +19,9 @@ MAX_CELL_ROWS = 65_536
 MAX_CELLS = 131_072
 SAMPLE_PER_CELL = 32
 
+# An approximate search looks into cells within this part of the expected distance to the k-th.
+OVERLAP = 0.6
+
 # A space is a set of candidates that is searched by itself, given by the columns that it compares.
 Space = Sequence[str]
 
@@ -28,6 +31,14 @@ def as_points(rows: pa.Table, axes: Sequence[str]) -> np.ndarray:
     return np.stack([rows[name].to_numpy() for name in axes])
 
 
+def _cell_lists(pairs: list[tuple[np.ndarray, np.ndarray]], rows: int) -> pa.Array:
+    """Each row's cells, from batches of pairs of a row and a cell."""
+    row, cell = map(np.concatenate, zip(*pairs))
+    order = np.argsort(row)
+    offsets = np.searchsorted(row[order], np.arange(rows + 1))
+    return pa.ListArray.from_arrays(offsets, cell[order].astype(np.int32))
+
+
 class Cells:
     """Cuts each space into cells of about equally many candidates, numbered through all spaces.
 
@@ -44,10 +55,14 @@ class Cells:
         stride = math.ceil(self.cell_rows / SAMPLE_PER_CELL)
         drawn = candidates.where(random_below(stride, "sample", 0, "space", "_tie") == 0)
         sample = drawn.select("space", "_tie", *columns).toArrow().sort_by("_tie")
-        ties = sample["_tie"].to_numpy()
-        self.trees = [
-            BoxTree(points, ties[rows], SAMPLE_PER_CELL) for rows, points in self._by_space(sample)
-        ]
+        ties, self.trees, self.spacings = sample["_tie"].to_numpy(), [], []
+        for rows, points in self._by_space(sample):
+            tree = BoxTree(points, ties[rows], SAMPLE_PER_CELL)
+            # All candidates are ``stride`` times as dense as the sample.
+            self.spacings.append(tree.spacing(points) / stride ** (1 / len(points)))
+            # The trees travel with the tasks, which need only their cuts and boxes.
+            del tree.members
+            self.trees.append(tree)
         self.starts = np.cumsum([0, *(tree.leaves for tree in self.trees)])
 
     def _by_space(self, table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -70,6 +85,21 @@ class Cells:
 
         return home_cell(F.struct("space", "_tie", *self.columns))
 
+    def nearby(self, k: int) -> Column:
+        """The list of a row's own cell and the others likely to hold one of its ``k`` nearest."""
+
+        @F.arrow_udf("array<int>")
+        def nearby_cells(batch: pa.Array) -> pa.Array:
+            table = pa.Table.from_struct_array(batch)
+            ties, pairs = table["_tie"].to_numpy(), []
+            for space, (rows, points) in enumerate(self._by_space(table)):
+                margins = OVERLAP * self.spacings[space] * k ** (1 / len(points))
+                point, leaf = self.trees[space].leaves_near(points, ties[rows], margins)
+                pairs.append((rows[point], self.starts[space] + leaf))
+            return _cell_lists(pairs, len(table))
+
+        return nearby_cells(F.struct("space", "_tie", *self.columns))
+
     def measure(self, candidates: DataFrame) -> None:
         """Find the true bounding box of the candidates in each ``_cell``."""
         extremes = [
@@ -95,9 +125,6 @@ class Cells:
             for tree, start, (rows, points) in zip(self.trees, self.starts, self._by_space(table)):
                 found = tree.leaves_within(points, bounds[rows])
                 pairs += [(rows[point], start + leaf) for point, leaf in found]
-            row, cell = map(np.concatenate, zip(*pairs))
-            order = np.argsort(row)
-            offsets = np.searchsorted(row[order], np.arange(len(table) + 1))
-            return pa.ListArray.from_arrays(offsets, cell[order].astype(np.int32))
+            return _cell_lists(pairs, len(table))
 
         return cells_within(F.struct("space", squared.alias("_within"), *self.columns))

@@ -104,7 +104,7 @@ def _search_donors(
     keys: Sequence[str],
     target_bits: int,
     k: int,
-    reach: float,
+    approximate: bool,
 ) -> DataFrame:
     """Each distinct point of ``needs`` with its ``matches`` in all groups that can help it."""
     point = needs.columns
@@ -129,7 +129,7 @@ def _search_donors(
         keys,
         k,
     )
-    search = NeighbourSearch(point, keys, spaces, k, averaged=True, reach=reach)
+    search = NeighbourSearch(point, keys, spaces, k, averaged=True, approximate=approximate)
     return search.run(probes, candidates)
 
 
@@ -140,7 +140,7 @@ def with_donors(
     columns: Sequence[str],
     targets: Sequence[str],
     k: int,
-    reach: float = 1.0,
+    approximate: bool = False,
 ) -> DataFrame:
     """Add ``donors``: a map from each of a row's gaps in ``targets`` to its ``k`` nearest donors.
 
@@ -164,7 +164,7 @@ def with_donors(
     offers = donors.withColumns(coordinates).select(*keys, *point)
     matched, hot_points = concurrently(
         recipients.sparkSession,
-        lambda: _search_donors(needy.select(point), offers, keys, target_bits, k, reach),
+        lambda: _search_donors(needy.select(point), offers, keys, target_bits, k, approximate),
         lambda: HotPoints(needy, point),
     )
 

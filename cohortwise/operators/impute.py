@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cohortwise.functions.gaps import finite, is_finite
 from cohortwise.operators.donors import with_donors
 from cohortwise.operators.quantiles import DEFAULT_RANK_ERROR, approx_quantile, medians
-from cohortwise.runtime import concurrently
-from cohortwise.stage import Stage, param
+from cohortwise.runtime import concurrently, materialise
+from cohortwise.stage import Stage, StageWithTable, param
 
 Fills = Mapping[str, float | None]
 
@@ -86,19 +86,21 @@ def knn_impute(
     distance_columns: Sequence[str] | None = None,
     donors: DataFrame | None = None,
     k: int = DONORS,
-    reach: float = 1.0,
+    approximate: bool = False,
+    means: Fills | None = None,
 ) -> DataFrame:
     """Fill each gap with the mean of its ``k`` nearest donors, or else of all donors.
 
     Donors come from ``donors``, by default the table itself, and ``keys`` identify them. Distances
     use ``distance_columns``, by default the filled ones, and only ever original values. The column
-    ``donors`` of :func:`~cohortwise.operators.donors.with_donors` records who gave what.
+    ``donors`` of :func:`~cohortwise.operators.donors.with_donors` records who gave what. ``means``
+    are those of the donors, if they are known already.
     """
     donors = df if donors is None else donors
     matched, means = concurrently(
         df.sparkSession,
-        lambda: with_donors(df, donors, keys, distance_columns or columns, columns, k, reach),
-        lambda: fill_values(donors, dict.fromkeys(columns, "mean")),
+        lambda: with_donors(df, donors, keys, distance_columns or columns, columns, k, approximate),
+        lambda: means or fill_values(donors, dict.fromkeys(columns, "mean")),
     )
     donated = {
         name: F.coalesce(finite(F.col(name)), _mean_value(donors_of(F.lit(name))))
@@ -107,6 +109,34 @@ def knn_impute(
     return fill_gaps(matched.withColumns(donated), means)
 
 
+class KnnImputerModel(Model, StageWithTable):
+    """Fills gaps from the nearest rows of its donor table, which is saved with it."""
+
+    columns = param("columns", "the columns that are compared and filled, in order")
+    keys = param("keys", "the columns that identify a donor and break ties")
+    k = param("k", "the number of donors for each gap")
+    means = param("means", "the fill value of each column for a gap without donors")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        settings = {name: self[name] for name in ("keys", "columns", "k", "means")}
+        return knn_impute(dataset, donors=self.table, **settings).select(dataset.columns)
+
+
+class KnnImputer(Estimator, Stage):
+    """Keeps the training rows as donors. Rows that are filled later never donate."""
+
+    columns = param("columns", "the columns that are compared and filled, in order")
+    keys = param("keys", "the columns that identify a donor and break ties")
+    k = param("k", "the number of donors for each gap")
+    DEFAULTS = {"k": DONORS}
+
+    def _fit(self, dataset: DataFrame) -> KnnImputerModel:
+        columns, keys = list(self["columns"]), list(self["keys"])
+        donors = materialise(dataset.select(*keys, *columns))
+        means = fill_values(donors, dict.fromkeys(columns, "mean"))
+        return KnnImputerModel(donors, columns=columns, keys=keys, k=self["k"], means=means)
+
+
 def imputation_errors(
     df: DataFrame,
     keys: Sequence[str],

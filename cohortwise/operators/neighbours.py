@@ -13,9 +13,6 @@ from cohortwise.operators.search import NeighbourSearch, shortlist
 from cohortwise.operators.skew import HotPoints
 from cohortwise.runtime import concurrently
 
-# Half the reach visits far fewer cells and still finds nearly all true neighbours.
-APPROXIMATE_REACH = 0.5
-
 
 def key_of(row: Column, keys: Sequence[str]) -> Column:
     """The keys of a row that is held in a struct."""
@@ -43,11 +40,11 @@ class NeighbourIndex:
         keys: Sequence[str],
         features: Sequence[str],
         k: int,
-        reach: float = 1.0,
+        approximate: bool = False,
     ):
         self.keys, self.features, self.k = keys, features, k
         # One more than k, because a row finds itself among the nearest rows to its own point.
-        search = NeighbourSearch(features, keys, [features], k + 1, reach=reach)
+        search = NeighbourSearch(features, keys, [features], k + 1, approximate=approximate)
         candidates, self.hot_points = concurrently(
             df.sparkSession,
             lambda: _candidates(df, keys, features, search.k),
@@ -74,10 +71,10 @@ class NeighbourIndex:
 
 
 def with_neighbours(
-    df: DataFrame, keys: Sequence[str], features: Sequence[str], k: int, reach: float = 1.0
+    df: DataFrame, keys: Sequence[str], features: Sequence[str], k: int, approximate: bool = False
 ) -> DataFrame:
     """Add each row's ``k`` nearest other rows, as :meth:`NeighbourIndex.look_up` does."""
-    return NeighbourIndex(df, keys, features, k, reach).look_up(df)
+    return NeighbourIndex(df, keys, features, k, approximate).look_up(df)
 
 
 def mutual_neighbours(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:

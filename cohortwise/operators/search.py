@@ -8,13 +8,17 @@ A *probe* is a point whose neighbours are wanted, and a *candidate* is a row tha
 3. Each probe is answered within its own cell. That bounds how far its true neighbours can be.
 4. The probe then visits only those other cells whose bounding box lies within that bound.
 
+The approximate search skips step 3 and guesses the bound from the sample. It needs one round
+instead of two, and shuffles the candidates once.
+
 Tasks have a fixed maximum size. A cell with too many probes divides them into *lanes*, and one with
 too many candidates divides those into *shards*. A task is one lane against one shard.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from cohortwise.functions.draws import random_long
 from cohortwise.operators.boxtree import bound_for, nearest, rank_of
-from cohortwise.operators.cells import MAX_CELLS, Cells, Space, as_points
+from cohortwise.operators.cells import MAX_CELLS, SAMPLE_PER_CELL, Cells, Space, as_points
 from cohortwise.runtime import collect_bounded, concurrently, materialise, parallelism, small_table
 
 PROBES_PER_TASK = 250_000
@@ -89,8 +93,7 @@ class NeighbourSearch:
     Distances are sums of squared differences, or their means if ``averaged``. They are ranked to
     six decimals, and ties go by the candidates' unique ``keys``.
 
-    A ``reach`` below 1 visits only the cells within that fraction of the bound. It saves work, and
-    no neighbour is then more than ``1 / reach`` times as far away as the true one in its place.
+    An ``approximate`` search gives as many matches, but may miss a true one in another cell.
     """
 
     columns: Sequence[str]
@@ -98,11 +101,11 @@ class NeighbourSearch:
     spaces: Sequence[Space]
     k: int
     averaged: bool = False
-    reach: float = 1.0
+    approximate: bool = False
 
     def __post_init__(self):
-        if self.k < 1 or not 0 < self.reach <= 1:
-            raise ValueError("k must be at least 1, and reach above 0 and at most 1")
+        if self.k < 1 or self.approximate and self.k > SAMPLE_PER_CELL // 2:
+            raise ValueError(f"k must be at least 1, and {SAMPLE_PER_CELL // 2} at most if approximate")
 
     def run(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
         """One row per probe, with the ``matches`` from all of its spaces, best first.
@@ -127,22 +130,36 @@ class NeighbourSearch:
         crowded = most_probes > PROBES_PER_TASK or n_candidates > CANDIDATES_PER_TASK
 
         candidates = candidates.withColumn("_cell", cells.home())
-        probes = probes.withColumns({"_cell": cells.home(), "_bound": F.lit(math.inf)})
+        probes = probes.withColumn("_bound", F.lit(math.inf))
+        meet = partial(self._meet, candidates=candidates, shards=shards, crowded=crowded)
+        if self.approximate:
+            answers = meet(probes.withColumn("_cell", F.explode(cells.nearby(self.k))))
+        else:
+            answers = self._in_two_rounds(probes, candidates, cells, shards, meet)
+
+        # A probe has at most k matches from each task that it visited.
+        best_first = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
+        return answers.groupBy("_tie", *identity).agg(best_first).drop("_tie")
+
+    def _in_two_rounds(
+        self,
+        probes: DataFrame,
+        candidates: DataFrame,
+        cells: Cells,
+        shards: int,
+        meet: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        probes = probes.withColumn("_cell", cells.home())
         at_home, _ = concurrently(
             probes.sparkSession,
-            lambda: materialise(self._meet(probes, candidates, shards, crowded)),
+            lambda: materialise(meet(probes)),
             lambda: cells.measure(candidates),
         )
-
         # Every shard has answered the probe, and the first one's bound stands for all.
         answered = at_home.where(F.pmod("_task", F.lit(shards)) == 0).select(probes.columns)
         reachable = F.array_remove(cells.within(self._radius()), F.col("_cell"))
         visits = answered.withColumn("_cell", F.explode(reachable))
-        away = self._meet(visits, candidates, shards, crowded).where(F.size("matches") > 0)
-
-        # A probe has at most k matches from each task that it visited.
-        best_first = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
-        return at_home.union(away).groupBy("_tie", *identity).agg(best_first).drop("_tie")
+        return at_home.union(meet(visits).where(F.size("matches") > 0))
 
     def _sizes(self, probes: DataFrame, candidates: DataFrame) -> tuple[int, int]:
         """The most probes that one space has, and the number of all candidates."""
@@ -153,7 +170,7 @@ class NeighbourSearch:
 
     def _radius(self) -> Column:
         """The sum of squares within which a probe has to look."""
-        radius = F.col("_bound") * self.reach**2
+        radius = F.col("_bound")
         if not self.averaged:
             return radius
         compared = (

@@ -1,7 +1,13 @@
 """The base of this package's Spark ML stages."""
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
+from pyspark.sql import DataFrame
 
 
 def param(name: str, doc: str) -> Param:
@@ -26,6 +32,34 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return self.getOrDefault(name)
 
 
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/table")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> "StageWithTable":
+        stage = super().load(path)
+        stage.table = self.sparkSession.read.parquet(f"{path}/table")
+        return stage
+
+
+class StageWithTable(Stage):
+    """A stage whose fitted state also holds a ``table`` of any size, saved as Parquet beside it."""
+
+    def __init__(self, table: DataFrame | None = None, **values):
+        super().__init__(**values)
+        self.table = table
+
+    def write(self) -> DefaultParamsWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TableReader(cls)
+
+
 class HasFeatures(Stage):
     """A stage that binds its inputs by column name."""
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from cohortwise.operators import boxtree, cells, search, skew
 from cohortwise.operators.donors import donor_groups, with_donors
 from cohortwise.operators.impute import knn_impute
-from cohortwise.operators.neighbours import APPROXIMATE_REACH, with_neighbours
+from cohortwise.operators.neighbours import with_neighbours
 from tests import brute_force
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 AXES = ["a", "b", "c"]
 SCHEMA = "id bigint, a double, b double, c double"
@@ -82,15 +82,28 @@ def test_neighbours_equal_brute_force_across_cells_lanes_and_shards(spark, tiny_
     )
 
 
-def test_a_shorter_reach_keeps_its_guarantee(spark, tiny_tasks):
+def test_the_approximate_search_needs_one_round_and_keeps_its_recall(spark, tiny_tasks):
     points = dict(enumerate(map(tuple, np.random.default_rng(2).random((800, 3)).tolist())))
-    table = with_neighbours(as_table(spark, points), ["id"], AXES, 5, APPROXIMATE_REACH)
+    table = with_neighbours(as_table(spark, points), ["id"], AXES, 5, approximate=True)
+    assert plan_of(table).count(") FlatMapCoGroupsInArrow") == 1 and "Union" not in plan_of(table)
     found, exact = neighbour_lists(table), brute_force.nearest_rows(points, 5)
     got, best = (np.array([[d for _, d in x[key]] for key in points]) for x in (found, exact))
-    assert (got <= best / APPROXIMATE_REACH + 1e-9).all()
     assert 0.9 <= (got <= best[:, -1:] + 1e-9).mean() < 1
 
 
+def test_approximate_donors_keep_their_recall_in_many_cells(spark, tiny_tasks):
+    random = np.random.default_rng(4)
+    values = np.where(random.random((900, 3)) < [0.03, 0.03, 0.4], None, random.random((900, 3)))
+    points = dict(enumerate(map(tuple, values.tolist())))
+    table, hits = as_table(spark, points), []
+    for row in with_donors(table, table, ["id"], AXES, ["c"], 3, approximate=True).collect():
+        true = brute_force.donors_of(points[row.id], 2, points, 3) if row.c is None else []
+        found = [entry.donor.id for entry in (row.donors or {}).get("c", [])]
+        assert len(set(found)) == len(true)
+        hits += [donor in true for donor in found]
+    assert np.mean(hits) >= 0.9
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_table_with_too_few_rows_gives_all_others(spark, size):
     points = {key: (float(key), 0.0, -0.0) for key in range(size)}
