@@ -7,7 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwise.plans import end_to_end, ingest, prepare, serve, train
+from cohortwise.plans import (
+    cohort,
+    donor_model,
+    end_to_end,
+    ingest,
+    pool,
+    prepare,
+    serve,
+    train,
+    tune,
+)
 from cohortwise.queries import (
     association,
     classifiers,
@@ -48,8 +58,13 @@ QUERIES = {
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str) -> None:
-    """Run one of the ready-made queries on a folder of tables, and write its result as Parquet."""
-    Output(spark, output).table(name, QUERIES[name](spark, tables))
+    """Run one of the ready-made queries on a folder of tables, and write its result as Parquet.
+
+    Reports, models and whatever else the query writes are left beside the result.
+    """
+    function = QUERIES[name]
+    writes = {"output": output} if "output" in inspect.signature(function).parameters else {}
+    Output(spark, output).table(name, function(spark, tables, **writes))
 
 
 JOBS = (
@@ -59,6 +74,14 @@ JOBS = (
     prepare.prepare_with_medians,
     prepare.prepare_with_neighbours,
     prepare.prepare_hand_off,
+    pool.pool_csv_folders,
+    cohort.select_features,
+    cohort.rebalance_cohort,
+    cohort.fit_classifier,
+    cohort.score_by_complement,
+    tune.tune_served_model,
+    donor_model.fit_with_donors,
+    donor_model.answer_with_donors,
     train.compare_unbalanced,
     train.train_served_model,
     train.compare_after_neighbour_fill,
@@ -77,7 +100,7 @@ JOBS = (
 )
 
 _OPTIONS = {
-    "source": {"help": "the input: Parquet data, or for batch jobs on files a pattern like *.csv"},
+    "source": {"help": "the input: Parquet data, or for batch jobs a folder or pattern of CSV"},
     "output": {"help": "the folder for the results"},
     "progress": {"help": "the folder in which a stream records how far it has come"},
     "model": {"help": "a saved model, or a tree table that holds one named 'served'"},
@@ -87,7 +110,10 @@ _OPTIONS = {
     "name": {"help": f"one of {', '.join(QUERIES)}", "choices": QUERIES, "metavar": "NAME"},
     "first_stage": {"help": "the stage to start at", "choices": end_to_end.STAGES},
     "continuous": {"help": "keep waiting for new input", "action": "store_true"},
-    "buckets": {"help": "the number of partitions of the table; fixed once it exists", "type": int},
+    "raw": {"help": "a folder of raw CSV files, each named by its id"},
+    "cleaned": {"help": "a folder of cleaned CSV files, each named by its id"},
+    "classifier": {"help": "the kind of classifier", "choices": cohort.CLASSIFIERS},
+    "rebalanced": {"help": "even out the training classes first", "action": "store_true"},
 }
 
 

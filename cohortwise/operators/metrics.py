@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.numbers import ratio_or_zero
@@ -78,6 +78,34 @@ def binary_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by).agg(*cells).withColumns(scores)
 
 
+def threshold_curves(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+    """Per group and ``cutoff``: what predicting 1 from that score gives, and the group's ``auc``.
+
+    A score is ``probability`` in millionths. Rows are first counted by score, so a group's window
+    has a million and one rows at most, however many are scored.
+    """
+    cutoff = F.floor(F.col("probability") * 1_000_000 + 0.5).cast("int").alias("cutoff")
+    counts = scored.groupBy(*by, cutoff).agg(
+        F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")
+    )
+    group = Window.partitionBy(*by)
+    from_top = group.orderBy(F.desc("cutoff"))
+    tp, fp, tn, fn = map(F.col, BINARY_CELLS)
+    cells = counts.withColumns(
+        {"tp": F.sum("ones").over(from_top), "fp": F.sum("zeros").over(from_top)}
+    ).withColumns({"tn": F.sum("zeros").over(group) - fp, "fn": F.sum("ones").over(group) - tp})
+    won = F.sum(F.col("zeros") * (tp - F.col("ones") / 2)).over(group)
+    return cells.select(
+        *by,
+        "cutoff",
+        *BINARY_CELLS,
+        ratio_or_zero(tp, tp + fn).alias("recall_score"),
+        ratio_or_zero(tp, tp + fp).alias("precision_score"),
+        ratio_or_zero(fp, fp + tn).alias("false_alarm_rate"),
+        F.try_divide(won, (tp + fn).cast("double") * (fp + tn)).alias("auc"),
+    )
+
+
 def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support from confusion counts, for any number of classes.
 

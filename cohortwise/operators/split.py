@@ -60,3 +60,10 @@ def train_test_split(
     """The training rows and the test rows of :func:`with_holdout`."""
     flagged, is_test = with_holdout(df, keys, seed, test_size, "_is_test"), F.col("_is_test")
     return flagged.where(~is_test).drop("_is_test"), flagged.where(is_test).drop("_is_test")
+
+
+def with_folds(df: DataFrame, keys: Sequence[str], seed: int, folds: int) -> DataFrame:
+    """Deal rows at random into a ``fold`` from 1. The folds' sizes differ by one at most."""
+    draw = random_long("fold", seed, *keys)
+    within = (_lowest_draws(df, keys, draw, Fraction(done, folds)) for done in range(1, folds))
+    return df.withColumn("fold", sum(((~each).cast("int") for each in within), F.lit(1)))

@@ -1,6 +1,7 @@
 """Ready-made questions about the screening service's tables.
 
 Every query takes a session and the folder that holds the tables, and returns a DataFrame. What a
-query writes along the way goes to a new folder under ``spark.checkpoint.dir``. Beside each module,
-a ``*_sql`` module states the same results in DuckDB SQL, which the tests use as a cross-check.
+query writes along the way goes to its optional ``output``, or else to a new folder under
+``spark.checkpoint.dir``. Beside each module, a ``*_sql`` module states the same results in DuckDB
+SQL, which the tests use as a cross-check.
 """

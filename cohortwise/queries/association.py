@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators import association
-from cohortwise.operators.columns import labelled
-from cohortwise.queries.inputs import SCREENING_KEY, marked_screenings
+from cohortwise.plans import cohort
+from cohortwise.queries.inputs import marked_screenings
 from cohortwise.queries.profiling import LINE_ITEM_AMOUNTS
-from cohortwise.schema import FEATURES, LABEL, MEASURED, PREDICTORS
-from cohortwise.sources.output import Output
-from cohortwise.sources.tables import read_table
+from cohortwise.runtime import new_folder
+from cohortwise.schema import MEASURED
+from cohortwise.sources.tables import read_table, table_path
 
 MEASURED_PAIRS = tuple(combinations(MEASURED, 2))
 LINE_ITEM_FLAGS = ("l_returnflag", "l_linestatus")
@@ -38,13 +38,13 @@ def phik_square_table(spark: SparkSession, tables: str) -> DataFrame:
     return association.as_square(phik_matrix(spark, tables), MEASURED)
 
 
-def phik_feature_selection(spark: SparkSession, tables: str) -> DataFrame:
+def phik_feature_selection(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The candidate features ranked by phi-K with the outcome. The best four are written out."""
-    screenings = labelled(marked_screenings(spark, tables), LABEL).select(*SCREENING_KEY, *MEASURED)
-    ranking = association.rank_features(screenings, PREDICTORS, LABEL, keep=len(FEATURES))
-    reduced = association.select_features(screenings, ranking)
-    Output.new(spark, "feature-selection").table("screenings", reduced)
-    return ranking
+    output = output or new_folder(spark, "feature-selection")
+    source = table_path(tables, "screenings")
+    return cohort.select_features(spark, source, output)
 
 
 def phik_mixed_columns(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,79 +1,64 @@
 """Fitting one classifier and applying it."""
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import is_finite
-from cohortwise.models.bayes import ComplementNaiveBayes, GaussianNaiveBayes, non_negative
+from cohortwise.models.bayes import GaussianNaiveBayes
 from cohortwise.models.linear import LogisticRegression
 from cohortwise.operators import metrics
 from cohortwise.operators.columns import GapMarker, labelled
 from cohortwise.operators.impute import StatImputer
-from cohortwise.operators.split import with_holdout
-from cohortwise.plans import train
-from cohortwise.queries.inputs import PATIENT_KEY, marked_screenings, new_records, usable_patients
-from cohortwise.runtime import spread
+from cohortwise.plans import cohort, train
+from cohortwise.queries.inputs import marked_screenings, new_records, usable_patients
+from cohortwise.runtime import new_folder
 from cohortwise.schema import FEATURES, LABEL
 from cohortwise.sources.output import Output
-from cohortwise.sources.tables import read_table
+from cohortwise.sources.tables import read_table, table_path
 
 EMBEDDING_SIZE = 64
 
 
-def _fit_and_predict(
-    patients: DataFrame, classifier: Estimator, score: str, rebalanced: bool
+def _fit(
+    spark: SparkSession, tables: str, output: str | None, classifier: str, rebalanced: bool
 ) -> DataFrame:
-    """Fit on four fifths of the patients, predict all, and write the report on the other fifth."""
-    out = Output.new(patients.sparkSession, "classifier")
-    seed = train.REBALANCED_SPLIT_SEED if rebalanced else train.UNBALANCED_SPLIT_SEED
-    split = with_holdout(patients, PATIENT_KEY, seed)
-    rows = split.where(~F.col("is_test"))
-    if rebalanced:
-        rows = train.rebalance_and_count(out, rows, PATIENT_KEY)
-    scored = classifier.fit(rows).transform(spread(split, *PATIENT_KEY))
-    columns = [*PATIENT_KEY, LABEL, "is_test", score, "prediction"]
-    predictions = out.table("predictions", scored.select(*columns))
-    counts = metrics.confusion(predictions.where("is_test"), LABEL)
-    out.table("report", metrics.classification_report(counts))
-    return predictions
-
-
-def gini_forest(spark: SparkSession, tables: str) -> DataFrame:
+    source, output = table_path(tables, "cohort"), output or new_folder(spark, "classifier")
+    return cohort.fit_classifier(spark, classifier, source, output, rebalanced)
+
+
+def gini_forest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every patient predicted by 150 Gini trees, fitted on the training classes as they come."""
-    forest = train.unbalanced_classifiers()["forest"]
-    return _fit_and_predict(usable_patients(spark, tables), forest, "probability", rebalanced=False)
+    return _fit(spark, tables, output, "forest", rebalanced=False)
 
 
-def entropy_forest_rebalanced(spark: SparkSession, tables: str) -> DataFrame:
+def entropy_forest_rebalanced(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Every patient predicted by 100 entropy trees, fitted on rebalanced training rows."""
-    forest = train.rebalanced_classifiers()["forest"]
-    return _fit_and_predict(usable_patients(spark, tables), forest, "probability", rebalanced=True)
+    return _fit(spark, tables, output, "forest", rebalanced=True)
 
 
-def boosted_trees_default(spark: SparkSession, tables: str) -> DataFrame:
+def boosted_trees_default(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every patient predicted by boosted trees with default settings, without rebalancing."""
-    trees = train.unbalanced_classifiers()["boosted"]
-    return _fit_and_predict(usable_patients(spark, tables), trees, "probability", rebalanced=False)
+    return _fit(spark, tables, output, "boosted", rebalanced=False)
 
 
-def boosted_trees_regularised(spark: SparkSession, tables: str) -> DataFrame:
+def boosted_trees_regularised(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Every patient predicted by the served kind of model, fitted on rebalanced training rows."""
-    trees = train.served_classifier()
-    return _fit_and_predict(usable_patients(spark, tables), trees, "probability", rebalanced=True)
+    return _fit(spark, tables, output, "boosted", rebalanced=True)
 
 
-def cubic_svm(spark: SparkSession, tables: str) -> DataFrame:
+def cubic_svm(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every patient's margin under a cubic-kernel SVM, fitted on rebalanced training rows."""
-    svm = train.rebalanced_classifiers()["svm"]
-    return _fit_and_predict(usable_patients(spark, tables), svm, "margin", rebalanced=True)
+    return _fit(spark, tables, output, "svm", rebalanced=True)
 
 
-def sigmoid_svm(spark: SparkSession, tables: str) -> DataFrame:
+def sigmoid_svm(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The held-out patients' margins under a sigmoid-kernel SVM, fitted without rebalancing."""
-    svm = train.unbalanced_classifiers()["svm"]
-    scored = _fit_and_predict(usable_patients(spark, tables), svm, "margin", rebalanced=False)
-    return scored.where("is_test").drop("is_test")
+    return _fit(spark, tables, output, "svm", rebalanced=False).where("is_test").drop("is_test")
 
 
 def boosted_tree_nodes(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,28 +81,28 @@ def gaussian_nb_scores(spark: SparkSession, tables: str) -> DataFrame:
     return model.transform(new_records(spark, tables)).select("record_id", *scores)
 
 
-def complement_nb_scores(spark: SparkSession, tables: str) -> DataFrame:
+def complement_nb_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """New records scored by the cohort's complement naive Bayes, which takes no negative values.
 
     The patients that were left out of the fit for that reason are written out.
     """
-    patients, is_fit = usable_patients(spark, tables), non_negative(FEATURES)
-    Output.new(spark, "complement-bayes").table("rejected_patients", patients.where(~is_fit))
-    model = ComplementNaiveBayes(**train.ROLES).fit(patients.where(is_fit))
-    names = ("score_0", "score_1", "prediction")
-    scores = (F.when(is_fit, F.col(name)).alias(name) for name in names)
-    return model.transform(new_records(spark, tables)).select("record_id", *scores)
+    output = output or new_folder(spark, "complement-bayes")
+    source, records = table_path(tables, "cohort"), table_path(tables, "patient_vectors")
+    return cohort.score_by_complement(spark, source, records, output)
 
 
-def save_reload_with_cleaning(spark: SparkSession, tables: str) -> DataFrame:
+def save_reload_with_cleaning(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Raw records scored by a reloaded model that includes its gap rule and training medians."""
+    output = output or new_folder(spark, "cleaning-model")
     stages = [
         GapMarker(columns=FEATURES),
         StatImputer(strategies=dict.fromkeys(FEATURES, "median")),
         GaussianNaiveBayes(**train.ROLES),
     ]
     fitted = Pipeline(stages=stages).fit(labelled(read_table(spark, tables, "screenings"), LABEL))
-    reloaded = Output.new(spark, "cleaning-model").model("model", fitted)
+    reloaded = Output(spark, output).model("model", fitted)
     names = (*FEATURES, "probability", "prediction")
     results = (F.when(F.col("well_formed"), F.col(name)).alias(name) for name in names)
     return reloaded.transform(new_records(spark, tables)).select("record_id", *results)

@@ -41,6 +41,16 @@ def saved_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return per_model.withColumn("place", F.rank().over(Window.orderBy(F.desc("n_correct"))))
 
 
+def decision_threshold_curves(spark: SparkSession, tables: str) -> DataFrame:
+    """Each saved model's missed cases and false alarms at every cut-off, with its ROC area."""
+    models = load_tree_models(spark, table_path(tables, "model_trees"))
+    patients = spread(usable_patients(spark, tables), "patient_id")
+    probabilities = (F.col(f"{name}_probability").alias(name) for name in models)
+    scored = score_with(patients, models, ["probability"]).select(LABEL, *probabilities)
+    stacked = scored.unpivot(LABEL, list(models), "model_name", "probability")
+    return metrics.threshold_curves(stacked, LABEL, ["model_name"])
+
+
 def site_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """The served model's scores at each site, on screenings cleaned as its training data was."""
     filled = labelled(impute(marked_screenings(spark, tables), LAB_VALUES), LABEL)

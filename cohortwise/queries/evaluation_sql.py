@@ -31,6 +31,24 @@ SAVED_MODEL_ACCURACY = f"""
                  n_correct / n AS accuracy, greatest(avg(outcome), 1 - avg(outcome)) AS baseline
           FROM {_SCORED_PATIENTS} GROUP BY model_name)"""
 
+DECISION_THRESHOLD_CURVES = f"""
+    WITH scores AS MATERIALIZED (
+        SELECT model_name, outcome, floor(probability * 1000000 + 0.5)::INT AS score
+        FROM {_SCORED_PATIENTS}),
+    areas AS (
+        SELECT model_name, avg((sign(a.score - b.score) + 1) / 2) AS auc
+        FROM scores a JOIN scores b USING (model_name) WHERE a.outcome > b.outcome GROUP BY ALL),
+    counts AS (
+        SELECT model_name, cutoff, {BINARY_COUNTS}
+        FROM (SELECT *, (score >= cutoff)::INT AS prediction
+              FROM scores JOIN (SELECT DISTINCT model_name, score AS cutoff FROM scores)
+                   USING (model_name))
+        GROUP BY ALL)
+    SELECT * EXCLUDE (accuracy, auc), coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
+           tp / (tp + fp) AS precision_score,
+           coalesce(fp / nullif(fp + tn, 0), 0) AS false_alarm_rate, auc
+    FROM counts LEFT JOIN areas USING (model_name)"""
+
 SITE_ACCURACY = f"""
     SELECT site_id, {BINARY_COUNTS}, coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
            coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score

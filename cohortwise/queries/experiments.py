@@ -14,38 +14,57 @@ from cohortwise.operators.columns import complete_cases, labelled, stack
 from cohortwise.operators.impute import fill_gaps, impute, knn_impute
 from cohortwise.operators.scoring import score_with
 from cohortwise.operators.split import train_test_split, with_holdout
-from cohortwise.plans import train
+from cohortwise.plans import train, tune
 from cohortwise.plans.end_to_end import clean_train_and_answer
-from cohortwise.queries.inputs import PATIENT_KEY, SCREENING_KEY, marked_screenings, usable_patients
+from cohortwise.queries.inputs import marked_screenings, usable_patients
 from cohortwise.runtime import concurrently, materialise, new_folder, small_table
-from cohortwise.schema import FEATURES, LABEL, PREDICTORS, WEAK_COLUMNS
+from cohortwise.schema import FEATURES, LABEL, PATIENT_KEY, PREDICTORS, SCREENING_KEY, WEAK_COLUMNS
 from cohortwise.sources.tables import table_path
 
 FEATURE_SETS = {"all": PREDICTORS, "kept": FEATURES, "dropped": WEAK_COLUMNS}
 
 
-def compare_unbalanced_models(spark: SparkSession, tables: str) -> DataFrame:
+def compare_unbalanced_models(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The cleaned files' lines, with four classifiers' predictions for the held-out ones."""
+    output = output or new_folder(spark, "unbalanced")
     source, records = table_path(tables, "cleaned_files"), table_path(tables, "patient_vectors")
-    return train.compare_unbalanced(spark, source, records, new_folder(spark, "unbalanced"))
+    return train.compare_unbalanced(spark, source, records, output)
 
 
-def train_and_save_served_model(spark: SparkSession, tables: str) -> DataFrame:
+def train_and_save_served_model(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The same for five classifiers on rebalanced rows, of which the boosted one is saved."""
+    output = output or new_folder(spark, "served-model")
     source = table_path(tables, "cleaned_files")
-    return train.train_served_model(spark, source, new_folder(spark, "served-model"))
+    return train.train_served_model(spark, source, output)
 
 
-def knn_prepare_and_compare_models(spark: SparkSession, tables: str) -> DataFrame:
+def knn_prepare_and_compare_models(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The raw files' lines filled from neighbours, with five classifiers' held-out predictions."""
+    output = output or new_folder(spark, "neighbour-models")
     source = table_path(tables, "raw_files")
-    return train.compare_after_neighbour_fill(spark, source, new_folder(spark, "neighbour-models"))
+    return train.compare_after_neighbour_fill(spark, source, output)
 
 
-def raw_files_to_served_answers(spark: SparkSession, tables: str) -> DataFrame:
+def raw_files_to_served_answers(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Each request's answer from a model that is first trained on the raw files and saved."""
+    output = output or new_folder(spark, "end-to-end")
     source, requests = table_path(tables, "raw_files"), table_path(tables, "score_requests")
-    return clean_train_and_answer(spark, source, requests, new_folder(spark, "end-to-end"))
+    return clean_train_and_answer(spark, source, requests, output)
+
+
+def tune_served_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every patient's cross-validated probability under four penalties, and which are chosen."""
+    output = output or new_folder(spark, "tuning")
+    source = table_path(tables, "cohort")
+    return tune.tune_served_model(spark, source, output)
 
 
 def _test_scores(test: DataFrame, models: Mapping[str, Transformer], name: str) -> DataFrame:

@@ -11,15 +11,17 @@ from cohortwise.sources.csv_lines import LINE_KEY, upload_lines
 from cohortwise.sources.tables import read_table, table_path
 
 
-def ingest_raw_csv(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_raw_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every data line of the raw files: its origin, and its typed values or why it was rejected."""
-    source, output = table_path(tables, "raw_files"), new_folder(spark, "raw-lines")
+    output = output or new_folder(spark, "raw-lines")
+    source = table_path(tables, "raw_files")
     return ingest.ingest_measurements(spark, source, output).select(*LINE_KEY, *MEASURED, "error")
 
 
-def ingest_cleaned_csv(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_cleaned_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every data line of the cleaned files, read so that an index is never taken for a feature."""
-    source, output = table_path(tables, "cleaned_files"), new_folder(spark, "cleaned-lines")
+    output = output or new_folder(spark, "cleaned-lines")
+    source = table_path(tables, "cleaned_files")
     lines = ingest.ingest_training_files(spark, source, output)
     return lines.select(*LINE_KEY, F.isnull("error").alias("valid"), "row_index", *FEATURES, LABEL)
 
@@ -39,25 +41,29 @@ def infer_csv_types(spark: SparkSession, tables: str) -> DataFrame:
     return infer_types(upload_lines(read_table(spark, tables, "raw_files")), MEASURED_TYPES)
 
 
-def export_screenings_csv(spark: SparkSession, tables: str) -> DataFrame:
+def export_screenings_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The screenings as they come back from a CSV export with an index column."""
+    output = output or new_folder(spark, "export")
     source = table_path(tables, "screenings")
-    return ingest.export_screenings(spark, source, new_folder(spark, "export"))
+    return ingest.export_screenings(spark, source, output)
 
 
-def prepare_median_csv(spark: SparkSession, tables: str) -> DataFrame:
+def prepare_median_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The training table made from the raw files by filling gaps with medians."""
+    output = output or new_folder(spark, "median-fill")
     source = table_path(tables, "raw_files")
-    return prepare.prepare_with_medians(spark, source, new_folder(spark, "median-fill"))
+    return prepare.prepare_with_medians(spark, source, output)
 
 
-def prepare_knn_csv(spark: SparkSession, tables: str) -> DataFrame:
+def prepare_knn_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The training table made from the raw files by filling gaps from similar patients."""
+    output = output or new_folder(spark, "neighbour-fill")
     source = table_path(tables, "raw_files")
-    return prepare.prepare_with_neighbours(spark, source, new_folder(spark, "neighbour-fill"))
+    return prepare.prepare_with_neighbours(spark, source, output)
 
 
-def prepare_indexed_csv(spark: SparkSession, tables: str) -> DataFrame:
+def prepare_indexed_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The indexed table that is handed to training, as read back from its CSV files."""
+    output = output or new_folder(spark, "hand-off")
     source = table_path(tables, "raw_files")
-    return prepare.prepare_hand_off(spark, source, new_folder(spark, "hand-off"))
+    return prepare.prepare_hand_off(spark, source, output)

@@ -10,17 +10,17 @@ from cohortwise.operators.columns import labelled, mark_gaps, one_row_per_entry
 from cohortwise.operators.donors import with_donors
 from cohortwise.operators.impute import (
     DONORS,
+    KnnImputer,
     StatImputer,
     donors_of,
     imputation_errors,
     impute,
     knn_impute,
 )
-from cohortwise.operators.neighbours import APPROXIMATE_REACH
 from cohortwise.operators.split import with_holdout
 from cohortwise.plans.train import REBALANCED_SPLIT_SEED
-from cohortwise.queries.inputs import SCREENING_KEY, marked_screenings, new_records
-from cohortwise.schema import FEATURES, LAB_VALUES, LABEL, ZERO_CODED
+from cohortwise.queries.inputs import marked_screenings, new_records
+from cohortwise.schema import FEATURES, LAB_VALUES, LABEL, SCREENING_KEY, ZERO_CODED
 
 
 def _filled(screenings: DataFrame, columns: Sequence[str], strategy: str) -> DataFrame:
@@ -75,16 +75,16 @@ def knn_impute_without_label(spark: SparkSession, tables: str) -> DataFrame:
 def knn_impute_new_records(spark: SparkSession, tables: str) -> DataFrame:
     """New records filled from their nearest screenings. Records never donate to each other."""
     records = mark_gaps(new_records(spark, tables).where("well_formed"), FEATURES)
-    filled = knn_impute(records, SCREENING_KEY, FEATURES, donors=marked_screenings(spark, tables))
-    return filled.select("record_id", *FEATURES)
+    imputer = KnnImputer(columns=FEATURES, keys=SCREENING_KEY).fit(marked_screenings(spark, tables))
+    return imputer.transform(records).select("record_id", *FEATURES)
 
 
 def approx_nearest_donors(spark: SparkSession, tables: str) -> DataFrame:
-    """The insulin gaps filled by a cheaper search, whose donors are at most twice as far away."""
+    """The insulin gaps filled by a cheaper search in one round, which finds nearly all donors."""
     screenings = marked_screenings(spark, tables)
     gaps = screenings.where(F.isnull("insulin"))
     donors = screenings.where(F.isnotnull("insulin"))
-    filled = knn_impute(gaps, SCREENING_KEY, ["insulin"], FEATURES, donors, reach=APPROXIMATE_REACH)
+    filled = knn_impute(gaps, SCREENING_KEY, ["insulin"], FEATURES, donors, approximate=True)
     found = donors_of(F.lit("insulin"))["donor"]["screening_id"]
     ids = F.coalesce(found, F.array().cast("array<bigint>"))
     return filled.select(

@@ -9,9 +9,6 @@ from cohortwise.schema import ZERO_CODED
 from cohortwise.sources.model_store import load_model
 from cohortwise.sources.tables import read_records, read_table, table_path
 
-SCREENING_KEY = ("screening_id",)
-PATIENT_KEY = ("patient_id",)
-
 
 def marked_screenings(spark: SparkSession, tables: str) -> DataFrame:
     """The screenings, with null wherever something was not measured."""

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators import resample
 from cohortwise.operators.columns import one_row_per_entry
-from cohortwise.operators.neighbours import APPROXIMATE_REACH, with_neighbours
-from cohortwise.plans.train import write_class_counts
-from cohortwise.queries.inputs import PATIENT_KEY, usable_patients
-from cohortwise.schema import FEATURES, LABEL
-from cohortwise.sources.output import Output
+from cohortwise.operators.neighbours import with_neighbours
+from cohortwise.plans import cohort
+from cohortwise.queries.inputs import usable_patients
+from cohortwise.runtime import new_folder
+from cohortwise.schema import FEATURES, LABEL, PATIENT_KEY
+from cohortwise.sources.tables import table_path
 
 
-def _minority_neighbours(patients: DataFrame, reach: float) -> DataFrame:
+def _minority_neighbours(patients: DataFrame, approximate: bool) -> DataFrame:
     minority = patients.where(F.col(LABEL) == resample.imbalance(patients, LABEL).minority)
-    matched = with_neighbours(minority, PATIENT_KEY, FEATURES, resample.NEIGHBOURS, reach)
+    matched = with_neighbours(minority, PATIENT_KEY, FEATURES, resample.NEIGHBOURS, approximate)
     neighbour_id = F.col("entry.neighbour.patient_id").alias("neighbour_id")
     pairs = one_row_per_entry(matched, "neighbours")
     return pairs.select("patient_id", "place", neighbour_id, "entry.distance")
@@ -22,12 +23,12 @@ def _minority_neighbours(patients: DataFrame, reach: float) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """Each minority patient's five nearest other minority patients."""
-    return _minority_neighbours(usable_patients(spark, tables), reach=1.0)
+    return _minority_neighbours(usable_patients(spark, tables), approximate=False)
 
 
 def approx_minority_neighbours(spark: SparkSession, tables: str) -> DataFrame:
-    """The same from a cheaper search, whose neighbours are at most twice as far away."""
-    return _minority_neighbours(usable_patients(spark, tables), APPROXIMATE_REACH)
+    """The same from a cheaper search in one round, which finds nearly all true neighbours."""
+    return _minority_neighbours(usable_patients(spark, tables), approximate=True)
 
 
 def smote_oversample(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,23 +57,11 @@ def remove_tomek_links(spark: SparkSession, tables: str) -> DataFrame:
     return resample.remove_tomek_links(usable_patients(spark, tables), PATIENT_KEY, FEATURES, LABEL)
 
 
-def smote_tomek_rebalance(spark: SparkSession, tables: str) -> DataFrame:
+def smote_tomek_rebalance(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """All real and synthetic patients, and whether each is kept in the balanced training table.
 
     That table and the class counts from before and after are written out.
     """
-    patients = usable_patients(spark, tables)
-    is_synthetic = F.col("draw_no") > 0
-    rows = resample.smote_tomek(patients, PATIENT_KEY, FEATURES, LABEL).select(
-        is_synthetic.alias("is_synthetic"),
-        F.when(is_synthetic, F.col("draw_no")).otherwise(F.col("patient_id")).alias("row_id"),
-        F.when(is_synthetic, F.col("patient_id")).alias("parent_id"),
-        F.col("toward.patient_id").alias("neighbour_id"),
-        *FEATURES,
-        LABEL,
-        "kept",
-    )
-    out = Output.new(spark, "rebalanced")
-    kept = resample.restore_types(rows.where("kept").drop("kept"), patients, FEATURES)
-    write_class_counts(out, patients, out.table("training", kept))
-    return rows
+    output = output or new_folder(spark, "rebalanced")
+    source = table_path(tables, "cohort")
+    return cohort.rebalance_cohort(spark, source, output)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.messages import status_text
+from cohortwise.operators.columns import labelled, mark_gaps
+from cohortwise.operators.drift import drift_report
 from cohortwise.operators.scoring import (
     coerce_json,
     normalize_form,
@@ -11,10 +13,10 @@ from cohortwise.operators.scoring import (
     score_text,
     score_with,
 )
-from cohortwise.plans import serve
-from cohortwise.queries.inputs import new_records, served_model
-from cohortwise.runtime import new_folder, spread
-from cohortwise.schema import FEATURES, REQUEST_FIELDS
+from cohortwise.plans import donor_model, serve
+from cohortwise.queries.inputs import marked_screenings, new_records, served_model
+from cohortwise.runtime import materialise, new_folder, spread
+from cohortwise.schema import FEATURES, LABEL, REQUEST_FIELDS
 from cohortwise.sources.model_store import load_tree_models
 from cohortwise.sources.tables import read_table, table_path
 
@@ -44,6 +46,28 @@ def request_failures_by_site(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def request_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per caller and month, how far the values sent depart from the labelled screenings."""
+    month = F.trunc(F.to_date("received_at"), "month").alias("month_start")
+    coerced = _coerced_requests(spark, tables)
+    # A filter on the failures would be pushed below the parsing, and repeat it.
+    requests = materialise(coerced.select("request_id", "site_id", month, *FEATURES, "failed").distinct())
+    valid = mark_gaps(requests.where(F.size("failed") == 0), FEATURES)
+    baseline = labelled(marked_screenings(spark, tables), LABEL)
+    report = drift_report(valid, baseline, FEATURES, ["site_id", "month_start"])
+    return report.withColumnRenamed("n_rows", "n_requests")
+
+
+def serve_with_saved_donors(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Each request filled from its nearest screenings and answered, by one reloaded model."""
+    output = output or new_folder(spark, "donor-model")
+    donor_model.fit_with_donors(spark, table_path(tables, "screenings"), output)
+    requests = table_path(tables, "score_requests")
+    return donor_model.answer_with_donors(spark, f"{output}/model", requests, output)
+
+
 def normalize_form_entries(spark: SparkSession, tables: str) -> DataFrame:
     """The numbers that the web form reads from what people typed."""
     entries = read_table(spark, tables, "form_entries")
@@ -71,22 +95,25 @@ def score_with_two_models(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("record_id", *guarded)
 
 
-def score_json_requests(spark: SparkSession, tables: str) -> DataFrame:
+def score_json_requests(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The service's response to every delivery in the request log, or why there is none."""
+    output = output or new_folder(spark, "responses")
     model, source = table_path(tables, "model_trees"), table_path(tables, "score_requests")
-    return serve.answer_requests(spark, model, source, new_folder(spark, "responses"))
+    return serve.answer_requests(spark, model, source, output)
 
 
-def score_text_entries(spark: SparkSession, tables: str) -> DataFrame:
+def score_text_entries(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The status for every form entry when its boxes are read strictly, or the first bad box."""
+    output = output or new_folder(spark, "text-answers")
     model, source = table_path(tables, "model_trees"), table_path(tables, "form_entries")
-    return serve.answer_text_entries(spark, model, source, new_folder(spark, "text-answers"))
+    return serve.answer_text_entries(spark, model, source, output)
 
 
-def score_web_forms(spark: SparkSession, tables: str) -> DataFrame:
+def score_web_forms(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """For every form entry, the request that the web form sends and the reply that it gets."""
+    output = output or new_folder(spark, "form-answers")
     model, source = table_path(tables, "model_trees"), table_path(tables, "form_entries")
-    return serve.answer_web_forms(spark, model, source, new_folder(spark, "form-answers"))
+    return serve.answer_web_forms(spark, model, source, output)
 
 
 def front_end_agreement(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,17 @@ DuckDB forgives trailing commas in JSON and reads the first of a repeated key, s
 hold only for bodies without either.
 """
 
-from cohortwise.queries.inputs_sql import DECIMAL, NEW_RECORDS, WHOLE, each, number, tree_scores
+from cohortwise.queries.inputs_sql import (
+    DECIMAL,
+    LABELLED_SCREENINGS,
+    NEW_RECORDS,
+    WHOLE,
+    cells,
+    each,
+    marked,
+    number,
+    tree_scores,
+)
 from cohortwise.schema import FEATURES, LAB_VALUES
 
 _STATUS = "if(prediction = 1, 'Diabetic', 'Undiabetic')"
@@ -55,6 +65,26 @@ REQUEST_FAILURES_BY_SITE = f"""
                  count(DISTINCT request_id) AS n_requests, count(*) AS n_deliveries
           FROM {_REQUESTS} GROUP BY ALL)"""
 
+_VALID_REQUESTS = f"""(
+    SELECT DISTINCT *, date_trunc('month', received_at)::DATE AS month_start
+    FROM {marked(_REQUESTS, FEATURES)} WHERE len(failed) = 0)"""
+
+REQUEST_DRIFT_REPORT = f"""
+    WITH sent AS (
+        SELECT site_id, month_start, column_name AS feature, count(*) AS n_requests,
+               count(*) - count(value) AS n_gaps, list(value) FILTER (value IS NOT NULL) AS ours
+        FROM {cells(_VALID_REQUESTS, FEATURES, "site_id, month_start,")} GROUP BY ALL),
+    baseline AS (
+        SELECT column_name AS feature, avg((value IS NULL)::INT) AS baseline_gap_rate,
+               list(value) FILTER (value IS NOT NULL) AS theirs, min(value) low, max(value) high
+        FROM {cells(LABELLED_SCREENINGS, FEATURES)} GROUP BY ALL)
+    SELECT * EXCLUDE (ours, theirs, low, high),
+           if(low IS NULL, NULL, len([x FOR x IN ours IF x < low OR x > high])) AS n_outside,
+           list_max([abs(len([y FOR y IN ours IF y <= x]) / len(ours)
+                         - len([y FOR y IN theirs IF y <= x]) / len(theirs))
+                     FOR x IN list_distinct(ours || theirs)]) AS distance
+    FROM sent LEFT JOIN baseline USING (feature)"""
+
 _LEADING_DECIMAL = rf"TRY_CAST(regexp_extract(@, '^[ \t\r\n]*({DECIMAL})', 1) AS DOUBLE) AS @"
 
 # Printing rounds by the exact binary value, but to even on a true half, as every odd quarter is.

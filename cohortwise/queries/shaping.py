@@ -8,8 +8,8 @@ from cohortwise.operators import columns
 from cohortwise.operators.ranking import head, tail
 from cohortwise.operators.split import with_holdout
 from cohortwise.plans.train import REBALANCED_SPLIT_SEED, UNBALANCED_SPLIT_SEED
-from cohortwise.queries.inputs import SCREENING_KEY, new_records
-from cohortwise.schema import FEATURES, LABEL, MEASURED
+from cohortwise.queries.inputs import new_records
+from cohortwise.schema import FEATURES, LABEL, MEASURED, SCREENING_KEY
 from cohortwise.sources.tables import read_table
 
 

@@ -3,15 +3,18 @@
 import math
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from cohortwise import cli
-from cohortwise.plans import end_to_end, prepare, serve, train
+from cohortwise.models.boosting import BoostedTrees
+from cohortwise.plans import donor_model, end_to_end, ingest, pool, prepare, serve, train, tune
 from cohortwise.queries.serving import coerce_request_fields
 from cohortwise.schema import FEATURES
 from cohortwise.sources.model_store import load_model
 from cohortwise.sources.tables import table_path
+from tests import brute_force
 from tests.support import assert_same_rows
 
 # Made-up measurements, with one deliberately corrupted line.
@@ -61,7 +64,7 @@ def test_csv_files_become_the_hand_off_table_which_training_can_read(spark, tmp_
     (bad,) = pd.read_parquet(tmp_path / "a/lines/verdict=quarantined").itertuples()
     assert (bad.line_no, bad.error) == (4, "glucose") and bad.file_name.endswith("site.csv")
 
-    cleaned = f"{tmp_path}/a/cleaned/*.csv"
+    cleaned = f"{tmp_path}/a/cleaned"
     cli.main(["ingest-training-files", "--source", cleaned, "--output", f"{tmp_path}/b"])
     assert sorted(pd.read_parquet(tmp_path / "b/lines/verdict=valid").row_index) == [0, 3]
 
@@ -81,6 +84,8 @@ def test_preparation_writes_its_reports_and_exactly_its_rows(
     written = spark.read.csv(str(tmp_path / "cleaned"), header=True, inferSchema=True)
     assert written.columns == ["Glucose", "Insulin", "BMI", "Age", "Outcome"]
     assert_same_rows(written, filled.drop("file_id", "line_no"), tolerance=0)
+    lines = ingest.ingest_training_files(spark, str(tmp_path / "cleaned"), str(tmp_path / "next"))
+    assert ingest.valid_lines(lines).count() == train.usable(filled).count() > 0
 
 
 def test_the_unbalanced_comparison_saves_and_applies_both_tree_models(spark, tables, tmp_path):
@@ -111,7 +116,7 @@ def test_models_are_compared_after_filling_from_neighbours(spark, tables, tmp_pa
     check_comparison(result, tmp_path, dict.fromkeys(train.rebalanced_classifiers(), 0.75))
 
 
-def test_raw_files_lead_to_sound_answers_and_the_last_stage_stands_alone(spark, tables, tmp_path):
+def test_raw_files_lead_to_sound_answers_and_the_later_stages_stand_alone(spark, tables, tmp_path):
     source, log = (table_path(tables, name) for name in ("raw_files", "score_requests"))
     answers = end_to_end.clean_train_and_answer(spark, source, log, str(tmp_path)).toArrow()
     rows = answers.to_pandas().merge(coerce_request_fields(spark, tables).toArrow().to_pandas())
@@ -120,8 +125,99 @@ def test_raw_files_lead_to_sound_answers_and_the_last_stage_stands_alone(spark,
     assert known.head(len(known) // 4).mean() < 0.2 and known.tail(len(known) // 4).mean() > 0.6
     assert pd.read_parquet(tmp_path / "report").set_index("row_name").f1_score["accuracy"] >= 0.75
 
-    again = end_to_end.clean_train_and_answer(spark, "absent", log, str(tmp_path), "answer")
-    assert_same_rows(again, answers)
+    for stage in ("answer", "train"):
+        again = end_to_end.clean_train_and_answer(spark, "absent", log, str(tmp_path), stage)
+        assert_same_rows(again, answers)
+    assert len(list(tmp_path.glob("_replaced/*/model"))) == 1
+
+
+def test_folders_of_raw_and_cleaned_files_are_pooled_in_order(spark, tmp_path):
+    files = {
+        "raw/1.csv": RAW_FILE,
+        "cleaned/10.csv": ",Glucose,Insulin,BMI,Age,Outcome\r\n0,99.5,0,20,41.0,1.0\r\n",
+        "cleaned/9.csv": "Glucose,Insulin,BMI,Age,Outcome\n\n80,5,21,30,0\n80,5\r,21,30,0",
+        "cleaned/8.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    pooled = pool.pool_csv_folders(spark, *(f"{tmp_path}/{x}" for x in ("raw", "cleaned", "out")))
+    expected = [
+        ("cleaned", 9, 3, 0, 80.0, 5.0, 21.0, 30.0, 0),
+        ("cleaned", 10, 2, 1, 99.5, 0.0, 20.0, 41.0, 1),
+        ("raw", 1, 2, 2, 100.0, 95.5, 30.0, 40.0, 0),
+        ("raw", 1, 6, 3, 150.0, 95.5, 20.0, 60.0, 1),
+    ]
+    assert_same_rows(pooled, expected)
+    assert ",Glucose,Insulin,BMI,Age,Outcome" in csv_lines(tmp_path / "out/cleaned")
+    bad = spark.read.parquet(f"{tmp_path}/out/lines/verdict=quarantined")
+    expected = [("cleaned", 9, 4, "80,5\r,21,30,0"), ("raw", 1, 4, RAW_FILE.splitlines()[3])]
+    assert_same_rows(bad.select(*pool.ORIGIN, "text"), expected)
+
+
+def test_a_reloaded_model_fills_requests_from_its_donors(spark, small_tables, tmp_path):
+    x = list(FEATURES)
+    source, log = (table_path(small_tables, name) for name in ("screenings", "score_requests"))
+    donor_model.fit_with_donors(spark, source, str(tmp_path))
+    answers = donor_model.answer_with_donors(spark, f"{tmp_path}/model", log, str(tmp_path))
+    answers = answers.toArrow().to_pandas().set_index("request_id")
+    sent = coerce_request_fields(spark, small_tables).toArrow().to_pandas().set_index("request_id")
+    rejected = pd.read_parquet(tmp_path / "requests/verdict=rejected").request_id
+    assert sorted(answers.index) == sorted(sent.index)
+    assert set(rejected) == set(sent.failed.dropna().index)
+    assert answers.loc[rejected].isna().all(axis=None)
+
+    screenings = pd.read_parquet(source).query("outcome in (0, 1)").set_index("screening_id")
+    donors = screenings[x].replace(0, np.nan)
+    filled = brute_force.filled_from_donors(donors, len(x))
+    *weights, intercept = brute_force.logistic_weights(filled, screenings.outcome.to_numpy())
+    rows = dict(zip(donors.index, donors.replace(np.nan, None).itertuples(index=False, name=None)))
+    for key, request in sent.drop(rejected)[x].replace({0: None, np.nan: None})[::10].iterrows():
+        values, answer = list(request), answers.loc[key]
+        for at in np.flatnonzero(request.isna()):
+            chosen = brute_force.donors_of(tuple(request), at, rows, 3) or donors.index
+            values[at] = donors.loc[chosen, x[at]].mean()
+        assert list(answer[x]) == pytest.approx(values) and answer.n_gaps == request.isna().sum()
+        margin = np.dot(values, weights) + intercept
+        assert answer.probability == pytest.approx(1 / (1 + math.exp(-margin)))
+        assert answer.status == ("Diabetic" if margin > 0 else "Undiabetic")
+
+
+def test_tuning_saves_the_setting_that_does_best_on_the_folds(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setitem(BoostedTrees.DEFAULTS, "n_trees", 4)
+    result = tune.tune_served_model(spark, table_path(small_tables, "cohort"), str(tmp_path))
+    rows = result.toArrow().to_pandas()
+    rows["right"] = (rows.probability > 0.5) == rows.outcome
+    patients = rows.groupby("patient_id").fold.agg(["size", "nunique", "first"])
+    assert set(patients["size"]) == {4} and set(patients["nunique"]) == {1}
+    assert np.ptp(patients["first"].value_counts()) <= 1 and rows.right.mean() > 0.7
+    best = rows.groupby("setting").right.sum()[::-1].idxmax()
+    assert rows.chosen.equals(rows.setting == best)
+    assert pd.read_parquet(tmp_path / "model/setting").setting.tolist() == [best]
+    assert load_model(spark, f"{tmp_path}/model").stages[0]["features"] == list(FEATURES)
+    report = pd.read_parquet(tmp_path / "report").set_index(["row_name", "setting", "fold"])
+    accuracy = rows.groupby(["setting", "fold"]).right.mean()
+    assert report.f1_score["accuracy"].to_dict() == pytest.approx(accuracy.to_dict())
+    for fold in (1, 2, 3):
+        counts = pd.read_parquet(tmp_path / f"fold_{fold}/class_counts").set_index("stage").n
+        assert counts["before"].sum() == (patients["first"] != fold).sum()
+        assert counts["after"].nunique() == 1
+
+
+def test_the_command_line_leaves_rejected_rows_beside_the_result(spark, odd_tables, tmp_path):
+    for name in ("complement_nb_scores", "score_json_requests"):
+        cli.main(["query", "--name", name, "--tables", odd_tables, "--output", str(tmp_path)])
+    patients = pd.read_parquet(table_path(odd_tables, "cohort")).query("outcome in (0, 1)")
+    values = patients.set_index("patient_id")[list(FEATURES)]
+    negative = values.index[np.isfinite(values).all(axis=1) & (values < 0).any(axis=1)]
+    assert set(pd.read_parquet(tmp_path / "rejected_patients").patient_id) == set(negative) != set()
+    failed = spark.read.parquet(f"{tmp_path}/score_json_requests").where("error IS NOT NULL")
+    log = spark.read.parquet(table_path(odd_tables, "score_requests"))
+    rejected = spark.read.parquet(f"{tmp_path}/responses/verdict=rejected")
+    expected = log.join(failed, "request_id", "left_semi")
+    assert_same_rows(*(rows.select("request_id", "body") for rows in (rejected, expected)))
 
 
 def test_a_query_can_be_run_from_the_command_line(spark, small_tables, tmp_path):

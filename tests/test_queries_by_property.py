@@ -74,9 +74,13 @@ def test_phik_square_table(spark, tables, screenings):
     assert square.loc[list(MEASURED)].to_numpy() == pytest.approx(np.array(expected), abs=1e-8)
 
 
-def test_phik_feature_selection(spark, tables, labelled):
+def test_phik_feature_selection(spark, tables, labelled, tmp_path):
     expected = {name: expected_phik(labelled, name, "outcome") for name in PREDICTORS}
-    ranking = association.phik_feature_selection(spark, tables).orderBy("place").collect()
+    result = association.phik_feature_selection(spark, tables, str(tmp_path))
+    ranking = result.orderBy("place").collect()
+    written = pd.read_parquet(tmp_path / "screenings").set_index("screening_id")
+    assert set(written.columns) == {"outcome", *(row.feature for row in ranking[:4])}
+    assert np.array_equal(written.sort_index(), labelled[written.columns].sort_index(), equal_nan=True)
     assert [row.feature for row in ranking] == sorted(expected, key=expected.get, reverse=True)
     assert {row.feature: row.phik for row in ranking} == pytest.approx(expected)
     assert [row.selected for row in ranking] == [True] * 4 + [False] * 4
@@ -159,15 +163,30 @@ def test_synthetic_patients_can_be_rebuilt(spark, tables, patients, minority_nei
     assert np.array_equal(rows[X], expected)
 
 
-def test_rebalancing_drops_exactly_the_linked_rows(spark, tables, patients):
-    rows = frame(rebalancing.smote_tomek_rebalance(spark, tables))
+def test_rebalancing_drops_exactly_the_linked_rows(spark, tables, patients, tmp_path):
+    rows = frame(rebalancing.smote_tomek_rebalance(spark, tables, str(tmp_path)))
     rows = rows.set_index(["is_synthetic", "row_id"])
+    written = pd.read_parquet(tmp_path / "training").set_index(rows.index.names).sort_index()
+    assert written.equals(rows[rows.kept].drop(columns="kept").astype({"age": "int32"}).sort_index())
+    counts = pd.read_parquet(tmp_path / "class_counts").groupby("stage").n.sum()
+    assert counts.to_dict() == {"before": len(patients), "after": len(written)}
     assert np.array_equal(rows.loc[False].loc[patients.index, X], patients[X])
     points = dict(zip(rows.index, rows[X].to_numpy()))
     assert set(rows.index[~rows.kept]) == brute_force.linked_keys(points, rows.outcome.to_dict())
     assert rows.outcome.mean() == rows.outcome[rows.kept].mean() == 0.5
 
 
+def assert_report_describes(test: pd.DataFrame, folder) -> None:
+    report = pd.read_parquet(folder / "report").set_index("row_name")
+    right = test.prediction == test.outcome
+    assert report.f1_score["accuracy"] == pytest.approx(right.mean())
+    for label in (0, 1):
+        row = report.loc[str(label)]
+        assert row.support == (test.outcome == label).sum()
+        assert row.recall_score == pytest.approx(right[test.outcome == label].mean())
+        assert row.precision_score == pytest.approx(right[test.prediction == label].mean())
+
+
 @pytest.mark.parametrize(
     ("query", "least_accuracy", "least_recall"),
     [
@@ -179,10 +198,11 @@ def test_rebalancing_drops_exactly_the_linked_rows(spark, tables, patients):
     ],
 )
 def test_classifiers_do_well_on_held_out_patients(
-    spark, tables, patients, query, least_accuracy, least_recall
+    spark, tables, patients, tmp_path, query, least_accuracy, least_recall
 ):
-    rows = frame(query(spark, tables))
+    rows = frame(query(spark, tables, str(tmp_path)))
     test = rows[rows.is_test]
+    assert_report_describes(test, tmp_path)
     assert sorted(rows.patient_id) == sorted(patients.index)
     assert len(test) == math.ceil(len(patients) / 5)
     assert (test.prediction == test.outcome).mean() >= least_accuracy
@@ -192,8 +212,9 @@ def test_classifiers_do_well_on_held_out_patients(
         assert abs((rows.probability - rows.outcome)[~rows.is_test].mean()) <= 0.01
 
 
-def test_the_sigmoid_svm_beats_guessing_the_larger_class(spark, tables, patients):
-    test = frame(classifiers.sigmoid_svm(spark, tables))
+def test_the_sigmoid_svm_beats_guessing_the_larger_class(spark, tables, patients, tmp_path):
+    test = frame(classifiers.sigmoid_svm(spark, tables, str(tmp_path)))
+    assert_report_describes(test, tmp_path)
     assert len(test) == math.ceil(len(patients) / 5)
     assert (test.prediction == test.outcome).mean() > (test.outcome == 0).mean() + 0.05
 
