@@ -215,6 +215,10 @@ def mix_sources(
     blocks = F.expr(f"sequence(start div {block_words}, (stop - 1) div {block_words})")
     block_start = F.col("block") * block_words
     begin, end = F.greatest("start", block_start), F.least("stop", block_start + block_words)
-    cut = {"offset": begin - block_start, "first_word": begin - F.col("start"), "words": end - begin}
+    cut = {
+        "offset": begin - block_start,
+        "first_word": begin - F.col("start"),
+        "words": end - begin,
+    }
     parts = _readings(rows, seed).withColumn("block", F.explode(blocks)).withColumns(cut)
     return Mix(docs, key, id_column, rows, parts.join(_schedule(sources), ["source_no", "block"]))

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 CONTEXT = 48
 # Words that are common in identifiers and placeholders, and rare in random strings.
 DICTIONARY = """
-    access account admin api app auth base bearer build cache change class client code config connect
-    content create credential data default demo dev dummy env error example factory fake field file
-    first form get handler hash here host index input insert item java key list load local login
-    main manager model module name new none null object old option pass path placeholder private
-    prod provider public read redacted replace request response sample secret self server service
-    session set settings string system temp test text this todo token type update user util value
-    version word write your
+    access account admin api app auth base bearer build cache change class client code config
+    connect content create credential data default demo dev dummy env error example factory fake
+    field file first form get handler hash here host index input insert item java key list load
+    local login main manager model module name new none null object old option pass path placeholder
+    private prod provider public read redacted replace request response sample secret self server
+    service session set settings string system temp test text this todo token type update user util
+    value version word write your
 """.split()
 # Published prefixes of access tokens and key files.
-TOKEN_PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp- eyJ".split()
+TOKEN_PREFIXES = """
+    AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp- eyJ
+""".split()
 # What the words around a candidate, and the parts of its path, may hint at.
 CREDENTIAL_WORDS = "password|passwd|passphrase|pwd|secret|token|credential|auth|(?:api|access).?key"
 DIGEST_WORDS = r"commit|checksum|digest|integrity|revision|etag|hash\b|sha-?\d|md5|uuid|[\W_]id\b"

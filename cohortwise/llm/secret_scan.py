@@ -10,7 +10,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortwise.llm.frames import column, constant, insert_ends, interleaved, let, unpacked, whole_row
+from cohortwise.llm.frames import (
+    column,
+    constant,
+    insert_ends,
+    interleaved,
+    let,
+    unpacked,
+    whole_row,
+)
 from cohortwise.llm.secret_features import CANDIDATE, CONTEXT, LEAD, features
 from cohortwise.runtime import collect_bounded, materialise, new_folder
 
@@ -78,7 +86,11 @@ def fit_secret_forest(
         return SecretForest([[{"share": 1.0}]], 0)
     vectors = array_to_vector(features(*map(F.col, inputs))).alias("features")
     learner = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="0.4", seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        minInstancesPerNode=2,
+        featureSubsetStrategy="0.4",
+        seed=seed,
     )
     folder = new_folder(spark, "secret-forest")
     learner.fit(materialise(sample.select(vectors, "label"))).save(folder)
@@ -138,7 +150,7 @@ def scan_secrets(
     """Mask the secrets in ``text``, and add ``findings``: every candidate with its verdict.
 
     A finding has ``start`` (from 0) and ``length`` in the original text, ``score`` and
-    ``is_secret``, which holds from ``threshold``. It never has the value. ``path`` may name a column
+    ``is_secret``, which holds from ``threshold``, but never the value. ``path`` may name a column
     that says where each document came from. Whole texts are scanned, and nothing is shuffled.
 
     Every row is returned, repeated ones too. Null, empty and clean texts stay as they are, with no

@@ -51,7 +51,7 @@ NAME_PARTS = {
 }
 # The endings of family names that only women bear.
 FEMALE_FAMILY = "(?:ova|ová|ska|[ая]|[αάηή]|ο[υύ])$"
-# After this many collisions a surrogate grows by a digit per attempt, so a free one always turns up.
+# After this many collisions a surrogate grows by a digit per attempt, until a free one turns up.
 ATTEMPTS_IN_FORMAT = 8
 
 

@@ -1,7 +1,7 @@
 """Format chats with tool calls as canonical JSON, in DataFrame operations only.
 
 A message has ``conv_id``, ``turn`` (counted from 0), ``role`` and ``text``. It may make
-``tool_calls``, each with an id, a tool name, JSON arguments and the ids of the calls that it depends
+``tool_calls``, each with an id, a tool name, JSON arguments and the ids of the calls it depends
 on. A message with a ``tool_call_id`` is that call's result.
 """
 

@@ -43,6 +43,6 @@ def test_components_of_a_chain_a_hub_and_pairs(spark, adaptive):
     random.Random(0).shuffle(links)
     with settings(spark, adaptive_enabled=adaptive):
         found = connected_components(small_table(spark, links, "a long, b long")).collect()
-    groups = {row.root: sorted(each.node for each in found if each.root == row.root) for row in found}
+    groups = {root: sorted(row.node for row in found if row.root == root) for _, root in found}
     expected = [[-(2**63), *range(100, 200)], list(range(61)), [300, 301], [400]]
     assert sorted(groups.values()) == expected

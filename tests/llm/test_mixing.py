@@ -98,11 +98,13 @@ def test_documents_are_repeated_whole(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
     mix = queries.mixed(docs)
     mixed = mix.documents().collect()
-    copies = {row.doc_id: int(row.taken / row.size + 0.5) for row in mix.usage().collect() if row.size}
+    usage = mix.usage().where("size > 0").collect()
+    copies = {row.doc_id: int(row.taken / row.size + 0.5) for row in usage}
     assert Counter(row.doc_id for row in mixed) == Counter(copies)
     assert keeps_clashing_columns(mixed) and all(row.text == rows[row.doc_id][1] for row in mixed)
 
 
 @pytest.mark.parametrize("given", [[], [(1, "", "a")]])
 def test_a_corpus_without_words_gives_nothing(spark, given):
-    assert_same_rows(queries.mixed(documents(spark, given)).usage(), [(1, 0, 0, 0.0, 0)] * len(given))
+    usage = queries.mixed(documents(spark, given)).usage()
+    assert_same_rows(usage, [(1, 0, 0, 0.0, 0)] * len(given))

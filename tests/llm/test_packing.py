@@ -38,7 +38,7 @@ def test_the_query_balances_all_measures_and_keeps_copies_together(spark, tables
 
 def test_many_lanes_and_a_group_larger_than_a_shard(spark):
     draw = random.Random(0)
-    texts = [prose(0, 40) if key % 3 == 0 else prose(key, draw.randint(1, 90)) for key in range(2400)]
+    texts = [prose(key, draw.randint(1, 90)) if key % 3 else prose(0, 40) for key in range(2400)]
     docs = documents(spark, enumerate(texts))
     manifest = packing.assign_shards(docs, 8, lane_rows=500).toArrow()
     assert_balanced(manifest.to_pandas(), 8, size=0.01, tokens=0.02, rows=0.1)
@@ -58,5 +58,6 @@ def test_odd_rows_are_all_written(spark, tmp_path):
 
 
 def test_null_texts_have_size_one_and_no_rows_give_no_rows(spark):
-    assert_same_rows(packing.assign_shards(documents(spark, [(1, None)]), 1), [(1, 1, 0, None, 0, 0)])
+    manifest = packing.assign_shards(documents(spark, [(1, None)]), 1)
+    assert_same_rows(manifest, [(1, 1, 0, None, 0, 0)])
     assert packing.assign_shards(documents(spark, []), 4).isEmpty()

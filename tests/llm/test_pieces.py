@@ -87,7 +87,8 @@ def test_ids_that_spell_nothing_valid_decode_to_a_mark(spark, vocabulary, model)
     a, lone_byte = model.piece_to_id("▁a"), model.piece_to_id("<0xFF>")
     lists = [[model.bos_id(), a, model.eos_id()], [a, None], [a, -1], [a, 10**6], [a, lone_byte]]
     table = small_table(spark, [(ids,) for ids in lists], "piece_ids array<int>").coalesce(1)
-    assert [row.text for row in pieces.decode_pieces(table, vocabulary).collect()] == ["a"] + ["a�"] * 4
+    decoded = pieces.decode_pieces(table, vocabulary).collect()
+    assert [row.text for row in decoded] == ["a"] + ["a\ufffd"] * 4
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "")]])

@@ -54,7 +54,7 @@ def replaced(spark):
 
 def test_every_row_returns_and_clean_ones_are_untouched(replaced):
     assert len(replaced) == len(TEXTS) + 2 and keeps_clashing_columns(replaced)
-    assert [(row.text, row.entities) for row in replaced[9:12]] == [(CLEAN, []), ("", []), (None, [])]
+    assert [(row.text, row.entities) for row in replaced[9:12]] == [(t, []) for t in TEXTS[9:]]
     assert replaced[0].text == replaced[-1].text == replaced[-2].text
 
 
@@ -102,7 +102,8 @@ def test_long_texts_are_searched_whole_and_agree_with_other_documents(replaced):
 
 def test_collisions_are_retried_until_all_surrogates_are_distinct_and_unreal(spark):
     values = [str(number) for number in range(200, 260)]
-    entities = small_table(spark, [("phone", value) for value in values], "kind string, value string")
+    rows = [("phone", value) for value in values]
+    entities = small_table(spark, rows, "kind string, value string")
     first_tries = entities.select(surrogates.propose(KEY, entities.kind, entities.value, F.lit(0)))
     assert len({row[0] for row in first_tries.collect()} - set(values)) < len(values)
     assigned = pii.assign_surrogates(entities, KEY).collect()

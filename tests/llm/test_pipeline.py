@@ -28,12 +28,14 @@ def run_stages(spark, docs, labels, folder) -> list[list]:
 
 def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     good = [(key, prose(key), ["a", "b", None][key % 3]) for key in range(60)]
-    good += [(60, prose(60) + LEAK, "a"), (61, prose(61, 5000), "b"), (62, None, "a"), (63, "", "a")]
+    good += [(60, prose(60) + LEAK, "a"), (61, prose(61, 5000), "b")]
+    good += [(62, None, "a"), (63, "", "a")]
     # Deliberately corrupted junk.
     junk = [(key, prose(key).upper().replace(" ", "!! "), "a") for key in range(100, 130)]
     others = [good[0], (70, prose(1).lower(), "b"), (None, prose(71), "a")]
     labels = [(row[0], 1) for row in good] + [(row[0], 0) for row in junk] + [(None, None)]
-    docs = with_clashing_columns(documents(spark, good + junk + others).selectExpr("*", "1 findings"))
+    docs = documents(spark, good + junk + others).selectExpr("*", "1 AS findings")
+    docs = with_clashing_columns(docs)
     kept, distinct, redacted, mixed, encoded = run_stages(spark, docs, labels, tmp_path)
 
     def ids(rows) -> Counter:
@@ -42,7 +44,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert ids(kept) == Counter([*range(62), 0, 70, None])
     assert ids(distinct) == ids(redacted) == Counter([*range(62), None])
     (changed,) = set(redacted) - set(distinct)
-    assert changed.text == prose(60) + ' token = "[SECRET]"' and changed.n_chars == len(changed.text)
+    assert changed.text == prose(60) + ' token = "[SECRET]"'
+    assert changed.n_chars == len(changed.text)
     assert set(mixed) <= set(redacted) and keeps_clashing_columns(mixed)
     assert ids(mixed)[60] == 2 and max(ids(mixed).values()) == 2
     assert ids(encoded) == ids(mixed) and all(row.lossless for row in encoded)

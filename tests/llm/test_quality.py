@@ -71,10 +71,11 @@ def test_odd_documents_and_labels_get_defined_scores(spark):
 
 
 def test_metadata_can_decide(spark):
-    docs = documents(spark, [(key, prose(key // 2), "wiki" if key % 2 else None) for key in range(80)])
+    docs = documents(spark, [(key, prose(key // 2), [None, "wiki"][key % 2]) for key in range(80)])
     labels = small_table(spark, [(key, key % 2) for key in range(60)], LABELS)
     model = quality.fit_quality_model(docs, labels, metadata=["source"], max_training_rows=50)
-    assert all(row.predicted == row.doc_id % 2 for row in quality.score_quality(docs, model).collect())
+    scored = quality.score_quality(docs, model).collect()
+    assert all(row.predicted == row.doc_id % 2 for row in scored)
 
 
 def test_without_labels_nothing_is_rejected(spark):

@@ -27,7 +27,7 @@ def invented(length: int, alphabet: str = string.ascii_letters + string.digits,
 
 
 HEX = invented(40, "0123456789abcdef")
-KEY_FILE = "\n".join(["-----BEGIN EC PRIVATE KEY-----", invented(64), "-----END EC PRIVATE KEY-----"])
+KEY_FILE = f"-----BEGIN EC PRIVATE KEY-----\n{invented(64)}\n-----END EC PRIVATE KEY-----"
 SECRETS = {
     'some words token = "{}" and more': HEX,
     '😀 TOKEN = "{}"!!': HEX.upper(),

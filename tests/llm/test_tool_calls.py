@@ -11,7 +11,9 @@ from cohortwise.runtime import small_table
 from tests.llm.corpus import assert_native, with_clashing_columns
 from tests.support import plan_of
 
-MESSAGES = f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
+MESSAGES = (
+    f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
+)
 SCHEMA = {
     "type": "object",
     "required": ["q"],
@@ -49,7 +51,7 @@ ROWS = [
     answers(2, 7, "f"),
     says(3, 0, "", call("x", "y"), call("y", "x"), call("z", "later", "never")),
     says(3, 1, "", call("later", name="find", arguments='{"q": 5}'), call("x", name="lost")),
-    says(3, 2, "", call("cut", arguments='{"q": '), call(None, None, name=None, arguments=None), None),
+    says(3, 2, "", call("cut", arguments='{"q": '), call(None, None, arguments=None), None),
     *(answers(3, turn, key) for turn, key in enumerate(["x", "y", "z", "z", "later", "stray"], 3)),
     *[says(4, 0, "twice", call("a")), answers(4, 1, "a")] * 2,
     says(4, None, "unnumbered"),

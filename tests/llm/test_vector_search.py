@@ -47,7 +47,9 @@ def awkward_vectors(size: int) -> dict:
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(0, 2**32), st.integers(1, 300), st.integers(1, 12), st.sampled_from([2, 99, 9999]))
+@given(
+    st.integers(0, 2**32), st.integers(1, 300), st.integers(1, 12), st.sampled_from([2, 99, 9999])
+)
 def test_the_proof_never_rules_out_a_member(seed, size, k, spread):
     random = np.random.default_rng(seed)
     vectors = random.integers(-spread, spread, (size, 7)) * (random.random((size, 7)) < 0.7)
