@@ -41,12 +41,13 @@ def sole_object(parsed: Column) -> Column:
 def integer_text(body: Column, name: str, text: Column) -> Column:
     """The text to read an integer from: a JSON string as it is, a number truncated toward zero.
 
-    ``44.7`` is acceptable and ``"44.7"`` is not, so only for such a ``text`` is the body read again.
+    ``44.7`` is acceptable and ``"44.7"`` is not, so for such a ``text`` the body is read again.
     A variant tells the two apart. It fails if an overridden value of the key is an object with a
     repeated key, and then reading the field as a number decides.
     """
     kind = F.schema_of_variant(F.from_json(body, f"`{name}` variant")[name])
-    is_number = F.coalesce(kind != "STRING", F.from_json(body, f"`{name}` double")[name].isNotNull())
+    as_number = F.from_json(body, f"`{name}` double")[name]
+    is_number = F.coalesce(kind != "STRING", as_number.isNotNull())
     truncated = text.try_cast("double").try_cast("int").cast("string")
     is_fraction = text.rlike(rf"\A(?=.*[.eE]){DECIMAL}\z")
     return F.when(is_fraction, F.when(is_number, truncated)).otherwise(text)

@@ -29,7 +29,7 @@ def _distribution(mean: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bootstrap_counts(block: Block, seed: int, trees: Iterable[int]) -> Iterator[np.ndarray]:
-    """For each tree, how often its sample holds each row: a Poisson draw around the row's weight."""
+    """For each tree, how often its sample holds each row: a Poisson draw around its weight."""
     hashes = np.zeros(len(block.labels), np.uint64)
     for column in (*block.values, block.labels):
         hashes = _mixed(hashes + _GOLDEN + column.astype(np.uint64))

@@ -83,7 +83,7 @@ def _class_counts(
 def _best_splits(
     impurity: str, n_tried: int, width: int, counts: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """Per leaf and tried feature: the class counts, and the best cut's number, gain and left counts.
+    """Per leaf and tried feature: the class counts, and the best cut with its gain and left counts.
 
     The gain is minus infinity where the feature does not vary.
     """
@@ -107,7 +107,7 @@ def _best_splits(
 
 
 class _OpenTree:
-    """A growing tree, and a queue of its impure leaves with the features known not to vary there."""
+    """A growing tree, and a queue of its impure leaves with their known constant features."""
 
     def __init__(self, seed: list[int], n_features: int, max_depth: int):
         self.tree, self.max_depth = GrowingTree(np.zeros(2)), max_depth

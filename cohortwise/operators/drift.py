@@ -22,7 +22,7 @@ def drift_report(
     exact Kolmogorov-Smirnov ``distance``. The last two are null if either side has no values.
 
     A group's distribution is flat between its own values, so the distance is largest at or just
-    below one of them. Only those are looked up in the baseline, which is ranked once for all groups.
+    below one of them. Only those are looked up in the baseline, which is ranked once.
     """
     ranked = with_cumulative_counts(_value_counts(df, columns, by), [*by, "position"])
     wanted = ranked.select("position", "value", F.lit(0).alias("n"))

@@ -105,7 +105,7 @@ class NeighbourSearch:
 
     def __post_init__(self):
         if self.k < 1 or self.approximate and self.k > SAMPLE_PER_CELL // 2:
-            raise ValueError(f"k must be at least 1, and {SAMPLE_PER_CELL // 2} at most if approximate")
+            raise ValueError(f"k runs from 1, and if approximate up to {SAMPLE_PER_CELL // 2}")
 
     def run(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
         """One row per probe, with the ``matches`` from all of its spaces, best first.

@@ -25,7 +25,8 @@ def fit_with_donors(spark: SparkSession, source: str, output: str) -> Transforme
     job fails unless, once reloaded, it fills and predicts every training row as before.
     """
     out = Output(spark, output)
-    rows = labelled(read_as(spark, source, "screenings"), LABEL).select(*SCREENING_KEY, *FEATURES, LABEL)
+    screenings = labelled(read_as(spark, source, "screenings"), LABEL)
+    rows = screenings.select(*SCREENING_KEY, *FEATURES, LABEL)
     steps = [GapMarker(columns=FEATURES), KnnImputer(columns=FEATURES, keys=SCREENING_KEY)]
     model = Pipeline(stages=steps).fit(rows)
     filled = materialise(model.transform(rows))
@@ -41,7 +42,7 @@ def fit_with_donors(spark: SparkSession, source: str, output: str) -> Transforme
 def answer_with_donors(spark: SparkSession, model: str, source: str, output: str) -> DataFrame:
     """Answer each distinct JSON request from a saved model that first fills its gaps.
 
-    ``answers`` has the filled features, and only the id of a request that is not valid. ``requests``
+    ``answers`` has the filled features, and only the id of an invalid request. ``requests``
     keeps the body and the reason of those under ``verdict=rejected``.
     """
     out, is_valid = Output(spark, output), F.size("failed") == 0

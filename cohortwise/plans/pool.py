@@ -36,7 +36,7 @@ def pool_csv_folders(spark: SparkSession, raw: str, cleaned: str, output: str) -
     """Pool a folder of raw and one of cleaned CSV files into the indexed table that training reads.
 
     Files are named by their ids. Raw lines get medians in the gaps of their lab values, and cleaned
-    ones stay as they are. The job writes ``lines`` with the quarantined ones, the table ``cleaned``,
+    ones stay as they are. The job writes ``lines``, with the bad ones, the table ``cleaned``,
     and ``origins``: that table as read back, with the source, file and line of each row.
     """
     out = Output(spark, output)

@@ -58,6 +58,7 @@ def tune_served_model(spark: SparkSession, source: str, output: str) -> DataFram
 
     everyone = train.rebalance_and_count(out, patients, PATIENT_KEY)
     out.model("model", train.served_classifier(*SETTINGS[best]).fit(everyone))
-    chosen = small_table(spark, [(best, *SETTINGS[best])], "setting int, min_gain double, l1 double")
+    schema = "setting int, min_gain double, l1 double"
+    chosen = small_table(spark, [(best, *SETTINGS[best])], schema)
     chosen.write.parquet(out.path("model/setting"))
     return scored.select(*columns, (F.col("setting") == best).alias("chosen"))

@@ -51,7 +51,8 @@ def request_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     month = F.trunc(F.to_date("received_at"), "month").alias("month_start")
     coerced = _coerced_requests(spark, tables)
     # A filter on the failures would be pushed below the parsing, and repeat it.
-    requests = materialise(coerced.select("request_id", "site_id", month, *FEATURES, "failed").distinct())
+    columns = ["request_id", "site_id", month, *FEATURES, "failed"]
+    requests = materialise(coerced.select(*columns).distinct())
     valid = mark_gaps(requests.where(F.size("failed") == 0), FEATURES)
     baseline = labelled(marked_screenings(spark, tables), LABEL)
     report = drift_report(valid, baseline, FEATURES, ["site_id", "month_start"])

@@ -67,7 +67,7 @@ def _scan(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _describe_files(scan: DataFrame) -> DataFrame:
-    """Each file's ``file_id``, ``n_lines``, ``indexed``, and as ``dangling`` a last line in bare CR.
+    """Per file: ``file_id``, ``n_lines``, ``indexed``, and a last line in bare CR as ``dangling``.
 
     Spark hides a byte order mark and whether the last line has its LF. Both show in the bytes that
     the lines leave unexplained: three more for the mark, and one less without the LF.
@@ -104,7 +104,8 @@ def file_lines(spark: SparkSession, source: str, parse: Parser) -> DataFrame:
     scan = _scan(spark, source)
     files = _describe_files(scan)
     lines = (
-        scan.select("file", "split", "position", F.regexp_replace("text", r"\r\z", "").alias("text"))
+        scan.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+        .drop("file_name", "file_size")
         .join(_for_joining(files.select("file", "file_id", "indexed")), "file")
         .withColumn("is_empty", F.col("text") == "")
     )

@@ -50,7 +50,7 @@ class MergedTable:
         return self._resolved(self.state["parts"]).drop("version")
 
     def merge(self, changes: DataFrame, batch_id: int, progress: str) -> None:
-        """Add a batch of the stream that records its ``progress`` there, unless it is in already."""
+        """Add a batch of the stream with that ``progress`` folder, unless it is in already."""
         stream = json.loads(read_text(self.spark, f"{progress}/metadata"))["id"]
         if self.state["batches"].get(stream, -1) >= batch_id:
             return

@@ -86,7 +86,7 @@ def test_files_read_in_many_splits_give_the_same_lines_as_uploads(spark, tmp_pat
         (tmp_path / f"{name}.csv").write_bytes(text.encode())
     columns = ["file_id", "line_no", "indexed", "text"]
     with settings(spark, files_maxPartitionBytes="700"):
-        from_files = file_lines(spark, str(tmp_path), lambda df: df.withColumn("error", F.lit("any")))
+        from_files = file_lines(spark, str(tmp_path), lambda df: df.withColumn("error", F.lit("x")))
     assert_same_rows(from_files.select(columns), lines_of(spark, *texts).select(columns))
 
 

@@ -151,8 +151,9 @@ def test_a_deep_forest_grows_until_its_leaves_are_pure(spark):
 def test_bootstrap_counts_are_independent_poisson_draws(weight):
     values = np.arange(20_000, dtype=np.int16)[None]
     block = Block(values, np.zeros(20_000, np.int8), np.full(20_000, weight))
-    first, second = ((counts - weight) / weight**0.5 for counts in bootstrap_counts(block, 0, [0, 1]))
-    assert [first.mean(), first.var(), (first * second).mean()] == pytest.approx([0, 1, 0], abs=0.04)
+    first, second = (np.array([*bootstrap_counts(block, 0, [0, 1])]) - weight) / weight**0.5
+    moments = [first.mean(), first.var(), (first * second).mean()]
+    assert moments == pytest.approx([0, 1, 0], abs=0.04)
 
 
 def test_a_model_that_is_too_large_to_broadcast_is_refused(table, monkeypatch):

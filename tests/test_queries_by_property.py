@@ -80,7 +80,8 @@ def test_phik_feature_selection(spark, tables, labelled, tmp_path):
     ranking = result.orderBy("place").collect()
     written = pd.read_parquet(tmp_path / "screenings").set_index("screening_id")
     assert set(written.columns) == {"outcome", *(row.feature for row in ranking[:4])}
-    assert np.array_equal(written.sort_index(), labelled[written.columns].sort_index(), equal_nan=True)
+    reduced = labelled[written.columns].sort_index()
+    assert np.array_equal(written.sort_index(), reduced, equal_nan=True)
     assert [row.feature for row in ranking] == sorted(expected, key=expected.get, reverse=True)
     assert {row.feature: row.phik for row in ranking} == pytest.approx(expected)
     assert [row.selected for row in ranking] == [True] * 4 + [False] * 4
@@ -167,7 +168,8 @@ def test_rebalancing_drops_exactly_the_linked_rows(spark, tables, patients, tmp_
     rows = frame(rebalancing.smote_tomek_rebalance(spark, tables, str(tmp_path)))
     rows = rows.set_index(["is_synthetic", "row_id"])
     written = pd.read_parquet(tmp_path / "training").set_index(rows.index.names).sort_index()
-    assert written.equals(rows[rows.kept].drop(columns="kept").astype({"age": "int32"}).sort_index())
+    kept = rows[rows.kept].drop(columns="kept").sort_index()
+    assert written.equals(kept.astype({"age": "int32"}))
     counts = pd.read_parquet(tmp_path / "class_counts").groupby("stage").n.sum()
     assert counts.to_dict() == {"before": len(patients), "after": len(written)}
     assert np.array_equal(rows.loc[False].loc[patients.index, X], patients[X])
