@@ -109,4 +109,4 @@ def drop_near_duplicates(
     prints = _fingerprinted(docs, id_column, text, shingle_words)
     groups = _groups(prints, PopcountSpace(max_distance, segment_bits))
     kept = groups.groupBy("root").agg(F.min("first")["row_key"].alias("row_key"))
-    return rows_by_key(docs, row_key(id_column, text), kept)
+    return rows_by_key(docs, row_key(id_column, text), kept.drop("root"))
