@@ -7,9 +7,10 @@ import numpy as np
 from cohortwise.llm.arrays import offsets_of, ranges
 
 BATCH_ROWS = 64
-LEARNING_RATE = 0.1
-# Sparse features start slowly, so that a word seen once cannot explain away its document's label.
-INITIAL_SQUARES = 1.0
+# Factors act through every other feature of a row, so they learn more slowly than weights.
+WEIGHT_RATE, FACTOR_RATE = 0.3, 0.03
+INITIAL_SQUARES = 0.1
+L2_PENALTY = 0.005
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,11 @@ class FactorisationMachine:
 
 
 def fit_machine(
-    rows: SparseRows, labels: np.ndarray, width: int, rank: int, steps: int, l2: float, seed: int
+    rows: SparseRows, labels: np.ndarray, width: int, rank: int, steps: int, l1: float, seed: int
 ) -> FactorisationMachine:
     """Minimise log-loss by ``steps`` AdaGrad steps, and average the second half of them.
 
+    The ``l1`` penalty keeps most features at zero, so that rare ones cannot explain labels away.
     If no label is 0, every score is 1; if all are, every score is 0.
     """
     table = np.zeros((1 + rank, width), np.float32)
@@ -82,15 +84,18 @@ def fit_machine(
     machine = FactorisationMachine(prior, table[0], table[1:])
     squares, bias_squares = np.full_like(table, INITIAL_SQUARES), INITIAL_SQUARES
     table_sum, biases = np.zeros_like(table), []
+    rates = np.array([WEIGHT_RATE] + [FACTOR_RATE] * rank)[:, None]
     for step in range(steps):
         batch = random.integers(len(labels), size=BATCH_ROWS)
         by_bias, seen, by_table = machine.gradients(rows.take(batch), labels[batch])
         current = table.take(seen, axis=1)
-        by_table += l2 * current
+        by_table += L2_PENALTY * current
         squares[:, seen] = grown = squares.take(seen, axis=1) + by_table**2
-        table[:, seen] = current - LEARNING_RATE * by_table / np.sqrt(grown)
+        strides = rates / np.sqrt(grown)
+        moved = current - strides * by_table
+        table[:, seen] = moved - np.clip(moved, -l1 * strides, l1 * strides)
         bias_squares += by_bias**2
-        machine.bias -= LEARNING_RATE * by_bias / bias_squares**0.5
+        machine.bias -= WEIGHT_RATE * by_bias / bias_squares**0.5
         if step >= steps // 2:
             table_sum += table
             biases.append(machine.bias)

@@ -36,11 +36,13 @@ WORD_BUCKETS = 1 << 15
 WIDTH = STATISTICS + METADATA_BUCKETS + WORD_BUCKETS
 MAX_RANK = 128
 MAX_DEVIATIONS = 4.0
+# The length of the vector of word values, which is the same for short and long texts.
+WORD_NORM = 4.0
 BYTES_AT_ONCE = 1 << 20
 
 
 def _describe(text: bytes, metadata: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """One document's features and values. Its word values form a unit vector."""
+    """One document's features and values."""
     words = text.lower().split()
     lines = [line for line in map(bytes.strip, text.splitlines()) if line]
     n_words, n_lines = max(len(words), 1), max(len(lines), 1)
@@ -65,7 +67,7 @@ def _describe(text: bytes, metadata: list[int]) -> tuple[np.ndarray, np.ndarray]
         np.sqrt(kinds / max(len(text), 1)),
         statistics,
         [1.0] * len(metadata),
-        np.sqrt(counts / n_words),
+        WORD_NORM * np.sqrt(counts / n_words),
     ]
     return np.concatenate(features).astype(np.int32), np.concatenate(values, dtype=np.float32)
 
@@ -173,7 +175,7 @@ def fit_quality_model(
     max_training_rows: int = 10_000,
     rank: int = 8,
     steps: int = 600,
-    l2: float = 0.05,
+    l1: float = 0.06,
     seed: int = 0,
 ) -> QualityModel:
     """Fit on the documents to which ``labels`` gives a ``label`` of 0 or 1.
@@ -202,7 +204,7 @@ def fit_quality_model(
     statistics = rows.values[_statistics_at(rows)] if len(sample) else np.zeros((1, STATISTICS))
     centre, spread = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.02)
     rows = _standardised(rows, centre, spread)
-    machine = fit_machine(rows, sample["label"].to_numpy(), WIDTH, rank, steps, l2, seed)
+    machine = fit_machine(rows, sample["label"].to_numpy(), WIDTH, rank, steps, l1, seed)
     return QualityModel(machine, centre, spread, tuple(metadata))
 
 
