@@ -72,7 +72,7 @@ def mention_pattern(text: Column) -> Column:
     words = F.array_distinct(F.regexp_extract_all(untitled, F.lit(_NAME_WORD), 0))
 
     def with_names(found: Column) -> Column:
-        either = F.concat(F.lit(f"{_START}(?:"), F.array_join(found, "|"), F.lit(f"){_END}"))
+        either = F.format_string(rf"(?=\p{{Lu}}){_START}(?:%s){_END}", F.array_join(found, "|"))
         return F.concat_ws("|", F.lit(_STRUCTURED), F.when(F.size(found) > 0, either))
 
     return let(words, with_names)

@@ -1,4 +1,4 @@
-"""Labelled findings made by rule, for a scanner to start from until reviewed ones exist.
+"""Labelled findings made by rule, for a scanner to start from until hand-labelled ones exist.
 
 Every value here is drawn from a hash or built from dictionary words. None is a real credential.
 """

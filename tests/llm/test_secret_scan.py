@@ -96,7 +96,7 @@ def test_odd_rows_pass_through(spark, forest):
     assert secret_scan.scan_secrets(documents(spark, []), forest).isEmpty()
 
 
-def test_reviewed_findings_teach_the_forest_about_paths(spark):
+def test_labelled_findings_teach_the_forest_about_paths(spark):
     places = [("tests/data.py", False), ("deploy/app.yaml", True), (None, None)]
     rows = [(invented(30, seed=n), "key=", None, *places[n % 3]) for n in range(360)]
     forest = secret_scan.fit_secret_forest(small_table(spark, rows[:300], FINDINGS), trees=8)
