@@ -4,11 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one
 but the last return the columns of ``docs``, extra ones included, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.llm import quality, queries, simhash
 from cohortwise.llm.frames import stored, unpacked, whole_row
+from cohortwise.runtime import build_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write the encoded rows to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="where to write the result as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus_pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
