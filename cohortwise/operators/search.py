@@ -8,7 +8,7 @@ A *probe* is a point whose neighbours are wanted, and a *candidate* is a row tha
 3. Each probe is answered within its own cell. That bounds how far its true neighbours can be.
 4. The probe then visits only those other cells whose bounding box lies within that bound.
 
-The approximate search skips step 3 and guesses the bound from the sample. It needs one round
+The approximate search skips step 3 and guesses the bound from the sample. It needs one join
 instead of two, and shuffles the candidates once.
 
 Tasks have a fixed maximum size. A cell with too many probes divides them into *lanes*, and one with
@@ -135,13 +135,13 @@ class NeighbourSearch:
         if self.approximate:
             answers = meet(probes.withColumn("_cell", F.explode(cells.nearby(self.k))))
         else:
-            answers = self._in_two_rounds(probes, candidates, cells, shards, meet)
+            answers = self._home_then_away(probes, candidates, cells, shards, meet)
 
         # A probe has at most k matches from each task that it visited.
         best_first = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
         return answers.groupBy("_tie", *identity).agg(best_first).drop("_tie")
 
-    def _in_two_rounds(
+    def _home_then_away(
         self,
         probes: DataFrame,
         candidates: DataFrame,

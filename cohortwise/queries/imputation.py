@@ -80,7 +80,7 @@ def knn_impute_new_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_nearest_donors(spark: SparkSession, tables: str) -> DataFrame:
-    """The insulin gaps filled by a cheaper search in one round, which finds nearly all donors."""
+    """The insulin gaps filled by a cheaper search in one join, which finds nearly all donors."""
     screenings = marked_screenings(spark, tables)
     gaps = screenings.where(F.isnull("insulin"))
     donors = screenings.where(F.isnotnull("insulin"))

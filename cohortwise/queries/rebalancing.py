@@ -27,7 +27,7 @@ def minority_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, tables: str) -> DataFrame:
-    """The same from a cheaper search in one round, which finds nearly all true neighbours."""
+    """The same from a cheaper search in one join, which finds nearly all true neighbours."""
     return _minority_neighbours(usable_patients(spark, tables), approximate=True)
 
 

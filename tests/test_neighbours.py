@@ -82,7 +82,7 @@ def test_neighbours_equal_brute_force_across_cells_lanes_and_shards(spark, tiny_
     )
 
 
-def test_the_approximate_search_needs_one_round_and_keeps_its_recall(spark, tiny_tasks):
+def test_the_approximate_search_needs_one_join_and_keeps_its_recall(spark, tiny_tasks):
     points = dict(enumerate(map(tuple, np.random.default_rng(2).random((800, 3)).tolist())))
     table = with_neighbours(as_table(spark, points), ["id"], AXES, 5, approximate=True)
     assert plan_of(table).count(") FlatMapCoGroupsInArrow") == 1 and "Union" not in plan_of(table)
