@@ -5,6 +5,7 @@ import string
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,9 @@ MAX_DEVIATIONS = 4.0
 WORD_NORM = 4.0
 BYTES_AT_ONCE = 1 << 20
 
+# Columns, by name or as expressions.
+Metadata = Sequence[str | Column]
+
 
 def _describe(text: bytes, metadata: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """One document's features and values."""
@@ -81,18 +85,18 @@ def _described(texts: pa.Array, metadata: pa.Array) -> Iterator[SparseRows]:
         yield SparseRows(offsets, np.concatenate(features), np.concatenate(values))
 
 
-def _inputs(docs: DataFrame, text: str, metadata: Sequence[str]) -> tuple[Column, Column]:
+def _inputs(docs: DataFrame, text: str, metadata: Metadata) -> tuple[Column, Column]:
     """The text's bytes and the metadata's features. Numbers count by their power of two."""
 
-    def feature(name: str) -> Column:
-        value = column(name)
+    def feature(position: int, given: str | Column) -> Column:
+        value = column(given) if isinstance(given, str) else given
         if isinstance(docs.select(value).schema[0].dataType, NumericType):
             number = value.cast("double")
             value = F.signum(number) * F.floor(F.log2(F.abs(number) + 1))
-        bucket = F.pmod(F.xxhash64(F.lit(name), value.cast("string")), F.lit(METADATA_BUCKETS))
+        bucket = F.pmod(F.xxhash64(F.lit(position), value.cast("string")), F.lit(METADATA_BUCKETS))
         return bucket + STATISTICS
 
-    features = F.array(*map(feature, metadata)).cast("array<int>")
+    features = F.array(*starmap(feature, enumerate(metadata))).cast("array<int>")
     return F.coalesce(column(text), F.lit("")).cast("binary"), features
 
 
@@ -114,7 +118,7 @@ class QualityModel:
     machine: FactorisationMachine
     centre: np.ndarray
     spread: np.ndarray
-    metadata: tuple[str, ...]
+    metadata: Metadata
 
     def score(self, docs: DataFrame, text: str = "text") -> Column:
         """The probability of label 1 for the rows of ``docs``, as a column."""
@@ -171,7 +175,7 @@ def fit_quality_model(
     label: str = "quality",
     id_column: str = "doc_id",
     text: str = "text",
-    metadata: Sequence[str] = (),
+    metadata: Metadata = (),
     max_training_rows: int = 10_000,
     rank: int = 8,
     steps: int = 600,

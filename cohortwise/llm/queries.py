@@ -47,7 +47,8 @@ def _held_out() -> Column:
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.QualityModel:
     """A classifier of texts and their recorded lengths, fitted without the held-out quarter."""
     labels = read_table(spark, folder, "labels").where(~_held_out())
-    return quality.fit_quality_model(docs, labels, metadata=["n_chars"])
+    length = F.coalesce("n_chars", F.length("text"))
+    return quality.fit_quality_model(docs, labels, metadata=[length])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

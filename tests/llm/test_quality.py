@@ -31,7 +31,7 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
 def test_the_machine_learns_what_no_linear_model_can():
     a, b = np.random.default_rng(1).integers(2, size=(2, 200))
     rows = SparseRows(np.arange(0, 401, 2), np.column_stack([a, b + 2]).ravel(), np.ones(400))
-    machine = fit_machine(rows, a ^ b, width=4, rank=2, steps=300, l2=0.01, seed=0)
+    machine = fit_machine(rows, a ^ b, width=4, rank=2, steps=300, l1=0.01, seed=0)
     assert ((machine.margins(rows) > 0) == (a ^ b)).all()
 
 
