@@ -78,13 +78,21 @@ class ImpactShard:
             # An unread component lies below the next level, and a read one was cut by under a step.
             yield scores, weights @ np.minimum(unread * self.step + (self.step - 1), self.largest)
 
+    def _may_overflow(self, query: np.ndarray) -> bool:
+        return np.abs(query) @ self.largest.astype(float) >= 2.0**62
+
+    def exact_scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The inner products, as unbounded integers where 64 bits might not hold a partial sum."""
+        return self.vectors[rows] @ (query.astype(object) if self._may_overflow(query) else query)
+
     def possible_members(self, query: np.ndarray, k: int, few: int) -> np.ndarray:
         """The rows that are not proven to score below the k-th best, once they are ``few``.
 
-        Rows that tie with it are never proven out, so any number may remain at the end.
+        Rows that tie with it are never proven out, so any number may remain at the end. Bounds
+        that might overflow prove nothing.
         """
-        if np.abs(query) @ self.largest.astype(float) >= 2.0**62:
-            raise OverflowError("an inner product may not fit 64 bits; lower the scale")
+        if self._may_overflow(query):
+            return np.arange(len(self.vectors))
         k = min(k, len(self.vectors))
         for scores, slack in self._bands(query):
             leaders = np.argpartition(scores, -k)[-k:]
@@ -121,8 +129,8 @@ def top_inner_products(
     """Each query's exact ``k`` highest integer inner products, or all if there are fewer.
 
     Returns ``query_id``, ``rank``, the match's id and ``score``. Ties go to the smaller id, and the
-    row with the query's own id is no match. Zero and empty vectors score 0. A score that may not
-    fit 64 bits is an error. ``rescored_per_result`` trades postings for rescoring, and never
+    row with the query's own id is no match. Zero and empty vectors score 0. A top score that does not
+    fit a long is an error. ``rescored_per_result`` trades postings for rescoring, and never
     changes the result.
     """
 
@@ -132,9 +140,10 @@ def top_inner_products(
         for query_id, query in zip(query_ids, block, strict=True):
             rows = shard.possible_members(query, k + 1, k * rescored_per_result)
             rows = rows[ids[rows] != query_id]
-            scores = shard.vectors[rows] @ query
+            scores = shard.exact_scores(query, rows)
             best = np.argsort(-scores, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+            scores = scores[best].astype(np.int64)
+            found.append((np.full(len(best), query_id), ids[rows[best]], scores))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     usable = usable_vectors(queries, id_column, vector)

@@ -78,10 +78,11 @@ def test_top_products_are_exact_across_shards_and_blocks(spark):
     assert_same_rows(found, ranked(vectors, [key for key in vectors if key % 7 == 0], 4, product))
 
 
-def test_a_score_that_may_overflow_is_an_error():
-    shard = impact_search.ImpactShard(impact_search.index_shard(np.array([[2**40], [1]])))
-    with pytest.raises(OverflowError):
-        shard.possible_members(np.array([2**40]), 1, 1)
+def test_scores_stay_exact_beyond_double_precision_and_overflowing_partial_sums(spark):
+    vectors = {0: [4e6, 4e6, 1.0], 1: [4e6, -4e6, 2.0], 2: [1e6, 0.0, 0.001], 3: [1e6, 0.0, 0.002]}
+    table = embeddings(spark, vectors.items())
+    found = impact_search.top_inner_products(impact_search.build_impact_index(table), table)
+    assert_same_rows(found, ranked(vectors, vectors, 10, product))
 
 
 def test_the_top_product_query_matches_its_sql(spark, tables):
