@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortwise.functions.numbers import DECIMAL, tenths_text
+from cohortwise.functions.numbers import tenths_text
 from cohortwise.schema import NEGATIVE_STATUS, POSITIVE_STATUS
 
 _STANDARD_JSON = {
@@ -24,10 +24,13 @@ def parse_body(body: Column, fields: Mapping[str, str]) -> Column:
 
     ``from_json`` stops after the first value and ignores what follows it. The body is therefore
     parsed as the start of a list, in which a seal comes second only if nothing trails the body.
-    All fields are read as text, which any JSON value can be.
+
+    All fields are read as text, which any JSON value can be. To tell strings from numbers, each
+    string value first gets a leading space. A space after a quote never changes what is valid.
     """
     members = ", ".join(f"`{name}` string" for name in fields)
-    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    marked = F.regexp_replace(body, r':[ \t\r\n]*+"', "$0 ")
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), marked, F.lit(f',{{"{_SEAL}":true}}]}}'))
     schema = f"{_SEAL} array<struct<{members}, {_SEAL} boolean>>, corrupt string"
     return F.from_json(envelope, schema, _STANDARD_JSON)
 
@@ -38,19 +41,10 @@ def sole_object(parsed: Column) -> Column:
     return F.when(parsed["corrupt"].isNull() & F.get(items, 1)[_SEAL], F.get(items, 0))
 
 
-def integer_text(body: Column, name: str, text: Column) -> Column:
-    """The text to read an integer from: a JSON string as it is, a number truncated toward zero.
-
-    ``44.7`` is acceptable and ``"44.7"`` is not, so for such a ``text`` the body is read again.
-    A variant tells the two apart. It fails if an overridden value of the key is an object with a
-    repeated key, and then reading the field as a number decides.
-    """
-    kind = F.schema_of_variant(F.from_json(body, f"`{name}` variant")[name])
-    as_number = F.from_json(body, f"`{name}` double")[name]
-    is_number = F.coalesce(kind != "STRING", as_number.isNotNull())
-    truncated = text.try_cast("double").try_cast("int").cast("string")
-    is_fraction = text.rlike(rf"\A(?=.*[.eE]){DECIMAL}\z")
-    return F.when(is_fraction, F.when(is_number, truncated)).otherwise(text)
+def integer_text(member: Column) -> Column:
+    """The text to read an integer from: a JSON string as it is, a number truncated toward zero."""
+    truncated = member.try_cast("double").try_cast("int").cast("string")
+    return F.when(member.startswith(" "), member).otherwise(truncated)
 
 
 def request_json(fields: Mapping[str, str]) -> Column:

@@ -56,12 +56,14 @@ def coerce_json(df: DataFrame, fields: Fields, body: str = "body") -> DataFrame:
     a body that is not a JSON object, ``failed`` holds only ``BAD_BODY``.
     """
     request = F.col("_request")
-    integers = [name for name in fields if fields[name] == "int"]
+    texts = {
+        name: messages.integer_text(request[name]) if type_name == "int" else request[name]
+        for name, type_name in fields.items()
+    }
     extracted = (
         df.withColumn("_request", messages.parse_body(F.col(body), fields))
         .withColumn("_request", messages.sole_object(request))
-        .withColumns({name: request[name] for name in fields})
-        .withColumns({n: messages.integer_text(F.col(body), n, F.col(n)) for n in integers})
+        .withColumns(texts)
     )
     failed = F.when(request.isNull(), F.lit([BAD_BODY])).otherwise(F.col("failed"))
     return coerce_text(extracted, fields).withColumn("failed", failed).drop("_request")
