@@ -6,15 +6,18 @@ sampling runs per occurrence.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from cohortwise.llm.arrays import offsets_of, ranges, scramble
+from cohortwise.llm.arrays import offsets_of, ranges, scramble, slices_of_size
 
 # The golden ratio in 64 bits: the stride of the random stream along a text.
 STREAM_STEP = np.uint64(0x9E3779B97F4A7C15)
+# The bytes of text that one lattice serves. A longer text is sampled window by window.
+WINDOW_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -72,9 +75,14 @@ def filter_forward(
     is_start[offsets] = True
     matches = _matches(vocabulary, data, is_start)
     degrees = np.bincount(np.concatenate([ends for _, ends, _ in matches]), minlength=len(data))
-    first_edge = offsets_of(degrees)
-    pieces, lengths, origins = np.empty((3, first_edge[-1]), np.int32)
-    free, placed = first_edge[:-1].copy(), []
+    # Edges are stored by the depth of their end in its unit, so a step reads one stretch of them.
+    nodes = np.flatnonzero(degrees)
+    depths = ranges(0, np.diff(offsets))[nodes]
+    nodes = nodes[np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")]
+    bounds, first_edge = offsets_of(degrees[nodes]), np.zeros(len(data), np.int64)
+    first_edge[nodes] = bounds[:-1]
+    pieces, lengths, origins = np.empty((3, bounds[-1]), np.int32)
+    free, placed = first_edge.copy(), []
     for length, ends, matched in matches:
         edges = free[ends]
         free[ends] = edges + 1
@@ -85,23 +93,15 @@ def filter_forward(
     # The extra last entry, which origin -1 reads, is the empty prefix.
     forward = np.zeros(len(data) + 1)
     shares = (alpha * vocabulary.log_probabilities)[pieces]
-    at = offsets[:-1]
-    while len(at):
-        ends = at[degrees[at] > 0]
-        counts = degrees[ends]
-        edges, starts = ranges(first_edge[ends], counts), offsets_of(counts)[:-1]
-        paths = forward[origins[edges]] + shares[edges]
-        best = np.maximum.reduceat(paths, starts)
-        paths = np.exp(paths - np.repeat(best, counts))
-        totals = np.add.reduceat(paths, starts)
-        forward[ends] = best + np.log(totals)
-        shares[edges] = paths / np.repeat(totals, counts)
-        at = at[~is_start[at + 1]] + 1
+    for low, high in pairwise(np.unique(offsets_of(np.bincount(depths))).tolist()):
+        step = slice(bounds[low], bounds[high])
+        shares[step] += forward[origins[step]]
+        forward[nodes[low:high]] = np.logaddexp.reduceat(shares[: step.stop], bounds[low:high])
 
     so_far = np.zeros(len(data))
     for ends, edges in placed:
-        shares[edges] = so_far[ends] = so_far[ends] + shares[edges]
-    shares[first_edge[1:] - 1] = 1.0
+        shares[edges] = so_far[ends] = so_far[ends] + np.exp(shares[edges] - forward[ends])
+    shares[bounds[1:] - 1] = 1.0
     return Lattice(first_edge, pieces, lengths, shares)
 
 
@@ -128,6 +128,24 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def _sample_backward(
+    lattice: Lattice, nodes: np.ndarray, cuts: np.ndarray, streams: np.ndarray, chosen: np.ndarray
+) -> None:
+    """Walk each unit from its last node to its start, and note each piece at its last byte."""
+    at, first = cuts[1:] - 1, cuts[:-1]
+    while len(at):
+        draws = (scramble(streams + at.view(np.uint64) * STREAM_STEP) >> 11) * 2.0**-53
+        edges = lattice.first_edge[nodes]
+        (beyond,) = (draws >= lattice.shares[edges]).nonzero()
+        while len(beyond):
+            edges[beyond] = later = edges[beyond] + 1
+            beyond = beyond[draws[beyond] >= lattice.shares[later]]
+        chosen[at], lengths = lattice.pieces[edges], lattice.lengths[edges]
+        at, nodes = at - lengths, nodes - lengths
+        (going,) = (at >= first).nonzero()
+        at, nodes, first, streams = at[going], nodes[going], first[going], streams[going]
+
+
 def sample_segmentations(
     vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray, alpha: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -137,25 +155,15 @@ def sample_segmentations(
     """
     data, offsets = bytes_of(texts)
     cuts = _units(vocabulary, data, offsets)
-    units = binary_array(data, cuts).dictionary_encode()
-    distinct, distinct_offsets = bytes_of(units.dictionary)
-    lattice = filter_forward(vocabulary, distinct, distinct_offsets, alpha)
-
     streams = seeds - offsets[:-1].view(np.uint64) * STREAM_STEP
     streams = np.repeat(streams, np.diff(np.searchsorted(cuts, offsets)))
-    at, first = cuts[1:] - 1, cuts[:-1]
-    nodes = distinct_offsets[1:][units.indices.to_numpy()] - 1
     chosen = np.full(len(data), -1, np.int32)
-    while len(at):
-        draws = (scramble(streams + at.view(np.uint64) * STREAM_STEP) >> 11) * 2.0**-53
-        edges = lattice.first_edge[nodes]
-        beyond = np.flatnonzero(draws >= lattice.shares[edges])
-        while len(beyond):
-            edges[beyond] = later = edges[beyond] + 1
-            beyond = beyond[draws[beyond] >= lattice.shares[later]]
-        chosen[at], lengths = lattice.pieces[edges], lattice.lengths[edges]
-        at, nodes = at - lengths, nodes - lengths
-        going = np.flatnonzero(at >= first)
-        at, nodes, first, streams = at[going], nodes[going], first[going], streams[going]
+    for window in slices_of_size(np.diff(cuts), WINDOW_BYTES):
+        own_cuts = cuts[window.start : window.stop + 1]
+        units = binary_array(data, own_cuts).dictionary_encode()
+        distinct, distinct_offsets = bytes_of(units.dictionary)
+        lattice = filter_forward(vocabulary, distinct, distinct_offsets, alpha)
+        nodes = distinct_offsets[1:][units.indices.to_numpy()] - 1
+        _sample_backward(lattice, nodes, own_cuts, streams[window], chosen)
     ends = np.flatnonzero(chosen >= 0)
     return chosen[ends], np.searchsorted(ends, offsets)

@@ -10,7 +10,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortwise.llm import pieces, queries
+from cohortwise.llm import piece_lattice, pieces, queries
 from cohortwise.llm.piece_lattice import sample_segmentations
 from cohortwise.runtime import small_table
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
@@ -63,6 +63,13 @@ def test_the_standard_decoder_restores_any_text(vocabulary, model, texts):
     assert [model.decode(each.tolist()) for each in np.split(ids, offsets[1:-1])] == texts
 
 
+def test_windows_do_not_change_the_draw(vocabulary, monkeypatch):
+    texts, seeds = pa.array([prose(1), "", prose(2)]), np.arange(3, dtype=np.uint64)
+    whole = sample_segmentations(vocabulary, texts, seeds, 0.2)
+    monkeypatch.setattr(piece_lattice, "WINDOW_BYTES", 200)
+    assert all(map(np.array_equal, sample_segmentations(vocabulary, texts, seeds, 0.2), whole))
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary):
     docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), (None, "no key")]))
     encoded = pieces.encode_pieces(docs.selectExpr("*", "0 AS piece_ids"), vocabulary)
