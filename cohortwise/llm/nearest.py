@@ -17,10 +17,7 @@ from cohortwise.llm.vector_shards import (
     usable_vectors,
 )
 
-INDEX_SCHEMA = (
-    "degree array<int>, vectors array<double>, nodes array<int>, copy_numbers array<int>, "
-    "neighbours array<int>"
-)
+GRAPH_SCHEMA = "degree array<int>, nodes array<int>, copy_numbers array<int>, neighbours array<int>"
 RESCORED_AT_ONCE = 20_000
 
 
@@ -70,7 +67,7 @@ def search_shard(
 ) -> tuple[np.ndarray, ...]:
     """Walk the graph in single precision, then score the rows of the nodes found in double."""
     ids, nodes = arrays["ids"], arrays["nodes"]
-    vectors, norms = _rescaled(arrays["vectors"].reshape(len(ids), -1))
+    vectors, norms = _rescaled(arrays["vectors"].astype(np.float64).reshape(len(ids), -1))
     points = _points(vectors, nodes)
     shapes = layer_shapes(len(points), int(arrays["degree"][0]))
     flat = np.split(arrays["neighbours"], np.cumsum(np.prod(shapes, axis=1))[:-1])
@@ -111,11 +108,14 @@ def build_graph_index(
     """Index every vector, in graphs of about ``shard_rows`` nodes with ``degree`` links each."""
     if degree < 2:
         raise ValueError("the degree must be at least 2")
+    rows = _directed(vectors, id_column, vector)
+    kind = dict(rows.dtypes)["vector"]
 
     def build(matrix: np.ndarray) -> Arrays:
-        return index_shard(matrix, degree, beam, seed)
+        original = matrix.astype(np.float32) if kind == "array<float>" else matrix
+        return index_shard(matrix, degree, beam, seed) | {"vectors": original}
 
-    return build_shards(_directed(vectors, id_column, vector), shard_rows, build, INDEX_SCHEMA)
+    return build_shards(rows, shard_rows, build, f"vectors {kind}, {GRAPH_SCHEMA}")
 
 
 def nearest_neighbours(

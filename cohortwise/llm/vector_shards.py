@@ -27,10 +27,11 @@ Arrays = dict[str, np.ndarray]
 
 
 def usable_vectors(df: DataFrame, id_column: str, vector: str) -> DataFrame:
-    """``id`` and ``vector``, in doubles, of the rows that take part."""
+    """``id`` and ``vector`` of the rows that take part. Floats are widened only inside tasks."""
+    is_single = df.select(column(vector)).dtypes[0][1] == "array<float>"
     rows = df.select(
         column(id_column).cast("long").alias("id"),
-        column(vector).cast("array<double>").alias("vector"),
+        column(vector).cast("array<float>" if is_single else "array<double>").alias("vector"),
     )
     return rows.where(F.isnotnull("id") & F.forall("vector", lambda x: F.abs(x) < math.inf))
 
