@@ -34,16 +34,20 @@ def _beam_search(
     A beam entry packs the distance, the node and an "expanded" bit, so one sort orders a beam.
     """
     beams = np.full((len(targets), width), NO_ENTRY)
-    seen = np.zeros((len(targets), len(layer) + 1), bool)
-    seen[:, -1] = True
+    # A stretch of flags per target. The one before each stretch stands for node -1.
+    stretch = len(layer) + 1
+    seen = np.zeros(len(targets) * stretch, bool)
+    seen[stretch - 1 :: stretch] = True
     active, nodes = np.arange(len(targets)), entries
     while len(active):
         distances = np.abs(1 - _cosines(points, targets[active], nodes))
+        flags = active[:, None] * stretch + nodes
         packed = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
-        packed[seen[active[:, None], nodes]] = NO_ENTRY
-        seen[active[:, None], nodes] = True
-        merged = np.sort(np.hstack([beams[active], packed]))[:, :width]
-        nearest_open = np.arange(len(active)), (merged & 1).argmin(axis=1)
+        merged = np.hstack([beams[active], np.maximum(packed, seen.take(flags) * NO_ENTRY)])
+        seen[flags.ravel()] = True
+        merged.sort()
+        merged = merged[:, :width]
+        nearest_open = np.arange(len(active)), (merged.astype(np.int8) & 1).argmin(axis=1)
         chosen = merged[nearest_open]
         merged[nearest_open] |= 1
         beams[active] = merged
