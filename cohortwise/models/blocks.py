@@ -123,6 +123,8 @@ class TrainingBlocks:
             .mapInArrow(_pack, "values binary, labels binary, weights binary")
             .rdd.map(unpack)
         )
+        # Without the query in their lineage the blocks are quick to send with each pass.
+        self._blocks.checkpoint()
         self._current = self._blocks.mapPartitions(_freeze_imports)
         self._margins: list[RDD] = []
         self._updates = 0

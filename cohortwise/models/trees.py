@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import null_to_nan
-from cohortwise.models.leaves import leaf_sums, leaf_tables
+from cohortwise.models.leaves import LeafTable, leaf_sums, leaf_tables
 from cohortwise.runtime import small_table
 from cohortwise.stage import HasFeatures, param
 
@@ -64,10 +64,19 @@ class TreeEnsembleModel(Model, HasFeatures):
     base_margin = param("base_margin", "the log-odds before the first tree")
     DEFAULTS = {"averaged": False, "base_margin": 0.0}
 
+    _tabulated = None
+
+    def _leaf_tables(self) -> list[LeafTable]:
+        """The lookup tables, kept for as long as the trees and features stay the same."""
+        source = self["trees"], list(self["features"])
+        if self._tabulated is None or self._tabulated[0] != source:
+            self._tabulated = source, leaf_tables(*source)
+        return self._tabulated[1]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features, trees = list(self["features"]), self["trees"]
         check_node_count(sum(map(len, trees)))
-        tables = dataset.sparkSession.sparkContext.broadcast(leaf_tables(trees, features))
+        tables = dataset.sparkSession.sparkContext.broadcast(self._leaf_tables())
 
         @F.arrow_udf("double")
         def leaf_sum(*columns: pa.Array) -> pa.Array:

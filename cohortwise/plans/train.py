@@ -119,19 +119,26 @@ def compare_unbalanced(spark: SparkSession, source: str, records: str, output: s
     """
     out = Output(spark, output)
     lines = valid_lines(ingest_training_files(spark, source, output))
-    out.table("class_counts", class_counts(lines, LABEL))
     train, test = train_test_split(lines, LINE_KEY, UNBALANCED_SPLIT_SEED)
-    models = fit_all(unbalanced_classifiers(), train)
+    classifiers, saved = unbalanced_classifiers(), ("boosted", "forest")
 
-    names = ("boosted", "forest")
-    saves = (partial(save_checked, out, f"{name}_model", models[name], test) for name in names)
-    reloaded = dict(zip(names, concurrently(spark, *saves)))
+    # Each model is saved as soon as it is fitted, while slower ones still train.
+    def fitted(name: str) -> Transformer:
+        model = classifiers[name].fit(train)
+        return save_checked(out, f"{name}_model", model, test) if name in saved else model
+
+    _, *results = concurrently(
+        spark,
+        lambda: out.table("class_counts", class_counts(lines, LABEL)),
+        *(partial(fitted, name) for name in classifiers),
+    )
+    models = dict(zip(classifiers, results))
     new_records = spread(complete_cases(read_records(spark, records), FEATURES), "record_id")
-    record_predictions = score_with(new_records, reloaded).select("record_id", *names)
+    record_predictions = score_with(new_records, {name: models[name] for name in saved})
     scored, _ = concurrently(
         spark,
-        lambda: evaluate(out, models | reloaded, test),
-        lambda: out.table("record_predictions", record_predictions),
+        lambda: evaluate(out, models, test),
+        lambda: out.table("record_predictions", record_predictions.select("record_id", *saved)),
     )
     return _all_rows(train, scored).select(*LINE_KEY, LABEL, "is_test", *models)
 

@@ -1,5 +1,6 @@
 """Session settings, shared storage and the helpers that keep jobs within their bounds."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -27,11 +28,17 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every job allocates and clears one such block to broadcast a few kilobytes of task code.
+    "spark.broadcast.blockSize": "512k",
 }
 
+_THREAD_SWITCH_SECONDS = 0.0002
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
+    # A thread that talks to the JVM waits this long for a busy one after each of its many calls.
+    sys.setswitchinterval(_THREAD_SWITCH_SECONDS)
     merged = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
