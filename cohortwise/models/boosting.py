@@ -6,7 +6,7 @@ only those histograms are gathered to choose the splits.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -33,20 +33,32 @@ GRADIENT, HESSIAN, ROWS = range(3)
 
 _MIN_CLASS_SHARE = 1e-9
 
+# By the number of the model: its current tree so far, and the leaves whose histograms are wanted.
+Wanted = Mapping[int, tuple[Routes, np.ndarray]]
 
-def _advanced(routes: Routes, values: np.ndarray, block: Block) -> np.ndarray:
-    """The block's margins with the leaf values of one more tree added."""
-    return block.margins + values.take(walk(routes, block.values))
 
+def _advanced(trees: Sequence[tuple[Routes, np.ndarray]], block: Block) -> np.ndarray:
+    """The block's margins, a row per model, with the node values of one more tree each added."""
+    steps = [values.take(walk(routes, block.values)) for routes, values in trees]
+    return block.margins + np.stack(steps)
 
-def _histograms(
-    base_margin: float, routes: Routes, leaves: np.ndarray, width: int, block: Block
+
+def _histograms(base_margin: float, wanted: Wanted, width: int, block: Block) -> np.ndarray:
+    """The histograms of all wanted leaves, model after model."""
+    found = []
+    for number, (routes, leaves) in wanted.items():
+        margins = block.margins[number] if np.ndim(block.margins) else np.zeros(len(block.labels))
+        found.append(_leaf_histograms(routes, leaves, width, block, margins + base_margin))
+    return np.concatenate(found)
+
+
+def _leaf_histograms(
+    routes: Routes, leaves: np.ndarray, width: int, block: Block, margins: np.ndarray
 ) -> np.ndarray:
     """For each of the leaves, the three sums by feature and bin."""
     place = place_among(routes, leaves, block.values)
     rows = np.flatnonzero(place >= 0)
-    bins, weights = block.values.take(rows, axis=1), block.weights[rows]
-    margins = np.broadcast_to(block.margins, place.shape)[rows] + base_margin
+    bins, weights, margins = block.values.take(rows, axis=1), block.weights[rows], margins[rows]
     probability = 0.5 + 0.5 * np.tanh(margins / 2)
     amounts = (
         weights * (probability - block.labels[rows]),
@@ -86,45 +98,7 @@ class BoostedTrees(Estimator, HasLabel):
     }
 
     def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
-        features, label = list(self["features"]), self["label"]
-        check_histogram_size(self["max_depth"], len(features), self["max_bins"])
-        bins = Bins(dataset, features, self["max_bins"])
-        trees: list[list[Node]] = []
-        histograms, advanced = Prepickled(_histograms), Prepickled(_advanced)
-
-        with TrainingBlocks(bins.apply(dataset, label), features, label, "short") as blocks:
-            if not blocks.rows:
-                raise ValueError("there are no rows to train on")
-            share = np.clip(blocks.positives / blocks.rows, _MIN_CLASS_SHARE, 1 - _MIN_CLASS_SHARE)
-            base = math.log(share / (1 - share))
-
-            def measure(routes: Routes, leaves: np.ndarray) -> np.ndarray:
-                return blocks.total(partial(histograms, base, routes, leaves, bins.width))
-
-            while len(trees) < self["n_trees"]:
-                tree = self._grow(measure, bins)
-                values = 0.0 - self["rate"] * self._weight(tree.sums.T)
-                # A tree that changes no margin would be grown again and again.
-                repeats = 1 if values.any() else self["n_trees"] - len(trees)
-                trees += [tree.finish(bins, values, tree.sums[:, ROWS])] * repeats
-                blocks.update_margins(partial(advanced, tree.routes, values))
-        return TreeEnsembleModel(features=features, trees=trees, base_margin=base)
-
-    def _grow(self, measure: Callable[[Routes, np.ndarray], np.ndarray], bins: Bins) -> GrowingTree:
-        """Only left children are measured, since a right child is the rest of its parent."""
-        level = np.array([0])
-        histograms = measure(UNSPLIT, level)
-        tree = GrowingTree(histograms[0, :, 0].sum(axis=-1))
-        for depth in range(1, self["max_depth"] + 1):
-            splits = self._best_splits(histograms, tree.sums[level], bins)
-            chosen = splits.gain > self["min_gain"]
-            level = tree.divide(level[chosen], splits.where(chosen))
-            if not chosen.any() or depth == self["max_depth"]:
-                break
-            histograms = with_rest(measure(tree.routes, level[::2]), histograms[chosen])
-            # Subtracting leaves rounding noise in bins without rows.
-            histograms *= histograms[:, [ROWS]] > 0
-        return tree
+        return fit_together([self], dataset)[0]
 
     def _shrunk_gradient(self, sums: np.ndarray) -> np.ndarray:
         return sums[GRADIENT] - np.clip(sums[GRADIENT], -self["l1"], self["l1"])
@@ -132,13 +106,14 @@ class BoostedTrees(Estimator, HasLabel):
     def _curvature(self, sums: np.ndarray) -> np.ndarray:
         return np.maximum(sums[HESSIAN] + self["l2"], math.ulp(1.0))
 
-    def _weight(self, sums: np.ndarray) -> np.ndarray:
-        return self._shrunk_gradient(sums) / self._curvature(sums)
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        """What nodes with these sums add to the margin as leaves."""
+        return 0.0 - self["rate"] * (self._shrunk_gradient(sums) / self._curvature(sums))
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return self._shrunk_gradient(sums) ** 2 / self._curvature(sums)
 
-    def _best_splits(self, histograms: np.ndarray, totals: np.ndarray, bins: Bins) -> Splits:
+    def best_splits(self, histograms: np.ndarray, totals: np.ndarray, bins: Bins) -> Splits:
         """For each node, the split with the highest gain. On a tie gaps go right."""
         sums = histograms.swapaxes(0, 1)
         gaps, values = sums[..., :1], np.cumsum(sums[..., 1:-1], axis=-1)
@@ -152,3 +127,66 @@ class BoostedTrees(Estimator, HasLabel):
         side, feature, cut = np.unravel_index(best, scores.shape[1:])
         gain = scores[node, side, feature, cut] - self._score(totals.T)
         return Splits(feature, cut, side, gain, left[:, node, side, feature, cut].T)
+
+
+def _grow(
+    estimators: Mapping[int, BoostedTrees], measure: Callable[[Wanted], dict], bins: Bins
+) -> dict[int, GrowingTree]:
+    """One tree for each. Only left children are measured, as a right one is the parent's rest."""
+    levels = dict.fromkeys(estimators, np.array([0]))
+    histograms = measure({number: (UNSPLIT, level) for number, level in levels.items()})
+    trees = {number: GrowingTree(root[0, :, 0].sum(axis=-1)) for number, root in histograms.items()}
+    while True:
+        parents = {}
+        for number, found in histograms.items():
+            estimator, tree, level = estimators[number], trees[number], levels[number]
+            splits = estimator.best_splits(found, tree.sums[level], bins)
+            chosen = splits.gain > estimator["min_gain"]
+            levels[number] = tree.divide(level[chosen], splits.where(chosen))
+            if chosen.any() and tree.depths[-1] < estimator["max_depth"]:
+                parents[number] = found[chosen]
+        if not parents:
+            return trees
+        left = measure({number: (trees[number].routes, levels[number][::2]) for number in parents})
+        histograms = {number: with_rest(left[number], parents[number]) for number in parents}
+        for found in histograms.values():
+            # Subtracting leaves rounding noise in bins without rows.
+            found *= found[:, [ROWS]] > 0
+
+
+def fit_together(estimators: Sequence[BoostedTrees], dataset: DataFrame) -> list[TreeEnsembleModel]:
+    """Fit several settings in the same passes over one cached copy of the rows."""
+    shared = {(tuple(each["features"]), each["label"], each["max_bins"]) for each in estimators}
+    if len(shared) != 1:
+        raise ValueError("the estimators must agree on features, label and max_bins")
+    features, label, max_bins = shared.pop()
+    deepest = max(each["max_depth"] for each in estimators)
+    check_histogram_size(deepest, len(estimators) * len(features), max_bins)
+    bins = Bins(dataset, features, max_bins)
+    ensembles: list[list[list[Node]]] = [[] for _ in estimators]
+    histograms, advanced = Prepickled(_histograms), Prepickled(_advanced)
+
+    with TrainingBlocks(bins.apply(dataset, label), features, label, "short") as blocks:
+        if not blocks.rows:
+            raise ValueError("there are no rows to train on")
+        share = np.clip(blocks.positives / blocks.rows, _MIN_CLASS_SHARE, 1 - _MIN_CLASS_SHARE)
+        base = math.log(share / (1 - share))
+
+        def measure(wanted: Wanted) -> dict[int, np.ndarray]:
+            total = blocks.total(partial(histograms, base, wanted, bins.width))
+            ends = np.cumsum([len(leaves) for _, leaves in wanted.values()])
+            return dict(zip(wanted, np.split(total, ends[:-1])))
+
+        def missing(number: int) -> int:
+            return estimators[number]["n_trees"] - len(ensembles[number])
+
+        while unfinished := {n: each for n, each in enumerate(estimators) if missing(n) > 0}:
+            steps = [(UNSPLIT, np.zeros(1))] * len(estimators)
+            for number, tree in _grow(unfinished, measure, bins).items():
+                values = estimators[number].leaf_values(tree.sums.T)
+                # A tree that changes no margin would be grown again and again.
+                repeats = 1 if values.any() else missing(number)
+                ensembles[number] += [tree.finish(bins, values, tree.sums[:, ROWS])] * repeats
+                steps[number] = tree.routes, values
+            blocks.update_margins(partial(advanced, steps))
+    return [TreeEnsembleModel(features=bins.features, trees=t, base_margin=base) for t in ensembles]

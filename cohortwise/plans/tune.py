@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.models.boosting import fit_together
 from cohortwise.operators import metrics
 from cohortwise.operators.split import with_folds
 from cohortwise.plans import train
@@ -26,12 +27,12 @@ def _predict_fold(out: Output, patients: DataFrame, fold: int) -> DataFrame:
     """A fold's predictions under every setting, from models that know only the other folds."""
     own = Output(out.spark, out.path(f"fold_{fold}"))
     rows = train.rebalance_and_count(own, patients.where(F.col("fold") != fold), PATIENT_KEY)
-    estimators = {number: train.served_classifier(*each) for number, each in SETTINGS.items()}
+    models = fit_together([train.served_classifier(*each) for each in SETTINGS.values()], rows)
     scored = (
         model.transform(patients.where(F.col("fold") == fold)).withColumns(
             dict(zip(_SETTING_COLUMNS, map(F.lit, (number, *SETTINGS[number]))))
         )
-        for number, model in train.fit_all(estimators, rows).items()
+        for number, model in zip(SETTINGS, models)
     )
     return reduce(DataFrame.union, scored)
 

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from cohortwise.models import blocks, forest, linear, trees
 from cohortwise.models.bayes import ComplementNaiveBayes, GaussianNaiveBayes
 from cohortwise.models.blocks import Block, TrainingBlocks
-from cohortwise.models.boosting import BoostedTrees
+from cohortwise.models.boosting import BoostedTrees, fit_together
 from cohortwise.models.bootstrap import bootstrap_counts
 from cohortwise.models.forest import IMPURITIES, RandomForest
 from cohortwise.models.leaves import leaf_sums, leaf_tables
@@ -72,6 +72,15 @@ def test_boosting_with_a_prohibitive_split_penalty_predicts_the_mean(table, data
     assert scores(model, table, "probability") == pytest.approx(data[1].mean())
 
 
+def test_settings_fitted_together_equal_those_fitted_alone(table):
+    estimators = [
+        BoostedTrees(**ROLES, n_trees=2, max_depth=3),
+        BoostedTrees(**ROLES, n_trees=4, max_depth=2, min_gain=5.0, l1=0.85),
+    ]
+    together = [model["trees"] for model in fit_together(estimators, table)]
+    assert together == [estimator.fit(table)["trees"] for estimator in estimators]
+
+
 def test_boosting_is_unchanged_when_cached_blocks_keep_getting_lost(spark, table, monkeypatch):
     estimator = BoostedTrees(**ROLES, n_trees=56, max_depth=1)
     undisturbed, total, passes = estimator.fit(table), TrainingBlocks.total, []
