@@ -13,7 +13,13 @@ from cohortwise.llm.frames import (
     unpacked,
     whole_row,
 )
-from cohortwise.llm.pii_patterns import entity_of, has_mentions, kind_of, mention_pattern
+from cohortwise.llm.pii_patterns import (
+    entity_of,
+    gender_votes,
+    has_mentions,
+    kind_of,
+    mention_pattern,
+)
 from cohortwise.llm.surrogates import in_format_of, propose
 from cohortwise.runtime import materialise
 
@@ -24,10 +30,12 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Give each distinct (``kind``, ``value``) a ``surrogate`` that is no other's, and not real.
 
     All entities propose one at once. A proposal fails if it is a real value, is already given out,
-    or is also made by a smaller value, and those that fail propose again.
+    or is also made by a smaller value, and those that fail propose again. If the rows have a
+    ``vote`` from `gender_votes`, the rounded mean of an entity's votes is its gender.
     """
-    proposal = propose(key, F.col("kind"), F.col("value"), F.col("attempt"))
-    pending = materialise(entities.select("kind", "value").distinct())
+    proposal = propose(key, *map(F.col, ("kind", "value", "attempt", "gender")))
+    gender = F.round(F.avg("vote" if "vote" in entities.columns else F.lit(0)))
+    pending = materialise(entities.groupBy("kind", "value").agg(gender.alias("gender")))
     taken = pending.select("kind", F.col("value").alias("surrogate"))
     pending = pending.withColumn("attempt", F.lit(0))
     first_claim = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value")) == 1
@@ -41,7 +49,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         won = judged.where("won").select("kind", "value", "surrogate")
         assigned = won if assigned is None else assigned.unionByName(won)
         taken = taken.unionByName(won.drop("value"))
-        pending = judged.where("not won").selectExpr("kind", "value", "attempt + 1 as attempt")
+        pending = judged.where("not won")
+        pending = pending.selectExpr("kind", "value", "gender", "attempt + 1 as attempt")
     return assigned
 
 
@@ -60,14 +69,17 @@ def _cut_at_mentions(docs: DataFrame, text: str) -> DataFrame:
     return stored(pieces, "mentions").select("row_no", "row", "cut.*")
 
 
+def _identified(mentions: DataFrame) -> DataFrame:
+    typed = mentions.withColumn("kind", kind_of(F.col("mention")))
+    return typed.withColumn("value", entity_of(F.col("kind"), F.col("mention")))
+
+
 def _replacements(cut: DataFrame, key: bytes) -> DataFrame:
     """For each ``row_no`` the ``new`` kinds and texts of its mentions, in order."""
-    mentions = (
-        cut.select("row_no", F.posexplode("mentions").alias("at", "mention"))
-        .withColumn("kind", kind_of(F.col("mention")))
-        .withColumn("value", entity_of(F.col("kind"), F.col("mention")))
-    )
-    surrogates = assign_surrogates(mentions, key)
+    mentions = _identified(cut.select("row_no", F.posexplode("mentions").alias("at", "mention")))
+    votes = gender_votes(F.col("gaps"), F.col("mentions"))
+    voting = cut.select(F.inline(F.arrays_zip("mentions", votes)).alias("mention", "vote"))
+    surrogates = assign_surrogates(_identified(voting), key)
     text = in_format_of(F.col("mention"), F.col("kind"), F.col("surrogate"))
     return (
         salted_join(mentions, surrogates, ["kind", "value"], F.col("row_no"))
@@ -80,7 +92,8 @@ def _replacements(cut: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``entities``: their kinds and places in it.
 
-    It finds names, e-mail and IP addresses, and phone, card, account and social security numbers.
+    It finds names; street, e-mail and IP addresses; and phone, card, account and social security
+    numbers. A given name's gender comes from a list, or else from the titles that it follows.
     Across the whole input, all mentions of an entity get one surrogate, each in its own layout.
     Different entities never share one, and none equals a real value of its kind. The same ``key``
     and entities give the same surrogates. Places count characters from 0.

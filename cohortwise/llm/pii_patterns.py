@@ -23,7 +23,17 @@ MALE_NAMES = """
     Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος
 """.split()
 # Titles that announce a name.
-TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Mlle Señor Señora господин госпожа κύριος κυρία".split()
+FEMALE_TITLES = "Mrs Ms Frau Mme Mlle Señora госпожа κυρία".split()
+MALE_TITLES = "Mr Herr Señor господин κύριος".split()
+TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
+# The words for kinds of streets, by language, and the small words that may follow them.
+STREET_WORDS = {
+    "English": "Street|Avenue|Road|Lane|Drive|Boulevard|Ave|Blvd|Rd",
+    "French": "rue|avenue|boulevard|impasse|quai",
+    "German": "straße|strasse|gasse|allee|platz|weg",
+    "Spanish": "Calle|Avenida|Paseo|Plaza",
+}
+STREET_PARTICLES = "de|del|des|du|la|las|le|los"
 # Countries whose account numbers are recognised.
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE TR UA".split()
 
@@ -40,7 +50,8 @@ _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,254}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}
 # The kinds that are mostly digits, in the order in which they are tried.
 _NUMBERS = {
     "iban": rf"(?:{'|'.join(IBAN_COUNTRIES)})\d\d(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?",
-    "ipv6": r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}",
+    "ipv6": r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}"
+    r"|(?:[23]\p{XDigit}{3}|(?i:fe80))(?::\p{XDigit}{1,4}+){0,5}:(?::\p{XDigit}{1,4}+){1,6}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"(?<!\d\.)(?:\d{16}|\d{4}(?:-\d{4}){3}|[3-6]\d{3}(?: \d{4}){3}"
     r"|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
@@ -49,7 +60,18 @@ _NUMBERS = {
     r"|\+\d{1,3}(?:[ .-]?\d){7,11}",
 }
 _NUMBER = rf"(?=[\d+(]|[A-Z]{{2}}\d|\p{{XDigit}}{{1,4}}+:){_START}(?:{'|'.join(_NUMBERS.values())})"
-_STRUCTURED = f"{_START}{_EMAIL}|{_NUMBER}{_END}"
+# A house number is never the beginning of a longer number, such as an IP address or a card's.
+_HOUSE = r"[1-9]\d{0,4}+(?![ .-]\d)[A-Za-z]?"
+_STREET_NAME = rf"(?: (?:{STREET_PARTICLES})){{0,2}}(?:[ -]{_NAME_WORD}){{1,3}}"
+_ADDRESS_FORMS = (
+    rf"{_HOUSE}(?: {_NAME_WORD}){{1,3}} (?:{STREET_WORDS['English']})",
+    rf"{_HOUSE},? (?i:{STREET_WORDS['French']}){_STREET_NAME}",
+    rf"\p{{Lu}}\p{{Ll}}{{4,40}}+(?<={STREET_WORDS['German']}) {_HOUSE}",
+    rf"(?:{STREET_WORDS['Spanish']}){_STREET_NAME},? {_HOUSE}",
+)
+_ADDRESS = rf"(?=[\d\p{{Lu}}]){_START}(?:{'|'.join(_ADDRESS_FORMS)}){_END}"
+_WITH_DIGITS = f"{_NUMBER}{_END}|{_ADDRESS}"
+_STRUCTURED = f"{_START}{_EMAIL}|{_WITH_DIGITS}"
 # The calling code of a phone number: up to a separator, or else by the zone of its first digit.
 CALLING_CODE = r"^\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)"
 
@@ -57,7 +79,7 @@ CALLING_CODE = r"^\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)"
 def has_mentions(text: Column) -> Column:
     """Whether `mention_pattern` finds anything in the text; false for null."""
     email = text.contains("@") & text.rlike(_START + _EMAIL)
-    number = text.rlike(r"[\d:]") & text.rlike(_NUMBER + _END)
+    number = text.rlike(r"[\d:]") & text.rlike(_WITH_DIGITS)
     return F.coalesce(email | number | text.rlike(_FULL_NAME), F.lit(False))
 
 
@@ -65,25 +87,46 @@ def mention_pattern(text: Column) -> Column:
     """A regular expression for all mentions in this text.
 
     A name is one to three capitalised words after a title or a known given name. Each of its words
-    is a mention wherever it stands in the text, so a later bare surname is found too.
+    is a mention wherever it stands in the text, so a later bare surname is found, in capitals too.
     """
-    names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0), " ")
+    outside_addresses = F.regexp_replace(text, _ADDRESS, "\n")
+    names = F.array_join(F.regexp_extract_all(outside_addresses, F.lit(_FULL_NAME), 0), " ")
     untitled = F.regexp_replace(names, _START + _TITLE, "")
     words = F.array_distinct(F.regexp_extract_all(untitled, F.lit(_NAME_WORD), 0))
 
     def with_names(found: Column) -> Column:
-        either = F.format_string(rf"(?=\p{{Lu}}){_START}(?:%s){_END}", F.array_join(found, "|"))
+        listed = F.array_join(found, "|")
+        either = F.format_string(rf"(?=\p{{Lu}}){_START}(?:%s|%s){_END}", listed, F.upper(listed))
         return F.concat_ws("|", F.lit(_STRUCTURED), F.when(F.size(found) > 0, either))
 
     return let(words, with_names)
 
 
+def gender_votes(gaps: Column, mentions: Column) -> Column:
+    """What each mention's place between its ``gaps`` says about it, if anything.
+
+    The first of several name words after a woman's title votes 1, and after a man's -1. The last
+    word of a name is no given name, and votes 0.
+    """
+
+    def vote(_: Column, at: Column) -> Column:
+        def follows(titles: list[str]) -> Column:
+            announced = rf"{_START}(?:{'|'.join(titles)})\.? (?:{_TITLE}){{0,2}}\z"
+            return F.right(gaps[at], F.lit(40)).rlike(announced)
+
+        continues = (gaps[at + 1] == " ") & F.get(mentions, at + 1).rlike(f"^{_NAME_WORD}$")
+        given = F.when(follows(FEMALE_TITLES), 1).when(follows(MALE_TITLES), -1)
+        return F.when(continues, given).when((gaps[at] == " ") | follows(TITLES), 0)
+
+    return F.transform(mentions, vote)
+
+
 def kind_of(mention: Column) -> Column:
-    """``email``, ``iban``, ``ipv6``, ``ipv4``, ``card``, ``ssn``, ``phone`` or ``name``."""
+    """One of email, iban, ipv6, ipv4, card, ssn, phone, street and name."""
     kind = F.when(mention.contains("@"), "email")
     for name, pattern in _NUMBERS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
-    return kind.otherwise("name")
+    return kind.when(mention.contains(" "), "street").otherwise("name")
 
 
 def is_grouped(kind: Column) -> Column:

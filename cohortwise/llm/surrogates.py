@@ -7,7 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortwise.llm.frames import constant, interleaved, let, pick
-from cohortwise.llm.pii_patterns import CALLING_CODE, FEMALE_NAMES, MALE_NAMES, is_grouped
+from cohortwise.llm.pii_patterns import (
+    CALLING_CODE,
+    FEMALE_NAMES,
+    MALE_NAMES,
+    STREET_PARTICLES,
+    STREET_WORDS,
+    is_grouped,
+)
 
 # A run of plain letters in each script: its first and last.
 LETTERS = {
@@ -129,7 +136,29 @@ def _iban(value: Column, seed: Column) -> Column:
     return let(_scrambled(F.substr(value, F.lit(5)), seed, alphabets), with_check_digits)
 
 
-def _name(value: Column, seed: Column, attempt: Column) -> Column:
+def _street_tokens(address: Column) -> Column:
+    return F.regexp_extract_all(address, F.lit(r"\d+|[\p{L}\p{M}']+|."), 0)
+
+
+def _street(value: Column, seed: Column, attempt: Column) -> Column:
+    """The kind of street stays. Its name is invented, and the house number keeps its length."""
+    kept = "|".join([".", STREET_PARTICLES, *STREET_WORDS.values()]).lower()
+    first, middle = (NAME_PARTS["Latin"][part].split() for part in ("first", "middle"))
+
+    def redraw(token: Column, at: Column) -> Column:
+        draw = F.xxhash64(seed, at)
+        house = F.concat(pick("123456789", draw), _drawn(string.digits, F.length(token) - 1, draw))
+        ending = F.regexp_extract(token, f"(?:{STREET_WORDS['German']})$", 0)
+        return (
+            F.when(token.rlike(r"^\d"), house)
+            .when(token.rlike(f"^(?:{kept})$"), token)
+            .otherwise(F.concat(pick(first, draw), _drawn(middle, attempt + 1, draw), ending))
+        )
+
+    return F.array_join(F.transform(_street_tokens(value), redraw), "")
+
+
+def _name(value: Column, seed: Column, attempt: Column, gender: Column) -> Column:
     """Invent a name of the same script, role and gender. Every retry adds a syllable."""
 
     def among(names: list[str]) -> Column:
@@ -155,14 +184,21 @@ def _name(value: Column, seed: Column, attempt: Column) -> Column:
     role = (
         F.when(among(FEMALE_NAMES), "female given")
         .when(among(MALE_NAMES), "male given")
+        .when(gender > 0, "female given")
+        .when(gender < 0, "male given")
         .when(value.rlike(FEMALE_FAMILY), "female family")
         .otherwise("family")
     )
     return let(role, in_its_script)
 
 
-def propose(key: bytes, kind: Column, value: Column, attempt: Column) -> Column:
-    """An entity's surrogate at this attempt, in the form that `entity_of` gives to real ones."""
+def propose(
+    key: bytes, kind: Column, value: Column, attempt: Column, gender: Column | int = 0
+) -> Column:
+    """An entity's surrogate at this attempt, in the form that `entity_of` gives to real ones.
+
+    A ``gender`` of 1 or -1 marks a name that is in no list as a woman's or a man's given name.
+    """
 
     def from_seed(seed: Column) -> Column:
         octets = [F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1 for i in range(4)]
@@ -178,7 +214,8 @@ def propose(key: bytes, kind: Column, value: Column, attempt: Column) -> Column:
             .otherwise(digits)
         )
         return (
-            F.when(kind == "name", _name(value, seed, attempt))
+            F.when(kind == "name", _name(value, seed, attempt, F.lit(gender)))
+            .when(kind == "street", _street(value, seed, attempt))
             .when(kind == "email", F.concat(extra, _email(value, seed, key)))
             .otherwise(F.concat(number, extra))
         )
@@ -195,8 +232,15 @@ def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
         _characters(mention),
         lambda new, old: F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new),
     )
+    capitalised = F.zip_with(
+        _street_tokens(surrogate),
+        _street_tokens(mention),
+        lambda new, old: F.when(old.rlike(r"^\p{Lu}"), F.initcap(new)).otherwise(new),
+    )
     return (
         F.when(is_grouped(kind), F.concat(code, interleaved(layout, _characters(surrogate))))
+        .when(kind == "street", F.array_join(capitalised, ""))
+        .when((kind == "name") & (mention == F.upper(mention)), F.upper(surrogate))
         .when(kind == "name", F.initcap(surrogate))
         .otherwise(F.array_join(cased, ""))
     )

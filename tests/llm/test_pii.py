@@ -130,3 +130,45 @@ def test_the_query_replaces_all_personal_data_and_nothing_else(spark, tables):
         real = re.findall(pattern, before[row.doc_id])
         assert row.n_entities == len(real) and not any(value in row.text for value in real)
         assert real or row.text == before[row.doc_id]
+
+
+@pytest.fixture(scope="module")
+def by_topic(spark):
+    texts = {
+        "streets": "At 221B Paul Baker Street, 12 rue de la Paix, Lindenstraße 5a, Calle Mayor, 7. "
+        "Street parties are at 221b Paul Baker Street.",
+        "numbers after streets": "Holzweg 192.0.2.7 and Holzweg 4111 1111 1111 1111, 2001:db8::7",
+        "titles": "Mrs Zelda Quill and Herr Dr. Ottokar Quill. Signed: ZELDA QUILL, Mr Quill ",
+        "outvoted": "Mrs Quill Brook wrote to Dr. Zelda Brook.",
+        "clean": "In 2024 the Road ahead, 12 Angry Men, a Holzweg, face::add and 12:30:45",
+    }
+    result = pii.replace_personal_data(documents(spark, enumerate(texts.values())), KEY)
+    rows = dict(zip(texts, result.orderBy("doc_id").collect(), strict=True))
+    assert (rows["clean"].text, rows["clean"].entities) == (texts["clean"], [])
+    return rows
+
+
+def test_streets_keep_their_language_and_layout(by_topic):
+    english, french, german, spanish, again = found(by_topic["streets"])
+    assert re.fullmatch(r"[1-9]\d\dB [A-Z][a-z]+ [A-Z][a-z]+ Street", english)
+    assert re.fullmatch(r"[1-9]\d rue de la [A-Z][a-z]+", french)
+    assert re.fullmatch(r"[A-Z][a-z]+straße [1-9]a", german)
+    assert re.fullmatch(r"Calle [A-Z][a-z]+, [1-9]", spanish)
+    assert again == english.replace("B ", "b ", 1)
+    assert not re.search("Paul|Baker|Paix|Linden|Mayor", by_topic["streets"].text)
+    assert ". Street parties" in by_topic["streets"].text
+
+
+def test_a_street_takes_no_part_of_the_number_after_it(by_topic):
+    row = by_topic["numbers after streets"]
+    assert [each.kind for each in row.entities] == ["ipv4", "card", "ipv6"]
+    assert re.fullmatch(r"\w{4}:\w{3}::\w", found(row)[2])
+
+
+def test_titles_tell_the_gender_of_unlisted_names_across_documents(by_topic):
+    zelda, quill, ottokar, *later = found(by_topic["titles"])
+    assert zelda.endswith(endings("Latin", "female given"))
+    assert ottokar.endswith(endings("Latin", "male given"))
+    assert quill.endswith(endings("Latin", "family"))
+    assert later == [quill, zelda.upper(), quill.upper(), quill]
+    assert found(by_topic["outvoted"])[::2] == [quill, zelda]
