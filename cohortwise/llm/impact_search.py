@@ -124,13 +124,13 @@ def top_inner_products(
     id_column: str = "vec_id",
     vector: str = "embedding",
     rescored_per_result: int = 32,
-    block_rows: int = 8_192,
+    block_rows: int = 32_768,
 ) -> DataFrame:
     """Each query's exact ``k`` highest integer inner products, or all if there are fewer.
 
     Returns ``query_id``, ``rank``, the match's id and ``score``. Ties go to the smaller id, and the
-    row with the query's own id is no match. Zero and empty vectors score 0. A top score that does not
-    fit a long is an error. ``rescored_per_result`` trades postings for rescoring, and never
+    row with the query's own id is no match. Zero and empty vectors score 0. A top score that does
+    not fit a long is an error. ``rescored_per_result`` trades postings for rescoring, and never
     changes the result.
     """
 

@@ -125,7 +125,7 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector: str = "embedding",
     beam: int = 128,
-    block_rows: int = 8_192,
+    block_rows: int = 32_768,
 ) -> DataFrame:
     """Each query's ``k`` nearest found, or all if there are fewer. A wider ``beam`` finds more.
 

@@ -1,7 +1,7 @@
 """What the vector searches share: an index in bounded shards, searched by blocks of queries.
 
 An index is a table with one row of flat arrays per shard, so it can be written as Parquet and
-searched later. Every task holds one shard and one block, whatever the size of the data.
+searched later. Every task holds a bounded stack of shards and one block, whatever the data's size.
 
 Rows take no part if their id or vector is null, or a component is null or not finite. Of rows that
 share an id, one chosen by a hash of the vector stands for all. A shorter vector counts as padded
@@ -17,11 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.llm.arrays import runs
+from cohortwise.llm.arrays import place_in_run, runs
 from cohortwise.llm.frames import column
-from cohortwise.runtime import materialise
+from cohortwise.runtime import materialise, parallelism
 
 MAX_PARTITIONS = 100_000
+# The most vector components in the shards that one task searches.
+STACK_COMPONENTS = 1 << 23
 
 Arrays = dict[str, np.ndarray]
 
@@ -76,6 +78,17 @@ def build_shards(
     return materialise(by_shard.applyInArrow(index_row, f"shard int, ids array<long>, {schema}"))
 
 
+def stack_height(searches: int, shard_components: int, cores: int) -> int:
+    """How many shards share a copy of a block: all that fit a task, if no core is left idle."""
+    return max(min(STACK_COMPONENTS // max(shard_components, 1), searches // (2 * cores)), 1)
+
+
+def _leaders(matches: pa.Table, k: int) -> pa.Table:
+    order = [("query_id", "ascending"), ("score", "descending"), ("id", "ascending")]
+    matches = matches.sort_by(order)
+    return matches.filter(place_in_run(matches["query_id"].to_numpy()) < k)
+
+
 def search_shards(
     index: DataFrame,
     queries: DataFrame,
@@ -87,28 +100,36 @@ def search_shards(
     """Merge the shards' results into ``query_id``, ``rank`` from 1 to ``k``, ``id`` and ``score``.
 
     ``search(shard, query ids, query vectors)`` gives query ids, ids and scores. Higher scores come
-    first, and ties go to the smaller id.
+    first, and ties go to the smaller id. A task searches a stack of shards and merges their
+    matches, so queries and matches are shuffled once per stack. Stacking never changes the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def search_block(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [pa.array([], kind) for kind in ("int64", "int64", arrow_type)]
-        if len(shard) and len(block):
-            names = set(shard.column_names) - {"shard", "block"}
-            arrays = {name: pc.list_flatten(shard[name]).to_numpy() for name in names}
-            found = search(arrays, *_matrix(block))
-        return pa.table(list(found), names=["query_id", "id", "score"])
+    def search_block(stack: pa.Table, block: pa.Table) -> pa.Table:
+        best = schema.empty_table()
+        if not len(block):
+            return best
+        asking, names = _matrix(block), set(stack.column_names) - {"shard", "stack", "block"}
+        for shard in stack.to_batches(max_chunksize=1) if len(stack) else ():
+            arrays = {name: shard[name].flatten().to_numpy() for name in names}
+            found = pa.table(list(search(arrays, *asking)), schema=schema)
+            best = _leaders(pa.concat_tables([best, found]), k)
+        return best
 
     def by_task(df: DataFrame, name: str, copies: int):
         copied = df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        tasks = min(2 * shards * blocks, MAX_PARTITIONS)
-        return copied.repartition(tasks, "shard", "block").groupBy("shard", "block")
+        tasks = min(2 * stacks * blocks, MAX_PARTITIONS)
+        return copied.repartition(tasks, "stack", "block").groupBy("stack", "block")
 
     arrow_type = {"long": "int64", "double": "float64"}[score_type]
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    schema = pa.schema({"query_id": "int64", "id": "int64", "score": arrow_type}.items())
+    shards, components = index.agg(F.count("*"), F.max(F.size("vectors"))).first()
     dealt, blocks = _dealt(queries, block_rows, "block")
-    pairs = by_task(index, "block", blocks).cogroup(by_task(dealt, "shard", shards))
+    height = stack_height(shards * blocks, components or 0, parallelism(index))
+    stacks = max(math.ceil(shards / height), 1)
+    stacked = index.withColumn("stack", F.col("shard") % stacks)
+    pairs = by_task(stacked, "block", blocks).cogroup(by_task(dealt, "stack", stacks))
     found = pairs.applyInArrow(search_block, f"query_id long, id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortwise.llm import impact_search, nearest, queries, queries_sql
+from cohortwise.llm import impact_search, nearest, queries, queries_sql, vector_shards
 from cohortwise.runtime import small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -131,3 +131,21 @@ def test_too_few_rows_give_all_others(spark, size):
     assert_same_rows(top, ranked(vectors, vectors, 10, product))
     near = nearest.nearest_neighbours(nearest.build_graph_index(table), table)
     assert_same_rows(near, ranked(vectors, vectors, 5, cosine))
+
+
+def test_stacks_of_shards_fit_a_task_and_leave_no_core_idle():
+    assert vector_shards.stack_height(10**9, vector_shards.STACK_COMPONENTS // 16, 1000) == 16
+    assert vector_shards.stack_height(10**9, vector_shards.STACK_COMPONENTS * 2, 1000) == 1
+    assert vector_shards.stack_height(1500, 64, 1000) == 1
+
+
+def test_matches_merged_within_stacks_are_those_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_shards, "stack_height", lambda *sizes: 3)
+    vectors = awkward_vectors(200)
+    table, keys = embeddings(spark, vectors.items()), [key for key in vectors if key % 7 == 0]
+    asking = table.where("vec_id % 7 = 0")
+    impacts = impact_search.build_impact_index(table, shard_rows=45)
+    top = impact_search.top_inner_products(impacts, asking, 4)
+    assert_same_rows(top, ranked(vectors, keys, 4, product))
+    near = nearest.nearest_neighbours(nearest.build_graph_index(table, shard_rows=45), asking)
+    assert_same_rows(near, ranked(vectors, keys, 5, cosine))
