@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.llm.arrays import gathered
+from cohortwise.llm.frames import salted_join
 from cohortwise.runtime import materialise
 
 
@@ -63,6 +64,6 @@ def connected_components(links: DataFrame, batch_links: int = 500_000) -> DataFr
     roots = steps.pop()
     for earlier in reversed(steps):
         later = roots.select(F.col("node").alias("root"), F.col("root").alias("final"))
-        joined = earlier.join(later, "root", "left")
+        joined = salted_join(earlier, later, ["root"], F.col("node"), "left")
         roots = joined.select("node", F.coalesce("final", "root").alias("root"))
     return roots

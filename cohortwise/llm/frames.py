@@ -75,16 +75,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
 ) -> DataFrame:
-    """Inner-join ``rows`` to the one ``lookup`` row of their key, without a hot task.
+    """Inner- or left-join ``rows`` to the one ``lookup`` row of their key, without a hot task.
 
     The rows of a key are dealt out by ``spread_by``, and its lookup row is copied only to the parts
     that have rows, so a key that occurs once costs one copy.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def hash_slice(draw: Column) -> Column:
@@ -95,7 +95,7 @@ def hash_slice(draw: Column) -> Column:
 def running_total(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     slice_of: Column,
     amount: Column,
     name: str,
