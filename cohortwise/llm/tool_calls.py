@@ -5,17 +5,21 @@ A message has ``conv_id``, ``turn`` (counted from 0), ``role`` and ``text``. It
 on. A message with a ``tool_call_id`` is that call's result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.llm.frames import let
+from cohortwise.llm.frames import let, running_total, salted_join, stored
 from cohortwise.llm.json_schema import parse_strictly, violations
 from cohortwise.runtime import materialise
 
 CALLS = "array<struct<id:string,name:string,arguments:string,depends_on:array<string>>>"
 LINK = ["chat", "call_id"]
+SECTION = ["chat", "section"]
+
+# Left-joins rows to what is known of their call id. The named column tells an id's rows apart.
+Linker = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 def _in_dependency_order(calls: Column) -> Column:
@@ -113,20 +117,30 @@ def _problems(faults: Column) -> Column:
     return F.transform(named, lambda fault: F.concat_ws(": ", "call_id", fault)).alias("problems")
 
 
-def _call_problems(calls: DataFrame, declared: DataFrame, answered: DataFrame) -> DataFrame:
+def _link(rows: DataFrame, known: DataFrame, _: str) -> DataFrame:
+    return rows.join(known, LINK, "left")
+
+
+def _link_salted(rows: DataFrame, known: DataFrame, spread_by: str) -> DataFrame:
+    return salted_join(rows, known, LINK, F.col(spread_by), "left")
+
+
+def _call_problems(
+    calls: DataFrame, declared: DataFrame, answered: DataFrame, link: Linker
+) -> DataFrame:
     """The ``problems`` of calls, anchored at the messages that make them."""
     links = F.array(
         F.when(F.col("position") != F.col("first_call"), "repeated call id"),
         F.when(F.isnull("first_result"), "no result"),
         F.when(F.col("first_result") != F.col("last_result"), "several results"),
     )
-    linked = calls.join(declared, LINK, "left").join(answered, LINK, "left")
+    linked = link(calls, declared.join(answered, LINK, "left").hint("shuffle_hash"), "position")
     own = linked.select("chat", "position", _problems(F.concat("faults", links)))
     needed = calls.select(
         "chat", "position", F.col("call_id").alias("caller"), F.explode("needs").alias("call_id")
     )
     unmet = (
-        needed.join(declared, LINK, "left")
+        link(needed, declared.hint("shuffle_hash"), "position")
         .where("first_call is null or first_call.place > position.place")
         .select("chat", "position", F.col("caller").alias("call_id"))
         .select("chat", "position", _problems(F.array(F.lit("unmet dependency"))))
@@ -135,17 +149,19 @@ def _call_problems(calls: DataFrame, declared: DataFrame, answered: DataFrame) -
     return found.select("chat", F.col("position.place").alias("anchor"), "problems")
 
 
-def _entries(prepared: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Messages and problems, each with the ``anchor`` and ``step`` that put it in order."""
+def _entries(
+    prepared: DataFrame, tools: Mapping[str, Mapping], part_turns: int, link: Linker
+) -> DataFrame:
+    """Messages and problems, with the ``section``, ``anchor`` and ``step`` that order them."""
     calls = materialise(_calls(prepared, tools))
     results = prepared.where("call_id is not null")
-    declared = calls.groupBy(*LINK).agg(F.min("position").alias("first_call")).hint("shuffle_hash")
+    declared = calls.groupBy(*LINK).agg(F.min("position").alias("first_call"))
     answered = (
         results.groupBy(*LINK)
         .agg(F.min("place").alias("first_result"), F.max("place").alias("last_result"))
         .hint("shuffle_hash")
     )
-    linked = results.join(declared, LINK, "left").select(
+    linked = link(results, declared.hint("shuffle_hash"), "place").select(
         "chat",
         F.coalesce("first_call.place", "place").alias("anchor"),
         F.col("first_call.step").alias("step"),
@@ -157,11 +173,54 @@ def _entries(prepared: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         "chat", F.col("place").alias("anchor"), "place", _message_json().alias("json")
     )
     messages = linked.unionByName(others, allowMissingColumns=True)
-    return messages.unionByName(_call_problems(calls, declared, answered), allowMissingColumns=True)
+    problems = _call_problems(calls, declared, answered, link)
+    entries = messages.unionByName(problems, allowMissingColumns=True)
+    return entries.withColumn("section", F.expr(f"anchor.turn div {part_turns}"))
+
+
+def _entry_order() -> list[Column]:
+    """A message's problems sort after it and before its results."""
+    return [F.asc("anchor"), F.asc_nulls_first("step"), F.asc_nulls_last("place")]
+
+
+def _numbered_by_section(entries: DataFrame) -> DataFrame:
+    """Drop repeated messages and ``number`` the rest, each section in one task."""
+    order = Window.partitionBy(*SECTION).orderBy(*_entry_order())
+    repeated = F.coalesce(F.lag("place").over(order) == F.col("place"), F.lit(False))
+    number = F.count("json").over(order.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    distinct = entries.withColumn("repeated", repeated).where("not repeated")
+    return distinct.withColumn("number", number)
+
+
+def _numbered_by_range(entries: DataFrame) -> DataFrame:
+    """The same numbers for distinct messages, with a section shared by any number of tasks."""
+    ranged = entries.repartitionByRange(*SECTION, *_entry_order())
+    # The ranges come from a sample, so they are stored before anything relies on them.
+    ranged = materialise(ranged.withColumn("stretch", F.spark_partition_id()))
+    counted = F.isnotnull("json").cast("long")
+    summed = running_total(ranged, SECTION, _entry_order(), F.col("stretch"), counted, "earlier")
+    return summed.withColumn("number", F.col("earlier") + counted - 1)
+
+
+def _parts(numbered: DataFrame, part_turns: int) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct("number", "json")))["json"]
+    return (
+        numbered.withColumn("part", F.expr(f"number div {part_turns}"))
+        .groupBy(*SECTION, "part")
+        .agg(
+            F.count("json").alias("n_messages"),
+            F.concat(F.lit('{"messages":['), F.array_join(listed, ","), F.lit("]}")).alias("json"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
+        )
+        .select("chat.conv_id", "section", "part", "n_messages", "json", "problems")
+    )
 
 
 def format_chats(
-    messages: DataFrame, tools: Mapping[str, Mapping], part_turns: int = 2048
+    messages: DataFrame,
+    tools: Mapping[str, Mapping],
+    part_turns: int = 2048,
+    task_messages: int = 100_000,
 ) -> DataFrame:
     """Link calls and results, order and check them, and write each conversation as JSON.
 
@@ -175,33 +234,21 @@ def format_chats(
     without a call stays at its turn, and the results of a repeated call id go to its first use.
 
     A conversation is one row, unless it is very long: each ``section`` spans ``part_turns`` turns,
-    and is cut into parts of as many messages if it has more. So no task gathers an unbounded group.
+    and is cut into parts of as many messages if it has more. A conversation of over
+    ``task_messages`` rows is shared among tasks even if they all have one turn or one call id. That
+    costs it more shuffles and never changes the result.
 
     Repeated rows count once. Messages that tie in turn are ordered by a hash of their content, and
     those with a null turn end section 0. Null ids form one conversation. Empty and long texts are
     kept whole. The two tool columns may be absent, others are ignored, and no rows give no rows.
     """
-    entries = _entries(_prepared(messages), tools)
-    entries = entries.withColumn("section", F.expr(f"anchor.turn div {part_turns}"))
-    # A message's problems sort after it and before its results.
-    order = Window.partitionBy("chat", "section").orderBy(
-        "anchor", F.asc_nulls_first("step"), F.asc_nulls_last("place")
-    )
-    repeated = F.coalesce(F.lag("place").over(order) == F.col("place"), F.lit(False))
-    number = F.count("json").over(order.rowsBetween(Window.unboundedPreceding, 0)) - 1
-    numbered = (
-        entries.withColumn("repeated", repeated)
-        .where("not repeated")
-        .withColumn("number", number)
-        .withColumn("part", F.expr(f"number div {part_turns}"))
-    )
-    listed = F.sort_array(F.collect_list(F.struct("number", "json")))["json"]
-    return (
-        numbered.groupBy("chat", "section", "part")
-        .agg(
-            F.count("json").alias("n_messages"),
-            F.concat(F.lit('{"messages":['), F.array_join(listed, ","), F.lit("]}")).alias("json"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
-        )
-        .select("chat.conv_id", "section", "part", "n_messages", "json", "problems")
-    )
+    prepared = _prepared(messages)
+    sizes = prepared.groupBy("chat").count()
+    crowded = stored(sizes.where(F.col("count") > task_messages).select("chat"), "crowded-chats")
+    entries = _entries(prepared.join(crowded, "chat", "left_anti"), tools, part_turns, _link)
+    ordinary = _parts(_numbered_by_section(entries), part_turns)
+    if crowded.isEmpty():
+        return ordinary
+    distinct = prepared.join(crowded, "chat", "left_semi").dropDuplicates(["chat", "place"])
+    entries = _entries(stored(distinct, "crowded-messages"), tools, part_turns, _link_salted)
+    return ordinary.unionByName(_parts(_numbered_by_range(entries), part_turns))

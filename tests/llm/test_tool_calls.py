@@ -9,7 +9,7 @@ from cohortwise.llm.json_schema import parse_strictly, violations
 from cohortwise.llm.tool_calls import CALLS, format_chats
 from cohortwise.runtime import small_table
 from tests.llm.corpus import assert_native, with_clashing_columns
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of, settings
 
 MESSAGES = (
     f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
@@ -129,6 +129,19 @@ def test_a_long_conversation_comes_in_bounded_parts(chats):
     assert [part.n_messages for part in chats[5] + chats[6]] == [20, 20, 10] * 2
 
 
+def test_sharing_crowded_conversations_among_tasks_changes_nothing(spark, chats):
+    flood = [says(7, 0, "go", call("a")), *(answers(7, turn, "a") for turn in range(1, 45))] * 2
+    table = small_table(spark, ROWS + flood, MESSAGES).coalesce(2)
+    with settings(spark, adaptive_coalescePartitions_enabled="false"):
+        formatted = format_chats(table, TOOLS, part_turns=20, task_messages=3)
+        assert_native(formatted)
+        found = sorted(formatted.collect(), key=lambda row: (row.section, row.part))
+    unshared = [part for parts in chats.values() for part in parts]
+    assert_same_rows([row for row in found if row.conv_id != 7], unshared)
+    flooded = [(row.n_messages, row.problems) for row in found if row.conv_id == 7]
+    assert flooded == [(20, ["a: several results"]), (20, []), (5, [])]
+
+
 @pytest.mark.parametrize("size", [0, 2])
 def test_plain_chats_need_no_tool_columns(spark, size):
     plain = small_table(spark, [says(1, turn, "hi") for turn in range(size)], MESSAGES)
