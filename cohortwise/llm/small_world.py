@@ -11,6 +11,9 @@ from cohortwise.llm.arrays import place_in_run
 
 WAVE = 256
 UPPER_BEAM = 4
+EXPANDED_AT_ONCE = 8
+# Vectors are gathered in portions that stay in the processor's cache.
+CACHED_BYTES = 1 << 17
 NO_ENTRY = np.iinfo(np.int64).max
 
 
@@ -26,33 +29,65 @@ def _cosines(points: np.ndarray, targets: np.ndarray, nodes: np.ndarray) -> np.n
     return np.matmul(points.take(nodes, axis=0), targets[:, :, None])[:, :, 0]
 
 
+def _unseen(seen: np.ndarray, starts: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Flag the nodes in each row's ``lists``, and return the rows and nodes that are new, once."""
+    new = np.empty(lists.shape, bool)
+    for at in range(lists.shape[1]):
+        flags = starts[:, None] + lists[:, at]
+        new[:, at] = ~seen.take(flags)
+        seen[flags.ravel()] = True
+    places = np.flatnonzero(new)
+    return places // new[0].size, lists.take(places)
+
+
+def _distances(
+    points: np.ndarray, nodes: np.ndarray, targets: np.ndarray, asking: np.ndarray
+) -> np.ndarray:
+    """One less the cosine of each node and the target that is ``asking`` for it."""
+    cosines, step = np.empty(len(nodes), np.float32), CACHED_BYTES // points[0].nbytes + 1
+    for start in range(0, len(nodes), step):
+        part = slice(start, start + step)
+        pairs = points.take(nodes[part], axis=0), targets.take(asking[part], axis=0)
+        np.vecdot(*pairs, out=cosines[part])
+    return np.abs(1 - cosines)
+
+
+def _admit(beams: np.ndarray, rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """The sorted beams, after ``entries`` have displaced the worse ones of their ``rows``."""
+    better, width = np.flatnonzero(entries < beams[:, -1].take(rows)), beams.shape[1]
+    places = width + place_in_run(rows[better])
+    merged = np.full((len(beams), places.max(initial=width) + 1), NO_ENTRY)
+    merged[:, :width] = beams
+    merged[rows[better], places] = entries[better]
+    merged.sort()
+    return merged[:, :width]
+
+
 def _beam_search(
     points: np.ndarray, layer: np.ndarray, targets: np.ndarray, entries: np.ndarray, width: int
 ) -> np.ndarray:
     """The ``width`` nearest nodes that a best-first walk finds for each target, padded with -1.
 
-    A beam entry packs the distance, the node and an "expanded" bit, so one sort orders a beam.
+    A beam entry packs the distance, the node and an "expanded" bit, so one sort orders a beam. Each
+    step expands the few nearest open entries, and a walk ends when its beam has none left.
     """
     beams = np.full((len(targets), width), NO_ENTRY)
     # A stretch of flags per target. The one before each stretch stands for node -1.
     stretch = len(layer) + 1
     seen = np.zeros(len(targets) * stretch, bool)
     seen[stretch - 1 :: stretch] = True
-    active, nodes = np.arange(len(targets)), entries
+    active, lists = np.arange(len(targets)), entries[:, None]
     while len(active):
-        distances = np.abs(1 - _cosines(points, targets[active], nodes))
-        flags = active[:, None] * stretch + nodes
+        rows, nodes = _unseen(seen, active * stretch, lists)
+        distances = _distances(points, nodes, targets, active.take(rows))
         packed = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
-        merged = np.hstack([beams[active], np.maximum(packed, seen.take(flags) * NO_ENTRY)])
-        seen[flags.ravel()] = True
-        merged.sort()
-        merged = merged[:, :width]
-        nearest_open = np.arange(len(active)), (merged.astype(np.int8) & 1).argmin(axis=1)
-        chosen = merged[nearest_open]
-        merged[nearest_open] |= 1
-        beams[active] = merged
-        going = chosen & 1 == 0
-        active, nodes = active[going], layer[chosen[going].astype(np.int32) >> 1]
+        beams[active] = merged = _admit(beams[active], rows, packed)
+        open_first = np.argsort(merged.astype(np.int8) & 1, kind="stable")[:, :EXPANDED_AT_ONCE]
+        chosen = np.take_along_axis(merged, open_first, axis=1)
+        beams[active[:, None], open_first] = chosen | 1
+        is_open = chosen & 1 == 0
+        chosen = np.where(is_open, chosen, chosen[:, :1])[is_open[:, 0]]
+        active, lists = active[is_open[:, 0]], layer.take(chosen.astype(np.int32) >> 1, axis=0)
     return beams.astype(np.int32) >> 1
 
 
