@@ -2,7 +2,7 @@
 
 Equal rows are first merged into one weighted row, so the cost of a pass follows the number of
 distinct rows and copies cause no skew. A pass maps each block to a statistic of fixed size and adds
-the statistics up in a tree.
+the statistics up in a tree. Large statistics stay on the executors, in a :class:`Tally`.
 
 This is the one place that uses an RDD. A fit runs hundreds of passes over the same cached blocks,
 and planning each of them as a query would cost more than the pass itself. The rows are cached once,
@@ -13,8 +13,9 @@ import gc
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cached_property, partial, reduce
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ from cohortwise.runtime import materialise, parallelism
 MIN_TASK_ROWS = 65_536
 MAX_TASK_ROWS = 4_000_000
 
+_FEWEST_TASKS = 2
 _BATCHES_PER_BLOCK = 8
 _UPDATES_PER_CHECKPOINT = 10
 _MERGES_PER_TASK = 32
@@ -55,7 +57,11 @@ class Prepickled:
     """A function that is pickled once, however many passes send it to the executors."""
 
     def __init__(self, function: Callable):
-        self._function, self._pickled = function, cloudpickle.dumps(function)
+        self._function = function
+
+    @cached_property
+    def _pickled(self) -> bytes:
+        return cloudpickle.dumps(self._function)
 
     def __call__(self, *arguments):
         return self._function(*arguments)
@@ -77,6 +83,69 @@ def _freeze_imports(blocks: Iterator[Block]) -> Iterator[Block]:
     return blocks
 
 
+def _sparse(sums: np.ndarray) -> tuple:
+    """An array as it travels: its shape, a bit per cell, and the cells that are not zero."""
+    occupied = sums != 0
+    return sums.shape, np.packbits(occupied), sums[occupied]
+
+
+def _dense(parts: Sequence[tuple]) -> np.ndarray:
+    """The sum of sparse arrays of one shape, added in their order."""
+    total = np.zeros(parts[0][0])
+    for _, bits, values in parts:
+        total.reshape(-1)[np.flatnonzero(np.unpackbits(bits).view(bool))] += values
+    return total
+
+
+@Prepickled
+def _add_sparse(*parts: tuple) -> tuple:
+    return _sparse(_dense(parts))
+
+
+def _summed(statistic: Callable, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+    """The sum over a task's blocks, if it has any."""
+    found = map(statistic, blocks)
+    for first in found:
+        yield reduce(operator.add, found, first)
+
+
+@Prepickled
+def _task_sum(statistic: Callable, blocks: Iterable[Block]) -> Iterator[tuple]:
+    return map(_sparse, _summed(statistic, blocks))
+
+
+def _sections(sums: np.ndarray, lengths: Mapping[int, int]) -> Iterator[tuple[int, np.ndarray]]:
+    return zip(lengths, np.split(sums, np.cumsum(list(lengths.values()))[:-1]))
+
+
+@Prepickled
+def _task_totals(
+    statistic: Callable, lengths: Mapping[int, int], turn: int, blocks: Iterable[Block]
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    for total in _summed(statistic, blocks):
+        yield from ((key, turn, sums) for key, sums in _sections(total, lengths))
+
+
+@Prepickled
+def _shares(n_keys: int, merges: int, task: int, totals: Iterable[tuple]) -> Iterator[tuple]:
+    """A task's sums by key and pass, each with the partition in which it meets others."""
+    for key, turn, sums in totals:
+        yield task // merges * n_keys + key, (key, turn, task, _sparse(sums))
+
+
+def _totals(shares: Iterable[tuple]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The sums by key and pass. Adding in the order of the tasks keeps rounding repeatable."""
+    ordered = sorted((share for _, share in shares), key=operator.itemgetter(0, 1, 2))
+    for (key, turn), alike in groupby(ordered, operator.itemgetter(0, 1)):
+        yield key, turn, _dense([share[-1] for share in alike])
+
+
+@Prepickled
+def _concluded(conclusions: Mapping[int, Callable], key: int, shares: Iterable[tuple]) -> list:
+    totals = [sums for _, _, sums in _totals(shares)]
+    return [(key, conclusions[key](totals))] if key in conclusions else []
+
+
 class TrainingBlocks:
     """The cached blocks of one fit. Use it as a context manager, which frees the cache.
 
@@ -106,7 +175,7 @@ class TrainingBlocks:
         ).first()
         self.rows, self.positives = rows or 0.0, positives or 0.0
         useful = min(math.ceil(size / min_task_rows), parallelism(df))
-        self.tasks = max(2, useful, math.ceil(size / MAX_TASK_ROWS))
+        self.tasks = max(_FEWEST_TASKS, useful, math.ceil(size / MAX_TASK_ROWS))
         self.rows_per_task = math.ceil(size / self.tasks)
         width = len(columns)
 
@@ -139,11 +208,14 @@ class TrainingBlocks:
     def total(self, statistic: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum of ``statistic`` over all blocks, of which there must be at least one."""
         depth = math.ceil(math.log(self.tasks, _MERGES_PER_TASK))
-        parts = self._current.map(statistic)
-        result = parts.treeReduce(operator.add, depth) if depth > 1 else parts.reduce(operator.add)
+        parts = self._current.mapPartitions(partial(_task_sum, statistic))
+        result = _dense([parts.treeReduce(_add_sparse, depth)] if depth > 1 else parts.collect())
+        self._drop_old_margins()
+        return result
+
+    def _drop_old_margins(self) -> None:
         while len(self._margins) > 1:
             self._margins.pop(0).unpersist()
-        return result
 
     def total_by_key(
         self,
@@ -164,3 +236,59 @@ class TrainingBlocks:
             margins.checkpoint()
         pairs = self._blocks.zip(margins).mapPartitions(_freeze_imports)
         self._current = pairs.map(lambda pair: pair[0]._replace(margins=pair[1]))
+
+
+class Tally:
+    """The sums of a few passes, by a key below ``n_keys``. Use it as a context manager.
+
+    The sums are shuffled by key and stay in the shuffle's files, where later passes find them
+    again. Only what is concluded from them reaches the driver. The exception is a table small
+    enough for the fewest tasks, whose two sparse sums are quicker to gather than to shuffle.
+    """
+
+    def __init__(self, blocks: TrainingBlocks, n_keys: int):
+        self._blocks, self._n_keys = blocks, n_keys
+        self._shuffled: list[RDD] = []
+        self._gathered: list[list[np.ndarray]] = [[] for _ in range(n_keys)]
+
+    def __enter__(self) -> "Tally":
+        return self
+
+    def __exit__(self, *error) -> None:
+        for rdd in self._shuffled:
+            rdd.cleanShuffleDependencies()
+
+    def add(
+        self,
+        statistic: Callable[[Block], np.ndarray],
+        lengths: Mapping[int, int],
+        conclusions: Mapping[int, Callable[[list[np.ndarray]], object]],
+    ) -> dict:
+        """Run a pass, and return each key's conclusion from its sums of all passes so far.
+
+        The statistic has a section for one key after another, as many rows long as ``lengths`` say.
+        """
+        if self._blocks.tasks <= _FEWEST_TASKS:
+            for key, sums in _sections(self._blocks.total(statistic), lengths):
+                self._gathered[key].append(sums)
+            return {key: conclude(self._gathered[key]) for key, conclude in conclusions.items()}
+
+        totals = partial(_task_totals, statistic, lengths, len(self._shuffled))
+        self._shuffled.append(self._by_key(self._blocks._current.mapPartitions(totals)))
+        # RDDs that are partitioned alike are united partition by partition.
+        shares = reduce(RDD.union, self._shuffled)
+        found = shares.mapPartitionsWithIndex(partial(_concluded, conclusions)).collectAsMap()
+        self._blocks._drop_old_margins()
+        return found
+
+    def _by_key(self, totals: RDD) -> RDD:
+        """One partition per key. The sums of many tasks are merged in groups on the way there."""
+        groups, merges = self._blocks.tasks, _MERGES_PER_TASK
+        while True:
+            groups = math.ceil(groups / _MERGES_PER_TASK)
+            address = partial(_shares, self._n_keys, merges)
+            shares = totals.mapPartitionsWithIndex(address).partitionBy(groups * self._n_keys, int)
+            if groups == 1:
+                return shares
+            # From here on a group has a partition for each key.
+            totals, merges = shares.mapPartitions(_totals), _MERGES_PER_TASK * self._n_keys

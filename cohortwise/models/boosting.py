@@ -1,19 +1,19 @@
 """Second-order boosting of logistic loss with regularised trees (Chen and Guestrin, 2016).
 
 MLlib's ``GBTClassifier`` has no split penalty, no leaf penalties and no missing values, so it
-cannot stand in. A tree grows one level per pass: the executors sum gradients per node and bin, and
-only those histograms are gathered to choose the splits.
+cannot stand in. A tree grows one level per pass: the executors sum gradients per node and bin and
+choose the splits from those histograms, and only the splits are gathered.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from cohortwise.models.blocks import Block, Prepickled, TrainingBlocks
+from cohortwise.models.blocks import Block, Prepickled, Tally, TrainingBlocks
 from cohortwise.models.growth import (
     UNSPLIT,
     Bins,
@@ -37,12 +37,14 @@ _MIN_CLASS_SHARE = 1e-9
 Wanted = Mapping[int, tuple[Routes, np.ndarray]]
 
 
+@Prepickled
 def _advanced(trees: Sequence[tuple[Routes, np.ndarray]], block: Block) -> np.ndarray:
     """The block's margins, a row per model, with the node values of one more tree each added."""
     steps = [values.take(walk(routes, block.values)) for routes, values in trees]
     return block.margins + np.stack(steps)
 
 
+@Prepickled
 def _histograms(base_margin: float, wanted: Wanted, width: int, block: Block) -> np.ndarray:
     """The histograms of all wanted leaves, model after model."""
     found = []
@@ -70,6 +72,57 @@ def _leaf_histograms(
     return np.moveaxis(np.reshape(sums, (len(amounts), len(bins), len(leaves), width)), 2, 0)
 
 
+def _shrunk_gradient(sums: np.ndarray, l1: float) -> np.ndarray:
+    return sums[GRADIENT] - np.clip(sums[GRADIENT], -l1, l1)
+
+
+def _curvature(sums: np.ndarray, l2: float) -> np.ndarray:
+    return np.maximum(sums[HESSIAN] + l2, math.ulp(1.0))
+
+
+def _deepest_level(divided: Sequence[np.ndarray], measured: Sequence[np.ndarray]) -> np.ndarray:
+    """Its histograms, from those of the root and of the left children of the ``divided`` nodes."""
+    histograms, *lefts = measured
+    for chosen, left in zip(divided, lefts, strict=True):
+        histograms = with_rest(left, histograms[chosen])
+        # Subtracting leaves rounding noise in bins without rows.
+        histograms *= histograms[:, [ROWS]] > 0
+    return histograms
+
+
+@Prepickled
+def _best_splits(
+    penalties: Sequence[float],
+    is_cut: np.ndarray,
+    totals: np.ndarray | None,
+    divided: Sequence[np.ndarray],
+    measured: Sequence[np.ndarray],
+) -> tuple[np.ndarray, ...]:
+    """For each node of the deepest level, its ``totals`` and the split with the highest gain.
+
+    The totals of a root are not known beforehand. On a tie gaps go right.
+    """
+    l1, l2, min_hessian = penalties
+
+    def score(sums: np.ndarray) -> np.ndarray:
+        return _shrunk_gradient(sums, l1) ** 2 / _curvature(sums, l2)
+
+    histograms = _deepest_level(divided, measured)
+    totals = histograms[:, :, 0].sum(axis=-1) if totals is None else totals
+    sums = histograms.swapaxes(0, 1)
+    gaps, values = sums[..., :1], np.cumsum(sums[..., 1:-1], axis=-1)
+    # From here on the axes are sum, node, side of the gaps, feature and cut.
+    left = np.stack([values, values + gaps] if gaps.any() else [values], axis=2)
+    right = totals.T[..., None, None, None] - left
+    smaller = np.minimum(left, right)
+    allowed = is_cut & (smaller[HESSIAN] >= min_hessian) & (smaller[ROWS] > 0)
+    scores = np.where(allowed, score(left) + score(right), -np.inf)
+    node, best = np.arange(len(scores)), scores.reshape(len(scores), -1).argmax(axis=1)
+    side, feature, cut = np.unravel_index(best, scores.shape[1:])
+    gain = scores[node, side, feature, cut] - score(totals.T)
+    return totals, feature, cut, side, gain, left[:, node, side, feature, cut].T
+
+
 class BoostedTrees(Estimator, HasLabel):
     """Boosted trees for a 0/1 label. Features may have gaps; each split learns where they go.
 
@@ -100,58 +153,38 @@ class BoostedTrees(Estimator, HasLabel):
     def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
         return fit_together([self], dataset)[0]
 
-    def _shrunk_gradient(self, sums: np.ndarray) -> np.ndarray:
-        return sums[GRADIENT] - np.clip(sums[GRADIENT], -self["l1"], self["l1"])
-
-    def _curvature(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(sums[HESSIAN] + self["l2"], math.ulp(1.0))
-
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """What nodes with these sums add to the margin as leaves."""
-        return 0.0 - self["rate"] * (self._shrunk_gradient(sums) / self._curvature(sums))
-
-    def _score(self, sums: np.ndarray) -> np.ndarray:
-        return self._shrunk_gradient(sums) ** 2 / self._curvature(sums)
-
-    def best_splits(self, histograms: np.ndarray, totals: np.ndarray, bins: Bins) -> Splits:
-        """For each node, the split with the highest gain. On a tie gaps go right."""
-        sums = histograms.swapaxes(0, 1)
-        gaps, values = sums[..., :1], np.cumsum(sums[..., 1:-1], axis=-1)
-        # From here on the axes are sum, node, side of the gaps, feature and cut.
-        left = np.stack([values, values + gaps] if gaps.any() else [values], axis=2)
-        right = totals.T[..., None, None, None] - left
-        smaller = np.minimum(left, right)
-        allowed = bins.is_cut & (smaller[HESSIAN] >= self["min_hessian"]) & (smaller[ROWS] > 0)
-        scores = np.where(allowed, self._score(left) + self._score(right), -np.inf)
-        node, best = np.arange(len(scores)), scores.reshape(len(scores), -1).argmax(axis=1)
-        side, feature, cut = np.unravel_index(best, scores.shape[1:])
-        gain = scores[node, side, feature, cut] - self._score(totals.T)
-        return Splits(feature, cut, side, gain, left[:, node, side, feature, cut].T)
+        steps = _shrunk_gradient(sums, self["l1"]) / _curvature(sums, self["l2"])
+        return 0.0 - self["rate"] * steps
 
 
 def _grow(
-    estimators: Mapping[int, BoostedTrees], measure: Callable[[Wanted], dict], bins: Bins
+    estimators: Mapping[int, BoostedTrees], tally: Tally, base_margin: float, bins: Bins
 ) -> dict[int, GrowingTree]:
     """One tree for each. Only left children are measured, as a right one is the parent's rest."""
+    trees: dict[int, GrowingTree] = {}
     levels = dict.fromkeys(estimators, np.array([0]))
-    histograms = measure({number: (UNSPLIT, level) for number, level in levels.items()})
-    trees = {number: GrowingTree(root[0, :, 0].sum(axis=-1)) for number, root in histograms.items()}
-    while True:
-        parents = {}
-        for number, found in histograms.items():
-            estimator, tree, level = estimators[number], trees[number], levels[number]
-            splits = estimator.best_splits(found, tree.sums[level], bins)
+    divided: dict[int, list[np.ndarray]] = {number: [] for number in estimators}
+    while levels:
+        wanted, choices = {}, {}
+        for number, level in levels.items():
+            tree = trees.get(number)
+            routes, totals = (tree.routes, tree.sums[level]) if tree else (UNSPLIT, None)
+            penalties = [estimators[number][name] for name in ("l1", "l2", "min_hessian")]
+            wanted[number] = routes, level[::2]
+            choices[number] = partial(_best_splits, penalties, bins.is_cut, totals, divided[number])
+        lengths = {number: len(leaves) for number, (_, leaves) in wanted.items()}
+        found = tally.add(partial(_histograms, base_margin, wanted, bins.width), lengths, choices)
+        for number, (totals, *rules) in found.items():
+            estimator, splits = estimators[number], Splits(*rules)
+            tree = trees.setdefault(number, GrowingTree(totals[0]))
             chosen = splits.gain > estimator["min_gain"]
-            levels[number] = tree.divide(level[chosen], splits.where(chosen))
+            children = tree.divide(levels.pop(number)[chosen], splits.where(chosen))
             if chosen.any() and tree.depths[-1] < estimator["max_depth"]:
-                parents[number] = found[chosen]
-        if not parents:
-            return trees
-        left = measure({number: (trees[number].routes, levels[number][::2]) for number in parents})
-        histograms = {number: with_rest(left[number], parents[number]) for number in parents}
-        for found in histograms.values():
-            # Subtracting leaves rounding noise in bins without rows.
-            found *= found[:, [ROWS]] > 0
+                levels[number] = children
+                divided[number].append(chosen)
+    return trees
 
 
 def fit_together(estimators: Sequence[BoostedTrees], dataset: DataFrame) -> list[TreeEnsembleModel]:
@@ -164,7 +197,6 @@ def fit_together(estimators: Sequence[BoostedTrees], dataset: DataFrame) -> list
     check_histogram_size(deepest, len(estimators) * len(features), max_bins)
     bins = Bins(dataset, features, max_bins)
     ensembles: list[list[list[Node]]] = [[] for _ in estimators]
-    histograms, advanced = Prepickled(_histograms), Prepickled(_advanced)
 
     with TrainingBlocks(bins.apply(dataset, label), features, label, "short") as blocks:
         if not blocks.rows:
@@ -172,21 +204,18 @@ def fit_together(estimators: Sequence[BoostedTrees], dataset: DataFrame) -> list
         share = np.clip(blocks.positives / blocks.rows, _MIN_CLASS_SHARE, 1 - _MIN_CLASS_SHARE)
         base = math.log(share / (1 - share))
 
-        def measure(wanted: Wanted) -> dict[int, np.ndarray]:
-            total = blocks.total(partial(histograms, base, wanted, bins.width))
-            ends = np.cumsum([len(leaves) for _, leaves in wanted.values()])
-            return dict(zip(wanted, np.split(total, ends[:-1])))
-
         def missing(number: int) -> int:
             return estimators[number]["n_trees"] - len(ensembles[number])
 
         while unfinished := {n: each for n, each in enumerate(estimators) if missing(n) > 0}:
             steps = [(UNSPLIT, np.zeros(1))] * len(estimators)
-            for number, tree in _grow(unfinished, measure, bins).items():
+            with Tally(blocks, len(estimators)) as tally:
+                grown = _grow(unfinished, tally, base, bins)
+            for number, tree in grown.items():
                 values = estimators[number].leaf_values(tree.sums.T)
                 # A tree that changes no margin would be grown again and again.
                 repeats = 1 if values.any() else missing(number)
                 ensembles[number] += [tree.finish(bins, values, tree.sums[:, ROWS])] * repeats
                 steps[number] = tree.routes, values
-            blocks.update_margins(partial(advanced, steps))
+            blocks.update_margins(partial(_advanced, steps))
     return [TreeEnsembleModel(features=bins.features, trees=t, base_margin=base) for t in ensembles]
