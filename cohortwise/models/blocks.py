@@ -83,6 +83,11 @@ def _freeze_imports(blocks: Iterator[Block]) -> Iterator[Block]:
     return blocks
 
 
+def _joined(blocks: Iterable[Block]) -> list[Block]:
+    fields = [np.hstack(parts) for parts in zip(*(block[:3] for block in blocks))]
+    return [Block(*fields)] if fields else []
+
+
 def _sparse(sums: np.ndarray) -> tuple:
     """An array as it travels: its shape, a bit per cell, and the cells that are not zero."""
     occupied = sums != 0
@@ -223,8 +228,11 @@ class TrainingBlocks:
         add: Callable[[np.ndarray, np.ndarray], np.ndarray],
         condense: Callable[[np.ndarray], object],
     ) -> dict:
-        """Sum keyed statistics on the executors, and gather only ``condense`` of each sum."""
-        sums = self._current.flatMap(statistics).reduceByKey(add, self.tasks)
+        """Sum keyed statistics on the executors, and gather only ``condense`` of each sum.
+
+        A task's blocks are first joined into one, so that it has a single statistic for each key.
+        """
+        sums = self._current.mapPartitions(_joined).flatMap(statistics).reduceByKey(add, self.tasks)
         return sums.mapValues(condense).collectAsMap()
 
     def update_margins(self, margins_of: Callable[[Block], np.ndarray]) -> None:

@@ -14,17 +14,8 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from cohortwise.models.blocks import Block, Prepickled, Tally, TrainingBlocks
-from cohortwise.models.growth import (
-    UNSPLIT,
-    Bins,
-    GrowingTree,
-    Routes,
-    Splits,
-    check_histogram_size,
-    place_among,
-    walk,
-    with_rest,
-)
+from cohortwise.models.growth import Bins, GrowingTree, Splits, check_histogram_size, with_rest
+from cohortwise.models.routing import UNSPLIT, Routes, places_among, router
 from cohortwise.models.trees import Node, TreeEnsembleModel
 from cohortwise.stage import HasLabel, param
 
@@ -40,7 +31,7 @@ Wanted = Mapping[int, tuple[Routes, np.ndarray]]
 @Prepickled
 def _advanced(trees: Sequence[tuple[Routes, np.ndarray]], block: Block) -> np.ndarray:
     """The block's margins, a row per model, with the node values of one more tree each added."""
-    steps = [values.take(walk(routes, block.values)) for routes, values in trees]
+    steps = [router(routes, values, block.values)(block.values) for routes, values in trees]
     return block.margins + np.stack(steps)
 
 
@@ -58,7 +49,7 @@ def _leaf_histograms(
     routes: Routes, leaves: np.ndarray, width: int, block: Block, margins: np.ndarray
 ) -> np.ndarray:
     """For each of the leaves, the three sums by feature and bin."""
-    place = place_among(routes, leaves, block.values)
+    place = router(routes, places_among(routes, leaves), block.values)(block.values)
     rows = np.flatnonzero(place >= 0)
     bins, weights, margins = block.values.take(rows, axis=1), block.weights[rows], margins[rows]
     probability = 0.5 + 0.5 * np.tanh(margins / 2)

@@ -8,8 +8,17 @@ from cohortwise.models.blocks import Block
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-# Rows that occur once, which are most, look their draw up by this many bits of their hash.
+# Rows that occur only a few times, which are most, look their draw up by some bits of their hash.
 _TABLE_BITS = 16
+_TABLE_WEIGHTS = 32
+
+# This many rows keep their intermediate values within the processor's cache.
+_ROWS_AT_A_TIME = 16_000
+
+
+def row_slices(size: int) -> list[slice]:
+    """The pieces in which to work through a long block."""
+    return [slice(start, start + _ROWS_AT_A_TIME) for start in range(0, size, _ROWS_AT_A_TIME)]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -28,23 +37,38 @@ def _distribution(mean: int) -> tuple[np.ndarray, np.ndarray]:
     return values, cumulative / cumulative[-1]
 
 
+def _table(heaviest: int) -> np.ndarray:
+    """The draws by weight and leading bits; -1 where more bits decide, and for one weight more."""
+    table = np.full((heaviest + 2, 2**_TABLE_BITS), -1, np.int8)
+    edges = np.linspace(0, 1, 2**_TABLE_BITS + 1)
+    table[1] = np.searchsorted(_distribution(1)[1], (edges[:-1] + edges[1:]) / 2)
+    for mean in range(2, heaviest + 1):
+        values, shares = _distribution(mean)
+        drawn = values[np.searchsorted(shares, edges)]
+        table[mean] = np.where(drawn[:-1] == drawn[1:], drawn[1:], -1)
+    return table
+
+
 def bootstrap_counts(block: Block, seed: int, trees: Iterable[int]) -> Iterator[np.ndarray]:
     """For each tree, how often its sample holds each row: a Poisson draw around its weight."""
     hashes = np.zeros(len(block.labels), np.uint64)
     for column in (*block.values, block.labels):
         hashes = _mixed(hashes + _GOLDEN + column.astype(np.uint64))
-    table = np.searchsorted(_distribution(1)[1], (np.arange(2**_TABLE_BITS) + 0.5) / 2**_TABLE_BITS)
+    means = np.union1d(block.weights, [1]).astype(np.int64).tolist()
+    table = _table(min(means[-1], _TABLE_WEIGHTS))
+    starts = np.minimum(block.weights, len(table) - 1).astype(np.int32) << _TABLE_BITS
 
     # A mean and a probability form a complex number, so one search inverts all distributions.
-    repeated = np.flatnonzero(block.weights > 1)
-    weights = block.weights[repeated]
-    means = sorted({1, *weights.tolist()})
     values, shares = zip(*map(_distribution, means))
     steps = np.concatenate([mean + 1j * share for mean, share in zip(means, shares)])
     values = np.concatenate(values)
     for tree in trees:
-        draws = _mixed(hashes + np.random.SeedSequence([seed, tree]).generate_state(1, np.uint64))
-        counts = table.take((draws >> 64 - _TABLE_BITS).view(np.int64))
-        fractions = ((draws[repeated] >> 12) + 0.5) * 2.0**-52
-        counts[repeated] = values[np.searchsorted(steps, weights + 1j * fractions)]
+        salt = np.random.SeedSequence([seed, tree]).generate_state(1, np.uint64)
+        counts = np.empty(len(hashes), np.int64)
+        for rows in row_slices(len(hashes)):
+            draws = _mixed(hashes[rows] + salt)
+            counts[rows] = table.take(starts[rows] + (draws >> 64 - _TABLE_BITS).view(np.int64))
+            rest = np.flatnonzero(counts[rows] < 0)
+            wanted = block.weights[rows][rest] + 1j * (((draws[rest] >> 12) + 0.5) * 2.0**-52)
+            counts[rows][rest] = values[np.searchsorted(steps, wanted)]
         yield counts

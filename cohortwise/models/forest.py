@@ -16,8 +16,9 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from cohortwise.models.blocks import Block, TrainingBlocks
-from cohortwise.models.bootstrap import bootstrap_counts
-from cohortwise.models.growth import Bins, GrowingTree, Routes, Splits, place_among
+from cohortwise.models.bootstrap import bootstrap_counts, row_slices
+from cohortwise.models.growth import Bins, GrowingTree, Splits
+from cohortwise.models.routing import Routes, places_among, router
 from cohortwise.models.trees import TreeEnsembleModel, check_node_count
 from cohortwise.stage import HasLabel, param
 
@@ -68,16 +69,25 @@ def _class_counts(
     seed: int, top_bins: np.ndarray, frontier: Frontier, block: Block
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Per tree, its bootstrap sample of the block counted by leaf, tried feature, bin and class."""
-    width = int(top_bins.max()) + 1
-    codes = np.where(block.values > 0, block.values, top_bins[:, None]) * 2 + block.labels
+    span = 2 * (int(top_bins.max()) + 1)
+    slices, codes = row_slices(len(block.labels)), []
+    for rows in slices:
+        filled = np.where(block.values[:, rows] > 0, block.values[:, rows], top_bins[:, None])
+        codes.append((filled * 2 + block.labels[rows]).T.astype(np.uint16, order="C"))
     samples = bootstrap_counts(block, seed, frontier)
     for (number, (routes, leaves, tried)), draws in zip(frontier.items(), samples):
-        sample = np.flatnonzero(draws > 0)
-        place = place_among(routes, leaves, block.values.take(sample, axis=1))
-        rows, place = sample[place >= 0], place[place >= 0]
-        groups = place * tried.shape[1] + np.arange(tried.shape[1])[:, None]
-        cells = groups * (2 * width) + codes[tried.T.take(place, axis=1), rows]
-        yield number, _merged(np.sort(cells << _COUNT_BITS | draws[rows], axis=None))
+        place_of = router(routes, places_among(routes, leaves), block.values)
+        counts, features = np.zeros(tried.size * span, np.int64), tried.T.astype(np.intp, order="C")
+        for rows, coded in zip(slices, codes):
+            place = place_of(block.values[:, rows])
+            sample = np.flatnonzero((place >= 0) & (draws[rows] > 0))
+            place, drawn = place.take(sample), draws[rows].take(sample)
+            first_cell, first_code = place * (len(features) * span), sample * len(top_bins)
+            for turn, feature in enumerate(features):
+                cells = first_cell + coded.take(first_code + feature.take(place))
+                np.add.at(counts[turn * span :], cells, drawn)
+        occupied = np.flatnonzero(counts > 0)
+        yield number, occupied << _COUNT_BITS | counts[occupied]
 
 
 def _best_splits(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import finite, null_to_nan
+from cohortwise.models.routing import UNSPLIT
 from cohortwise.models.trees import Node
 from cohortwise.operators.quantiles import quantile_cuts
 
@@ -78,12 +79,6 @@ class Splits(NamedTuple):
         return Splits(*(field[chosen] for field in self))
 
 
-# A tree as tasks receive it: its depth, and a row for each split with the node, its left child, the
-# feature, the cut and whether gaps go left.
-Routes = tuple[int, np.ndarray]
-UNSPLIT: Routes = (0, np.empty((0, 5), np.int32))
-
-
 class GrowingTree:
     """A tree whose nodes are numbered as they appear. ``sums`` holds each node's statistics."""
 
@@ -118,27 +113,3 @@ class GrowingTree:
 def with_rest(left: np.ndarray, parents: np.ndarray) -> np.ndarray:
     """The statistics of each left child, followed by what they leave of the parent's."""
     return np.stack([left, parents - left], axis=1).reshape(-1, *left.shape[1:])
-
-
-def walk(routes: Routes, bins: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches. ``bins`` has a row per feature and a column per data row."""
-    depth, rules = routes
-    parent, left, feature, cut, missing_left = rules.T
-    size, n_nodes = bins.shape[1], 2 * len(rules) + 1
-    # A leaf leads to itself, as no bin exceeds its limit. Subtracting 1 wraps gaps to the top.
-    lefts, starts = np.arange(n_nodes), np.zeros(n_nodes, np.intp)
-    shifts, limits = np.zeros(n_nodes, np.uint16), np.full(n_nodes, 2**16 - 1, np.uint16)
-    lefts[parent], starts[parent] = left, feature.astype(np.intp) * size
-    shifts[parent], limits[parent] = 1 - missing_left, cut + missing_left
-    node, row, unsigned = np.zeros(size, np.intp), np.arange(size), bins.view(np.uint16)
-    for _ in range(depth):
-        shifted = unsigned.take(starts.take(node) + row) - shifts.take(node)
-        node = lefts.take(node) + (shifted > limits.take(node))
-    return node
-
-
-def place_among(routes: Routes, leaves: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """For each row, the position in ``leaves`` of the leaf that it reaches, or -1."""
-    places = np.full(2 * len(routes[1]) + 1, -1)
-    places[leaves] = np.arange(len(leaves))
-    return places.take(walk(routes, bins))
