@@ -31,7 +31,8 @@ from cohortwise.operators.boxtree import bound_for, nearest, rank_of
 from cohortwise.operators.cells import MAX_CELLS, SAMPLE_PER_CELL, Cells, Space, as_points
 from cohortwise.runtime import collect_bounded, concurrently, materialise, parallelism, small_table
 
-PROBES_PER_TASK = 250_000
+# A task holds its probes and all of their matches at once, so this bounds a worker's memory.
+PROBES_PER_TASK = 100_000
 CANDIDATES_PER_TASK = 1_000_000
 
 _TASKS_PER_PARTITION = 4
@@ -196,6 +197,8 @@ class NeighbourSearch:
 
     def _search_cell(self, probes: pa.Table, candidates: pa.Table) -> pa.Table:
         """The work of one task. A probe that finds ``k`` matches also gets a tighter bound."""
+        # Workers are reused, and Arrow would keep the pages of earlier tasks.
+        pa.default_memory_pool().release_unused()
         axes = self.spaces[(probes if len(probes) else candidates)["space"][0].as_py()]
         neighbours = candidates.select([x for x in candidates.column_names if x not in _STEERING])
         neighbours = neighbours.sort_by([(key, "ascending") for key in self.keys])
