@@ -1,7 +1,8 @@
 """The nearest donors for the gaps in a row, measured on the values that both rows have.
 
 Among donors with the same gaps that distance is Euclidean, so each pattern of gaps among the donors
-is searched by itself, and a recipient looks in all that can help it.
+is searched by itself, and a recipient looks in all that can help it. Recipients are shuffled to the
+large groups of donors, whereas small groups with many recipients are broadcast.
 """
 
 from collections import Counter
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import finite, null_to_nan
-from cohortwise.operators import cells
+from cohortwise.operators import cells, rare_donors
 from cohortwise.operators.neighbours import key_of
 from cohortwise.operators.search import NeighbourSearch, shortlist
 from cohortwise.operators.skew import HotPoints
@@ -22,6 +23,9 @@ from cohortwise.runtime import collect_bounded, concurrently, materialise, sprea
 # covers all patterns of eight columns.
 MAX_GAP_PATTERNS = 256
 
+# A group is worth broadcasting if it has this many recipients for each of its donors.
+_RECIPIENTS_PER_RARE_DONOR = 8
+
 
 class DonorGroup(NamedTuple):
     """The donors with the pattern ``offer``, laid out along ``axes`` for recipients with ``needs``.
@@ -66,6 +70,18 @@ def donor_groups(
         yield from (DonorGroup(offer, axes, served) for axes, served in layouts.items())
 
 
+def _rare_groups(
+    groups: Sequence[DonorGroup], needs: Mapping[int, int], sizes: Mapping[int, int]
+) -> dict[int, DonorGroup]:
+    """The groups to broadcast, by space. Those with the most recipients per donor come first."""
+    demand = {space: sum(map(needs.get, groups[space].needs)) / n for space, n in sizes.items()}
+    rare, room = {}, rare_donors.MAX_DONORS
+    for space in sorted(demand, key=lambda space: (-demand[space], space)):
+        if demand[space] >= _RECIPIENTS_PER_RARE_DONOR and sizes[space] <= room:
+            rare[space], room = groups[space], room - sizes[space]
+    return rare
+
+
 def _into_spaces(df: DataFrame, point: Sequence[str], members: Sequence[list[int]]) -> DataFrame:
     """A copy of each row for every ``space`` that has the row's pattern among its ``members``."""
     routes = {0: []}
@@ -122,7 +138,6 @@ def _search_donors(
         key=lambda group: sum(map(need_sizes.get, group.needs)) / offer_sizes[group.offer],
     )
     spaces = [[x for bit, x in enumerate(point) if group.axes >> bit & 1] for group in groups]
-    probes = _into_spaces(spread(points, *point), point, [group.needs for group in groups])
     candidates = shortlist(
         _into_spaces(offers, point, [[group.offer] for group in groups]),
         ["space", *(_compared(name, spaces) for name in point)],
@@ -130,7 +145,16 @@ def _search_donors(
         k,
     )
     search = NeighbourSearch(point, keys, spaces, k, averaged=True, approximate=approximate)
-    return search.run(probes, candidates)
+    rare = _rare_groups(groups, need_sizes, dict(candidates.groupBy("space").count().collect()))
+    visitors = [[] if space in rare else group.needs for space, group in enumerate(groups)]
+    points, is_rare = spread(points, *point), F.col("space").isin(list(rare))
+    matched = search.run(_into_spaces(points, point, visitors), candidates.where(~is_rare))
+    if not rare:
+        return matched
+    unserved = points.where(~_pattern(point).isin(sorted(set().union(*visitors))))
+    more = rare_donors.matches_among(candidates.where(is_rare), keys, point, rare, k)
+    both = F.sort_array(F.concat(F.coalesce("matches", F.array()), more))
+    return matched.unionByName(unserved, allowMissingColumns=True).withColumn("matches", both)
 
 
 def with_donors(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cohortwise.functions.draws import random_long
-from cohortwise.operators.boxtree import bound_for, nearest, rank_of
+from cohortwise.operators.boxtree import Matches, bound_for, nearest, rank_of
 from cohortwise.operators.cells import MAX_CELLS, SAMPLE_PER_CELL, Cells, Space, as_points
 from cohortwise.runtime import collect_bounded, concurrently, materialise, parallelism, small_table
 
@@ -87,6 +87,21 @@ def _by_lane_and_shard(
     return sent_to(probes, every_shard), sent_to(candidates, every_lane)
 
 
+def matches_type(neighbour: StructType) -> ArrayType:
+    """The type of a probe's matches among rows with this schema."""
+    match = StructType().add("rank", "double").add("neighbour", neighbour.toNullable())
+    return ArrayType(match.add("squared", "double"))
+
+
+def match_lists(found: Matches, neighbours: pa.Table, n_probes: int) -> pa.ListArray:
+    """Each probe's list, from matches that are ordered by probe."""
+    probe, candidate, squared = found
+    columns = [column.combine_chunks().take(candidate) for column in neighbours]
+    fields = [rank_of(squared), pa.StructArray.from_arrays(columns, neighbours.column_names)]
+    matches = pa.StructArray.from_arrays([*fields, squared], ["rank", "neighbour", "squared"])
+    return pa.ListArray.from_arrays(np.searchsorted(probe, np.arange(n_probes + 1)), matches)
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds each probe's ``k`` nearest candidates, in one or several ``spaces``.
