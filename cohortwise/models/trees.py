@@ -1,6 +1,6 @@
 """Scoring with a set of decision trees, boosted or averaged."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.gaps import null_to_nan
-from cohortwise.models.leaves import LeafTable, leaf_sums, leaf_tables
+from cohortwise.models.deep_trees import deep_sums, deep_tables
+from cohortwise.models.leaves import leaf_sums, leaf_tables
 from cohortwise.runtime import small_table
 from cohortwise.stage import HasFeatures, param
 
@@ -66,21 +67,24 @@ class TreeEnsembleModel(Model, HasFeatures):
 
     _tabulated = None
 
-    def _leaf_tables(self) -> list[LeafTable]:
-        """The lookup tables, kept for as long as the trees and features stay the same."""
+    def _leaf_tables(self) -> tuple[Callable, Sequence]:
+        """A summing function and its lookup tables, kept while trees and features stay the same."""
         source = self["trees"], list(self["features"])
         if self._tabulated is None or self._tabulated[0] != source:
-            self._tabulated = source, leaf_tables(*source)
+            deep = deep_tables(*source)
+            lookup = (deep_sums, deep) if deep else (leaf_sums, leaf_tables(*source))
+            self._tabulated = source, lookup
         return self._tabulated[1]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features, trees = list(self["features"]), self["trees"]
         check_node_count(sum(map(len, trees)))
-        tables = dataset.sparkSession.sparkContext.broadcast(self._leaf_tables())
+        sums_of, lookup = self._leaf_tables()
+        tables = dataset.sparkSession.sparkContext.broadcast(lookup)
 
         @F.arrow_udf("double")
         def leaf_sum(*columns: pa.Array) -> pa.Array:
-            return pa.array(leaf_sums(tables.value, [column.to_numpy() for column in columns]))
+            return pa.array(sums_of(tables.value, [column.to_numpy() for column in columns]))
 
         # Trees that are all lone leaves read no feature, but the function needs an input.
         total = leaf_sum(*([null_to_nan(F.col(name)) for name in features] or [F.lit(0.0)]))
