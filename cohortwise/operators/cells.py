@@ -115,16 +115,13 @@ class Cells:
             high = own[[f"high_{name}" for name in axes]].fillna(-math.inf)
             tree.enclose(low.to_numpy().T, high.to_numpy().T)
 
-    def within(self, squared: Column) -> Column:
-        """The list of the measured cells of a row's space that lie within a squared distance."""
-
-        @F.arrow_udf("array<int>")
-        def cells_within(batch: pa.Array) -> pa.Array:
-            table = pa.Table.from_struct_array(batch)
-            bounds, pairs = table["_within"].to_numpy(), []
-            for tree, start, (rows, points) in zip(self.trees, self.starts, self._by_space(table)):
-                found = tree.leaves_within(points, bounds[rows])
-                pairs += [(rows[point], start + leaf) for point, leaf in found]
-            return _cell_lists(pairs, len(table))
-
-        return cells_within(F.struct("space", squared.alias("_within"), *self.columns))
+    def others_within(
+        self, space: int, home: np.ndarray, points: np.ndarray, squared: np.ndarray
+    ) -> pa.Array:
+        """Per point of a space, the measured cells besides its home within a squared distance."""
+        pairs = []
+        for point, leaf in self.trees[space].leaves_within(points, squared):
+            cell = self.starts[space] + leaf
+            away = cell != home[point]
+            pairs.append((point[away], cell[away]))
+        return _cell_lists(pairs, len(home))

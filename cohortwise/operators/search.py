@@ -16,7 +16,7 @@ too many candidates divides those into *shards*. A task is one lane against one
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,12 +24,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from cohortwise.functions.draws import random_long
 from cohortwise.operators.boxtree import Matches, bound_for, nearest, rank_of
 from cohortwise.operators.cells import MAX_CELLS, SAMPLE_PER_CELL, Cells, Space, as_points
-from cohortwise.runtime import collect_bounded, concurrently, materialise, parallelism, small_table
+from cohortwise.runtime import collect_bounded, materialise, parallelism, small_table
 
 # A task holds its probes and all of their matches at once, so this bounds a worker's memory.
 PROBES_PER_TASK = 100_000
@@ -87,6 +87,12 @@ def _by_lane_and_shard(
     return sent_to(probes, every_shard), sent_to(candidates, every_lane)
 
 
+def _merged(answers: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One row per probe, which has at most k matches from each task that it visited."""
+    best_first = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
+    return answers.groupBy("_tie", *identity).agg(best_first).drop("_tie")
+
+
 def matches_type(neighbour: StructType) -> ArrayType:
     """The type of a probe's matches among rows with this schema."""
     match = StructType().add("rank", "double").add("neighbour", neighbour.toNullable())
@@ -149,33 +155,16 @@ class NeighbourSearch:
         probes = probes.withColumn("_bound", F.lit(math.inf))
         meet = partial(self._meet, candidates=candidates, shards=shards, crowded=crowded)
         if self.approximate:
-            answers = meet(probes.withColumn("_cell", F.explode(cells.nearby(self.k))))
-        else:
-            answers = self._home_then_away(probes, candidates, cells, shards, meet)
+            visits = probes.withColumn("_cell", F.explode(cells.nearby(self.k)))
+            return _merged(meet(visits), identity)
 
-        # A probe has at most k matches from each task that it visited.
-        best_first = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
-        return answers.groupBy("_tie", *identity).agg(best_first).drop("_tie")
-
-    def _home_then_away(
-        self,
-        probes: DataFrame,
-        candidates: DataFrame,
-        cells: Cells,
-        shards: int,
-        meet: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        probes = probes.withColumn("_cell", cells.home())
-        at_home, _ = concurrently(
-            probes.sparkSession,
-            lambda: materialise(meet(probes)),
-            lambda: cells.measure(candidates),
-        )
+        cells.measure(candidates)
+        at_home = materialise(meet(probes.withColumn("_cell", cells.home()), cells=cells))
         # Every shard has answered the probe, and the first one's bound stands for all.
-        answered = at_home.where(F.pmod("_task", F.lit(shards)) == 0).select(probes.columns)
-        reachable = F.array_remove(cells.within(self._radius()), F.col("_cell"))
-        visits = answered.withColumn("_cell", F.explode(reachable))
-        return at_home.union(meet(visits).where(F.size("matches") > 0))
+        answered = at_home.where(F.pmod("_task", F.lit(shards)) == 0)
+        visits = answered.select(*probes.columns, F.explode("_away").alias("_cell"))
+        away = meet(visits).where(F.size("matches") > 0)
+        return _merged(at_home.drop("_away").unionByName(away), identity)
 
     def _sizes(self, probes: DataFrame, candidates: DataFrame) -> tuple[int, int]:
         """The most probes that one space has, and the number of all candidates."""
@@ -184,49 +173,46 @@ class NeighbourSearch:
         n_candidates = sizes.pop(-1, 0)
         return max(sizes.values(), default=0), n_candidates
 
-    def _radius(self) -> Column:
-        """The sum of squares within which a probe has to look."""
-        radius = F.col("_bound")
-        if not self.averaged:
-            return radius
-        compared = (
-            F.col("space").isin([i for i, axes in enumerate(self.spaces) if name in axes])
-            & ~F.isnan(name)
-            for name in self.columns
-        )
-        return radius * sum(flag.cast("int") for flag in compared)
-
     def _meet(
-        self, probes: DataFrame, candidates: DataFrame, shards: int, crowded: bool
+        self,
+        probes: DataFrame,
+        candidates: DataFrame,
+        shards: int,
+        crowded: bool,
+        cells: Cells | None = None,
     ) -> DataFrame:
-        """Give each probe its ``matches`` within ``_bound`` in its ``_cell``, once per shard."""
-        neighbour = candidates.drop(*_STEERING).schema.toNullable()
-        match = StructType().add("rank", "double").add("neighbour", neighbour)
+        """Give each probe its ``matches`` within ``_bound`` in its ``_cell``, once per shard.
+
+        Given the measured ``cells``, it also gets the list ``_away`` of those still to visit.
+        """
         schema = probes.schema.toNullable().add("_task", "integer")
-        schema.add("matches", ArrayType(match.add("squared", "double")))
+        schema.add("matches", matches_type(candidates.drop(*_STEERING).schema))
+        if cells:
+            schema.add("_away", ArrayType(IntegerType()))
         if crowded:
             left, right = _by_lane_and_shard(probes, candidates, shards)
         else:
             left, right = _by_task(probes, F.col("_cell")), _by_task(candidates, F.col("_cell"))
-        return left.cogroup(right).applyInArrow(lambda a, b: self._search_cell(a, b), schema)
+        return left.cogroup(right).applyInArrow(lambda a, b: self._search_cell(a, b, cells), schema)
 
-    def _search_cell(self, probes: pa.Table, candidates: pa.Table) -> pa.Table:
+    def _search_cell(self, probes: pa.Table, candidates: pa.Table, cells: Cells | None) -> pa.Table:
         """The work of one task. A probe that finds ``k`` matches also gets a tighter bound."""
         # Workers are reused, and Arrow would keep the pages of earlier tasks.
         pa.default_memory_pool().release_unused()
-        axes = self.spaces[(probes if len(probes) else candidates)["space"][0].as_py()]
+        space = (probes if len(probes) else candidates)["space"][0].as_py()
+        axes = self.spaces[space]
         neighbours = candidates.select([x for x in candidates.column_names if x not in _STEERING])
         neighbours = neighbours.sort_by([(key, "ascending") for key in self.keys])
-        bounds = probes["_bound"].to_numpy().copy()
-        probe, candidate, squared = nearest(
-            as_points(probes, axes), bounds, as_points(neighbours, axes), self.k, self.averaged
-        )
-        offsets = np.searchsorted(probe, np.arange(len(probes) + 1))
+        points, bounds = as_points(probes, axes), probes["_bound"].to_numpy().copy()
+        found = nearest(points, bounds, as_points(neighbours, axes), self.k, self.averaged)
+        matches = match_lists(found, neighbours, len(probes))
+        offsets = matches.offsets.to_numpy()
         is_full = np.diff(offsets) == self.k
-        bounds[is_full] = bound_for(squared[offsets[1:][is_full] - 1])
+        bounds[is_full] = bound_for(found[2][offsets[1:][is_full] - 1])
 
-        found = [column.combine_chunks() for column in neighbours.take(candidate)]
-        fields = [rank_of(squared), pa.StructArray.from_arrays(found, neighbours.column_names)]
-        matches = pa.StructArray.from_arrays([*fields, squared], ["rank", "neighbour", "squared"])
-        answers = {"_bound": bounds, "matches": pa.ListArray.from_arrays(offsets, matches)}
+        answers = {"_bound": bounds, "matches": matches}
+        if cells:
+            radius = bounds * (~np.isnan(points)).sum(axis=0) if self.averaged else bounds
+            home = probes["_cell"].to_numpy()
+            answers["_away"] = cells.others_within(space, home, points, radius)
         return pa.table(dict(zip(probes.column_names, probes.combine_chunks())) | answers)
