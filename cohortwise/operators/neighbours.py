@@ -86,12 +86,14 @@ def mutual_neighbours(df: DataFrame, keys: Sequence[str], features: Sequence[str
     rows = _candidates(df, keys, features, 2).drop("_place")
     closest = F.get(_without_own_row("matches", keys), 0)
     own, other = F.struct(*keys, *df.drop(*keys).columns), F.col("_closest.neighbour")
+    # Counting would take a row that comes twice for both ends.
+    is_mutual = (F.bool_or(own < other) & F.bool_or(own > other)).alias("is_mutual")
     return (
         NeighbourSearch(features, keys, [features], 2)
         .run(rows, rows)
         .withColumn("_closest", closest)
         .groupBy(F.least(own, other).alias("first"), F.greatest(own, other).alias("second"))
-        .agg(F.count("*").alias("ends"), F.sqrt(F.max("_closest.squared")).alias("distance"))
-        .where(F.col("ends") == 2)
-        .drop("ends")
+        .agg(is_mutual, F.sqrt(F.max("_closest.squared")).alias("distance"))
+        .where("is_mutual")
+        .drop("is_mutual")
     )

@@ -164,7 +164,13 @@ class NeighbourSearch:
         answered = at_home.where(F.pmod("_task", F.lit(shards)) == 0)
         visits = answered.select(*probes.columns, F.explode("_away").alias("_cell"))
         away = meet(visits).where(F.size("matches") > 0)
-        return _merged(at_home.drop("_away").unionByName(away), identity)
+        if shards > 1 or len(self.spaces) > 1:
+            return _merged(at_home.drop("_away").unionByName(away), identity)
+        # Most probes visit no other cell, and their only answer needs no shuffle to be merged.
+        stays = F.size("_away") == 0
+        settled = at_home.where(stays).select(*identity, F.sort_array("matches").alias("matches"))
+        unsettled = at_home.where(~stays).drop("_away").unionByName(away)
+        return settled.union(_merged(unsettled, identity))
 
     def _sizes(self, probes: DataFrame, candidates: DataFrame) -> tuple[int, int]:
         """The most probes that one space has, and the number of all candidates."""

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from cohortwise.operators import cells
-from cohortwise.operators.neighbours import with_neighbours
+from cohortwise.operators import cells, search
+from cohortwise.operators.neighbours import mutual_neighbours, with_neighbours
 from tests import brute_force
 from tests.support import plan_of
 from tests.test_neighbours import AXES, as_table, neighbour_lists
@@ -26,3 +26,23 @@ def test_finding_the_cells_to_visit_needs_no_pass_of_its_own(spark):
     table = with_neighbours(as_table(spark, POINTS), ["id"], AXES, 1)
     assert plan_of(table).count(") ArrowEvalPython") == 1
     assert closest(neighbour_lists(table)) == closest(brute_force.nearest_rows(POINTS, 1))
+
+
+def test_probes_that_visit_no_other_cell_are_not_merged(spark, monkeypatch):
+    sizes, merged = [], search._merged
+
+    def counted(answers, identity):
+        sizes.append(answers.count())
+        return merged(answers, identity)
+
+    monkeypatch.setattr(search, "_merged", counted)
+    pairs = mutual_neighbours(as_table(spark, POINTS), ["id"], AXES).collect()
+    nearest = closest(brute_force.nearest_rows(POINTS, 1))
+    expected = [(a, b) for a, b in nearest.items() if a < b and nearest[b] == a]
+    assert sorted((pair.first.id, pair.second.id) for pair in pairs) == sorted(expected)
+    assert 0 < sum(sizes) < len(POINTS) / 2
+
+
+def test_a_row_that_comes_twice_is_not_its_own_neighbour(spark):
+    row = as_table(spark, {1: (0.0, 0.0, 0.0)})
+    assert mutual_neighbours(row.union(row), ["id"], AXES).collect() == []
