@@ -77,3 +77,8 @@ def test_histograms_merged_in_groups_survive_a_loss_after_every_pass(
     monkeypatch.setattr(blocks.Tally, "add", add_and_lose)
     twins = fit_together([estimator, estimator], table)
     assert [model["trees"] for model in twins] == [undisturbed["trees"]] * 2
+
+
+def test_default_boosting_gathers_no_histograms_at_any_depth(table, five_tasks, gathered_bytes):
+    BoostedTrees(**ROLES, n_trees=1).fit(table)
+    assert len(gathered_bytes) == 6 and sum(gathered_bytes) < 12_000
