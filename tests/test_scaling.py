@@ -8,6 +8,8 @@ from pyspark import RDD
 from cohortwise.models import blocks, boosting
 from cohortwise.models.blocks import TrainingBlocks
 from cohortwise.models.boosting import BoostedTrees, fit_together
+from cohortwise.models.linear import LogisticRegression
+from cohortwise.plans.train import fit_all
 from tests import brute_force
 from tests.test_recovery import lose_executor_data
 
@@ -82,3 +84,9 @@ def test_histograms_merged_in_groups_survive_a_loss_after_every_pass(
 def test_default_boosting_gathers_no_histograms_at_any_depth(table, five_tasks, gathered_bytes):
     BoostedTrees(**ROLES, n_trees=1).fit(table)
     assert len(gathered_bytes) == 6 and sum(gathered_bytes) < 12_000
+
+
+def test_the_served_model_gathers_little_beside_another_fit(table, five_tasks, gathered_bytes):
+    boosted = BoostedTrees(**ROLES, n_trees=1, min_gain=5.0, l1=0.85)
+    fit_all({"boosted": boosted, "logistic": LogisticRegression(**ROLES)}, table)
+    assert 0 < max(gathered_bytes) < 5_000
